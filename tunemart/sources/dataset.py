@@ -1,0 +1,69 @@
+"""A folder of Parquet tables: what is staged so far, and the next delivery."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tunemart.sources import delivery
+from tunemart.sources.delivery import Feed
+from tunemart.tables import STAGING_EVENTS, STAGING_SONGS, Table
+
+BYTES_PER_MICRO_BATCH = 256 * 2**30
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """The tables ``<folder>/<name>.parquet``, each one file or a folder of files.
+
+    All are read with their declared schemas, so opening one starts no Spark job.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def events(self) -> DataFrame:
+        """The staged activity events."""
+        return self._read(STAGING_EVENTS)
+
+    def songs(self) -> DataFrame:
+        """The staged catalogue records."""
+        return self._read(STAGING_SONGS)
+
+    def log_lines(self) -> DataFrame:
+        """The delivered log lines, still raw."""
+        return delivery.read_log_lines(self.spark, self.location("event_log_lines"))
+
+    def path_file(self) -> DataFrame:
+        """The paths that map log lines to columns."""
+        return delivery.read_paths(self.spark, self.location("log_jsonpaths"))
+
+    def event_feed(self) -> Feed:
+        """The delivered log lines, ready to load."""
+        return delivery.event_feed(self.log_lines(), self.path_file())
+
+    def song_feed(self) -> Feed:
+        """The delivered song files, ready to load."""
+        return delivery.song_feed(delivery.read_song_files(self.spark, self.location("song_files")))
+
+    def event_stream(self) -> DataFrame:
+        """The staged events as a stream that picks up new files."""
+        return self._stream(STAGING_EVENTS.name, STAGING_EVENTS.columns)
+
+    def log_line_stream(self) -> DataFrame:
+        """The delivered log lines as a stream that picks up new files."""
+        return self._stream("event_log_lines", delivery.LANDED_LINES)
+
+    def location(self, name: str) -> str:
+        """Where the table ``name`` lies."""
+        return f"{self.folder}/{name}.parquet"
+
+    def _read(self, table: Table) -> DataFrame:
+        return self.spark.read.schema(table.columns).parquet(self.location(table.name))
+
+    def _stream(self, name: str, schema: str) -> DataFrame:
+        # The file source takes a plain path for a folder; a pattern may match a single file too.
+        reader = self.spark.readStream.schema(schema)
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
