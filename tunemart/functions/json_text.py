@@ -6,7 +6,6 @@ read as text (``0.0001`` becomes ``1.0E-4``). These expressions close both gaps
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,13 +14,14 @@ from pyspark.sql import functions as F
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The tokens of RFC 8259.
-_INTEGER = r"-?(?:0|[1-9][0-9]*)"
-_NUMBER = _INTEGER + r"(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_STRING = f'"{_STRING_BODY}"'
-_WHITE_SPACE = " \t\r\n"
+INTEGER = r"-?(?:0|[1-9][0-9]*+)"
+NUMBER = INTEGER + r"(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 
-_VERBATIM_DEPTH = 12
+# Enough to step over a string that is known, or checked later, to be valid.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+_VERBATIM_DEPTH = 16
 
 
 def _bracketed(depth: int) -> str:
@@ -34,6 +34,7 @@ _NEXT_MEMBER = (
     rf"\G\s*[\[{{,]\s*(?:{_STRING}\s*:\s*)?+"
     rf'({_STRING}|[^\s,\[\]{{}}"]++|{_bracketed(_VERBATIM_DEPTH)})'
 )
+_NEXT_SCALAR = rf'\G((?:[^"0-9-]++|{_STRING}\s*+:)*+)(?:("){_STRING_BODY}"|{NUMBER})'
 
 
 def has_trailing_text(text: Column) -> Column:
@@ -42,62 +43,61 @@ def has_trailing_text(text: Column) -> Column:
     It does if the object is still whole without the last character. Text whose only closing
     brace is its last character needs no such second look.
     """
-    text = F.rtrim(text, F.lit(_WHITE_SPACE))
-    shortened = F.substring(text, 1, F.length(text) - 1)
     closed_by_last = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    shortened = F.regexp_extract(text, r"(?s)\A(.*)[^ \t\r\n]", 1)
     return F.when(closed_by_last, False).otherwise(F.json_object_keys(shortened).isNotNull())
 
 
-def verbatim(text: Column, path: Sequence[str | int]) -> Column:
-    """The characters that spell the value at ``path`` in valid JSON; null if there is none.
+def spellings(text: Column) -> Column:
+    """The characters that spell each value of a valid object or array, in order.
 
-    A step is a key, of which the last occurrence counts, or an array index from 0. The search
-    gives up at a value nested more than ``_VERBATIM_DEPTH`` deep.
+    The list ends before a value that is nested more than ``_VERBATIM_DEPTH`` deep.
     """
-    for step in path:
-        if isinstance(step, int):
-            position = F.when(text.startswith("["), step + 1)
-        else:
-            keys = F.json_object_keys(text)
-            position = (F.size(keys) + 1 - F.array_position(F.reverse(keys), step)).cast("int")
-        text = F.try_element_at(F.regexp_extract_all(text, F.lit(_NEXT_MEMBER), 1), position)
-    return text
+    return F.regexp_extract_all(text, F.lit(_NEXT_MEMBER), 1)
 
 
-def unquoted(spelling: Column) -> Column:
-    """A verbatim value as text: strings unescaped, ``null`` as null, the rest as written."""
-    unescaped = F.from_json(F.concat(F.lit("["), spelling, F.lit("]")), "array<string>")
-    return F.when(spelling.startswith('"'), F.get(unescaped, 0)).when(spelling != "null", spelling)
+def last_index(keys: Column | str, key: Column | str) -> Column:
+    """The index of the last occurrence of ``key``, from 0; the size of ``keys`` if there is none."""
+    return (F.size(keys) - F.array_position(F.reverse(keys), key)).cast("int")
 
 
-def as_number(text: Column, data_type: str) -> Column:
-    """``text`` as ``data_type`` if it is a JSON number that fits the type, else null."""
-    number = text.try_cast(data_type)
-    if data_type == "double":
-        return F.when(text.rlike(rf"\A{_NUMBER}\z") & (F.abs(number) < math.inf), number)
-    return F.when(text.rlike(rf"\A{_INTEGER}\z"), number)
+def text_at(text: Column, path: Sequence[str | int]) -> Column:
+    """The value at ``path`` in valid JSON: a string unescaped, anything else as written.
+
+    A step is a key, of which the last occurrence counts, or an array index from 0.
+    """
+    for step in path:
+        if isinstance(step, int):
+            index = F.when(text.startswith("["), step)
+        else:
+            index = last_index(F.json_object_keys(text), step)
+        text = F.get(spellings(text), index)
+    unescaped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return F.when(text.startswith('"'), F.get(unescaped, 0)).when(text != "null", text)
 
 
-def typed_members(text: Column) -> Column:
-    """The top-level (json_key, json_type) pairs of an object, in order; null if it is invalid.
+def outline(text: Column) -> Column:
+    """The text with every string value as ``" 0"`` and every number as ``0``.
 
-    Every string is first marked with a leading ``s``, so that a value's first character still
-    tells ``"7"`` from ``7`` after both are read as text.
+    It has the same keys and value types, and is valid exactly if the text is.
     """
-    marked = F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"')
+    return F.regexp_replace(text, _NEXT_SCALAR, "$1$2 0$2")
+
+
+def typed_members(outlined: Column) -> Column:
+    """The top-level (json_key, json_type) pairs of an ``outline``; null unless it is an object."""
 
     def describe(member: Column) -> Column:
         first = F.substring(member["value"], 1, 1)
         json_type = (
-            F.when(first == "s", "string")
-            .when(first.isNull(), "null")
+            F.when(first == " ", "string")
+            .when(first == "0", "number")
             .when(first == "{", "object")
             .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
+            .when(first.isNull(), "null")
+            .otherwise("boolean")
         )
-        json_key = F.substr(member["key"], F.lit(2))
-        return F.struct(json_key.alias("json_key"), json_type.alias("json_type"))
+        return F.struct(member["key"].alias("json_key"), json_type.alias("json_type"))
 
-    members = F.map_entries(F.from_json(marked, "map<string, string>", STRICT_JSON))
-    return F.when(~has_trailing_text(text), F.transform(members, describe))
+    members = F.map_entries(F.from_json(outlined, "map<string, string>", STRICT_JSON))
+    return F.when(~has_trailing_text(outlined), F.transform(members, describe))

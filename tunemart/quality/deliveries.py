@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.clock import utc_date
 from tunemart.functions.events import has_time, is_play
-from tunemart.functions.json_text import typed_members
+from tunemart.functions.json_text import last_index, outline, typed_members
 from tunemart.operators.joins import lookup_join
 
 
@@ -17,12 +17,13 @@ def key_drift(lines: DataFrame, path_file: DataFrame) -> DataFrame:
     Of a key that a line repeats, the last value counts. Lines of a file mostly share one shape,
     so they are counted by shape before their keys are taken apart.
     """
-    shapes = lines.groupBy("file_path", typed_members(F.col("line")).alias("members")).count()
-    backwards = F.reverse(F.col("members.json_key"))
+    shapes = (
+        lines.groupBy("file_path", outline(F.col("line")).alias("outline"))
+        .count()
+        .withColumn("members", typed_members(F.col("outline")))
+    )
     last_of_each_key = F.filter(
-        "members",
-        lambda member, index: F.array_position(backwards, member["json_key"])
-        == F.size("members") - index,
+        "members", lambda member, index: index == last_index("members.json_key", member["json_key"])
     )
     found = (
         shapes.select("file_path", "count", F.inline(last_of_each_key))

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tunemart.functions import json_text
-from tunemart.sources.jsonpaths import ColumnPaths
+from tunemart.sources.jsonpaths import ColumnPaths, JsonPath
 from tunemart.tables import Table
 
 ACCEPTED = "accepted"
 BLANK = "blank"
 
+_REJECTED = f"verdict NOT IN ('{ACCEPTED}', '{BLANK}')"
 _CORRUPT = "_corrupt_record"
 
 # How from_json prints the values that may have been spelt otherwise: objects, arrays,
@@ -34,31 +32,32 @@ def parse_records(records: DataFrame, table: Table, paths: ColumnPaths) -> DataF
     ``accepted``, ``blank``, or the first reason to reject it: ``malformed`` (not one JSON
     object), ``bad_number`` or ``too_long``. Only rejected rows keep their ``raw`` text.
     """
-    place = [name for name in records.columns if name != "raw"]
+    raw = F.col("raw")
     numeric = {name: kind for name, kind in table.types.items() if kind != "string"}
-    typed = _with_texts(records, table, paths).withColumns(
-        {f"_{name}": json_text.as_number(F.col(name), kind) for name, kind in numeric.items()}
-    )
-    unfit = [F.expr(f"`{name}` != '' AND `_{name}` IS NULL") for name in numeric]
-    too_long = [F.length(name) > limit for name, limit in table.max_length.items()]
-    verdict = (
-        F.when(~F.col("raw").rlike(r"\S"), BLANK)
-        .when(F.col("_malformed"), "malformed")
-        .when(_any(unfit), "bad_number")
-        .when(_any(too_long), "too_long")
-        .otherwise(ACCEPTED)
+    values = [
+        F.expr(_as_number(name, numeric[name])).alias(name) if name in numeric else name
+        for name in table.names
+    ]
+    given = [F.expr(f"{name} != '' AS _has_{name}") for name in numeric]
+    form = F.when(~raw.rlike(r"\S"), BLANK).when(F.col("_malformed"), "malformed").alias("_form")
+    typed = _with_texts(records, table, paths).select(
+        *records.columns, _once(F.struct(*values, *given, form))
     )
-    return typed.withColumn("verdict", verdict).select(
-        *place,
-        *[F.col(f"_{name}").alias(name) if name in numeric else name for name in table.names],
+
+    unfit = [f"_has_{name} AND {_is_no_number(name, kind)}" for name, kind in numeric.items()]
+    too_long = [f"length({name}) > {limit}" for name, limit in table.max_length.items()]
+    content = F.when(_any(unfit), "bad_number").when(_any(too_long), "too_long").otherwise(ACCEPTED)
+    return typed.withColumn("verdict", F.coalesce("_form", content)).selectExpr(
+        *[name for name in records.columns if name != "raw"],
+        *table.names,
         "verdict",
-        F.when(is_rejected(), F.col("raw")).alias("raw"),
+        f"if({_REJECTED}, raw, NULL) AS raw",
     )
 
 
 def is_rejected() -> Column:
     """The parsed record was neither accepted nor blank."""
-    return ~F.col("verdict").isin(ACCEPTED, BLANK)
+    return F.expr(_REJECTED)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -81,31 +80,62 @@ def _with_texts(records: DataFrame, table: Table, paths: ColumnPaths) -> DataFra
     """Add ``_malformed``, and each column's value as text."""
     raw = F.col("raw")
     keys = list(dict.fromkeys(path[0] for path in paths.values() if isinstance(path[0], str)))
-    members = {key: f"_member_{position}" for position, key in enumerate(keys)}
+    members = {(key,): f"_member_{position}" for position, key in enumerate(keys)}
     schema = StructType([StructField(key, StringType()) for key in (*keys, _CORRUPT)])
     options = json_text.STRICT_JSON | {"columnNameOfCorruptRecord": _CORRUPT}
-    # Filters aren't pushed through a generator, so each record is parsed once rather than once
-    # for every column that a later filter mentions.
-    parsed = F.inline(F.array(F.from_json(raw, schema, options)))
+    fields = _once(F.from_json(raw, schema, options))
+    parsed = records.select("*", fields.alias(*members.values(), _CORRUPT))
+
+    # Only a record with such a value in a string column is searched for its own spellings.
+    text_paths = [path for name, path in paths.items() if table.types[name] == "string"]
+    doubts = [_may_be_reprinted(members[path]) for path in text_paths if path in members]
+    searched = parsed.withColumn("_keys", F.when(_any(doubts), F.json_object_keys(raw))).withColumn(
+        "_spellings", F.when(F.col("_keys").isNotNull(), json_text.spellings(raw))
+    )
 
-    def text(name: str, kind: str) -> Column:
+    def spelling(path: JsonPath) -> Column:
+        return F.get("_spellings", json_text.last_index("_keys", path[0]))
+
+    def text(name: str) -> Column:
         path = paths.get(name)
-        if path is None or path[0] not in members:
+        if path is None:
             return F.lit(None).cast("string")
-        if len(path) > 1:
-            return json_text.unquoted(json_text.verbatim(raw, path))
-        member = F.col(members[path[0]])
-        if kind != "string":
-            return member
-        as_written = json_text.unquoted(json_text.verbatim(raw, path))
-        return F.coalesce(F.when(member.rlike(_REPRINTED), as_written), member)
-
-    return records.select("*", parsed.alias(*members.values(), _CORRUPT)).select(
-        *records.columns,
-        (F.col(_CORRUPT).isNotNull() | json_text.has_trailing_text(raw)).alias("_malformed"),
-        *[text(name, kind).alias(name) for name, kind in table.types.items()],
-    )
+        if path not in members:
+            return json_text.text_at(raw, path)
+        if path not in text_paths:
+            return F.col(members[path])
+        member, spelt = members[path], f"{members[path]}_spelt"
+        return F.expr(f"""if(left({spelt}, 1) NOT IN ('"', 'n'), {spelt}, {member})""")
+
+    spelt = {f"{members[path]}_spelt": spelling(path) for path in text_paths if path in members}
+    malformed = F.col(_CORRUPT).isNotNull() | json_text.has_trailing_text(raw)
+    texts = {name: text(name) for name in table.names} | {"_malformed": malformed}
+    return searched.withColumns(spelt).withColumns(texts)
+
+
+def _once(fields: Column) -> Column:
+    """The fields of a struct as columns, computed in a step that Spark keeps to itself.
+
+    In a plain projection, Spark would copy the expressions into every later filter, and compile
+    them all into one method too long for the JVM to optimize. Filters don't pass a generator, and
+    one with a lambda isn't fused with its neighbours.
+    """
+    return F.inline(F.transform(F.array(fields), lambda row: row))
+
+
+def _may_be_reprinted(text: str) -> str:
+    return f"{text} NOT BETWEEN 'A' AND 'Z' AND {text} RLIKE r'{_REPRINTED}'"
+
+
+def _as_number(text: str, kind: str) -> str:
+    grammar = json_text.NUMBER if kind == "double" else json_text.INTEGER
+    return rf"try_cast(if({text} RLIKE r'\A{grammar}\z', {text}, NULL) AS {kind})"
+
+
+def _is_no_number(number: str, kind: str) -> str:
+    overflowed = f" OR abs({number}) = double('inf')" if kind == "double" else ""
+    return f"({number} IS NULL{overflowed})"
 
 
-def _any(conditions: list[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+def _any(conditions: list[str]) -> Column:
+    return F.expr(" OR ".join(conditions) or "false")
