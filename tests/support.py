@@ -90,7 +90,7 @@ def run_sql(folder: str | Path, statement: str) -> pa.Table:
             location = Path(folder, f"{name}.parquet")
             files = location / "*.parquet" if location.is_dir() else location
             connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
-        return pa.table(connection.execute(statement).arrow())
+        return connection.sql(statement).to_arrow_table()
 
 
 def as_tuples(rows: DataFrame | pa.Table) -> list[tuple]:

@@ -40,12 +40,13 @@ _NEXT_SCALAR = rf'\G((?:[^"0-9-]++|{_STRING}\s*+:)*+)(?:("){_STRING_BODY}"|{NUMB
 def has_trailing_text(text: Column) -> Column:
     """Whether more than white space follows the valid object that ``text`` starts with.
 
-    It does if the object is still whole without the last character. Text whose only closing
-    brace is its last character needs no such second look.
+    It does if the object is still whole without the last character. Text without a closing brace
+    before its last byte needs no such second look.
     """
-    closed_by_last = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    all_but_last_byte = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1)
+    may_close_early = all_but_last_byte.cast("string").contains("}")
     shortened = F.regexp_extract(text, r"(?s)\A(.*)[^ \t\r\n]", 1)
-    return F.when(closed_by_last, False).otherwise(F.json_object_keys(shortened).isNotNull())
+    return may_close_early & F.json_object_keys(shortened).isNotNull()
 
 
 def spellings(text: Column) -> Column:
@@ -57,7 +58,7 @@ def spellings(text: Column) -> Column:
 
 
 def last_index(keys: Column | str, key: Column | str) -> Column:
-    """The index of the last occurrence of ``key``, from 0; the size of ``keys`` if there is none."""
+    """The index, from 0, of the last ``key`` in ``keys``; their size if there is none."""
     return (F.size(keys) - F.array_position(F.reverse(keys), key)).cast("int")
 
 

@@ -1,4 +1,4 @@
-"""Stacking and comparing whole DataFrames."""
+"""Stacking, spreading and comparing whole DataFrames."""
 
 from __future__ import annotations
 
@@ -16,6 +16,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out the rows of a file scan whose few splits would leave most cores idle.
+
+    That pays before costly work per row on gzipped logs or a few large row groups. A scan with
+    splits enough, as any large input has, is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance") if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few constant rows, at least one, as part of the plan, so that no Python worker starts."""
     structs = F.array(*[F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows])

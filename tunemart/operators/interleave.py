@@ -19,40 +19,41 @@ def with_z_value(rows: DataFrame, keys: Mapping[str, Column], bits: int = 8) ->
     """
     if bits * len(keys) > 63:
         raise ValueError(f"{len(keys)} keys of {bits} bits don't fit a bigint")
-    cuts = _cut_points(rows, keys, 2**bits)
-    ranked = rows.withColumns({f"_rank_{name}": F.lit(0) for name in keys})
-    for bit in reversed(range(bits)):
+    ranks = {f"_key_{name}": f"_rank_{name}" for name in keys}
+    ranked = rows.withColumns(dict(zip(ranks, keys.values())))
+    cuts = _cut_points(ranked.select(*ranks), 2**bits)
+
+    # A binary search for the number of cuts below each key.
+    ranked = ranked.withColumns(dict.fromkeys(ranks.values(), F.lit(0)))
+    for step in (2**bit for bit in reversed(range(bits))):
+        above = {
+            rank: f"coalesce({key} > element_at({cuts[key]}, {rank} + {step}), {key} IS NOT NULL)"
+            for key, rank in ranks.items()
+        }
         ranked = ranked.withColumns(
-            {
-                f"_rank_{name}": _search_step(key, cuts[name], F.col(f"_rank_{name}"), 2**bit)
-                for name, key in keys.items()
-            }
+            {rank: F.expr(f"{rank} + if({test}, {step}, 0)") for rank, test in above.items()}
         )
-    spread = [
-        f"shiftleft(bigint(getbit(`_rank_{name}`, {bit})), {bit * len(keys) + offset})"
-        for offset, name in enumerate(reversed(list(keys)))
+
+    placed_bits = [
+        f"shiftleft(bigint(getbit({rank}, {bit})), {bit * len(keys) + offset})"
+        for offset, rank in enumerate(reversed(ranks.values()))
         for bit in range(bits)
     ]
-    return ranked.select(*rows.columns, F.expr(" | ".join(spread)).alias("z_value"))
+    return ranked.select(*rows.columns, F.expr(" | ".join(placed_bits)).alias("z_value"))
 
 
-def _search_step(key: Column, cuts: Column, rank: Column, step: int) -> Column:
-    """One step of a binary search for the number of cuts below ``key``."""
-    above = F.coalesce(key > F.element_at(cuts, rank + step), key.isNotNull())
-    return rank + above.cast("int") * step
+def _cut_points(keys: DataFrame, ranges: int) -> dict[str, str]:
+    """Per column, a SQL array of the ``ranges - 1`` values between its ranges."""
+    sample = keys.orderBy(F.rand(0)).limit(ranges * _SAMPLES_PER_CUT).collect()
 
+    def cuts(name: str) -> str:
+        values = sorted((row[name] for row in sample), key=lambda v: (v is not None, v)) or [None]
+        return ", ".join(_literal(values[cut * len(values) // ranges]) for cut in range(1, ranges))
 
-def _cut_points(rows: DataFrame, keys: Mapping[str, Column], ranges: int) -> dict[str, Column]:
-    """Per key, a constant array of the ``ranges - 1`` values between its ranges."""
-    values = rows.select(*[key.alias(name) for name, key in keys.items()])
-    sample = values.orderBy(F.rand(0)).limit(ranges * _SAMPLES_PER_CUT)
-    ordered = sample.agg(*[F.sort_array(F.collect_list(F.struct(name))).alias(name) for name in keys])
+    return {name: f"CAST(array({cuts(name)}) AS array<{kind}>)" for name, kind in keys.dtypes}
 
-    def quantiles(name: str) -> Column:
-        return F.transform(
-            F.sequence(F.lit(1), F.lit(ranges - 1)),
-            lambda cut: F.get(name, (cut * F.size(name) / ranges).cast("int"))[name],
-        )
 
-    found = ordered.select(*[F.to_json(quantiles(name)).alias(name) for name in keys]).first()
-    return {name: F.from_json(F.lit(found[name]), f"array<{kind}>") for name, kind in values.dtypes}
+def _literal(value: int | str | None) -> str:
+    if isinstance(value, str):
+        return f"X'{value.encode().hex()}'"
+    return "NULL" if value is None else f"{value}L"

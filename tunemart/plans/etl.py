@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.operators.frames import union_all
+from tunemart.operators.frames import spread, union_all
 from tunemart.operators.joins import lookup_join
 from tunemart.plans import incremental, staging, star
 from tunemart.plans.staging import Staged
@@ -100,12 +100,15 @@ def build_star(warehouse: Warehouse, events: Staged, catalogue: Staged) -> None:
     def artists() -> DataFrame:
         return merged(ARTISTS, catalogue, incremental.merged_artists) or star.artists(catalogue.rows)
 
+    def songplays() -> DataFrame:
+        return star.songplays(spread(events.rows), catalogue.rows)
+
     def times() -> DataFrame:
         facts = warehouse.read(SONGPLAYS)
         return merged(TIME, events, incremental.merged_times) or star.distinct_times(facts)
 
     def facts_then_times() -> None:
-        step(SONGPLAYS, lambda: star.songplays(events.rows, catalogue.rows), events, catalogue)
+        step(SONGPLAYS, songplays, events, catalogue)
         step(TIME, times, events)
 
     run_together(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.functions.clock import instant
+from tunemart.operators.frames import spread
 from tunemart.plans import etl, history, incremental, layout, staging, star
 from tunemart.plans.staging import Staged
 from tunemart.quality.audits import table_differences
@@ -91,7 +92,7 @@ def etl_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 def fact_songplays(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact table: plays matched to the catalogue by title, with time and hashed key."""
     data = Dataset(spark, folder)
-    return scratch_warehouse(spark).replace(SONGPLAYS, star.songplays(data.events(), data.songs()))
+    return scratch_warehouse(spark).replace(SONGPLAYS, _staged_facts(data))
 
 
 def fact_songplays_strict_match(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +126,7 @@ def dim_artists(spark: SparkSession, folder: str) -> DataFrame:
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact table, then the calendar parts of each of its rows."""
     data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
-    facts = warehouse.replace(SONGPLAYS, star.songplays(data.events(), data.songs()))
+    facts = warehouse.replace(SONGPLAYS, _staged_facts(data))
     return warehouse.replace(TIME, star.times(facts))
 
 
@@ -154,7 +155,7 @@ def title_left_join(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table's last step: each row's key beside the three values that it hashes."""
     data = Dataset(spark, folder)
-    facts = star.songplays(data.events(), data.songs())
+    facts = _staged_facts(data)
     return facts.select("songplay_id", "user_id", "song_id", "start_time")
 
 
@@ -184,7 +185,7 @@ def star_readback_differences(spark: SparkSession, folder: str) -> DataFrame:
 def songplays_interleaved_sort(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact table in Z-order of its four sort keys; return each row with its file."""
     data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
-    warehouse.replace(SONGPLAYS, star.songplays(data.events(), data.songs()))
+    warehouse.replace(SONGPLAYS, _staged_facts(data))
     layout.write_interleaved(warehouse, SONGPLAYS)
     clustered = warehouse.read_stored(layout.interleaved_copy_of(SONGPLAYS))
     file_no = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
@@ -199,7 +200,7 @@ def songplays_wide_export(spark: SparkSession, folder: str) -> DataFrame:
     dimensions = materialize_each(
         star.users(events), star.unique_songs(catalogue), star.artists(catalogue)
     )
-    wide = layout.wide_songplays(star.songplays(events, catalogue), *dimensions)
+    wide = layout.wide_songplays(_staged_facts(data), *dimensions)
     return scratch_warehouse(spark).replace(layout.WIDE_SONGPLAYS, wide)
 
 
@@ -228,7 +229,7 @@ def songplays_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Insert the delivery's new plays into a stored fact table; return the inserted rows."""
     data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
     events, catalogue = data.events(), data.songs()
-    warehouse.replace_each({SONGPLAYS: star.songplays(events, catalogue), TIME: star.play_times(events)})
+    warehouse.replace_each({SONGPLAYS: _staged_facts(data), TIME: star.play_times(events)})
     return incremental.insert_new_plays(warehouse, data.event_feed().rows(), catalogue)
 
 
@@ -236,7 +237,7 @@ def songplays_song_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Repair the stored plays whose songs arrive with the delivery; return the repairs."""
     data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
     events, catalogue = data.events(), data.songs()
-    warehouse.replace(SONGPLAYS, star.songplays(events, catalogue))
+    warehouse.replace(SONGPLAYS, _staged_facts(data))
     return incremental.backfill_songs(warehouse, events, catalogue, data.song_feed().rows())
 
 
@@ -260,6 +261,10 @@ def events_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return scratch_warehouse(spark).replace(history.CLEAN_EVENTS, events)
 
 
+def _staged_facts(data: Dataset) -> DataFrame:
+    return star.songplays(spread(data.events()), data.songs())
+
+
 def _settings(spark: SparkSession, folder: str) -> Settings:
     data = Dataset(spark, folder)
     return Settings(

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemart.operators.frames import spread
 from tunemart.sources import files
 from tunemart.sources.jsonpaths import ColumnPaths, paths_by_name, paths_by_position
 from tunemart.sources.records import accepted, parse_records
@@ -60,8 +61,8 @@ def song_feed(records: DataFrame) -> Feed:
 def read_log_lines(spark: SparkSession, location: str) -> DataFrame:
     """Log lines from a folder of JSON files, or from a landed ``.parquet`` table."""
     if _is_landed(location):
-        return spark.read.schema(LANDED_LINES).parquet(location)
-    return files.read_json_lines(spark, location)
+        return spread(spark.read.schema(LANDED_LINES).parquet(location))
+    return spread(files.read_json_lines(spark, location))
 
 
 def read_song_files(spark: SparkSession, location: str) -> DataFrame:

@@ -1,13 +1,19 @@
-"""Turning raw JSON records into typed rows, each with the verdict on its record."""
+"""Turning raw JSON records into typed rows, each with the verdict on its record.
+
+A record is parsed once, into text. Numbers are then checked and converted from that text, which
+treats quoted and bare ones alike. All of it runs on the JVM, without a shuffle.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tunemart.functions import json_text
-from tunemart.sources.jsonpaths import ColumnPaths, JsonPath
+from tunemart.sources.jsonpaths import ColumnPaths
 from tunemart.tables import Table
 
 ACCEPTED = "accepted"
@@ -22,7 +28,7 @@ _REPRINTED = r'\A(?:[\[{]|-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?\z|"-?Infinity"\z|0\z)'
 
 
 def parse_records(records: DataFrame, table: Table, paths: ColumnPaths) -> DataFrame:
-    """Parse the JSON object in ``raw`` into the columns of ``table``, without a shuffle.
+    """Parse the JSON object in ``raw`` into the columns of ``table``.
 
     String columns take strings unescaped and other values as written. Numeric columns take
     numbers, also quoted, and read the empty string as null. A column without a path, a missing
@@ -32,24 +38,20 @@ def parse_records(records: DataFrame, table: Table, paths: ColumnPaths) -> DataF
     ``accepted``, ``blank``, or the first reason to reject it: ``malformed`` (not one JSON
     object), ``bad_number`` or ``too_long``. Only rejected rows keep their ``raw`` text.
     """
-    raw = F.col("raw")
     numeric = {name: kind for name, kind in table.types.items() if kind != "string"}
-    values = [
-        F.expr(_as_number(name, numeric[name])).alias(name) if name in numeric else name
-        for name in table.names
-    ]
-    given = [F.expr(f"{name} != '' AS _has_{name}") for name in numeric]
-    form = F.when(~raw.rlike(r"\S"), BLANK).when(F.col("_malformed"), "malformed").alias("_form")
-    typed = _with_texts(records, table, paths).select(
-        *records.columns, _once(F.struct(*values, *given, form))
-    )
-
-    unfit = [f"_has_{name} AND {_is_no_number(name, kind)}" for name, kind in numeric.items()]
-    too_long = [f"length({name}) > {limit}" for name, limit in table.max_length.items()]
-    content = F.when(_any(unfit), "bad_number").when(_any(too_long), "too_long").otherwise(ACCEPTED)
-    return typed.withColumn("verdict", F.coalesce("_form", content)).selectExpr(
+    numbers = {f"_{name}": _as_number(name, kind) for name, kind in numeric.items()}
+    unfit = _any(f"{name} != '' AND {_is_no_number(f'_{name}')}" for name in numeric)
+    too_long = _any(f"length({name}) > {limit}" for name, limit in table.max_length.items())
+    verdict = f"""coalesce(_flaw, CASE WHEN {unfit} THEN 'bad_number'
+                                       WHEN {too_long} THEN 'too_long'
+                                       ELSE '{ACCEPTED}' END)"""
+
+    typed = _with_texts(records, table, paths)
+    for step in (numbers, {"verdict": verdict}):
+        typed = _with_computed(typed, step)
+    return typed.selectExpr(
         *[name for name in records.columns if name != "raw"],
-        *table.names,
+        *[f"_{name} AS {name}" if name in numeric else name for name in table.names],
         "verdict",
         f"if({_REJECTED}, raw, NULL) AS raw",
     )
@@ -62,69 +64,72 @@ def is_rejected() -> Column:
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The typed rows of the accepted records, with their places."""
-    return parsed.where(F.col("verdict") == ACCEPTED).drop("verdict", "raw")
+    return parsed.where(f"verdict = '{ACCEPTED}'").drop("verdict", "raw")
 
 
 def rejected(parsed: DataFrame, source: str) -> DataFrame:
     """The rejected records, with their places and reasons."""
-    return parsed.where(is_rejected()).select(
-        F.lit(source).alias("source"),
-        "file_path",
-        "line_no",
-        F.col("verdict").alias("reason"),
-        "raw",
-    )
+    places = parsed.where(_REJECTED).selectExpr("file_path", "line_no", "verdict AS reason", "raw")
+    return places.select(F.lit(source).alias("source"), "*")
 
 
 def _with_texts(records: DataFrame, table: Table, paths: ColumnPaths) -> DataFrame:
-    """Add ``_malformed``, and each column's value as text."""
+    """Add each column's value as text, and ``_flaw`` if the record is blank or malformed."""
     raw = F.col("raw")
-    keys = list(dict.fromkeys(path[0] for path in paths.values() if isinstance(path[0], str)))
-    members = {(key,): f"_member_{position}" for position, key in enumerate(keys)}
-    schema = StructType([StructField(key, StringType()) for key in (*keys, _CORRUPT)])
+    keys = {name: path[0] for name, path in paths.items() if _is_top_level_key(path)}
+    members = {key: f"_member_{number}" for number, key in enumerate(dict.fromkeys(keys.values()))}
+    schema = StructType([StructField(key, StringType()) for key in (*members, _CORRUPT)])
     options = json_text.STRICT_JSON | {"columnNameOfCorruptRecord": _CORRUPT}
-    fields = _once(F.from_json(raw, schema, options))
+    fields = F.inline(F.array(F.from_json(raw, schema, options)))
     parsed = records.select("*", fields.alias(*members.values(), _CORRUPT))
 
-    # Only a record with such a value in a string column is searched for its own spellings.
-    text_paths = [path for name, path in paths.items() if table.types[name] == "string"]
-    doubts = [_may_be_reprinted(members[path]) for path in text_paths if path in members]
-    searched = parsed.withColumn("_keys", F.when(_any(doubts), F.json_object_keys(raw))).withColumn(
-        "_spellings", F.when(F.col("_keys").isNotNull(), json_text.spellings(raw))
-    )
-
-    def spelling(path: JsonPath) -> Column:
-        return F.get("_spellings", json_text.last_index("_keys", path[0]))
+    verbatim = [name for name in keys if table.types[name] == "string"]
+    doubtful = F.expr(_any(_may_be_reprinted(members[keys[name]]) for name in verbatim))
+    parsed = _with_spellings(parsed, [keys[name] for name in verbatim], doubtful)
 
     def text(name: str) -> Column:
-        path = paths.get(name)
-        if path is None:
-            return F.lit(None).cast("string")
-        if path not in members:
-            return json_text.text_at(raw, path)
-        if path not in text_paths:
-            return F.col(members[path])
-        member, spelt = members[path], f"{members[path]}_spelt"
-        return F.expr(f"""if(left({spelt}, 1) NOT IN ('"', 'n'), {spelt}, {member})""")
-
-    spelt = {f"{members[path]}_spelt": spelling(path) for path in text_paths if path in members}
-    malformed = F.col(_CORRUPT).isNotNull() | json_text.has_trailing_text(raw)
-    texts = {name: text(name) for name in table.names} | {"_malformed": malformed}
-    return searched.withColumns(spelt).withColumns(texts)
-
-
-def _once(fields: Column) -> Column:
-    """The fields of a struct as columns, computed in a step that Spark keeps to itself.
-
-    In a plain projection, Spark would copy the expressions into every later filter, and compile
-    them all into one method too long for the JVM to optimize. Filters don't pass a generator, and
-    one with a lambda isn't fused with its neighbours.
+        if name in verbatim:
+            return F.expr(f"coalesce(_spelt[{verbatim.index(name)}], {members[keys[name]]})")
+        if name in keys:
+            return F.expr(members[keys[name]])
+        return json_text.text_at(raw, paths[name]) if name in paths else F.expr("string(NULL)")
+
+    malformed = F.isnotnull(_CORRUPT) | json_text.has_trailing_text(raw)
+    flaw = F.when(~raw.rlike(r"\S"), BLANK).when(malformed, "malformed")
+    return parsed.withColumns({name: text(name) for name in table.names} | {"_flaw": flaw})
+
+
+def _with_spellings(records: DataFrame, keys: list[str], doubtful: Column) -> DataFrame:
+    """Add ``_spelt``: the value of each key as written, unless it is a string or null.
+
+    Only ``doubtful`` records are searched, so that ordinary ones are read just once.
     """
-    return F.inline(F.transform(F.array(fields), lambda row: row))
+
+    def spelling(key: Column) -> Column:
+        written = F.get("_spellings", json_text.last_index("_keys", key))
+        return F.when(~written.rlike('^["n]'), written)
+
+    searched = F.isnotnull("_keys")
+    return (
+        records.withColumn("_keys", F.when(doubtful, F.json_object_keys("raw")))
+        .withColumn("_spellings", F.when(searched, json_text.spellings(F.col("raw"))))
+        .withColumn("_spelt", F.when(searched, F.transform(F.lit(keys), spelling)))
+    )
+
+
+def _with_computed(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add columns through a generator, so that Spark doesn't copy them into later filters."""
+    fields = ", ".join(f"{value} AS {name}" for name, value in columns.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))") if columns else rows
+
+
+def _is_top_level_key(path: tuple[str | int, ...]) -> bool:
+    return len(path) == 1 and isinstance(path[0], str)
 
 
 def _may_be_reprinted(text: str) -> str:
-    return f"{text} NOT BETWEEN 'A' AND 'Z' AND {text} RLIKE r'{_REPRINTED}'"
+    starts_with_letter = f"{text} BETWEEN 'A' AND 'Z' OR {text} BETWEEN 'a' AND 'z'"
+    return f"NOT ({starts_with_letter}) AND {text} RLIKE r'{_REPRINTED}'"
 
 
 def _as_number(text: str, kind: str) -> str:
@@ -132,10 +137,9 @@ def _as_number(text: str, kind: str) -> str:
     return rf"try_cast(if({text} RLIKE r'\A{grammar}\z', {text}, NULL) AS {kind})"
 
 
-def _is_no_number(number: str, kind: str) -> str:
-    overflowed = f" OR abs({number}) = double('inf')" if kind == "double" else ""
-    return f"({number} IS NULL{overflowed})"
+def _is_no_number(number: str) -> str:
+    return f"({number} IS NULL OR abs(double({number})) = double('inf'))"
 
 
-def _any(conditions: list[str]) -> Column:
-    return F.expr(" OR ".join(conditions) or "false")
+def _any(conditions: Iterable[str]) -> str:
+    return " OR ".join(conditions) or "false"
