@@ -1,14 +1,16 @@
-"""Command line: ``python -m tunemart <command> <settings.toml>``."""
+"""Command line: ``python -m tunemart --help``."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tunemart.jobs import JOBS, purpose
 from tunemart.plans import etl, staging
 from tunemart.quality import constraints
 from tunemart.session import build_session
@@ -16,57 +18,90 @@ from tunemart.settings import Settings
 
 log = logging.getLogger("tunemart")
 
-COMMANDS = {
+WAREHOUSE_COMMANDS = {
     "reset": "drop the staging and star tables, and create them empty",
     "load": "stage the raw JSON in place of earlier rows, and build the star",
-    "append": "stage the files that aren't loaded yet, and update the star",
-    "resume": "finish a build of the star that was stopped",
-    "validate": "list what a load would reject, and load nothing",
     "check": "check the star's primary keys",
     "run": "reset, load and check",
+    "append": "stage the files that aren't loaded yet, and update the star",
+    "resume": "finish a build of the star that was stopped",
+    "validate": "count what a load would reject, and load nothing",
+    "orphans": "check the star's foreign keys",
+    "sql": "run a statement on the warehouse's tables",
 }
 
 
-def run_command(spark: SparkSession, command: str, settings: Settings, fail: bool) -> None:
-    """Run one of ``COMMANDS``; with ``fail``, a violated key raises."""
-    match command:
+def command_line() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    parser = argparse.ArgumentParser("tunemart", description="Build, check and query the star.")
+    parser.set_defaults(output=None)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    output = {"help": "a new folder for the whole result, as Parquet; else 100 rows are shown"}
+
+    for name, summary in WAREHOUSE_COMMANDS.items():
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.add_argument("settings", help="a TOML file with the input and warehouse locations")
+        if name in ("check", "run"):
+            command.add_argument("--fail", action="store_true", help="exit with 1 on a violation")
+        if name == "sql":
+            command.add_argument("statement", help="Spark SQL, with tables under their plain names")
+            command.add_argument("--output", **output)
+
+    jobs = commands.add_parser("job", help="run a report, audit, model or other job by name")
+    names = jobs.add_subparsers(dest="job", required=True, metavar="NAME")
+    for name, job in JOBS.items():
+        summary = purpose(job).replace("%", "%%")
+        command = names.add_parser(name, help=summary, description=inspect.getdoc(job))
+        command.add_argument("folder", help="a dataset folder, or a warehouse's")
+        command.add_argument("--output", **output)
+    return parser
+
+
+def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    """Run a parsed command, and return its result if it has one."""
+    if options.command == "job":
+        return JOBS[options.job](spark, options.folder)
+
+    settings = Settings.from_file(options.settings)
+    warehouse = settings.open_warehouse(spark)
+    match options.command:
         case "reset":
-            etl.reset(settings.open_warehouse(spark))
+            etl.reset(warehouse)
         case "load":
             etl.load_and_transform(spark, settings)
+        case "check":
+            return constraints.check_star(warehouse, options.fail)
+        case "run":
+            return etl.full_run(spark, settings, options.fail)
         case "append":
             etl.append_delivery(spark, settings)
         case "resume":
-            etl.refresh_star(settings.open_warehouse(spark))
+            etl.refresh_star(warehouse)
         case "validate":
-            rejects = staging.validate(settings.open_warehouse(spark), settings.feeds(spark))
-            rejects.groupBy("source", "reason").count().orderBy("source", "reason").show()
-        case "check":
-            constraints.check_star(settings.open_warehouse(spark), fail)
-        case "run":
-            etl.full_run(spark, settings, fail).show()
+            rejects = staging.validate(warehouse, settings.feeds(spark))
+            return rejects.groupBy("source", "reason").count().orderBy("source", "reason")
+        case "orphans":
+            return constraints.star_orphans(warehouse)
+        case "sql":
+            spark.catalog.setCurrentDatabase(warehouse.database)
+            return spark.sql(options.statement)
+    return None
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Parse the command line, run the command, and return the exit status."""
-    parser = argparse.ArgumentParser(prog="tunemart", description="Build and check the warehouse.")
-    parser.set_defaults(fail=False)
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, purpose in COMMANDS.items():
-        command = commands.add_parser(name, help=purpose, description=purpose)
-        command.add_argument("settings", help="a TOML file with the input and warehouse locations")
-        if name in ("check", "run"):
-            command.add_argument("--fail", action="store_true", help="exit with 1 on a violation")
-    options = parser.parse_args(arguments)
-
+    options = command_line().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s: %(message)s")
     log.setLevel(logging.INFO)
-    settings = Settings.from_file(options.settings)
     try:
-        run_command(build_session(), options.command, settings, options.fail)
+        result = run_command(build_session(), options)
     except (staging.RejectedInput, constraints.ViolatedKeys) as problem:
         log.error("%s", problem)
         return 1
+    if options.output:
+        result.write.parquet(options.output)
+    elif result is not None:
+        result.show(100, truncate=60)
     return 0
 
 

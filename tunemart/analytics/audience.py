@@ -1,4 +1,4 @@
-"""Who listens: activity, subscriptions, retention, and the path to a paid level.
+"""Who listens: activity, subscriptions, retention and taste.
 
 Events are reduced to one row per user and day or week before any window, so a user's window is
 bounded by the calendar, however many events the user has.
@@ -12,14 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.functions import clock
-from tunemart.functions.events import has_time, is_play
-from tunemart.operators.frames import literal_rows, union_all
-from tunemart.operators.joins import lookup_join
-from tunemart.operators.sequences import exact_median, with_next
+from tunemart.functions.events import has_time
 from tunemart.operators.similarity import similar_sets
-from tunemart.plans import star
-from tunemart.plans.history import level_readings
-from tunemart.sinks.scratch import materialize
+from tunemart.plans import history, star
 
 
 def rolling_active_users(events: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
@@ -39,18 +34,14 @@ def rolling_active_users(events: DataFrame, spans: tuple[int, ...] = (1, 7, 28))
             F.lag("date").over(in_order).isNull().alias("is_first"),
         )
         .groupBy("date", "counts_for", "is_first")
-        .count()
+        .agg(F.count("*").alias("users"))
     )
-
-    def users(condition: str) -> Column:
-        return F.expr(f"sum(if({condition}, count, 0))")
-
     return (
         tally.selectExpr("*", "explode(sequence(0, counts_for - 1)) AS age")
         .groupBy(F.date_add("date", "age").alias("event_date"))
         .agg(
-            *[users(f"age < {span}").alias(f"users_{span}d") for span in spans],
-            users("age = 0 AND is_first").alias("new_users"),
+            *[_users_if(f"age < {span}").alias(f"users_{span}d") for span in spans],
+            _users_if("age = 0 AND is_first").alias("new_users"),
             F.min("age").alias("youngest"),
         )
         .where("youngest = 0")
@@ -61,76 +52,51 @@ def rolling_active_users(events: DataFrame, spans: tuple[int, ...] = (1, 7, 28))
 def daily_subscribers(events: DataFrame) -> DataFrame:
     """Per active date: users by their level at its end, and its upgrades and downgrades.
 
-    Each reading of a level counts its user from its date until the date of the next reading.
+    A period at one level adds its user on the date it starts and takes them off on the date it
+    ends. The running total then goes over one row per date.
     """
-    hour = F.floor(F.col("ts") / clock.HOUR)
-    linked = with_next(level_readings(events), ["user_id"], ["ts"], hour, ["ts", "level"])
-    spells = linked.groupBy(
+    periods = history.level_changes(events).select(
         "level",
         F.col("next.level").alias("next_level"),
         clock.utc_date("ts").alias("since"),
         clock.utc_date("next.ts").alias("until"),
-    ).count()
-    moves = spells.selectExpr(
-        "level", "next_level", "stack(2, since, count, until, -count) AS (event_date, users)"
     )
+    moves = periods.selectExpr(
+        "level", "next_level", "stack(2, since, 1, until, -1) AS (event_date, users)"
+    )
+    dates = history.level_readings(events).select(clock.utc_date("ts").alias("event_date"))
     stocks = {
         "paid_users": "level = 'paid'",
         "free_users": "level = 'free'",
         "other_users": "level NOT IN ('paid', 'free')",
     }
     switches = {
-        "upgrades": "level = 'free' AND next_level = 'paid'",
-        "downgrades": "level = 'paid' AND next_level = 'free'",
+        "upgrades": "users < 0 AND level = 'free' AND next_level = 'paid'",
+        "downgrades": "users < 0 AND level = 'paid' AND next_level = 'free'",
     }
     daily = (
         moves.dropna(subset=["event_date"])
+        .unionByName(dates.distinct(), allowMissingColumns=True)
         .groupBy("event_date")
         .agg(
-            *[F.expr(f"sum(if({test}, users, 0))").alias(name) for name, test in stocks.items()],
-            *[
-                F.expr(f"sum(if(users < 0 AND {test}, -users, 0))").alias(name)
-                for name, test in switches.items()
-            ],
+            *[_users_if(test).alias(name) for name, test in stocks.items()],
+            *[F.count_if(F.expr(test)).alias(name) for name, test in switches.items()],
         )
     )
-    return daily.withColumns({name: F.sum(name).over(Window.orderBy("event_date")) for name in stocks})
+    so_far = Window.orderBy("event_date")
+    return daily.withColumns({name: F.sum(name).over(so_far) for name in stocks})
 
 
 def listening_profiles(events: DataFrame) -> DataFrame:
     """Each user with their volume of listening, favourite artist and longest run of days."""
     played = star.plays(star.signed_in(events)).where(has_time())
-    days = played.groupBy("user_id", clock.period_number("ts", clock.DAY).alias("day")).agg(
-        F.count("*").alias("plays"), F.max("ts").alias("last_ts")
-    )
-    # Consecutive days keep the same distance to their position in the user's list of days.
-    streak = F.col("day") - F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
-    habits = (
-        days.withColumn("streak", streak)
-        .groupBy("user_id", "streak")
-        .agg(F.sum("plays").alias("plays"), F.count("*").alias("days"), F.max("last_ts").alias("last_ts"))
-        .groupBy("user_id")
-        .agg(
-            F.sum("plays").alias("plays"),
-            F.sum("days").alias("active_days"),
-            F.max("days").alias("longest_streak"),
-            clock.instant(F.max("last_ts")).alias("last_played"),
-        )
-    )
-    tastes = (
-        played.dropna(subset=["artist"])
-        .groupBy("user_id", "artist")
-        .count()
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("artists"),
-            F.expr("min_by(artist, struct(-count, artist))").alias("top_artist"),
-        )
-    )
     counts = ["plays", "artists", "active_days", "longest_streak"]
-    profiles = star.latest_user_states(events).join(habits, "user_id", "left").join(tastes, "user_id", "left")
-    return profiles.fillna(0, counts).select(
-        F.col("user_id").cast("string"), "level", *counts, "top_artist", "last_played"
+    return (
+        star.latest_user_states(events)
+        .join(_habits(played), "user_id", "left")
+        .join(_tastes(played), "user_id", "left")
+        .fillna(0, counts)
+        .select(F.col("user_id").cast("string"), "level", *counts, "top_artist", "last_played")
     )
 
 
@@ -158,46 +124,38 @@ def similar_listeners(
     )
 
 
-def upgrade_path(events: DataFrame) -> DataFrame:
-    """The funnel from a free play, through the offer and its submission, to a paid play."""
-    stages = {
-        "free_play": is_play() & (F.col("level") == "free"),
-        "offer": F.col("page") == "Upgrade",
-        "submit": F.col("page") == "SubmitUpgrade",
-        "paid_play": is_play() & (F.col("level") == "paid"),
-    }
-    return funnel(star.signed_in(events).where(has_time()), stages)
-
-
-def funnel(events: DataFrame, stages: dict[str, Column]) -> DataFrame:
-    """Per stage: the users who reach it in order, their share, and their median wait.
-
-    A user reaches a stage at their earliest such event that isn't before the previous stage.
-    """
-    first, *later = stages.values()
-    arrival = F.min("ts").alias("reached_at")
-    no_wait = F.lit(None).cast("bigint").alias("wait")
-    reached = [materialize(events.where(first).groupBy("user_id").agg(arrival, no_wait))]
-    for stage in later:
-        before = reached[-1].selectExpr("user_id", "reached_at AS since")
-        in_order = lookup_join(events.where(stage), before, ["user_id"], "inner").where("ts >= since")
-        wait = F.expr("min(ts - since)").alias("wait")
-        reached.append(materialize(in_order.groupBy("user_id").agg(arrival, wait)))
-
-    waits = union_all(
-        users.select(F.lit(number).alias("stage_no"), "wait") for number, users in enumerate(reached, 1)
+def _habits(played: DataFrame) -> DataFrame:
+    """Per user: ``plays``, ``active_days``, ``longest_streak`` and ``last_played``."""
+    days = played.groupBy("user_id", clock.period_number("ts", clock.DAY).alias("day")).agg(
+        F.count("*").alias("plays"), F.max("ts").alias("last_ts")
+    )
+    # Consecutive days keep the same distance to their position in the user's list of days.
+    streak = F.col("day") - F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
+    streaks = (
+        days.withColumn("streak", streak)
+        .groupBy("user_id", "streak")
+        .agg(
+            F.sum("plays").alias("plays"),
+            F.count("*").alias("days"),
+            F.max("last_ts").alias("last_ts"),
+        )
     )
-    medians = exact_median(waits, ["stage_no"], "wait", F.floor(F.col("wait") / clock.HOUR))
-    report = (
-        literal_rows(events.sparkSession, list(enumerate(stages, 1)), "stage_no int, stage string")
-        .join(waits.groupBy("stage_no").agg(F.count("*").alias("users")), "stage_no", "left")
-        .join(medians, "stage_no", "left")
-        .fillna({"users": 0})
+    return streaks.groupBy("user_id").agg(
+        F.sum("plays").alias("plays"),
+        F.sum("days").alias("active_days"),
+        F.max("days").alias("longest_streak"),
+        clock.instant(F.max("last_ts")).alias("last_played"),
     )
-    return report.select(
-        "stage_no",
-        "stage",
-        "users",
-        F.try_divide("users", F.lag("users").over(Window.orderBy("stage_no"))).alias("conversion"),
-        (F.col("median") / clock.SECOND).alias("median_seconds"),
+
+
+def _tastes(played: DataFrame) -> DataFrame:
+    """Per user: the number of different ``artists``, and the most played as ``top_artist``."""
+    counts = played.dropna(subset=["artist"]).groupBy("user_id", "artist").count()
+    return counts.groupBy("user_id").agg(
+        F.count("*").alias("artists"),
+        F.expr("min_by(artist, struct(-count, artist))").alias("top_artist"),
     )
+
+
+def _users_if(condition: str) -> Column:
+    return F.expr(f"sum(if({condition}, users, 0))")

@@ -59,10 +59,10 @@ def weekly_artists(events: DataFrame, catalogue: DataFrame, places: int = 20) ->
     chart = top_per_key(counts, ["week_start"], [F.desc("plays"), "artist_id"], places)
 
     returning = lookup_join(week_before, chart.select(*entry), entry, "left_semi")
-    rivals = week_before.selectExpr("week_start", "artist_id AS rival", "previous_plays AS rival_plays")
+    rivals = week_before.toDF("week_start", "rival", "rival_plays")
     previous = (
         lookup_join(rivals, returning, ["week_start"], "inner")
-        .where("rival_plays > previous_plays OR rival_plays = previous_plays AND rival <= artist_id")
+        .where("if(rival_plays = previous_plays, rival <= artist_id, rival_plays > previous_plays)")
         .groupBy(*entry, "previous_plays")
         .agg(F.count("*").cast("int").alias("previous_place"))
     )
@@ -86,13 +86,14 @@ def local_artists(events: DataFrame, catalogue: DataFrame, places: int = 3) -> D
     residents = heard.groupBy("location").agg(F.count_distinct("user_id").alias("residents"))
     order = [F.desc("listeners"), F.desc("plays"), "artist_id"]
     chart = top_per_key(audiences, ["location"], order, places).join(residents, "location")
-    return _with_artist_name(chart, catalogue).selectExpr(
-        "location", "place", "artist_id", "name", "listeners", "plays", "listeners / residents AS reach"
+    reach = (F.col("listeners") / F.col("residents")).alias("reach")
+    return _with_artist_name(chart, catalogue).select(
+        "location", "place", "artist_id", "name", "listeners", "plays", reach
     )
 
 
 def release_decades(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Per decade of release: the songs on offer, and how many are played, how often, by how many."""
+    """Per decade of release: the songs on offer, those played, their plays and listeners."""
     decade = F.when(F.col("year") > 0, _down_to_ten(F.col("year"))).alias("decade")
     songs = star.unique_songs(catalogue).select("song_id", decade)
     used = (
@@ -111,7 +112,8 @@ def release_decades(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def geo_grid(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Artists and their plays on a 10-degree grid; those without valid coordinates in one cell."""
-    latitude, longitude = whole_degrees(F.col("latitude"), 90), whole_degrees(F.col("longitude"), 180)
+    latitude = whole_degrees(F.col("latitude"), 90)
+    longitude = whole_degrees(F.col("longitude"), 180)
     placed = (
         star.artists(catalogue.where(F.col("artist_id").isNotNull()))
         .select("artist_id", latitude.alias("lat"), longitude.alias("lon"))

@@ -32,7 +32,11 @@ def normalized_matches(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     Both sides are reduced to their different titles first, so each title is normalized once.
     """
-    missed = _missed(events, catalogue, "song").withColumn("normal_title", normal_title(F.col("song")))
+    missed = (
+        _missed(events, catalogue, "song")
+        .where(F.col("song").rlike(r"\S"))
+        .withColumn("normal_title", normal_title(F.col("song")))
+    )
     listed = (
         catalogue.select("title", "song_id")
         .dropna()
@@ -41,8 +45,8 @@ def normalized_matches(events: DataFrame, catalogue: DataFrame) -> DataFrame:
         .groupBy("normal_title")
         .agg(F.min("song_id").alias("song_id"), F.count_distinct("song_id").alias("candidates"))
     )
-    worded = missed.where(F.col("song").rlike(r"\S"))
-    matched = lookup_join(worded, listed, ["normal_title"], "inner", nulls_match=True)
+    # Neither side has nulls, and filtering for them would normalize every title a second time.
+    matched = lookup_join(missed, listed, ["normal_title"], "inner", nulls_match=True)
     return matched.select("song", "normal_title", "song_id", "candidates", "plays")
 
 
@@ -56,7 +60,7 @@ def fuzzy_matches(events: DataFrame, catalogue: DataFrame, max_distance: int = 2
         .agg(F.min("song_id").alias("song_id"))
     )
     candidates = near_texts(missed, listed, "artist", "song", "title", max_distance)
-    nearest = least_per_key(candidates, ["artist", "song", "plays"], ["distance", "song_id", "title"])
+    nearest = least_per_key(candidates, missed.columns, ["distance", "song_id", "title"])
     return nearest.select("artist", "song", "song_id", "title", "distance", "plays")
 
 
@@ -70,7 +74,8 @@ def artist_clusters(catalogue: DataFrame) -> DataFrame:
     name = F.trim(lower_case(F.col("artist_name"))).alias("name")
     credits = identified.select("artist_id", name).where("name != ''").distinct()
     first_ids = credits.groupBy("name").agg(F.min("artist_id").alias("b"))
-    roots = component_roots(lookup_join(credits, first_ids, ["name"]).selectExpr("artist_id AS a", "b"))
+    links = lookup_join(credits, first_ids, ["name"]).selectExpr("artist_id AS a", "b")
+    roots = component_roots(links)
 
     clustered = lookup_join(identified.select("artist_id").distinct(), roots, {"artist_id": "node"})
     members = clustered.selectExpr("artist_id", "coalesce(root, artist_id) AS cluster_id")

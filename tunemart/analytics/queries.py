@@ -4,72 +4,81 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunemart.analytics import audience, charts, matching, sessions, sketches, traffic
+from tunemart.analytics import audience, charts, funnels, matching, sessions, sketches, traffic
+from tunemart.dataset import Dataset
 from tunemart.sinks.scratch import scratch_warehouse
-from tunemart.sources.dataset import Dataset
 
 
 def unmatched_titles(spark: SparkSession, folder: str) -> DataFrame:
-    """List what people play that the catalogue lacks, with the demand for each."""
+    """List what people play that the catalogue lacks, to decide what to add first.
+
+    Returns each such title and artist with its plays, listeners, and first and last play.
+    """
     data = Dataset(spark, folder)
     return matching.unmatched_demand(data.events(), data.songs())
 
 
 def title_match_normalized(spark: SparkSession, folder: str) -> DataFrame:
-    """Recover the titles that miss the catalogue by case, white space or Unicode form."""
+    """Recover the titles that miss the catalogue only by case, white space or Unicode form.
+
+    Returns each with its normal form, the least matching song_id, and its plays.
+    """
     data = Dataset(spark, folder)
     return matching.normalized_matches(data.events(), data.songs())
 
 
 def title_match_fuzzy(spark: SparkSession, folder: str) -> DataFrame:
-    """Suggest the artist's song within two edits of each misspelt title."""
+    """Suggest for each misspelt title the same artist's nearest song, up to two edits away."""
     data = Dataset(spark, folder)
     return matching.fuzzy_matches(data.events(), data.songs())
 
 
 def artist_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the artist ids that shared names link into one act."""
+    """Group the artist ids that shared names link into one act, to clean the artists dimension.
+
+    Returns each id with the least id of its group and the group's size.
+    """
     return matching.artist_clusters(Dataset(spark, folder).songs())
 
 
 def top_songs(spark: SparkSession, folder: str) -> DataFrame:
-    """Chart the 100 most played songs."""
+    """Chart the 100 most played songs, with titles, artists and listeners; copies count once."""
     data = Dataset(spark, folder)
     return charts.song_chart(data.events(), data.songs())
 
 
 def weekly_artist_chart(spark: SparkSession, folder: str) -> DataFrame:
-    """Chart each week's top 20 artists, with their movement."""
+    """Chart each week's top 20 artists, with their place and plays of the week before."""
     data = Dataset(spark, folder)
     return charts.weekly_artists(data.events(), data.songs())
 
 
 def location_top_artists(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the three artists with the most listeners in each location."""
+    """Find the three artists with the most listeners in each location, and their reach there."""
     data = Dataset(spark, folder)
     return charts.local_artists(data.events(), data.songs())
 
 
 def plays_by_release_decade(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare the catalogue with its use, by decade of release."""
+    """Compare the catalogue with its use by decade of release, unplayed songs included."""
     data = Dataset(spark, folder)
     return charts.release_decades(data.events(), data.songs())
 
 
 def artist_geo_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Map where the played music comes from."""
+    """Map where the played music comes from: artists and plays per cell of 10 by 10 degrees."""
     data = Dataset(spark, folder)
     return charts.geo_grid(data.events(), data.songs())
 
 
 def plays_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """Show when in the week people listen."""
+    """Show when people listen: plays and listeners by UTC weekday, hour and level."""
     data = Dataset(spark, folder)
     return traffic.weekly_rhythm(data.events(), data.songs())
 
 
 def plays_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """Summarise listening by month, level and gender, with all subtotals."""
+    """Summarise plays, listeners and seconds by month, level and gender, with all subtotals."""
     return traffic.listening_cube(Dataset(spark, folder).events())
 
 
@@ -84,7 +93,7 @@ def peak_concurrent_plays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def active_users_rolling(spark: SparkSession, folder: str) -> DataFrame:
-    """Count daily, 7-day and 28-day active users and newcomers."""
+    """Count each day's exact 1-day, 7-day and 28-day active users, and its newcomers."""
     return audience.rolling_active_users(Dataset(spark, folder).events())
 
 
@@ -94,68 +103,78 @@ def subscribers_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_listening_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Describe how much, how steadily and to whom each user listens."""
+    """Describe each user: plays, artists, active days, longest run of days, favourite artist."""
     return audience.listening_profiles(Dataset(spark, folder).events())
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow weekly cohorts of new listeners."""
+    """Follow weekly cohorts of new listeners: the share that still plays in each later week."""
     return audience.weekly_cohorts(Dataset(spark, folder).events())
 
 
 def upgrade_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """Count users along the path from a free play to a paid one."""
-    return audience.upgrade_path(Dataset(spark, folder).events())
+    """Count users along the path from a free play, through the upgrade pages, to a paid play.
+
+    Returns each of the four stages with its users, conversion and exact median wait.
+    """
+    return funnels.upgrade_path(Dataset(spark, folder).events())
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Write a fact table of sessions."""
+    """Write a fact table of sessions: the span, size, and first and last page of each."""
     summaries = sessions.summaries(Dataset(spark, folder).events())
     return scratch_warehouse(spark).replace(sessions.SESSIONS, summaries)
 
 
 def song_skip_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how often each title is skipped within 30 seconds."""
+    """Measure how often each title is skipped: the session's next play is within 30 seconds."""
     return sessions.skip_rates(Dataset(spark, folder).events())
 
 
 def next_song_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the five titles most often played right after each title."""
+    """Find the five titles most often played right after each title, with their chances."""
     return sessions.likely_successors(Dataset(spark, folder).events())
 
 
 def artist_pairs_in_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the artists that are played in the same sessions."""
+    """Find the artists that share at least three sessions, with support and lift."""
     return sessions.artist_pairs(Dataset(spark, folder).events())
 
 
 def artist_pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank artists by how listening flows to them within sessions."""
+    """Rank artists by how listening flows to them within sessions; the scores add up to 1."""
     return sessions.artist_ranks(Dataset(spark, folder).events())
 
 
 def approx_artist_listeners(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the number of listeners of every artist."""
+    """Estimate the number of listeners of every artist, without shuffling the listeners."""
     return sketches.artist_listeners(Dataset(spark, folder).events())
 
 
 def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a small summary of each day's users, and estimate longer periods from those alone."""
+    """Store a small summary of each day's users, and estimate longer periods from those alone.
+
+    Returns exact events and estimated users for every day, week and month, and for all time.
+    """
     days = sketches.daily_audiences(Dataset(spark, folder).events())
     stored = scratch_warehouse(spark).replace(sketches.DAILY_AUDIENCES, days)
     return sketches.period_audiences(stored)
 
 
 def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate percentiles of song length per month and level."""
+    """Estimate six percentiles of the played songs' length per month and level."""
     return sketches.length_quantiles(Dataset(spark, folder).events())
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the users, titles and artists with at least 1% of all events."""
+    """Find the users, titles and artists with 1% or more of all events: shared accounts, hits."""
     return sketches.heavy_keys(Dataset(spark, folder).events())
 
 
 def approx_similar_listeners(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the pairs of users who play largely the same artists."""
+    """Find the pairs of users who play largely the same artists.
+
+    Users with at least ten artists are a pair if they share half of all the artists that either
+    plays.
+    """
     return audience.similar_listeners(Dataset(spark, folder).events())

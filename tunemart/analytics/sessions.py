@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.functions.clock import HOUR, SECOND, instant
+from tunemart.functions.clock import SECOND, instant
 from tunemart.functions.events import has_time, is_play
 from tunemart.operators.cooccurrence import frequent_pairs
 from tunemart.operators.graphs import page_rank
 from tunemart.operators.ranking import top_per_key
-from tunemart.operators.sequences import with_next
+from tunemart.operators.sequences import Sequences
 from tunemart.plans import star
 from tunemart.sinks.scratch import materialize
 from tunemart.tables import Table
@@ -49,15 +49,17 @@ def consecutive_plays(events: DataFrame, column: str) -> DataFrame:
     """Each different play's ``ts`` and ``column``, and in ``next`` those of the session's next."""
     order = ["ts", "item_in_session", column]
     played = star.plays(events).where(has_time()).dropna(subset=[*SESSION, column])
-    different = played.select(*SESSION, *order).distinct()
-    return with_next(different, SESSION, order, F.floor(F.col("ts") / HOUR), ["ts", column])
+    sessions = Sequences.of(played, SESSION, order)
+    different = sessions.gathered(played.select(*SESSION, *order)).distinct()
+    return sessions.with_next(different, ["ts", column])
 
 
 def transition_counts(events: DataFrame, column: str) -> DataFrame:
     """How often each ``source`` value is followed by each ``target``, null at a session's end."""
-    steps = consecutive_plays(events, column)
-    return steps.groupBy(F.col(column).alias("source"), F.col(f"next.{column}").alias("target")).agg(
-        F.count("*").alias("weight")
+    return (
+        consecutive_plays(events, column)
+        .groupBy(F.col(column).alias("source"), F.col(f"next.{column}").alias("target"))
+        .agg(F.count("*").alias("weight"))
     )
 
 
@@ -88,7 +90,9 @@ def likely_successors(events: DataFrame, places: int = 5) -> DataFrame:
 def artist_pairs(events: DataFrame, min_sessions: int = 3) -> DataFrame:
     """The artists that share at least ``min_sessions`` sessions, with support and lift."""
     played = star.plays(events).select(*SESSION, "artist").dropna().distinct()
-    memberships = materialize(played.select(F.struct(*SESSION).alias("basket"), F.col("artist").alias("item")))
+    memberships = materialize(
+        played.select(F.struct(*SESSION).alias("basket"), F.col("artist").alias("item"))
+    )
     all_sessions = memberships.select("basket.*").distinct().count()
     return frequent_pairs(memberships, min_sessions).selectExpr(
         "item_a AS artist_a",

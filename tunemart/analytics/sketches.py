@@ -42,7 +42,7 @@ def daily_audiences(events: DataFrame) -> DataFrame:
 
 
 def period_audiences(days: DataFrame) -> DataFrame:
-    """Events and estimated users per day, week, month and in all, from ``daily_audiences`` alone."""
+    """Events and estimated users per day, week, month and in all, from ``daily_audiences``."""
     periods = """stack(4, 'day', event_date, 'week', trunc(event_date, 'week'),
                        'month', trunc(event_date, 'month'), 'all', date(NULL))"""
     return (
@@ -82,9 +82,7 @@ def heavy_keys(
     """
     candidates = rows.freqItems(list(columns), 1 / (2 * one_in)).first()
     watched = [
-        F.when(F.col(name).isin([value for value in values or [] if value is not None]), F.col(name))
-        .cast("string")
-        .alias(name)
+        F.when(F.col(name).isin(values or []), F.col(name)).cast("string").alias(name)
         for name, values in zip(columns, candidates)
     ]
     return (

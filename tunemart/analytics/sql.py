@@ -27,8 +27,10 @@ def steps(column: str) -> str:
     return f"""
         SELECT *, lead(ts) OVER w AS next_ts, lead({column}) OVER w AS next_{column}
         FROM (SELECT DISTINCT user_id, session_id, ts, item_in_session, {column} FROM ({PLAYS})
-              WHERE ts > 0 AND user_id IS NOT NULL AND session_id IS NOT NULL AND {column} IS NOT NULL)
-        WINDOW w AS (PARTITION BY user_id, session_id ORDER BY ts, item_in_session NULLS FIRST, {column})
+              WHERE ts > 0 AND user_id IS NOT NULL AND session_id IS NOT NULL
+                AND {column} IS NOT NULL)
+        WINDOW w AS (PARTITION BY user_id, session_id
+                     ORDER BY ts, item_in_session NULLS FIRST, {column})
     """
 
 
@@ -41,7 +43,8 @@ UNMATCHED_DEMAND = f"""
 
 NORMALIZED_MATCHES = f"""
     SELECT song, normal_title, min(song_id) AS song_id, count(DISTINCT song_id) AS candidates, plays
-    FROM (SELECT song, {_normal("song")} AS normal_title, count(*) AS plays FROM ({_MISSED}) GROUP BY song)
+    FROM (SELECT song, {_normal("song")} AS normal_title, count(*) AS plays
+          FROM ({_MISSED}) GROUP BY song)
     JOIN staging_songs ON normal_title = {_normal("title")}
     WHERE normal_title != '' AND song_id IS NOT NULL GROUP BY song, normal_title, plays
 """
@@ -51,8 +54,10 @@ FUZZY_MATCHES = f"""
     WITH pairs AS (
         SELECT artist, song, song_id, title, plays,
                array_to_string(list_distinct(string_split(song || title, '')), '') AS letters,
-               array_to_string([chr(n::int) FOR n IN generate_series(1, length(letters))], '') AS codes,
-               levenshtein(translate(song, letters, codes), translate(title, letters, codes)) AS edits
+               array_to_string([chr(n::int) FOR n IN generate_series(1, length(letters))], '')
+                   AS codes,
+               levenshtein(translate(song, letters, codes), translate(title, letters, codes))
+                   AS edits
         FROM (SELECT artist, song, count(*) AS plays FROM ({_MISSED}) GROUP BY ALL)
         JOIN staging_songs ON artist = artist_name AND abs(length(song) - length(title)) <= 2
         WHERE song_id IS NOT NULL
@@ -71,7 +76,8 @@ ARTIST_CLUSTERS = """
         SELECT reached.artist_id, b.artist_id
         FROM reached JOIN credits a ON a.artist_id = other JOIN credits b ON a.name = b.name
     )
-    SELECT artist_id, min(other) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY artist_id
+    SELECT artist_id, min(other) AS cluster_id, count(*) AS cluster_size
+    FROM reached GROUP BY artist_id
 """
 
 SONG_CHART = f"""
@@ -85,9 +91,12 @@ SONG_CHART = f"""
 
 WEEKLY_ARTISTS = f"""
     WITH ranked AS (
-        SELECT *, (row_number() OVER (PARTITION BY week_start ORDER BY plays DESC, artist_id))::int AS place
-        FROM (SELECT date_trunc('week', start_time)::date AS week_start, artist_id, count(*) AS plays
-              FROM ({STRICT_FACTS}) WHERE artist_id IS NOT NULL AND start_time IS NOT NULL GROUP BY ALL)
+        SELECT *, (row_number() OVER (PARTITION BY week_start ORDER BY plays DESC, artist_id))::int
+                   AS place
+        FROM (SELECT date_trunc('week', start_time)::date AS week_start, artist_id,
+                     count(*) AS plays
+              FROM ({STRICT_FACTS})
+              WHERE artist_id IS NOT NULL AND start_time IS NOT NULL GROUP BY ALL)
     )
     SELECT w.week_start, w.place, w.artist_id, name, w.plays, p.place AS previous_place,
            coalesce(p.plays, 0) AS previous_plays
@@ -101,7 +110,8 @@ LOCAL_ARTISTS = f"""
         SELECT *, count(DISTINCT user_id) OVER (PARTITION BY location) AS residents
         FROM ({STRICT_FACTS}) WHERE artist_id IS NOT NULL AND user_id IS NOT NULL AND location != ''
     ), counted AS (
-        SELECT location, artist_id, residents, count(DISTINCT user_id) AS listeners, count(*) AS plays
+        SELECT location, artist_id, residents,
+               count(DISTINCT user_id) AS listeners, count(*) AS plays
         FROM used GROUP BY ALL
     )
     SELECT location, (row_number() OVER w)::int AS place, artist_id, name, listeners, plays,
@@ -156,13 +166,15 @@ PLATFORM_ERRORS = r"""
 """
 
 DAILY_PEAKS = f"""
-    WITH spans AS (SELECT DISTINCT * FROM ({PLAYS}) WHERE ts > 0 AND length > 0 AND length <= 86400),
+    WITH spans AS (SELECT DISTINCT * FROM ({PLAYS})
+                   WHERE ts > 0 AND length > 0 AND length <= 86400),
     loads AS (
         SELECT *, sum(change) OVER (ORDER BY moment)::bigint AS playing
         FROM (SELECT ts AS moment, 1 AS change FROM spans
               UNION ALL SELECT ts + ceil(length)::bigint * 1000, -1 FROM spans)
     )
-    SELECT make_timestamp(moment * 1000)::date AS play_date, count(*) AS plays, max(playing) AS peak,
+    SELECT make_timestamp(moment * 1000)::date AS play_date, count(*) AS plays,
+           max(playing) AS peak,
            make_timestamp(first(moment ORDER BY playing DESC, moment) * 1000) AS peak_at
     FROM loads WHERE change = 1 GROUP BY play_date
 """
@@ -175,14 +187,16 @@ ROLLING_ACTIVE_USERS = f"""
     )
     SELECT event_date, count(*) FILTER (seen = event_date) AS users_1d,
            count(DISTINCT user_id) FILTER (seen > event_date - 7) AS users_7d,
-           count(DISTINCT user_id) AS users_28d, count(*) FILTER (first_seen = event_date) AS new_users
+           count(DISTINCT user_id) AS users_28d,
+           count(*) FILTER (first_seen = event_date) AS new_users
     FROM (SELECT DISTINCT seen AS event_date FROM active)
     JOIN active ON seen BETWEEN event_date - 27 AND event_date GROUP BY event_date
 """
 
 DAILY_SUBSCRIBERS = f"""
     WITH periods AS (
-        SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY version) AS was FROM ({LEVEL_HISTORY})
+        SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY version) AS was
+        FROM ({LEVEL_HISTORY})
     ), seen AS (
         SELECT *, coalesce(valid_to::date > event_date, true) AS holds,
                valid_from::date = event_date AS begins
@@ -205,7 +219,8 @@ LISTENING_PROFILES = f"""
         FROM played GROUP BY user_id
     ), streaks AS (
         SELECT DISTINCT ON (user_id) user_id, count(DISTINCT event_date) AS streak
-        FROM (SELECT *, (dense_rank() OVER (PARTITION BY user_id ORDER BY event_date))::int AS n FROM played)
+        FROM (SELECT *, (dense_rank() OVER (PARTITION BY user_id ORDER BY event_date))::int AS n
+              FROM played)
         GROUP BY user_id, event_date - n ORDER BY streak DESC
     ), favourites AS (
         SELECT DISTINCT ON (user_id) user_id, artist FROM played WHERE artist IS NOT NULL
@@ -227,7 +242,8 @@ WEEKLY_COHORTS = f"""
     )
     SELECT cohort_week, ((monday - cohort_week) // 7)::int AS week_no, count(*) AS active_users,
            cohort_users, count(*) / cohort_users AS retention
-    FROM (SELECT *, count(DISTINCT user_id) OVER (PARTITION BY cohort_week) AS cohort_users FROM active)
+    FROM (SELECT *, count(DISTINCT user_id) OVER (PARTITION BY cohort_week) AS cohort_users
+          FROM active)
     GROUP BY cohort_week, week_no, cohort_users
 """
 
@@ -269,8 +285,10 @@ SKIP_RATES = f"""
 """
 
 LIKELY_SUCCESSORS = f"""
-    SELECT song, (row_number() OVER (PARTITION BY song ORDER BY transitions DESC, next_song))::int AS place,
-           next_song, transitions, transitions / sum(transitions) OVER (PARTITION BY song) AS probability
+    SELECT song,
+           (row_number() OVER (PARTITION BY song ORDER BY transitions DESC, next_song))::int AS place,
+           next_song, transitions,
+           transitions / sum(transitions) OVER (PARTITION BY song) AS probability
     FROM (SELECT song, next_song, count(*) AS transitions FROM ({steps("song")})
           WHERE next_song IS NOT NULL GROUP BY ALL)
     QUALIFY place <= 5
@@ -309,3 +327,21 @@ HEAVY_KEYS = """
           ON COLUMNS(*) INTO NAME column_name VALUE key_value)
     GROUP BY column_name, key_value HAVING count(*) * 100 >= (SELECT count(*) FROM staging_events)
 """
+
+EXACT_ARTIST_LISTENERS = f"""
+    SELECT artist, count(*) AS plays, count(DISTINCT user_id) AS listeners
+    FROM ({PLAYS}) WHERE artist IS NOT NULL AND user_id IS NOT NULL GROUP BY artist
+"""
+
+EXACT_AUDIENCES = f"""
+    SELECT grain, date_trunc(nullif(grain, 'all'), event_date)::date AS period_start,
+           count(*) AS events, count(DISTINCT user_id) AS users
+    FROM (SELECT *, unnest(['day', 'week', 'month', 'all']) AS grain FROM ({_DATED_EVENTS}))
+    GROUP BY ALL
+"""
+
+SORTED_LENGTHS = f"""
+    SELECT date_trunc('month', make_timestamp(ts * 1000))::date AS month_start, level,
+           list(length ORDER BY length) AS lengths
+    FROM ({PLAYS}) WHERE ts > 0 AND isfinite(length) AND length > 0 GROUP BY ALL
+"""

@@ -9,7 +9,7 @@ from tunemart.functions import clock
 from tunemart.functions.events import has_time, is_error, is_play, played_seconds
 from tunemart.functions.text import platform
 from tunemart.operators.joins import lookup_join
-from tunemart.operators.sequences import with_running_sums
+from tunemart.operators.sequences import Sequences
 from tunemart.plans import star
 
 
@@ -33,16 +33,16 @@ def listening_cube(events: DataFrame) -> DataFrame:
     ``rolled_up`` adds 4, 2 and 1 for those left out. Plays are summed per user, month and level
     before the cube repeats each row eight times.
     """
-    month = clock.month_start("ts").alias("month_start")
+    axes = ["month_start", "level", "gender"]
     per_user = (
         star.plays(events)
-        .groupBy("user_id", month, "level")
+        .groupBy("user_id", clock.month_start("ts").alias("month_start"), "level")
         .agg(F.count("*").alias("plays"), F.sum(played_seconds()).alias("seconds"))
         .withColumn("user_id", F.col("user_id").cast("string"))
     )
     cube = (
         lookup_join(per_user, star.users(events).select("user_id", "gender"), ["user_id"])
-        .cube("month_start", "level", "gender")
+        .cube(*axes)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
             F.sum("plays").alias("plays"),
@@ -50,7 +50,7 @@ def listening_cube(events: DataFrame) -> DataFrame:
             F.sum("seconds").alias("seconds"),
         )
     )
-    return cube.select("rolled_up", "month_start", "level", "gender", "plays", "listeners", "seconds")
+    return cube.select("rolled_up", *axes, "plays", "listeners", "seconds")
 
 
 def platform_errors(events: DataFrame) -> DataFrame:
@@ -71,10 +71,9 @@ def daily_peaks(events: DataFrame) -> DataFrame:
     day, and one that runs past midnight is entered again then, so days are swept independently.
     """
     lasts = (F.col("length") > 0) & (F.col("length") <= clock.DAY / clock.SECOND)
+    played = star.plays(events).where(has_time() & lasts & clock.instant("ts").isNotNull())
     spans = (
-        star.plays(events)
-        .where(has_time() & lasts & clock.instant("ts").isNotNull())
-        .distinct()
+        played.distinct()
         .selectExpr("ts", f"ts + ceil(length) * {clock.SECOND} AS until")
         .withColumn("midnight", F.expr(f"until - until % {clock.DAY}"))
     )
@@ -86,10 +85,11 @@ def daily_peaks(events: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"), F.sum("starts").alias("starts"))
         .withColumn("play_date", clock.utc_date("moment"))
     )
-    chunk = F.floor(F.col("moment") / (10 * clock.MINUTE))
-    loads = with_running_sums(moments, ["play_date"], ["moment"], chunk, {"load": F.col("change")})
+    starts = played.select(clock.utc_date("ts").alias("play_date"), F.col("ts").alias("moment"))
     return (
-        loads.where("starts > 0")
+        Sequences.of(starts, ["play_date"], ["moment"])
+        .with_running_sum(moments, "load", F.col("change"))
+        .where("starts > 0")
         .groupBy("play_date")
         .agg(
             F.sum("starts").alias("plays"),

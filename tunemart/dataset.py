@@ -6,18 +6,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunemart.plans.staging import Staged
+from tunemart.sinks.warehouse import Warehouse
 from tunemart.sources import delivery
 from tunemart.sources.delivery import Feed
+from tunemart.streaming.job import BYTES_PER_MICRO_BATCH
 from tunemart.tables import STAGING_EVENTS, STAGING_SONGS, Table
 
-BYTES_PER_MICRO_BATCH = 256 * 2**30
-
 
 @dataclass(frozen=True)
 class Dataset:
     """The tables ``<folder>/<name>.parquet``, each one file or a folder of files.
 
-    All are read with their declared schemas, so opening one starts no Spark job.
+    All are read with their declared schemas, so opening one starts no Spark job. The folder may
+    also be a warehouse's, which has the two staging tables but no delivery.
     """
 
     spark: SparkSession
@@ -60,6 +62,9 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def _read(self, table: Table) -> DataFrame:
+        if Warehouse.lies_in(self.spark, self.folder):
+            warehouse = Warehouse(self.spark, self.folder)
+            return Staged.stored(warehouse, table).rows.select(*table.names)
         return self.spark.read.schema(table.columns).parquet(self.location(table.name))
 
     def _stream(self, name: str, schema: str) -> DataFrame:

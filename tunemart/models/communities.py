@@ -25,7 +25,8 @@ def listening_communities(events: DataFrame, min_gain: float = 0.01) -> DataFram
     """
     links = materialize(_links(events))
     total = links.agg(F.sum("weight")).first()[0] or 1
-    artists = links.selectExpr("artist", "artist AS community", "artist_weight AS own_weight").distinct()
+    alone = links.selectExpr("artist", "artist AS community", "artist_weight AS own_weight")
+    artists = alone.distinct()
     modularity, gain = 0.0, min_gain
     while gain >= min_gain:
         listeners = _best_communities(links, "listener", artists, "artist", total)

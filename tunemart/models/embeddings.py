@@ -17,19 +17,19 @@ from tunemart.operators.joins import lookup_join
 from tunemart.operators.ranking import top_overall
 from tunemart.sinks.scratch import materialize
 
-# One coordinate per bit of a hash.
-_COORDINATES = [f"x{bit}" for bit in range(64)]
+# Each coordinate starts from one bit of a title's hash.
+_COORDINATES = [f"x{bit}" for bit in range(32)]
 
 
-def title_vectors(events: DataFrame, passes: int = 2) -> DataFrame:
+def title_vectors(events: DataFrame, passes: int = 3) -> DataFrame:
     """Each title played in a session, with its ``plays`` and a ``vector`` of length 1."""
     steps = materialize(transition_counts(events, "song"))
     titles = steps.groupBy(F.col("source").alias("song")).agg(F.sum("weight").alias("plays"))
     links = materialize(_links(steps, titles))
 
     signs = [f"2 * getbit(hashed, {bit}) - 1 AS {name}" for bit, name in enumerate(_COORDINATES)]
-    seeded = links.withColumn("hashed", F.xxhash64("neighbour")).selectExpr("song", "weight", *signs)
-    vectors = _summed(seeded)
+    hashed = links.withColumn("hashed", F.xxhash64("neighbour"))
+    vectors = _summed(hashed.selectExpr("song", "weight", *signs))
     for _ in range(passes):
         arriving = lookup_join(links, vectors, {"neighbour": "song"}, "inner")
         vectors = _summed(arriving.withColumn("weight", F.try_divide("weight", "length")))
@@ -50,7 +50,7 @@ def most_similar(vectors: DataFrame, song: str, places: int = 10) -> DataFrame:
 
 
 def _links(steps: DataFrame, titles: DataFrame) -> DataFrame:
-    """Neighbours in both directions, and each title itself; a hit says less about its neighbours."""
+    """Neighbours both ways, and each title itself; a hit says less about its neighbours."""
     changes = steps.where("source != target")
     both_ways = union_all(
         [

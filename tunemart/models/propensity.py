@@ -52,17 +52,20 @@ _UPGRADE_FEATURES = (
 
 def churn_scores(events: DataFrame, cutoff: int) -> DataFrame:
     """For each recently active user, the probability of no event in the horizon."""
-    return _scores(events, cutoff, _CHURN_FEATURES, "true", "churned", "next_events = 0")
+    scores = _scores(events, cutoff, _CHURN_FEATURES, "true", "next_events = 0")
+    return scores.withColumnRenamed("outcome", "churned")
 
 
 def upgrade_scores(events: DataFrame, cutoff: int) -> DataFrame:
     """For each recently active user who hasn't paid lately, the probability of a paid event."""
-    return _scores(events, cutoff, _UPGRADE_FEATURES, "recent_paid = 0", "upgraded", "next_paid > 0")
+    scores = _scores(events, cutoff, _UPGRADE_FEATURES, "recent_paid = 0", "next_paid > 0")
+    return scores.withColumnRenamed("outcome", "upgraded")
 
 
 def _scores(
-    events: DataFrame, cutoff: int, features: tuple[str, ...], eligible: str, name: str, outcome: str
+    events: DataFrame, cutoff: int, features: tuple[str, ...], eligible: str, outcome: str
 ) -> DataFrame:
+    """Each eligible user's ``outcome`` and ``score``; the conditions are SQL on a snapshot."""
     days = _daily_activity(events, cutoff)
     snapshots = materialize(
         _snapshots(days)
@@ -71,13 +74,13 @@ def _scores(
             "user_id",
             "days_back",
             "recent_events",
-            F.expr(outcome).alias(name),
+            F.expr(outcome).alias("outcome"),
             F.array(*[F.log1p(F.expr(feature)) for feature in features]).alias("features"),
         )
     )
-    probability = _fit(snapshots.where("days_back > 0"), name)
+    probability = _fit(snapshots.where("days_back > 0"))
     current = snapshots.where("days_back = 0")
-    return current.select("user_id", "recent_events", name, probability.alias("score"))
+    return current.select("user_id", "recent_events", "outcome", probability.alias("score"))
 
 
 def _daily_activity(events: DataFrame, cutoff: int) -> DataFrame:
@@ -108,18 +111,18 @@ def _snapshots(days: DataFrame) -> DataFrame:
     )
 
 
-def _fit(examples: DataFrame, label: str) -> Column:
+def _fit(examples: DataFrame) -> Column:
     """The learned probability, as an expression of ``features``.
 
     With only one kind of example there is nothing to learn but the smoothed base rate. Weights
     are cut to six decimals, so that scores don't depend on the order in which rows were summed.
     """
-    total, positive = examples.agg(F.count("*"), F.count_if(label)).first()
+    total, positive = examples.agg(F.count("*"), F.count_if("outcome")).first()
     if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))
-    training = examples.select(
-        array_to_vector("features").alias("features"), F.col(label).cast("double").alias("label")
+    training = examples.withColumns(
+        {"features": array_to_vector("features"), "label": F.col("outcome").cast("double")}
     )
     model = LogisticRegression(regParam=10 / total, tol=1e-5).fit(training)
-    terms = [f"{weight:.6f}D * features[{index}]" for index, weight in enumerate(model.coefficients)]
+    terms = [f"{weight:.6f}D * features[{n}]" for n, weight in enumerate(model.coefficients)]
     return F.expr(f"1 / (1 + exp(-({model.intercept:.6f}D + {' + '.join(terms)})))")

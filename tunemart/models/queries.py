@@ -10,15 +10,15 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunemart.dataset import Dataset
 from tunemart.functions.clock import SECOND
 from tunemart.models import communities, embeddings, forecast, propensity, recommend, segments
-from tunemart.sources.dataset import Dataset
 
 CUTOFF = int(datetime(2024, 12, 23, tzinfo=UTC).timestamp()) * SECOND
 
 
 def recommend_songs(spark: SparkSession, folder: str, cutoff: int = CUTOFF) -> DataFrame:
-    """Recommend ten unplayed titles to each listener."""
+    """Recommend to each listener ten titles that they haven't played, best first."""
     return recommend.recommendations(Dataset(spark, folder).events(), cutoff)
 
 
@@ -43,7 +43,7 @@ def listener_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def artist_communities(spark: SparkSession, folder: str) -> DataFrame:
-    """Group artists into communities by their shared listeners."""
+    """Group artists into genre-like communities by their listeners; the catalogue has no genres."""
     return communities.listening_communities(Dataset(spark, folder).events())
 
 

@@ -1,14 +1,16 @@
 """Recommending titles that a listener hasn't played yet.
 
-A title's score estimates the chance that it is the listener's next discovery, as the sum of three
-ways to get there: through an artist whom they play, as the successor of a title that they play,
-and by being popular. Each way offers a fixed number of titles per listener, so the work grows with
-the plays and never with listeners times titles.
+The model is a short random walk. A title's score estimates the chance that it is the listener's
+next discovery, as the sum of three ways to get there: through one of their favourite artists, as
+a usual successor of one of their favourite titles, and by being a hit. Like any nearest-neighbour
+model it is sparse: a taste, an artist and a title are each described by their ``neighbours``
+strongest links, learned from all plays. So the work grows with the plays, never with listeners
+times titles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.analytics.sessions import transition_counts
@@ -16,79 +18,92 @@ from tunemart.functions.events import has_time
 from tunemart.operators.frames import union_all
 from tunemart.operators.joins import lookup_join
 from tunemart.operators.ranking import top_per_key
-from tunemart.operators.sequences import with_running_sums
+from tunemart.operators.sequences import Sequences
 from tunemart.plans import star
 from tunemart.sinks.scratch import materialize, materialize_each
 
-_BRANCHES = 12
-_HITS = 30
 _RANKS_PER_ROW = 10_000
-_TIE_GROUPS = 64
 
 
-def recommendations(events: DataFrame, cutoff: int, places: int = 10) -> DataFrame:
+def recommendations(
+    events: DataFrame, cutoff: int, places: int = 10, neighbours: int = 12, hits: int = 30
+) -> DataFrame:
     """For each listener before the cutoff, ``places`` unplayed titles, or all that remain."""
-    played = star.plays(star.signed_in(events)).where(has_time() & (F.col("ts") < cutoff))
-    played = played.dropna(subset=["song"])
+    played = star.plays(events).where(has_time() & (F.col("ts") < cutoff))
+    played = played.dropna(subset=["user_id", "song"])
     heard, successions = materialize_each(
         played.groupBy("user_id", "song", "artist").agg(F.count("*").alias("plays")),
         transition_counts(played, "song").where("source != target"),
     )
-    credited = heard.dropna(subset=["artist"])
     chart = materialize(_popularity_chart(heard))
     listeners = heard.groupBy("user_id").agg(F.count("*").alias("heard"))
 
-    by_artist = _two_steps(_counts(credited, "user_id", "artist"), _counts(credited, "artist", "song"))
-    by_succession = _two_steps(_counts(heard, "user_id", "song", "plays"), successions)
-    hits = _from_chart(listeners.withColumn("depth", F.lit(_HITS)), chart)
-    chosen = materialize(_best_unplayed(union_all([by_artist, by_succession, hits]), heard, places))
+    named = heard.dropna(subset=["artist"])
+    offers = [
+        _walk(_links(named, "user_id", "artist"), _links(named, "artist", "song"), neighbours),
+        _walk(_links(heard, "user_id", "song", "plays"), successions, neighbours),
+        _from_chart(listeners.withColumn("depth", F.lit(hits)), chart),
+    ]
+    chosen = materialize(_best_unplayed(union_all(offers), heard, places))
 
-    # Whoever has played nearly all that was offered goes down the chart as far as is certain to do.
+    # Whoever has played nearly all that was offered goes as far down the chart as is sure to do.
     served = chosen.where(F.col("place") == places).select("user_id")
-    short = listeners.join(served, "user_id", "left_anti").withColumn("depth", F.col("heard") + places)
-    more = chosen.join(served, "user_id", "left_anti").drop("place").unionByName(_from_chart(short, chart))
-    complete = chosen.join(served, "user_id", "left_semi")
-    return complete.unionByName(_best_unplayed(more, heard, places))
+    short = listeners.join(served, "user_id", "left_anti")
+    further = _from_chart(short.withColumn("depth", F.col("heard") + places), chart)
+    so_far = chosen.join(served, "user_id", "left_anti").drop("place")
+    filled = _best_unplayed(so_far.unionByName(further), heard, places)
+    return chosen.join(served, "user_id", "left_semi").unionByName(filled)
 
 
-def _counts(rows: DataFrame, source: str, target: str, weight: str = "1") -> DataFrame:
+def _links(rows: DataFrame, source: str, target: str, weight: str = "1") -> DataFrame:
     edges = rows.selectExpr(f"{source} AS source", f"{target} AS target", f"{weight} AS weight")
     return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
-def _likeliest(edges: DataFrame) -> DataFrame:
-    """Each source's heaviest targets, with their ``chance`` among all its targets."""
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    heaviest = top_per_key(edges, ["source"], [F.desc("weight"), "target"], _BRANCHES)
-    return heaviest.join(totals, "source").selectExpr("source", "target", "weight / total AS chance")
+def _strongest(links: DataFrame, neighbours: int) -> DataFrame:
+    """Each source's heaviest targets, with their share among all its targets."""
+    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
+    heaviest = top_per_key(links, ["source"], [F.desc("weight"), "target"], neighbours)
+    return heaviest.join(totals, "source").selectExpr("source", "target", "weight / total")
 
 
-def _two_steps(from_users: DataFrame, to_titles: DataFrame) -> DataFrame:
-    first = _likeliest(from_users).toDF("user_id", "via", "first_chance")
-    second = _likeliest(to_titles).toDF("via", "song", "second_chance")
+def _walk(from_users: DataFrame, to_titles: DataFrame, neighbours: int) -> DataFrame:
+    """Each user's ways to a title in two steps, with the chance of each as ``score``."""
+    first = _strongest(from_users, neighbours).toDF("user_id", "via", "first_chance")
+    second = _strongest(to_titles, neighbours).toDF("via", "song", "second_chance")
     paths = lookup_join(first, second, ["via"], "inner")
     return paths.selectExpr("user_id", "song", "first_chance * second_chance AS score")
 
 
 def _popularity_chart(heard: DataFrame) -> DataFrame:
-    """All titles with their ``rank`` by listeners, and their share of listening as ``score``."""
-    titles = heard.groupBy("song").agg(F.count_distinct("user_id").alias("listeners"))
-    standing = F.struct(-F.col("listeners"), F.pmod(F.xxhash64("song"), F.lit(_TIE_GROUPS)))
-    ranked = with_running_sums(titles, [], ["song"], standing, {"rank": F.lit(1)})
-    return ranked.select("rank", "song", (F.col("listeners") / max(heard.count(), 1)).alias("score"))
+    """All titles with their ``rank`` by listeners, and their share of listening as ``score``.
+
+    Titles are numbered within their tier, the titles with as many listeners. There are at most
+    about as many tiers as the square root of all listening, and only those are ranked overall.
+    """
+    titles = materialize(heard.groupBy("song").agg(F.count_distinct("user_id").alias("listeners")))
+    ahead = F.sum("count").over(Window.orderBy(F.desc("listeners"))) - F.col("count")
+    share = F.col("listeners") / F.sum(F.expr("listeners * count")).over(Window.partitionBy())
+    tiers = titles.groupBy("listeners").count().withColumns({"ahead": ahead, "score": share})
+    in_tiers = Sequences.of(titles, ["listeners"], ["song"])
+    numbered = in_tiers.with_running_sum(titles, "number", F.lit(1))
+    return lookup_join(numbered, tiers, ["listeners"]).selectExpr(
+        "ahead + number AS rank", "song", "score"
+    )
 
 
 def _from_chart(listeners: DataFrame, chart: DataFrame) -> DataFrame:
     """The first ``depth`` titles of the chart for each listener."""
-    ranks = listeners.selectExpr(
-        "user_id", "depth", f"explode(sequence(1L, bigint(depth), {_RANKS_PER_ROW}L)) AS start"
-    ).selectExpr("user_id", f"explode(sequence(start, least(depth, start + {_RANKS_PER_ROW - 1}))) AS rank")
-    return lookup_join(ranks, chart, ["rank"], "inner").drop("rank")
+    starts = f"explode(sequence(1L, bigint(depth), {_RANKS_PER_ROW}L)) AS start"
+    ranks = f"explode(sequence(start, least(depth, start + {_RANKS_PER_ROW - 1}))) AS rank"
+    wanted = listeners.selectExpr("user_id", "depth", starts).selectExpr("user_id", ranks)
+    return lookup_join(wanted, chart, ["rank"], "inner").drop("rank")
 
 
 def _best_unplayed(offers: DataFrame, heard: DataFrame, places: int) -> DataFrame:
-    # Decimals add up alike in any order, so that ties fall the same way on every run.
-    score = F.sum(F.col("score").cast("decimal(18, 15)")).cast("double").alias("score")
-    unplayed = offers.groupBy("user_id", "song").agg(score).join(heard, ["user_id", "song"], "left_anti")
+    # Integers add up alike in any order, so that ties fall the same way on every run.
+    score = F.expr("sum(bigint(score * 1e15)) / 1e15").alias("score")
+    scored = offers.groupBy("user_id", "song").agg(score)
+    unplayed = scored.join(heard, ["user_id", "song"], "left_anti")
     best = top_per_key(unplayed, ["user_id"], [F.desc("score"), "song"], places)
     return best.select("user_id", "place", "song", "score")

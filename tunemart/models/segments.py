@@ -29,7 +29,8 @@ def daypart_segments(events: DataFrame, segments: int = 5, min_plays: int = 10)
         .agg(F.count("*").alias("plays"), *shares)
         .where(F.col("plays") >= min_plays)
     )
-    if listeners.isEmpty():
+    # Spark's k-means fails without two different points.
+    if len(listeners.select(*_SHARES).distinct().take(2)) < 2:
         return listeners.withColumn("segment", F.lit(0))
     points = listeners.withColumn("features", array_to_vector(F.array(*_SHARES)))
     model = KMeans(k=segments, maxIter=100, tol=1e-3, seed=0, predictionCol="segment").fit(points)

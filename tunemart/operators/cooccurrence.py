@@ -43,7 +43,10 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int, tile_size: int = 12
     return pairs
 
 
-def _add_long_baskets(counts: DataFrame, in_long: DataFrame, hold: int, tile_size: int) -> DataFrame:
+def _add_long_baskets(
+    counts: DataFrame, in_long: DataFrame, hold: int, tile_size: int
+) -> DataFrame:
+    """Add the long baskets to ``counts``, with each item held back from its ``hold`` longest."""
     longest_first = [F.desc("size"), F.desc("basket")]
     held = top_per_key(in_long, ["item"], longest_first, hold).select(*_MEMBERSHIP)
     remaining = lookup_join(in_long, held, _MEMBERSHIP, "left_anti")
@@ -60,8 +63,8 @@ def _add_long_baskets(counts: DataFrame, in_long: DataFrame, hold: int, tile_siz
 
 def _tiled_pairs(memberships: DataFrame, tile_size: int) -> DataFrame:
     """A basket's pairs from one tile or two tiles at a time."""
-    tiled = memberships.withColumn("tile", F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_size)))
-    tiles = _item_lists(tiled, "basket", "tile")
+    tile = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_size))
+    tiles = _item_lists(memberships.withColumn("tile", tile), "basket", "tile")
     visiting = tiles.where("tile > 0").selectExpr(
         "basket", "explode(sequence(0, tile - 1)) AS tile", "items AS visitors"
     )

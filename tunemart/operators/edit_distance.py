@@ -14,7 +14,12 @@ from tunemart.operators.joins import lookup_join
 
 
 def near_texts(
-    left: DataFrame, right: DataFrame, block: str, left_text: str, right_text: str, max_distance: int
+    left: DataFrame,
+    right: DataFrame,
+    block: str,
+    left_text: str,
+    right_text: str,
+    max_distance: int,
 ) -> DataFrame:
     """Join rows of one ``block`` whose texts are at most ``max_distance`` edits apart.
 

@@ -26,8 +26,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def _neighbours(edges: DataFrame) -> DataFrame:
-    both_ways = "array(struct(node AS centre, root AS other), struct(root AS centre, node AS other))"
-    return edges.selectExpr(f"inline({both_ways})")
+    return edges.selectExpr("stack(2, node, root, root, node) AS (centre, other)")
 
 
 def _only_stars(edges: DataFrame) -> bool:
@@ -71,7 +70,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     along_edges = lookup_join(edges, nodes, {"source": "node"}).select(
         "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
     )
-    from_pool = nodes.select(pool.alias("source"), F.col("node").alias("target"), even.alias("share"))
+    from_pool = nodes.select(pool, "node", even).toDF("source", "target", "share")
     flows = lookup_join(along_edges.unionByName(from_pool), nodes, {"target": "node"})
     to_pool = flows.groupBy("source", pool.alias("target")).agg(
         F.sum(F.col("share") * F.col("pooled")).alias("share")

@@ -2,58 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SAMPLES_PER_CUT = 16
+_SAMPLES_PER_RANGE = 16
 
 
-def with_z_value(rows: DataFrame, keys: Mapping[str, Column], bits: int = 8) -> DataFrame:
+def with_z_value(rows: DataFrame, keys: Sequence[Column], size: int, bits: int = 8) -> DataFrame:
     """Add ``z_value``, which interleaves the bits of each row's rank in every key, nulls first.
 
     Ranks, not values, are interleaved: each key is cut into ``2 ** bits`` ranges of about equal
-    row count, so text, numbers and skewed keys all weigh the same. The cuts come from a sample of
-    fixed size, which affects only the order. Keys are integers or strings.
+    row count, so text, numbers and skewed keys all weigh the same. The cuts come from a few
+    thousand of the ``size`` rows, and affect only the order. Keys are integers or strings.
     """
     if bits * len(keys) > 63:
         raise ValueError(f"{len(keys)} keys of {bits} bits don't fit a bigint")
-    ranks = {f"_key_{name}": f"_rank_{name}" for name in keys}
-    ranked = rows.withColumns(dict(zip(ranks, keys.values())))
-    cuts = _cut_points(ranked.select(*ranks), 2**bits)
-
-    # A binary search for the number of cuts below each key.
-    ranked = ranked.withColumns(dict.fromkeys(ranks.values(), F.lit(0)))
-    for step in (2**bit for bit in reversed(range(bits))):
-        above = {
-            rank: f"coalesce({key} > element_at({cuts[key]}, {rank} + {step}), {key} IS NOT NULL)"
-            for key, rank in ranks.items()
-        }
-        ranked = ranked.withColumns(
-            {rank: F.expr(f"{rank} + if({test}, {step}, 0)") for rank, test in above.items()}
-        )
-
+    wanted = 2**bits * _SAMPLES_PER_RANGE
+    sample = rows.select(*keys).sample(wanted / max(size, wanted), seed=0).collect()
+    ranks = {
+        f"_rank_{number}": _rank(key, [row[number] for row in sample], bits)
+        for number, key in enumerate(keys)
+    }
     placed_bits = [
         f"shiftleft(bigint(getbit({rank}, {bit})), {bit * len(keys) + offset})"
-        for offset, rank in enumerate(reversed(ranks.values()))
+        for offset, rank in enumerate(reversed(ranks))
         for bit in range(bits)
     ]
-    return ranked.select(*rows.columns, F.expr(" | ".join(placed_bits)).alias("z_value"))
+    z_value = F.expr(" | ".join(placed_bits)).alias("z_value")
+    return rows.withColumns(ranks).select(*rows.columns, z_value)
 
 
-def _cut_points(keys: DataFrame, ranges: int) -> dict[str, str]:
-    """Per column, a SQL array of the ``ranges - 1`` values between its ranges."""
-    sample = keys.orderBy(F.rand(0)).limit(ranges * _SAMPLES_PER_CUT).collect()
+def _rank(key: Column, sampled: list[int | str | None], bits: int) -> Column:
+    """The range that ``key`` falls in, by a binary search among the sample's quantiles."""
+    values = sorted(value for value in sampled if value is not None)
+    if not values:
+        return F.lit(0)
+    quantiles = [values[cut * len(values) // 2**bits] for cut in range(1, 2**bits)]
+    cuts = F.expr(f"array({', '.join(map(_literal, quantiles))})")
 
-    def cuts(name: str) -> str:
-        values = sorted((row[name] for row in sample), key=lambda v: (v is not None, v)) or [None]
-        return ", ".join(_literal(values[cut * len(values) // ranges]) for cut in range(1, ranges))
+    def narrow(rank: Column, step: Column) -> Column:
+        return F.when(key > F.element_at(cuts, rank + step), rank + step).otherwise(rank)
 
-    return {name: f"CAST(array({cuts(name)}) AS array<{kind}>)" for name, kind in keys.dtypes}
+    return F.aggregate(F.lit([2**bit for bit in reversed(range(bits))]), F.lit(0), narrow)
 
 
-def _literal(value: int | str | None) -> str:
-    if isinstance(value, str):
-        return f"X'{value.encode().hex()}'"
-    return "NULL" if value is None else f"{value}L"
+def _literal(value: int | str) -> str:
+    return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L"

@@ -1,129 +1,139 @@
 """Window functions for keys whose rows don't fit one task.
 
-A plain window sorts all rows of a key in one task. These cut each key's sequence into chunks,
-work on the chunks in parallel, and stitch the results with a second window that sees one or two
-rows per chunk. ``chunk`` is a non-null expression that never decreases along the order, such as
-the hour of a time.
+A plain window sorts all rows of a key in one task. Here a counting pass first finds the keys that
+are too long for that. Their sequences are cut into slices at sampled positions, the slices are
+worked on in parallel, and a second window over one row per slice stitches the results. Where the
+cuts fall affects only the balance of the tasks, never a result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_CHUNK = "_chunk"
+from tunemart.operators.joins import lookup_join
+from tunemart.sinks.scratch import materialize
 
+# A key with more rows than this is cut into slices of a quarter as many, up to _MAX_SLICES.
+LONGEST_UNCUT = 40_000
 
-def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, carry: Sequence[str]
-) -> DataFrame:
-    """Add ``next``, a struct of the ``carry`` columns of the key's following row, if any."""
-    carried = F.struct(*carry)
-    in_chunk = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
-    linked = rows.withColumn(_CHUNK, chunk).select(
-        *rows.columns,
-        F.lead(carried).over(in_chunk).alias("next"),
-        F.row_number().over(in_chunk).alias("_position"),
-    )
-    closes_chunk = F.col("next").isNull()
-    across_chunks = Window.partitionBy(*keys).orderBy(*order, "_position")
-    stitched = (
-        linked.where(closes_chunk | (F.col("_position") == 1))
-        .withColumn("_beyond", F.lead(carried).over(across_chunks))
-        .where(closes_chunk)
-        .select(*rows.columns, F.col("_beyond").alias("next"))
-    )
-    return linked.where(~closes_chunk).drop("_position").unionByName(stitched)
-
-
-def with_running_sums(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    chunk: Column,
-    sums: Mapping[str, Column],
-) -> DataFrame:
-    """Add each of ``sums`` as a total over the key's rows up to and including this one.
+_MAX_SLICES = 4_000
+_SAMPLES_PER_SLICE = 16
 
-    Keys and summed values must not be null.
-    """
-    chunked = rows.withColumn(_CHUNK, chunk)
-    earlier_chunks = (
-        Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried_in = (
-        chunked.groupBy(*keys, _CHUNK)
-        .agg(*[F.sum(value).alias(f"_{name}") for name, value in sums.items()])
-        .withColumns({f"_{name}": F.sum(f"_{name}").over(earlier_chunks) for name in sums})
-    )
-    so_far = (
-        Window.partitionBy(*keys, _CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    totals = {
-        name: F.sum(value).over(so_far) + F.zeroifnull(f"_{name}") for name, value in sums.items()
-    }
-    joined = chunked.join(carried_in, [*keys, _CHUNK])
-    return joined.withColumns(totals).drop(_CHUNK, *[f"_{name}" for name in sums])
 
+@dataclass(frozen=True)
+class Sequences:
+    """How rows line up in one sequence per key, and where the long sequences are cut.
 
-def runs(rows: DataFrame, keys: Sequence[str], position: str, value: str, chunk: Column) -> DataFrame:
-    """One row per key and unbroken run of equal ``value`` in ``position`` order.
+    The methods take any rows with these columns, as long as no key is null and no two rows of a
+    key are equal in ``order``.
 
-    Keys, positions and values must not be null, and a key has each position once. A run has its
-    ``value``, ``run_no`` from 1, ``starts_at``, its first position, and ``ends_at``, the first
-    position of the next run, if any.
+    Attributes:
+        keys: The columns that tell sequences apart.
+        order: The columns that sort a sequence, ascending and nulls first.
+        cuts: For each long key, the sorted positions ``_cuts``; None if no key is long.
     """
-    in_chunk = Window.partitionBy(*keys, _CHUNK).orderBy(position)
-    starts = (
-        rows.select(*keys, position, value, chunk.alias(_CHUNK))
-        .withColumn("_repeats", F.lag(value).over(in_chunk).eqNullSafe(F.col(value)))
-        .where(~F.col("_repeats"))
-        .withColumns({"_no": F.row_number().over(in_chunk), "_end": F.lead(position).over(in_chunk)})
-    )
-    chunks = starts.groupBy(*keys, _CHUNK).agg(
-        F.count("*").alias("_runs"),
-        F.min_by(value, position).alias("_opens_with"),
-        F.max_by(value, position).alias("_closes_with"),
-        F.min(position).alias("_first_start"),
-        F.min("_end").alias("_second_start"),
-    )
 
-    # A chunk's first run is no run of its own if it goes on from the chunk before.
-    forwards = Window.partitionBy(*keys).orderBy(_CHUNK)
-    earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(*keys).orderBy(F.desc(_CHUNK)).rowsBetween(Window.unboundedPreceding, -1)
-    goes_on = F.lag("_closes_with").over(forwards).eqNullSafe(F.col("_opens_with"))
-    own_start = F.when(F.col("_inherited") == 0, F.col("_first_start")).otherwise(F.col("_second_start"))
-    context = chunks.withColumn("_inherited", goes_on.cast("int")).select(
-        *keys,
-        _CHUNK,
-        "_inherited",
-        F.sum(F.col("_runs") - F.col("_inherited")).over(earlier).alias("_runs_before"),
-        F.min(own_start).over(later).alias("_later_start"),
-    )
-    return (
-        starts.join(context, [*keys, _CHUNK])
-        .where(F.col("_no") > F.col("_inherited"))
-        .select(
-            *keys,
-            (F.zeroifnull("_runs_before") + F.col("_no") - F.col("_inherited")).alias("run_no"),
-            value,
-            F.col(position).alias("starts_at"),
-            F.coalesce("_end", "_later_start").alias("ends_at"),
+    keys: Sequence[str]
+    order: Sequence[str]
+    cuts: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+        """Measure the sequences of ``rows``, which is cheapest before they are deduplicated."""
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+        long_keys = materialize(sizes.where(f"_size > {LONGEST_UNCUT}"))
+        if long_keys.isEmpty():
+            return cls(keys, order, None)
+
+        # However long a key is, about _MAX_SLICES * _SAMPLES_PER_SLICE rows of it are gathered.
+        slice_rows = f"greatest({LONGEST_UNCUT} / 4, _size / {_MAX_SLICES}, 1)"
+        stride = f"int(least({slice_rows}, {_SAMPLES_PER_SLICE}))"
+        cuts = (
+            lookup_join(rows.select(*keys, *order), long_keys, keys, "inner")
+            .where(f"rand(0) * {slice_rows} < {stride}")
+            .groupBy(*keys, "_size")
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_sample"))
+            .selectExpr(*keys, f"filter(_sample, (_, index) -> index % {stride} = 0) AS _cuts")
         )
-    )
+        return cls(keys, order, materialize(cuts))
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows``, so placed that an aggregate within keys shares its shuffle with the windows.
+
+        That forgoes the aggregate's map side, so it is done only if no key is long.
+        """
+        return rows.repartition(*self.keys) if self.cuts is None else rows
+
+    def with_next(self, rows: DataFrame, carry: Sequence[str]) -> DataFrame:
+        """Add ``next``, a struct of the ``carry`` columns of the key's following row, if any."""
+        return self._with_neighbour(rows, "next", F.struct(*carry), F.lead, F.min_by)
+
+    def with_previous(self, rows: DataFrame, carry: Sequence[str]) -> DataFrame:
+        """Add ``previous``, a struct of the ``carry`` columns of the key's row before, if any."""
+        return self._with_neighbour(rows, "previous", F.struct(*carry), F.lag, F.max_by)
+
+    def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add ``name``, the total of a non-null ``value`` over the key's rows up to this one."""
+        so_far = F.sum(value).over(self._within.rowsBetween(Window.unboundedPreceding, 0))
+        if self.cuts is None:
+            return rows.withColumn(name, so_far)
+        earlier = F.sum(F.sum(value)).over(self._across.rowsBetween(Window.unboundedPreceding, -1))
+        return self._stitched(rows, earlier, (so_far + F.zeroifnull("_outside")).alias(name))
+
+    def _with_neighbour(
+        self,
+        rows: DataFrame,
+        name: str,
+        value: Column,
+        shift: Callable[[Column], Column],
+        nearest: Callable[[Column, Column], Column],
+    ) -> DataFrame:
+        inside = shift(value).over(self._within)
+        if self.cuts is None:
+            return rows.withColumn(name, inside)
+        beyond = shift(nearest(value, F.struct(*self.order))).over(self._across)
+        return self._stitched(rows, beyond, F.coalesce(inside, "_outside").alias(name))
+
+    def _stitched(self, rows: DataFrame, outside: Column, result: Column) -> DataFrame:
+        """Add ``result``, to which ``_outside`` tells what the key's other slices contribute."""
+        sliced, place = self._sliced(rows), [*self.keys, "_slice"]
+        summaries = sliced.where("_is_cut").groupBy(*place).agg(outside.alias("_outside"))
+        return sliced.join(summaries, place, "left").select(*rows.columns, result)
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of cuts before the row, by a binary search."""
+        placed = lookup_join(rows, self.cuts, self.keys).withColumns(
+            {"_position": F.struct(*self.order), "_slice": F.lit(0)}
+        )
+        for step in (2**bit for bit in reversed(range(_MAX_SLICES.bit_length()))):
+            is_beyond = f"_position > get(_cuts, _slice + {step - 1})"
+            placed = placed.withColumn("_slice", F.expr(f"_slice + if({is_beyond}, {step}, 0)"))
+        return placed.select(*rows.columns, "_slice", F.isnotnull("_cuts").alias("_is_cut"))
+
+    @property
+    def _within(self) -> WindowSpec:
+        groups = self.keys if self.cuts is None else [*self.keys, "_slice"]
+        return Window.partitionBy(*groups).orderBy(*self.order)
 
+    @property
+    def _across(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy("_slice")
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, chunk: Column) -> DataFrame:
-    """Per key, the ``median`` of the non-null values; the mean of the middle two if even.
+
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per non-null key, the ``median`` of the non-null values; if even, the middle two's mean.
 
     Spark's own exact percentile gathers all of a key's values in one task's memory.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    sizes = counts.groupBy(*keys).agg(F.sum("count").alias("_size"))
-    ranked = with_running_sums(counts, keys, [value], chunk, {"_up_to": F.col("count")})
-    holds_middle = F.col("_size").between(2 * (F.col("_up_to") - F.col("count")), 2 * F.col("_up_to"))
-    middle = ranked.join(sizes, list(keys)).where(holds_middle)
+    known = rows.dropna(subset=[value])
+    counts = known.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    ranked = Sequences.of(known, keys, [value]).with_running_sum(counts, "_up_to", F.col("_rows"))
+    sizes = known.groupBy(*keys).agg(F.count("*").alias("_size"))
+    middle = lookup_join(ranked, sizes, keys, "inner").where(
+        "_size BETWEEN 2 * (_up_to - _rows) AND 2 * _up_to"
+    )
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))

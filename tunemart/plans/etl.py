@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,13 @@ log = logging.getLogger(__name__)
 
 BUILD_STEPS = (SONGS, USERS, ARTISTS, SONGPLAYS, TIME)
 
+# Table -> how its stored rows take in appended staging rows, where that equals a rebuild.
+_MERGES = {
+    USERS: incremental.merged_users,
+    ARTISTS: incremental.merged_artists,
+    TIME: incremental.merged_times,
+}
+
 
 def reset(warehouse: Warehouse) -> None:
     """Drop the staging and star tables, and create them empty. Other tables stay."""
@@ -81,45 +89,38 @@ def build_star(warehouse: Warehouse, events: Staged, catalogue: Staged) -> None:
     catalogue record changes the plays of its title throughout history.
     """
     run = 1 + max(warehouse.stamp(table).get("run", 0) for table in BUILD_STEPS)
+    inputs = {
+        SONGS: [catalogue],
+        USERS: [events],
+        ARTISTS: [catalogue],
+        SONGPLAYS: [events, catalogue],
+        TIME: [events],
+    }
+    rebuilt: dict[Table, Callable[[], DataFrame]] = {
+        SONGS: lambda: star.songs(catalogue.rows),
+        USERS: lambda: star.users(events.rows),
+        ARTISTS: lambda: star.artists(catalogue.rows),
+        SONGPLAYS: lambda: star.songplays(spread(events.rows), catalogue.rows),
+        TIME: lambda: star.distinct_times(warehouse.read(SONGPLAYS)),
+    }
 
-    def step(table: Table, rows: Callable[[], DataFrame], *inputs: Staged) -> None:
-        position = " ".join(staged.position for staged in inputs)
-        if warehouse.stamp(table).get("position") == position:
-            log.info("%s is up to date", table.name)
-            return
-        warehouse.replace(table, rows(), run=run, position=position)
-        log.info("%s committed in run %d", table.name, run)
-
-    def merged(table: Table, staged: Staged, merge: Callable[..., DataFrame]) -> DataFrame | None:
-        appended = staged.since(warehouse.stamp(table).get("position", ""))
-        return None if appended is None else merge(warehouse.read_stored(table), appended)
-
-    def users() -> DataFrame:
-        return merged(USERS, events, incremental.merged_users) or star.users(events.rows)
-
-    def artists() -> DataFrame:
-        return merged(ARTISTS, catalogue, incremental.merged_artists) or star.artists(catalogue.rows)
-
-    def songplays() -> DataFrame:
-        return star.songplays(spread(events.rows), catalogue.rows)
-
-    def times() -> DataFrame:
-        facts = warehouse.read(SONGPLAYS)
-        return merged(TIME, events, incremental.merged_times) or star.distinct_times(facts)
-
-    def facts_then_times() -> None:
-        step(SONGPLAYS, songplays, events, catalogue)
-        step(TIME, times, events)
-
-    run_together(
-        warehouse.spark,
-        [
-            lambda: step(SONGS, lambda: star.songs(catalogue.rows), catalogue),
-            lambda: step(USERS, users, events),
-            lambda: step(ARTISTS, artists, catalogue),
-            facts_then_times,
-        ],
-    )
+    def commit_in_turn(*tables: Table) -> None:
+        for table in tables:
+            reached = warehouse.stamp(table).get("position", "")
+            position = " ".join(staged.position for staged in inputs[table])
+            if reached == position:
+                log.info("%s is up to date", table.name)
+                continue
+            appended = inputs[table][0].since(reached) if table in _MERGES else None
+            if appended is None:
+                rows = rebuilt[table]()
+            else:
+                rows = _MERGES[table](warehouse.read_stored(table), appended)
+            warehouse.replace(table, rows, run=run, position=position)
+            log.info("%s committed in run %d", table.name, run)
+
+    independent = [[SONGS], [USERS], [ARTISTS], [SONGPLAYS, TIME]]
+    run_together(warehouse.spark, [partial(commit_in_turn, *tables) for tables in independent])
 
 
 def build_log(warehouse: Warehouse) -> DataFrame:
@@ -139,7 +140,7 @@ def build_log(warehouse: Warehouse) -> DataFrame:
 def row_counts(warehouse: Warehouse, tables: tuple[Table, ...] = WAREHOUSE_TABLES) -> DataFrame:
     """``table_name`` and ``row_count`` of each stored table."""
     return union_all(
-        warehouse.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+        warehouse.read(table).selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
         for table in tables
     )
 
@@ -161,8 +162,8 @@ def describe(warehouse: Warehouse) -> DataFrame:
 def facts_with_lookups(warehouse: Warehouse) -> DataFrame:
     """Each stored fact row with one value from every dimension, to show that its keys resolve."""
     lookups = {
-        "user_id": warehouse.read(USERS).select("user_id", F.col("level").alias("user_level")),
-        "artist_id": warehouse.read(ARTISTS).select("artist_id", F.col("name").alias("artist_name")),
+        "user_id": warehouse.read(USERS).selectExpr("user_id", "level AS user_level"),
+        "artist_id": warehouse.read(ARTISTS).selectExpr("artist_id", "name AS artist_name"),
         "song_id": warehouse.read(SONGS).groupBy("song_id").agg(F.count("*").alias("song_rows")),
         "start_time": warehouse.read(TIME).select("start_time", "weekday"),
     }

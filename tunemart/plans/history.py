@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.functions.clock import HOUR, instant
+from tunemart.functions.clock import instant
 from tunemart.functions.events import has_time
 from tunemart.operators.ranking import greatest_per_key
-from tunemart.operators.sequences import runs
+from tunemart.operators.sequences import Sequences
+from tunemart.sinks.scratch import materialize
 from tunemart.tables import STAGING_EVENTS, Table
 
 CLEAN_EVENTS = Table("clean_events", f"{STAGING_EVENTS.columns}, copies bigint")
@@ -37,21 +38,35 @@ def deduplicated(events: DataFrame) -> DataFrame:
 
 
 def level_readings(events: DataFrame) -> DataFrame:
-    """One ``level`` per ``user_id`` and ``ts``: that of the latest item of the latest session."""
-    order = ["session_id", "item_in_session", "level"]
-    known = events.where(has_time()).dropna(subset=["user_id", "level"])
-    readings = greatest_per_key(known.select("user_id", "ts", *order), ["user_id", "ts"], order)
-    return readings.select("user_id", "ts", "level")
+    """The events that tell a known user's level at a known time."""
+    return events.where(has_time()).dropna(subset=["user_id", "level"])
+
+
+def level_changes(events: DataFrame) -> DataFrame:
+    """Each user's first ``level`` and every change of it: its ``ts``, ``version`` and ``next``.
+
+    Of several readings at one time, that of the latest item of the latest session counts.
+    """
+    precedence = ["session_id", "item_in_session", "level"]
+    readings = level_readings(events).select("user_id", "ts", *precedence)
+    timelines = Sequences.of(readings, ["user_id"], ["ts"])
+    settled = greatest_per_key(timelines.gathered(readings), ["user_id", "ts"], precedence)
+    changes = materialize(
+        timelines.with_previous(settled.select("user_id", "ts", "level"), ["level"])
+        .where("level IS DISTINCT FROM previous.level")
+        .drop("previous")
+    )
+    numbered = timelines.with_running_sum(changes, "version", F.lit(1))
+    return timelines.with_next(numbered, ["ts", "level"])
 
 
 def level_history(events: DataFrame) -> DataFrame:
     """Each user's subscription level as gapless periods of validity (a type 2 dimension)."""
-    periods = runs(level_readings(events), ["user_id"], "ts", "level", F.floor(F.col("ts") / HOUR))
-    return periods.select(
+    return level_changes(events).select(
         "user_id",
-        F.col("run_no").cast("int").alias("version"),
+        F.col("version").cast("int"),
         "level",
-        instant("starts_at").alias("valid_from"),
-        instant("ends_at").alias("valid_to"),
-        F.col("ends_at").isNull().alias("is_current"),
+        instant("ts").alias("valid_from"),
+        instant("next.ts").alias("valid_to"),
+        F.col("next").isNull().alias("is_current"),
     )

@@ -13,7 +13,7 @@ from tunemart.operators.frames import upsert, with_action
 from tunemart.operators.joins import lookup_join, unseen, with_key_in, without_key_in
 from tunemart.operators.ranking import greatest_per_key, least_per_key, max_per_key
 from tunemart.plans import star
-from tunemart.sinks.scratch import materialize
+from tunemart.sinks.scratch import materialize, materialize_each
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.tables import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, TIME, USERS, Table
 
@@ -131,8 +131,9 @@ def reload_days(
         return warehouse.read(SONGPLAYS_BY_DAY).groupBy("play_date").agg(F.count("*").alias(name))
 
     staged = _dated_plays(events)
-    new = materialize(unseen(materialize(_dated_plays(delivered)), staged, STAGING_EVENTS.names))
-    before = materialize(day_sizes("rows_before"))
+    new, before = materialize_each(
+        unseen(_dated_plays(delivered), staged, STAGING_EVENTS.names), day_sizes("rows_before")
+    )
     same_days = with_key_in(staged, new, ["play_date"], nulls_match=True)
     warehouse.replace_partitions(
         SONGPLAYS_BY_DAY, songplays_by_day(same_days.unionByName(new), catalogue)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from tunemart.functions.keys import key_text
 from tunemart.operators.frames import union_all
 from tunemart.operators.interleave import with_z_value
 from tunemart.operators.joins import lookup_join
+from tunemart.plans import star
+from tunemart.sinks.scratch import materialize_each
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.tables import SONGPLAYS, STAR_TABLES, Table
 
@@ -56,14 +59,15 @@ def write_interleaved(warehouse: Warehouse, table: Table, files: int | None = No
     a filter on any. By default there are files enough to halve every key's range at least once.
     """
     rows = warehouse.read(table)
-    files = files or max(2 ** len(table.sort_by), rows.count() // ROWS_PER_FILE)
-    keys = {
-        name: F.unix_micros(name) if table.types[name] == "timestamp" else F.col(name)
+    size = rows.count()
+    files = files or max(2 ** len(table.sort_by), size // ROWS_PER_FILE)
+    keys = [
+        F.unix_micros(name) if table.types[name] == "timestamp" else F.col(name)
         for name in table.sort_by
-    }
+    ]
     # Row numbers of a stored table are the same on a retry, and let equal rows span files.
     ordered = (
-        with_z_value(rows, keys)
+        with_z_value(rows, keys, size)
         .withColumn("_row", F.monotonically_increasing_id())
         .repartitionByRange(files, "z_value", "_row")
         .sortWithinPartitions("z_value")
@@ -71,32 +75,42 @@ def write_interleaved(warehouse: Warehouse, table: Table, files: int | None = No
     return warehouse.replace(interleaved_copy_of(table), ordered)
 
 
-def file_ranges(warehouse: Warehouse, table: Table, columns: tuple[str, ...]) -> DataFrame:
-    """Per data file, its rows and the least and greatest value of each of ``columns``."""
-    bounds = [
-        bound(name).alias(f"{prefix}_{name}")
-        for name in columns
-        for prefix, bound in (("min", F.min), ("max", F.max))
-    ]
-    files = warehouse.read_stored(table).groupBy(F.col("_metadata.file_name").alias("data_file"))
-    return files.agg(F.count("*").alias("row_count"), *bounds)
+def bucket_skew(rows: DataFrame, columns: Sequence[str], buckets: int) -> DataFrame:
+    """For each of ``columns`` as distribution key: the fullest bucket's rows, and its ``skew``.
+
+    A skew of 1 is an even spread. Nulls and hot values each land in one bucket and raise it.
+    """
+    placed = rows.select(*[F.pmod(F.hash(name), F.lit(buckets)).alias(name) for name in columns])
+    return (
+        placed.unpivot([], list(columns), "column_name", "bucket")
+        .groupBy("column_name", "bucket")
+        .count()
+        .groupBy("column_name")
+        .agg(F.sum("count").alias("row_count"), F.max("count").alias("largest_bucket"))
+        .withColumn("skew", F.col("largest_bucket") * buckets / F.col("row_count"))
+    )
 
 
-def wide_songplays(
-    facts: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame
-) -> DataFrame:
-    """The fact table with the attributes of its dimensions, which hold each key once.
+def wide_songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The fact table with the attributes of its four dimensions.
 
-    The time dimension is as large as the fact and follows from ``start_time``, so its columns are
-    computed instead of joined.
+    Songs and artists are attached to the catalogue, and users to the plays, before the title
+    match multiplies the two, so the fact rows themselves are never joined. The time dimension is
+    as large as the fact and follows from ``start_time``, so its columns are computed.
     """
-    dimensions = {
-        "song_id": songs.selectExpr("song_id", "title", "year AS release_year", "duration"),
-        "artist_id": artists.selectExpr(
-            "artist_id", "name AS artist_name", "location AS artist_location"
-        ),
-        "user_id": users.selectExpr("user_id", "gender", "level AS current_level"),
-    }
-    for key, dimension in dimensions.items():
-        facts = lookup_join(facts, dimension, [key])
+    songs = star.unique_songs(catalogue).selectExpr(
+        "song_id", "title", "year AS release_year", "duration"
+    )
+    artists = star.artists(catalogue).selectExpr(
+        "artist_id", "name AS artist_name", "location AS artist_location"
+    )
+    listings = catalogue.selectExpr("title AS song", "song_id", "artist_id")
+    # Once stored, these have known sizes, and the plays aren't shuffled for one that is small.
+    described, users = materialize_each(
+        lookup_join(lookup_join(listings, songs, ["song_id"]), artists, ["artist_id"]),
+        star.latest_user_states(events).selectExpr("user_id", "gender", "level AS current_level"),
+    )
+    played = lookup_join(star.plays(events).drop("gender"), users, ["user_id"])
+    attributes = sorted({*users.columns, *described.columns} - {*SONGPLAYS.names})
+    facts = star.fact_rows(lookup_join(played, described, ["song"]), *attributes)
     return facts.withColumns(calendar_parts("start_time")).select(*WIDE_SONGPLAYS.names)

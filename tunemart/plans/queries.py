@@ -7,15 +7,17 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemart.dataset import Dataset
 from tunemart.functions.clock import instant
 from tunemart.operators.frames import spread
 from tunemart.plans import etl, history, incremental, layout, staging, star
 from tunemart.plans.staging import Staged
 from tunemart.quality.audits import table_differences
+from tunemart.session import run_together
 from tunemart.settings import Settings
-from tunemart.sinks.scratch import materialize, materialize_each, scratch_folder, scratch_warehouse
+from tunemart.sinks.scratch import materialize, scratch_folder, scratch_warehouse
 from tunemart.sinks.warehouse import Warehouse
-from tunemart.sources.dataset import Dataset
+from tunemart.sources.delivery import Feed
 from tunemart.tables import (
     ARTISTS,
     SONGPLAYS,
@@ -29,44 +31,66 @@ from tunemart.tables import (
 
 
 def load_staging_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the delivered log lines into the typed events table, by the path file."""
+    """Load the delivered log lines into the typed events table, by the path file.
+
+    Lines that aren't one JSON object, or whose values don't fit their columns, are set aside in
+    a quarantine table. Returns the table as stored.
+    """
     warehouse = scratch_warehouse(spark)
     staging.load(warehouse, [Dataset(spark, folder).event_feed()])
     return warehouse.read(STAGING_EVENTS)
 
 
 def load_staging_songs(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the delivered song files into the typed songs table, by key name."""
+    """Load the delivered song files into the typed songs table, by key name.
+
+    Each file holds one record; broken ones are set aside. Returns the table as stored.
+    """
     warehouse = scratch_warehouse(spark)
     staging.load(warehouse, [Dataset(spark, folder).song_feed()])
     return warehouse.read(STAGING_SONGS)
 
 
 def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine every delivered line and file that a load rejects, with place and reason."""
+    """Quarantine every delivered line and file that a load rejects, so its sender can fix it.
+
+    Returns each with its file, line number, reason and unchanged text.
+    """
     data = Dataset(spark, folder)
     return staging.validate(scratch_warehouse(spark), [data.event_feed(), data.song_feed()])
 
 
 def load_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Load each delivered log file all or nothing, and return the ledger of files."""
+    """Load each delivered log file all or nothing, so that a repaired file can be sent again.
+
+    Returns the ledger: per file, its blank and bad lines and whether it was loaded.
+    """
     warehouse = scratch_warehouse(spark)
     staging.append(warehouse, [Dataset(spark, folder).event_feed()], whole_files=True)
     return warehouse.read(staging.ledger_of(STAGING_EVENTS))
 
 
 def etl_json_to_star(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the main job on the delivery; return the facts with a value from each dimension."""
+    """Run the main job: stage the delivery's raw JSON, then write the fact and its dimensions.
+
+    Returns the stored facts, each with a value looked up in every stored dimension.
+    """
     return etl.facts_with_lookups(etl.load_and_transform(spark, _settings(spark, folder)))
 
 
 def warehouse_full_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Reset, load the delivery, check; return each table's size and violations."""
+    """Reset a warehouse, run the main job on the delivery, and check the star's keys.
+
+    Returns each of the seven tables with its size and, for the star, its violations.
+    """
     return etl.full_run(spark, _settings(spark, folder))
 
 
 def etl_append_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the delivery to a warehouse built from the staged rows; return how tables grew."""
+    """Append the delivery to a warehouse built from the staged rows, and update its star.
+
+    Returns each of the seven tables with its rows before and after.
+    """
     data, settings = Dataset(spark, folder), _settings(spark, folder)
     warehouse = settings.open_warehouse(spark)
     warehouse.replace_each({STAGING_EVENTS: data.events(), STAGING_SONGS: data.songs()})
@@ -77,7 +101,10 @@ def etl_append_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def etl_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: stop a build just before the fact commits, then finish it in a new run."""
+    """Drill recovery: stop a build just before the fact commits, then finish it in a new run.
+
+    Returns each step with the run that committed it, its table's rows and its different keys.
+    """
 
     def stop_at_the_fact(table: Table, written: DataFrame) -> None:
         if table is SONGPLAYS:
@@ -90,102 +117,120 @@ def etl_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_songplays(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the fact table: plays matched to the catalogue by title, with time and hashed key."""
-    data = Dataset(spark, folder)
-    return scratch_warehouse(spark).replace(SONGPLAYS, _staged_facts(data))
+    """Write the fact table: plays matched to the catalogue by title, with time and hashed key.
+
+    A play gives a row for every catalogue row with its exact title, or one without a song.
+    """
+    return scratch_warehouse(spark).replace(SONGPLAYS, _staged_facts(Dataset(spark, folder)))
 
 
 def fact_songplays_strict_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the fact table with one row per play, matched on title, artist and length."""
+    """Write a fact table with one row per play, which reports can count without inflating.
+
+    A play takes the song with its title and artist that is nearest in length, within a second.
+    """
     data = Dataset(spark, folder)
     facts = star.strict_songplays(data.events(), data.songs())
     return scratch_warehouse(spark).replace(SONGPLAYS, facts)
 
 
 def dim_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the users dimension from each user's latest event."""
+    """Write the users dimension from each user's latest event, as names and levels change."""
     return scratch_warehouse(spark).replace(USERS, star.users(Dataset(spark, folder).events()))
 
 
 def dim_songs(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the songs dimension, row for row from the catalogue."""
+    """Write the songs dimension, row for row from the catalogue; repeated ids stay visible."""
     return scratch_warehouse(spark).replace(SONGS, star.songs(Dataset(spark, folder).songs()))
 
 
 def dim_songs_unique(spark: SparkSession, folder: str) -> DataFrame:
-    """Write a songs dimension that keeps its primary key."""
+    """Write a songs dimension that keeps its primary key: each song's latest release."""
     songs = star.unique_songs(Dataset(spark, folder).songs())
     return scratch_warehouse(spark).replace(SONGS, songs)
 
 
 def dim_artists(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the artists dimension, one row per artist_id."""
+    """Write the artists dimension: per artist_id, the greatest text of each attribute."""
     return scratch_warehouse(spark).replace(ARTISTS, star.artists(Dataset(spark, folder).songs()))
 
 
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the fact table, then the calendar parts of each of its rows."""
-    data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
-    facts = warehouse.replace(SONGPLAYS, _staged_facts(data))
+    """Write the fact table, then a time table with the UTC calendar parts of each of its rows."""
+    warehouse = scratch_warehouse(spark)
+    facts = warehouse.replace(SONGPLAYS, _staged_facts(Dataset(spark, folder)))
     return warehouse.replace(TIME, star.times(facts))
 
 
 def dim_time_distinct(spark: SparkSession, folder: str) -> DataFrame:
-    """Write a time dimension that holds each play time once."""
+    """Write a time dimension that holds each play time once, so joining it multiplies nothing."""
     return scratch_warehouse(spark).replace(TIME, star.play_times(Dataset(spark, folder).events()))
 
 
 def filter_page(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table's first step: the events that are plays."""
+    """Show the fact table's first step: the events that are plays."""
     return star.plays(Dataset(spark, folder).events())
 
 
 def epoch_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table's second step: each play's epoch milliseconds as a timestamp."""
+    """Show the fact table's second step: each play's epoch milliseconds as a timestamp."""
     played = filter_page(spark, folder)
     return played.select("user_id", "session_id", "ts", instant("ts").alias("start_time"))
 
 
 def title_left_join(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table's third step: each play with every catalogue row of its title, or none."""
+    """Show the fact table's third step: each play with the catalogue rows of its title."""
     played = filter_page(spark, folder).select("user_id", "session_id", "ts", "song")
     return star.match_titles(played, Dataset(spark, folder).songs())
 
 
 def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table's last step: each row's key beside the three values that it hashes."""
-    data = Dataset(spark, folder)
-    facts = _staged_facts(data)
+    """Show the fact table's last step: each row's key beside the three values that it hashes."""
+    facts = _staged_facts(Dataset(spark, folder))
     return facts.select("songplay_id", "user_id", "song_id", "start_time")
 
 
 def filter_known_users(spark: SparkSession, folder: str) -> DataFrame:
-    """The users dimension's first step: the events that name their user."""
+    """Show the users dimension's first step: the events that name their user."""
     return star.signed_in(Dataset(spark, folder).events())
 
 
 def latest_per_user(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's latest state, with the time, session and item of the event that shows it."""
+    """Show each user's latest state, with the time, session and item of the event behind it."""
     return star.latest_user_states(Dataset(spark, folder).events())
 
 
 def star_layout_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the star bucketed and sorted as declared; return what reading it back finds."""
+    """Store the star bucketed and sorted as declared, so that readers shuffle and scan less.
+
+    Returns each table as read back by name: its rows, key range and number of files.
+    """
     return layout.storage_report(_laid_out_star(spark, folder))
 
 
 def star_readback_differences(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the star bucketed and sorted, and count the rows that this lost or invented."""
+    """Store the star bucketed and sorted, and count per table the rows lost or invented."""
     data, warehouse = Dataset(spark, folder), _laid_out_star(spark, folder)
     expected = star.unconstrained_star(data.events(), data.songs())
-    expected[TIME] = star.play_times(data.events())
-    return table_differences(warehouse, expected)
+    return table_differences(warehouse, expected | {TIME: star.play_times(data.events())})
+
+
+def distribution_key_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how evenly each key of the fact table would fill buckets, before choosing one.
+
+    Returns per key the rows of the fullest of 64 buckets, and how many times the mean that is.
+    """
+    keys = (SONGPLAYS.key, *SONGPLAYS.foreign_keys)
+    return layout.bucket_skew(_staged_facts(Dataset(spark, folder)), keys, buckets=64)
 
 
 def songplays_interleaved_sort(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the fact table in Z-order of its four sort keys; return each row with its file."""
-    data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
-    warehouse.replace(SONGPLAYS, _staged_facts(data))
+    """Store the fact in Z-order of time, user, song and artist, so a filter on any reads little.
+
+    Returns every stored row with ``file_no``, the number of the file that holds it.
+    """
+    warehouse = scratch_warehouse(spark)
+    warehouse.replace(SONGPLAYS, _staged_facts(Dataset(spark, folder)))
     layout.write_interleaved(warehouse, SONGPLAYS)
     clustered = warehouse.read_stored(layout.interleaved_copy_of(SONGPLAYS))
     file_no = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
@@ -193,70 +238,86 @@ def songplays_interleaved_sort(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def songplays_wide_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the fact joined to its dimensions, in folders by year and month."""
+    """Export the fact joined to its dimensions for analysts, in folders by year and month."""
     data = Dataset(spark, folder)
-    events, catalogue = data.events(), data.songs()
-    # Stored, the dimensions have known sizes, and the fact isn't shuffled for those that are small.
-    dimensions = materialize_each(
-        star.users(events), star.unique_songs(catalogue), star.artists(catalogue)
-    )
-    wide = layout.wide_songplays(_staged_facts(data), *dimensions)
+    wide = layout.wide_songplays(data.events(), data.songs())
     return scratch_warehouse(spark).replace(layout.WIDE_SONGPLAYS, wide)
 
 
 def users_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the delivered events into a stored users dimension."""
-    data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
-    warehouse.replace(USERS, star.users(data.events()))
-    return incremental.upsert_users(warehouse, data.event_feed().rows())
+    """Merge the delivered events into a stored users dimension; late events overwrite nothing.
+
+    Returns every user as stored afterwards, marked inserted, updated or unchanged.
+    """
+    data = Dataset(spark, folder)
+    warehouse, delivered = _before_merge({USERS: star.users(data.events())}, data.event_feed())
+    return incremental.upsert_users(warehouse, delivered)
 
 
 def songs_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge new and corrected song files into a stored songs dimension."""
-    data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
-    warehouse.replace(SONGS, star.unique_songs(data.songs()))
-    return incremental.upsert_songs(warehouse, data.song_feed().rows())
+    """Merge new and corrected song files into a stored songs dimension.
+
+    Returns every song as stored afterwards, marked inserted, updated or unchanged.
+    """
+    data = Dataset(spark, folder)
+    warehouse, delivered = _before_merge({SONGS: star.unique_songs(data.songs())}, data.song_feed())
+    return incremental.upsert_songs(warehouse, delivered)
 
 
 def artists_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the delivered song files into a stored artists dimension."""
-    data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
-    warehouse.replace(ARTISTS, star.artists(data.songs()))
-    return incremental.upsert_artists(warehouse, data.song_feed().rows())
+    """Merge the delivered song files into a stored artists dimension, as a rebuild would.
+
+    Returns every artist as stored afterwards, marked inserted, updated or unchanged.
+    """
+    data = Dataset(spark, folder)
+    warehouse, delivered = _before_merge({ARTISTS: star.artists(data.songs())}, data.song_feed())
+    return incremental.upsert_artists(warehouse, delivered)
 
 
 def songplays_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Insert the delivery's new plays into a stored fact table; return the inserted rows."""
-    data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
-    events, catalogue = data.events(), data.songs()
-    warehouse.replace_each({SONGPLAYS: _staged_facts(data), TIME: star.play_times(events)})
-    return incremental.insert_new_plays(warehouse, data.event_feed().rows(), catalogue)
+    """Insert the delivery's plays into a stored fact table, skipping the keys that it holds.
+
+    Returns the inserted rows. Their start times are added to the time dimension too.
+    """
+    data = Dataset(spark, folder)
+    stored = {SONGPLAYS: _staged_facts(data), TIME: star.play_times(data.events())}
+    warehouse, delivered = _before_merge(stored, data.event_feed())
+    return incremental.insert_new_plays(warehouse, delivered, data.songs())
 
 
 def songplays_song_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Repair the stored plays whose songs arrive with the delivery; return the repairs."""
-    data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
-    events, catalogue = data.events(), data.songs()
-    warehouse.replace(SONGPLAYS, _staged_facts(data))
-    return incremental.backfill_songs(warehouse, events, catalogue, data.song_feed().rows())
+    """Repair the stored plays that found no song, now that the delivery lists their titles.
+
+    Returns a row per repaired play and song, with its old and its new key.
+    """
+    data = Dataset(spark, folder)
+    warehouse, delivered = _before_merge({SONGPLAYS: _staged_facts(data)}, data.song_feed())
+    return incremental.backfill_songs(warehouse, data.events(), data.songs(), delivered)
 
 
 def songplays_day_reload(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite the days of a date-partitioned fact table that the delivery touches."""
-    data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
+    """Rewrite only those days of a date-partitioned fact table that the delivery touches.
+
+    Returns each stored date with its rows before and after, and whether it was rewritten.
+    """
+    data = Dataset(spark, folder)
     events, catalogue = data.events(), data.songs()
-    warehouse.replace(incremental.SONGPLAYS_BY_DAY, incremental.songplays_by_day(events, catalogue))
-    return incremental.reload_days(warehouse, events, catalogue, data.event_feed().rows())
+    stored = {incremental.SONGPLAYS_BY_DAY: incremental.songplays_by_day(events, catalogue)}
+    warehouse, delivered = _before_merge(stored, data.event_feed())
+    return incremental.reload_days(warehouse, events, catalogue, delivered)
 
 
 def users_level_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Write each user's subscription level as periods of validity."""
+    """Write each user's subscription level as periods of validity, to tell what it was when."""
     periods = history.level_history(Dataset(spark, folder).events())
     return scratch_warehouse(spark).replace(history.LEVEL_HISTORY, periods)
 
 
 def events_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the staged events without redelivered copies and retries."""
+    """Write the staged events without redelivered copies and retries, which inflate the fact.
+
+    Returns each event once, at its earliest time, with its number of ``copies``.
+    """
     events = history.deduplicated(Dataset(spark, folder).events())
     return scratch_warehouse(spark).replace(history.CLEAN_EVENTS, events)
 
@@ -265,6 +326,13 @@ def _staged_facts(data: Dataset) -> DataFrame:
     return star.songplays(spread(data.events()), data.songs())
 
 
+def _before_merge(tables: dict[Table, DataFrame], feed: Feed) -> tuple[Warehouse, DataFrame]:
+    """A new warehouse that holds ``tables``, and the feed's rows, parsed meanwhile."""
+    warehouse = scratch_warehouse(feed.records.sparkSession)
+    jobs = [lambda: warehouse.replace_each(tables), lambda: materialize(feed.rows())]
+    return warehouse, run_together(warehouse.spark, jobs)[-1]
+
+
 def _settings(spark: SparkSession, folder: str) -> Settings:
     data = Dataset(spark, folder)
     return Settings(

@@ -102,7 +102,8 @@ UNIQUE_SONGS = f"""
 
 ARTISTS = r"""
     SELECT artist_id, name, location, latitude, longitude
-    FROM (SELECT artist_id, max(COLUMNS('artist_(name|l.*)')) AS '\1' FROM staging_songs GROUP BY ALL)
+    FROM (SELECT artist_id, max(COLUMNS('artist_(name|l.*)')) AS '\1'
+          FROM staging_songs GROUP BY ALL)
 """
 
 TIMES = _calendar(FACTS)
@@ -110,7 +111,13 @@ TIMES = _calendar(FACTS)
 DISTINCT_TIMES = _calendar(f"SELECT DISTINCT start_time FROM ({PLAY_INSTANTS})")
 
 # Table name -> its rows, as the main job writes them and as plain inserts would.
-STAR = {"songplays": FACTS, "users": USERS, "songs": SONGS, "artists": ARTISTS, "time": DISTINCT_TIMES}
+STAR = {
+    "songplays": FACTS,
+    "users": USERS,
+    "songs": SONGS,
+    "artists": ARTISTS,
+    "time": DISTINCT_TIMES,
+}
 UNCONSTRAINED_STAR = STAR | {"time": TIMES}
 
 
@@ -127,7 +134,8 @@ def for_each_table(tables: dict[str, str], statement: str) -> str:
 
 KEY_COUNTS = """
     SELECT count(*) AS row_count, count(DISTINCT k) AS distinct_keys,
-           (SELECT count(*) FROM (SELECT k FROM t GROUP BY k HAVING count(*) > 1)) AS duplicate_keys,
+           (SELECT count(*) FROM (SELECT k FROM t GROUP BY k HAVING count(*) > 1))
+               AS duplicate_keys,
            count(*) - count(k) AS null_keys
     FROM t
 """
@@ -164,17 +172,19 @@ RESUMED_BUILD_LOG = f"""
 """
 
 KEY_RANGES = for_each_table(
-    STAR, "SELECT count(*) AS row_count, min(k)::varchar AS min_key, max(k)::varchar AS max_key FROM t"
+    STAR,
+    "SELECT count(*) AS row_count, min(k)::varchar AS min_key, max(k)::varchar AS max_key FROM t",
 )
 
 FAITHFUL_READBACK = for_each_table(
-    STAR, "SELECT count(*) AS row_count, 0::bigint AS missing_rows, 0::bigint AS surplus_rows FROM t"
+    STAR,
+    "SELECT count(*) AS row_count, 0::bigint AS missing_rows, 0::bigint AS surplus_rows FROM t",
 )
 
 WIDE_FACTS = f"""
-    SELECT songplay_id, f.start_time, f.user_id, f.level, session_id, f.song_id, f.artist_id, gender,
-           u.level AS current_level, title, s.year AS release_year, duration, a.name AS artist_name,
-           a.location AS artist_location, t.year, t.month, t.hour, weekday
+    SELECT songplay_id, f.start_time, f.user_id, f.level, session_id, f.song_id, f.artist_id,
+           gender, u.level AS current_level, title, s.year AS release_year, duration,
+           a.name AS artist_name, a.location AS artist_location, t.year, t.month, t.hour, weekday
     FROM ({FACTS}) f
     LEFT JOIN ({USERS}) u ON f.user_id = u.user_id
     LEFT JOIN ({UNIQUE_SONGS}) s ON f.song_id = s.song_id
@@ -231,7 +241,9 @@ _NEW_PLAYS = f"""
     WHERE page = 'NextSong'
 """
 
-FACTS_AFTER_RELOAD = over(f"FROM staging_events UNION ALL {_NEW_PLAYS}", "FROM staging_songs", FACTS)
+FACTS_AFTER_RELOAD = over(
+    f"FROM staging_events UNION ALL {_NEW_PLAYS}", "FROM staging_songs", FACTS
+)
 
 RELOADED_DAYS = f"""
     SELECT start_time::date AS play_date, count(*) FILTER (NOT later) AS rows_before,
@@ -251,7 +263,8 @@ LEVEL_HISTORY = f"""
         QUALIFY level IS DISTINCT FROM lag(level) OVER (PARTITION BY user_id ORDER BY ts)
     )
     SELECT user_id, (row_number() OVER w)::int AS version, level,
-           make_timestamp(ts * 1000) AS valid_from, make_timestamp(lead(ts) OVER w * 1000) AS valid_to,
+           make_timestamp(ts * 1000) AS valid_from,
+           make_timestamp(lead(ts) OVER w * 1000) AS valid_to,
            valid_to IS NULL AS is_current
     FROM changes WINDOW w AS (PARTITION BY user_id ORDER BY ts)
 """

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.operators.frames import union_all, upsert
-from tunemart.operators.joins import lookup_join, without_key_in
+from tunemart.operators.joins import lookup_join, with_key_in, without_key_in
 from tunemart.session import run_together
 from tunemart.sinks.scratch import materialize
 from tunemart.sinks.warehouse import BATCH, Warehouse
@@ -104,33 +104,14 @@ def append(
     when it is next offered. The ledger commits last, and an append that stopped before that is
     overwritten by the next one, so no row is lost or doubled.
     """
-    for feed in feeds:
-        _prepare(warehouse, feed.table)
-    pending = [replace(feed, records=_not_yet_loaded(warehouse, feed)) for feed in feeds]
-
-    def store(feed: Feed, records: DataFrame) -> None:
-        ledger = warehouse.read(ledger_of(feed.table))
-        outcomes = materialize(_file_outcomes(records, whole_files))
-        if outcomes.subtract(ledger).isEmpty():
-            return
-        appends = _appends(warehouse, feed.table) + 1
-        write = partial(warehouse.write_batch, label=_batch_label(appends))
-        rows = without_key_in(accepted(records), outcomes.where(~F.col("loaded")), ["file_path"])
-        run_together(
-            warehouse.spark,
-            [
-                partial(write, feed.table, rows),
-                partial(write, rejects_of(feed.table), rejected(records, feed.source)),
-            ],
-        )
-        _commit_ledger(warehouse, feed.table, upsert(ledger, outcomes, ["file_path"]), appends)
-
+    pending = run_together(warehouse.spark, [partial(_pending, warehouse, feed) for feed in feeds])
     parsed = _parse_once(warehouse, pending, strict)
+    store = partial(_append_parsed, warehouse, whole_files=whole_files)
     run_together(warehouse.spark, [partial(store, *pair) for pair in zip(pending, parsed)])
 
 
 def validate(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
-    """A dry run: store in ``load_rejects`` what loading the feeds would reject, and load nothing."""
+    """A dry run: store in ``load_rejects`` what a load would reject, and load nothing."""
     rejects = [rejected(_numbered(feed), feed.source) for feed in feeds]
     return warehouse.replace(LOAD_REJECTS, union_all(rejects))
 
@@ -146,8 +127,8 @@ def _parse_once(warehouse: Warehouse, feeds: Sequence[Feed], strict: bool) -> li
     def parse(feed: Feed) -> DataFrame:
         records = with_line_numbers(materialize(feed.parsed()))
         if strict:
-            first = rejected(records, feed.source).orderBy("file_path", "line_no").drop("raw").first()
-            if first:
+            rejects = rejected(records, feed.source).drop("raw")
+            if first := rejects.orderBy("file_path", "line_no").first():
                 raise RejectedInput(f"{first.file_path}, line {first.line_no}: {first.reason}")
         return records
 
@@ -162,7 +143,9 @@ def _file_outcomes(records: DataFrame, whole_files: bool) -> DataFrame:
         F.count_if(is_rejected()).alias("bad_lines"),
     )
     first_bad = (
-        records.where(is_rejected()).groupBy("file_path").agg(F.min("line_no").alias("first_bad_line"))
+        records.where(is_rejected())
+        .groupBy("file_path")
+        .agg(F.min("line_no").alias("first_bad_line"))
     )
     loaded = F.col("bad_lines") == 0 if whole_files else F.lit(True)
     sound_lines = F.expr("total_lines - blank_lines - bad_lines")
@@ -175,18 +158,38 @@ def _commit_ledger(warehouse: Warehouse, staging: Table, files: DataFrame, appen
     warehouse.replace(ledger_of(staging), files, build=warehouse.build(staging), appends=appends)
 
 
-def _prepare(warehouse: Warehouse, staging: Table) -> None:
-    """Create what is missing; a staging table that was reset starts a new ledger and quarantine."""
+def _pending(warehouse: Warehouse, feed: Feed) -> Feed:
+    """The feed without its loaded files. A new or reset table gets a new ledger and quarantine."""
+    staging = feed.table
     warehouse.create(staging)
     if _appends(warehouse, staging) is None:
         for table in (rejects_of(staging), ledger_of(staging)):
             warehouse.drop(table)
             warehouse.create(table, build=warehouse.build(staging), appends=0)
-
-
-def _not_yet_loaded(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    loaded = warehouse.read(ledger_of(feed.table)).where("loaded")
-    return without_key_in(feed.records, loaded, ["file_path"])
+        return feed
+    loaded = warehouse.read(ledger_of(staging)).where("loaded")
+    return replace(feed, records=_without_files(feed.records, loaded))
+
+
+def _append_parsed(warehouse: Warehouse, feed: Feed, records: DataFrame, whole_files: bool) -> None:
+    ledger = warehouse.read(ledger_of(feed.table))
+    # A file that is refused just as it was before is no news, and isn't quarantined again.
+    news = materialize(_file_outcomes(records, whole_files).subtract(ledger))
+    if news.isEmpty():
+        return
+    appends = _appends(warehouse, feed.table) + 1
+    batches = {
+        feed.table: _without_files(accepted(records), news.where("NOT loaded")),
+        rejects_of(feed.table): with_key_in(rejected(records, feed.source), news, ["file_path"]),
+    }
+    write = partial(warehouse.write_batch, label=_batch_label(appends))
+    run_together(warehouse.spark, [partial(write, *batch) for batch in batches.items()])
+    _commit_ledger(warehouse, feed.table, upsert(ledger, news, ["file_path"]), appends)
+
+
+def _without_files(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Spark would learn too late that there are no ``files``, and leave the records shuffled."""
+    return records if files.isEmpty() else without_key_in(records, files, ["file_path"])
 
 
 def _appends(warehouse: Warehouse, staging: Table) -> int | None:

@@ -80,7 +80,7 @@ def title_fanout(events: DataFrame, catalogue: DataFrame) -> DataFrame:
         )
         .where("song_rows > 1")
     )
-    demand = star.plays(events).groupBy(F.col("song").alias("title")).agg(F.count("*").alias("plays"))
+    demand = star.plays(events).groupBy("song").count().toDF("title", "plays")
     audited = shared.join(demand, "title", "left").fillna({"plays": 0})
     return audited.withColumn("surplus_rows", F.expr("plays * (song_rows - 1)"))
 

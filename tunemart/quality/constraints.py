@@ -123,6 +123,12 @@ def foreign_key_report(
     )
 
 
+def star_orphans(warehouse: Warehouse) -> DataFrame:
+    """The ``foreign_key_report`` of the stored star against itself."""
+    stored = {table: warehouse.read(table) for table in STAR_TABLES}
+    return foreign_key_report(stored, stored)
+
+
 def published_copy_of(table: Table) -> Table:
     """Where ``publish_with_keys`` puts the rows of ``table`` that keep its key."""
     return replace(table, name=f"published_{table.name}", bookkeeping="")

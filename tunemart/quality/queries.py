@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunemart.dataset import Dataset
+from tunemart.operators.frames import spread
 from tunemart.plans import star
 from tunemart.quality import audits, constraints, deliveries, staged
 from tunemart.sinks.scratch import materialize_each, scratch_warehouse
-from tunemart.sources.dataset import Dataset
 from tunemart.sources.records import accepted
 from tunemart.tables import (
     ARTISTS,
@@ -22,70 +23,80 @@ from tunemart.tables import (
 
 
 def quality_check_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the star as plain inserts fill it, then run and log its ten key checks."""
-    warehouse, tables = scratch_warehouse(spark), _staged_star(spark, folder)
-    warehouse.replace_each(tables | {USERS: star.users(Dataset(spark, folder).events())})
+    """Store the star as plain inserts fill it, then run and log its ten key checks.
+
+    Parquet enforces no key, so each table's is checked for uniqueness and for nulls. Returns every
+    check with its number of violations; none of them fails the job.
+    """
+    data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
+    tables = star.unconstrained_star(data.events(), data.songs())
+    facts = star.songplays(spread(data.events()), data.songs())
+    warehouse.replace_each(tables | {SONGPLAYS: facts, USERS: star.users(data.events())})
     return constraints.by_check(constraints.check_star(warehouse))
 
 
 def check_report(spark: SparkSession, folder: str) -> DataFrame:
-    """A dry run of the ten key checks, on the star that the main job would write."""
+    """Run the ten key checks on the star that the main job would write, without storing it."""
     tables = _staged_star(spark, folder) | {TIME: star.play_times(Dataset(spark, folder).events())}
     return constraints.by_check(constraints.key_summary(tables))
 
 
 def check_songplays_unique(spark: SparkSession, folder: str) -> DataFrame:
-    """The songplay_ids that the fact table repeats."""
+    """List the songplay_ids that the fact table repeats, with their counts."""
     return _repeated(spark, folder, SONGPLAYS)
 
 
 def check_songplays_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact rows without a songplay_id."""
+    """List the fact rows without a songplay_id."""
     return _keyless(spark, folder, SONGPLAYS)
 
 
 def check_users_unique(spark: SparkSession, folder: str) -> DataFrame:
-    """The user_ids that the users dimension repeats."""
+    """List the user_ids that the users dimension repeats, with their counts."""
     return _repeated(spark, folder, USERS)
 
 
 def check_users_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    """The users without a user_id."""
+    """List the users without a user_id."""
     return _keyless(spark, folder, USERS)
 
 
 def check_songs_unique(spark: SparkSession, folder: str) -> DataFrame:
-    """The song_ids that the songs dimension repeats."""
+    """List the song_ids that the songs dimension repeats, with their counts."""
     return _repeated(spark, folder, SONGS)
 
 
 def check_songs_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    """The songs without a song_id."""
+    """List the songs without a song_id."""
     return _keyless(spark, folder, SONGS)
 
 
 def check_artists_unique(spark: SparkSession, folder: str) -> DataFrame:
-    """The artist_ids that the artists dimension repeats."""
+    """List the artist_ids that the artists dimension repeats, with their counts."""
     return _repeated(spark, folder, ARTISTS)
 
 
 def check_artists_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    """The artists without an artist_id."""
+    """List the artists without an artist_id."""
     return _keyless(spark, folder, ARTISTS)
 
 
 def check_time_unique(spark: SparkSession, folder: str) -> DataFrame:
-    """The start_times that a time dimension with a row per fact row repeats."""
+    """List the start_times that a time table with a row per fact row repeats."""
     return _repeated(spark, folder, TIME)
 
 
 def check_time_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the time dimension without a start_time."""
+    """List the rows of the time table without a start_time."""
     return _keyless(spark, folder, TIME)
 
 
 def check_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The keys that would repeat if the delivery's star were simply appended to the staged one."""
+    """List the keys that would repeat if the delivery's star were simply appended.
+
+    This is the damage that a second insert-only run does. Returns each table and repeated key
+    value with its number of rows.
+    """
     first = _staged_star(spark, folder)
     second = star.unconstrained_star(*_delivered(spark, folder))
     return constraints.all_duplicate_keys(
@@ -94,7 +105,11 @@ def check_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivery's facts and songs that find no parent in the dimensions built so far."""
+    """Check the delivery's facts and songs against the present dimensions, before appending.
+
+    Returns each of the five foreign keys with the rows checked, and the rows and values that find
+    no parent.
+    """
     events, catalogue = _delivered(spark, folder)
     children = {SONGPLAYS: star.songplays(events, catalogue), SONGS: star.songs(catalogue)}
     parents = _staged_star(spark, folder) | {TIME: star.play_times(Dataset(spark, folder).events())}
@@ -102,56 +117,89 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_key_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the star with its primary keys enforced; return how many rows met each fate."""
+    """Publish the star with its primary keys enforced, and quarantine the rows that break them.
+
+    Returns per table how many rows were published, dropped as copies, held for disagreeing with
+    others of their key, or held for having none.
+    """
     return constraints.publish_with_keys(scratch_warehouse(spark), _staged_star(spark, folder))
 
 
 def staging_event_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the staged events that break each of seven rules."""
+    """Count the staged events that break each of seven rules, before the transforms run.
+
+    The rules ask for a unique place in a session, a time, a session, a user when logged in, a
+    title and a length for plays, and a known level.
+    """
     return staged.event_checks(Dataset(spark, folder).events())
 
 
+def daily_volume_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag the days with under half or over twice the usual events: lost or doubled deliveries.
+
+    Returns each date with its events and the mean of that weekday in the four weeks before.
+    """
+    return staged.daily_volumes(Dataset(spark, folder).events())
+
+
 def staging_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile every column of both staging tables."""
+    """Profile every staging column, to spot changes in what the sources send.
+
+    Returns nulls and exact distinct values, with empty texts and widths or the numeric range.
+    """
     data = Dataset(spark, folder)
     return staged.column_profile({STAGING_EVENTS: data.events(), STAGING_SONGS: data.songs()})
 
 
 def session_item_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Find lost events from the gaps in each session's item numbers."""
+    """Find lost events from the gaps in each session's item numbers; one row per gap."""
     return staged.item_gaps(Dataset(spark, folder).events())
 
 
 def log_key_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """List the keys and value types in the delivered logs, and which the path file ignores."""
+    """List the keys and value types in the delivered logs, and which the path file ignores.
+
+    Clients add, rename and retype keys without notice. Returns each key and type with its lines,
+    its files and the first of those.
+    """
     data = Dataset(spark, folder)
     return deliveries.key_drift(data.log_lines(), data.path_file())
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Show how many days late events are delivered, which is how far reloads must reach."""
+    """Show how many days late events are delivered, which is how far reloads must reach.
+
+    Returns events and plays per delivery date, as a file's path gives it, and days of delay.
+    """
     return deliveries.late_arrivals(accepted(Dataset(spark, folder).event_feed().parsed()))
 
 
 def songplay_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the fact keys that different plays share."""
+    """Find the fact keys that different plays share, as opposed to those that copies repeat.
+
+    The key hashes only user, song and time. Returns each such key with its different events, fact
+    rows, titles and sessions.
+    """
     data = Dataset(spark, folder)
     return audits.key_collisions(data.events(), data.songs())
 
 
 def artist_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """List the artists whose catalogue records disagree."""
+    """List the artists whose catalogue records disagree on name, place or coordinates.
+
+    ``blended`` tells whether the artist's dimension row mixes values of several records.
+    """
     return audits.artist_conflicts(Dataset(spark, folder).songs())
 
 
 def title_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """List the shared titles and the surplus fact rows that they cause."""
+    """List the titles that several catalogue rows share, and the surplus fact rows they cause."""
     data = Dataset(spark, folder)
     return audits.title_fanout(data.events(), data.songs())
 
 
 def fact_reconciliation_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Reconcile staged plays with fact rows, day by day."""
+    """Reconcile staged plays with fact rows day by day, and track how many plays find a song."""
     data = Dataset(spark, folder)
     return audits.daily_reconciliation(data.events(), data.songs())
 

@@ -84,7 +84,8 @@ ROW_FATES = for_each_table(
     SELECT count(*) AS input_rows, count(DISTINCT k) FILTER (variants = 1) AS published_rows,
            count(*) FILTER (variants = 1) - published_rows AS repeat_rows,
            count(*) FILTER (variants > 1) AS conflict_rows, count(*) - count(k) AS null_key_rows
-    FROM t LEFT JOIN (SELECT k, count(*) AS variants FROM (SELECT DISTINCT * FROM t) GROUP BY k) USING (k)
+    FROM t LEFT JOIN (SELECT k, count(*) AS variants FROM (SELECT DISTINCT * FROM t) GROUP BY k)
+         USING (k)
     """,
 )
 
@@ -92,7 +93,8 @@ EVENT_RULE_VIOLATIONS = """
     SELECT *, violations = 0 AS passed FROM (UNPIVOT (
         SELECT (SELECT count(*) FROM (
                     SELECT 1 FROM staging_events
-                    WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND item_in_session IS NOT NULL
+                    WHERE user_id IS NOT NULL AND session_id IS NOT NULL
+                      AND item_in_session IS NOT NULL
                     GROUP BY user_id, session_id, item_in_session HAVING count(*) > 1
                )) AS event_repeated,
                count(*) FILTER (ts IS NULL OR ts <= 0) AS ts_missing,
@@ -106,7 +108,22 @@ EVENT_RULE_VIOLATIONS = """
     ) ON COLUMNS(*) INTO NAME check_name VALUE violations)
 """
 
-_PROFILES = [_profile(table.name, *column) for table in STAGING_TABLES for column in table.types.items()]
+DAILY_VOLUMES = """
+    WITH days AS (
+        SELECT make_timestamp(ts * 1000)::date AS day, count(*) AS n
+        FROM staging_events WHERE ts > 0 GROUP BY day
+    ), compared AS (
+        SELECT event_date, coalesce((SELECT n FROM days WHERE day = event_date), 0) AS events,
+               (SELECT avg(n) FROM days WHERE event_date - day IN (7, 14, 21, 28)) AS usual_events
+        FROM (SELECT day AS event_date FROM days UNION SELECT day + 7 FROM days)
+        WHERE event_date <= (SELECT max(day) FROM days)
+    )
+    SELECT *, coalesce(events / usual_events BETWEEN 0.5 AND 2, true) AS passed FROM compared
+"""
+
+_PROFILES = [
+    _profile(table.name, *column) for table in STAGING_TABLES for column in table.types.items()
+]
 
 COLUMN_PROFILE = f"""
     SELECT * FROM ({" UNION ALL ".join(_PROFILES)}) AS profile(
@@ -115,7 +132,8 @@ COLUMN_PROFILE = f"""
 """
 
 ITEM_GAPS = """
-    SELECT user_id, session_id, (item + 1)::int AS first_missing, (next_item - 1)::int AS last_missing,
+    SELECT user_id, session_id, (item + 1)::int AS first_missing,
+           (next_item - 1)::int AS last_missing,
            next_item - item - 1 AS missing_items
     FROM (SELECT user_id, session_id, item_in_session::bigint AS item,
                  lead(item) OVER (PARTITION BY user_id, session_id ORDER BY item) AS next_item
@@ -159,7 +177,8 @@ KEY_COLLISIONS = f"""
 
 ARTIST_CONFLICTS = f"""
     SELECT artist_id, count(*) AS records, count(DISTINCT artist_name) AS names,
-           count(DISTINCT artist_location) AS locations, count(DISTINCT artist_latitude) AS latitudes,
+           count(DISTINCT artist_location) AS locations,
+           count(DISTINCT artist_latitude) AS latitudes,
            count(DISTINCT artist_longitude) AS longitudes,
            bool_and((artist_name, artist_location, artist_latitude, artist_longitude)
                     IS DISTINCT FROM (name, location, latitude, longitude)) AS blended
@@ -178,9 +197,12 @@ TITLE_FANOUT = f"""
 
 DAILY_RECONCILIATION = f"""
     SELECT make_timestamp(ts * 1000)::date AS play_date, count(*) AS plays,
-           count(*) FILTER (matches = 0) AS unmatched, count(*) FILTER (matches = 1) AS matched_once,
-           count(*) FILTER (matches > 1) AS matched_many, sum(greatest(matches, 1))::bigint AS fact_rows,
+           count(*) FILTER (matches = 0) AS unmatched,
+           count(*) FILTER (matches = 1) AS matched_once,
+           count(*) FILTER (matches > 1) AS matched_many,
+           sum(greatest(matches, 1))::bigint AS fact_rows,
            avg((matches > 0)::int) AS match_rate
-    FROM (SELECT ts, (SELECT count(*) FROM staging_songs WHERE title = song) AS matches FROM ({PLAYS}))
+    FROM (SELECT ts, (SELECT count(*) FROM staging_songs WHERE title = song) AS matches
+          FROM ({PLAYS}))
     GROUP BY play_date
 """

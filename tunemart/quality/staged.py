@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemart.functions.clock import utc_date
 from tunemart.functions.events import has_length, has_time, is_play
 from tunemart.operators.frames import union_all
-from tunemart.operators.sequences import with_next
+from tunemart.operators.sequences import Sequences
 from tunemart.quality.constraints import duplicate_keys
 from tunemart.tables import Table
 
 _EVENT_PLACE = ["user_id", "session_id", "item_in_session"]
-_ITEMS_PER_CHUNK = 2**16
 
 
 def event_checks(events: DataFrame) -> DataFrame:
@@ -41,6 +41,28 @@ def event_checks(events: DataFrame) -> DataFrame:
     return report.withColumn("passed", F.col("violations") == 0)
 
 
+def daily_volumes(events: DataFrame, weeks: int = 4, tolerance: float = 2.0) -> DataFrame:
+    """Each date's events against the usual number: that weekday's mean in the ``weeks`` before.
+
+    A date passes within a factor of ``tolerance``, or if there is nothing to compare it with. An
+    empty date is listed if the same weekday a week earlier has events and the log goes on after
+    it, so a lost delivery shows, while a wild clock adds no years of empty dates.
+    """
+    dated = events.where(has_time()).groupBy(utc_date("ts").alias("date")).count().dropna()
+    same_weekday = Window.partitionBy(F.weekday("event_date")).orderBy(F.unix_date("event_date"))
+    usual = F.avg(F.nullifzero("events")).over(same_weekday.rangeBetween(-7 * weeks, -7))
+    ratio = F.col("events") / F.col("usual_events")
+    return (
+        dated.withColumn("last_date", F.max("date").over(Window.partitionBy()))
+        .selectExpr("last_date", "stack(2, date, count, date + 7, 0L) AS (event_date, events)")
+        .where("event_date <= last_date")
+        .groupBy("event_date")
+        .agg(F.sum("events").alias("events"))
+        .withColumn("usual_events", usual)
+        .withColumn("passed", F.coalesce(ratio.between(1 / tolerance, tolerance), F.lit(True)))
+    )
+
+
 def column_profile(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Per column: nulls, exact distinct values, and empty texts and widths or numeric range.
 
@@ -89,11 +111,9 @@ def _profile(table: Table, rows: DataFrame) -> DataFrame:
 
 def item_gaps(events: DataFrame) -> DataFrame:
     """The stretches of item numbers that are missing inside each session: lost events."""
-    items = events.select(*_EVENT_PLACE).dropna().distinct()
-    chunk = F.floor(F.col("item_in_session") / _ITEMS_PER_CHUNK)
-    linked = with_next(
-        items, ["user_id", "session_id"], ["item_in_session"], chunk, ["item_in_session"]
-    )
+    items = events.select(*_EVENT_PLACE).dropna()
+    sessions = Sequences.of(items, ["user_id", "session_id"], ["item_in_session"])
+    linked = sessions.with_next(sessions.gathered(items).distinct(), ["item_in_session"])
     lower, higher = F.col("item_in_session"), F.col("next.item_in_session")
     missing = higher.cast("bigint") - lower - 1
     return linked.where(missing > 0).select(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,18 +14,28 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SESSION_SETTINGS = {
+    # For display only: no result of this library depends on the session's time zone.
+    "spark.sql.session.timeZone": "UTC",
+    # Noting the Python line of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# (session, setting) -> how many blocks of ``default_settings`` are relying on it.
+_borrowed: Counter[tuple[SparkSession, str]] = Counter()
+_borrowing = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session that shows times in UTC; sizing is left to the cluster's settings.
-
-    No result of this library depends on the session's time zone.
-    """
-    builder = SparkSession.builder.appName("tunemart").config("spark.sql.session.timeZone", "UTC")
+    """Return a session with ``SESSION_SETTINGS``; sizing is left to the cluster's own."""
+    builder = SparkSession.builder.appName("tunemart")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map=SESSION_SETTINGS | dict(settings or {})).getOrCreate()
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -38,12 +50,25 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``settings`` that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Within the block, apply those of ``settings`` that the session leaves unset.
+
+    Blocks in several threads may overlap; the last to end puts the session back as it was.
+    """
+    with _borrowing:
+        applied = [
+            name
+            for name in settings
+            if _borrowed[spark, name] or spark.conf.get(name, None) is None
+        ]
+        for name in applied:
+            spark.conf.set(name, settings[name])
+            _borrowed[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _borrowing:
+            for name in applied:
+                _borrowed[spark, name] -= 1
+                if not _borrowed[spark, name]:
+                    del _borrowed[spark, name]
+                    spark.conf.unset(name)

@@ -13,15 +13,20 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str) -> None:
         context = spark.sparkContext
         self._path_of = context._jvm.org.apache.hadoop.fs.Path
-        self._file_system = self._path_of(location).getFileSystem(context._jsc.hadoopConfiguration())
-        self._path = self._file_system.makeQualified(self._path_of(location))
+        path = self._path_of(location)
+        self._file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
+        self._path = self._file_system.makeQualified(path)
         self.location: str = self._path.toString()
 
-    def make_temporary(self) -> None:
+    def create(self) -> None:
+        """Create the folder, unless it exists."""
+        self._file_system.mkdirs(self._path)
+
+    def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self._file_system.exists(self._path):
             raise FileExistsError(self.location)
-        self._file_system.mkdirs(self._path)
+        self.create()
         self._file_system.deleteOnExit(self._path)
 
     def holds(self, name: str) -> bool:

@@ -1,6 +1,7 @@
 """Working storage in the folder that the cluster shares, ``spark.checkpoint.dir``.
 
-What is written here outlives any executor, and is removed when the application ends.
+What is written here outlives any executor. Each scratch folder is new, and is removed when the
+application that made it ends.
 """
 
 from __future__ import annotations
@@ -19,18 +20,18 @@ from tunemart.sinks.warehouse import Warehouse
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tunemart-"))
-    return configured or context.getCheckpointDir()
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tunemart-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder for this run."""
     folder = Folder(spark, f"{shared_folder(spark)}/tunemart-{uuid4().hex}")
-    folder.make_temporary()
+    folder.create_temporary()
     return folder.location
 
 
@@ -40,7 +41,7 @@ def scratch_warehouse(spark: SparkSession, buckets: int | None = None) -> Wareho
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into Parquet, for several readers.
+    """Compute ``rows`` once, into Parquet, for several readers. This also cuts their lineage.
 
     Unlike a cache or a checkpoint, the copy serves column pruning and filters, and tells the
     planner its true size.

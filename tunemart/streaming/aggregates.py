@@ -18,14 +18,15 @@ from tunemart.operators.ranking import greatest_per_key, max_per_key, top_per_ke
 from tunemart.plans import star
 from tunemart.quality.constraints import duplicate_keys
 from tunemart.sinks.warehouse import Warehouse
-from tunemart.streaming.job import StreamJob
+from tunemart.streaming.job import Relay, StreamJob
 from tunemart.tables import USERS, Table
 
 STREAMED_USERS = replace(USERS, bookkeeping=f"{USERS.bookkeeping}, events bigint")
 
 HOURLY_TRAFFIC = Table(
     "hourly_traffic",
-    "hour_start timestamp, level string, events bigint, plays bigint, errors bigint, seconds double",
+    """hour_start timestamp, level string, events bigint, plays bigint, errors bigint,
+       seconds double""",
 )
 
 TRENDING_TITLES = Table(
@@ -70,8 +71,9 @@ def chart_titles(warehouse: Warehouse, events: DataFrame, places: int = 10) -> S
     """
     warehouse.create(TRENDING_TITLES)
     played = star.plays(events).where(has_time()).dropna(subset=["song"])
+    window_start = F.window(instant("ts"), "24 hours", "6 hours")["start"].alias("window_start")
     counts = (
-        played.select(F.window(instant("ts"), "24 hours", "6 hours")["start"].alias("window_start"), "song")
+        played.select(window_start, "song")
         .groupBy("window_start", "song")
         .agg(F.count("*").alias("plays"))
     )
@@ -91,12 +93,13 @@ def monitor_keys(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame)
     The table grows with the fact, so a batch adds to it instead of rewriting it.
     """
     warehouse.create(KEY_VIOLATIONS)
-    repeated = duplicate_keys(star.songplays(events, catalogue), "songplay_id")
+    keys = Relay(warehouse, "fact_keys", star.songplays(events, catalogue).select("songplay_id"))
+    repeated = duplicate_keys(keys.relayed(), "songplay_id")
 
     def store(batch: DataFrame, label: str) -> None:
         warehouse.write_batch(KEY_VIOLATIONS, batch, label)
 
-    return StreamJob(warehouse, "monitor_keys", repeated, store, "update")
+    return StreamJob(warehouse, "monitor_keys", repeated, store, "update", keys)
 
 
 def key_violations(warehouse: Warehouse) -> DataFrame:

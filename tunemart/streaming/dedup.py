@@ -24,7 +24,10 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
             yield batch.take(pc.index_in(pc.unique(digests), digests))
 
     # Adding zero turns -0.0 into 0.0, which it equals but isn't printed like.
-    values = [f"`{name}`{' + 0' if kind == 'double' else ''} AS `{name}`" for name, kind in rows.dtypes]
+    values = [
+        f"`{name}` + 0 AS `{name}`" if kind == "double" else f"`{name}`"
+        for name, kind in rows.dtypes
+    ]
     digest = F.expr(f"unhex(sha2(to_json(struct({', '.join(values)})), 256))")
     marked = rows.withColumn("_digest", digest)
     thinned = marked.mapInArrow(without_local_copies, marked.schema)

@@ -6,11 +6,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tunemart.session import default_settings
+from tunemart.sinks.folders import Folder
 from tunemart.sinks.warehouse import Warehouse
 
+BYTES_PER_MICRO_BATCH = 256 * 2**30
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,6 +23,40 @@ _STATE_ON_DISK = {
 }
 
 
+@dataclass(frozen=True)
+class Relay:
+    """A stream that is written to files for another stream to read on.
+
+    Spark doesn't split skewed joins in a stream that keeps state, so a job does such a join in a
+    relay, which keeps none.
+
+    Attributes:
+        warehouse: Holds the relay's files and its checkpoint.
+        name: Tells the relay from the other streams of that warehouse.
+        rows: The stream.
+    """
+
+    warehouse: Warehouse
+    name: str
+    rows: DataFrame
+
+    def relayed(self) -> DataFrame:
+        """The stream of the rows that the relay has committed."""
+        self._folder.create()
+        reader = self.warehouse.spark.readStream.schema(self.rows.schema)
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
+        return reader.parquet(self._folder.location)
+
+    def writer(self) -> DataStreamWriter:
+        """The relay, ready to start."""
+        writer = _checkpointed(self.warehouse, self.name, self.rows)
+        return writer.format("parquet").option("path", self._folder.location)
+
+    @property
+    def _folder(self) -> Folder:
+        return Folder(self.warehouse.spark, f"{self.warehouse.root}/relays/{self.name}")
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream and the way its micro-batches are stored.
@@ -29,11 +66,12 @@ class StreamJob:
 
     Attributes:
         warehouse: Holds the job's tables and its checkpoint.
-        name: Tells the job from the others in that warehouse.
+        name: Tells the job from the other streams of that warehouse.
         rows: The stream.
         store: Takes a micro-batch and its label. After a stop it gets the unfinished batch again,
             under the same label, and must leave the tables as one call would.
         output_mode: ``append`` for new rows, ``update`` for changed aggregates.
+        relay: The relay that ``rows`` come from, if any; it runs with the job.
     """
 
     warehouse: Warehouse
@@ -41,17 +79,32 @@ class StreamJob:
     rows: DataFrame
     store: Callable[[DataFrame, str], None]
     output_mode: str = "append"
+    relay: Relay | None = None
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start the job in the background, for example with ``processingTime="1 minute"``."""
-        writer = (
-            self.rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.name}")
-            .foreachBatch(lambda batch, number: self.store(batch, f"{self.name}-{number:09d}"))
-        )
-        with default_settings(self.rows.sparkSession, _STATE_ON_DISK):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+    def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
+        """Start the job in the background, looking for new input once per ``interval``."""
+        return [self._start(writer.trigger(processingTime=interval)) for writer in self._writers()]
 
     def drain(self) -> None:
         """Process all input that has arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        for writer in self._writers():
+            self._start(writer.trigger(availableNow=True)).awaitTermination()
+
+    def _writers(self) -> list[DataStreamWriter]:
+        own = _checkpointed(self.warehouse, self.name, self.rows)
+        own = own.outputMode(self.output_mode).foreachBatch(self._store_batch)
+        return [self.relay.writer(), own] if self.relay else [own]
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        with default_settings(self.warehouse.spark, _STATE_ON_DISK):
+            return writer.start()
+
+    def _store_batch(self, batch: DataFrame, number: int) -> None:
+        # A micro-batch comes in the stream's own session, where adaptive execution may be off.
+        # A union belongs to the session of its first side, so this moves it to the warehouse's.
+        nothing = self.warehouse.spark.createDataFrame([], batch.schema).limit(0)
+        self.store(nothing.union(batch), f"{self.name}-{number:09d}")
+
+
+def _checkpointed(warehouse: Warehouse, name: str, rows: DataFrame) -> DataStreamWriter:
+    return rows.writeStream.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunemart.dataset import Dataset
 from tunemart.sinks.scratch import scratch_warehouse
-from tunemart.sources.dataset import Dataset
 from tunemart.sources.delivery import event_feed
 from tunemart.streaming import aggregates, loads, sessions
 from tunemart.tables import STAGING_EVENTS, USERS
@@ -42,7 +42,7 @@ def stream_users_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hourly_plays(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep hourly counts of traffic, plays and errors per level."""
+    """Keep hourly counts of traffic, plays and errors per level; late events count in full."""
     warehouse = scratch_warehouse(spark)
     aggregates.count_hours(warehouse, Dataset(spark, folder).event_stream()).drain()
     return warehouse.read(aggregates.HOURLY_TRAFFIC)
@@ -56,14 +56,14 @@ def stream_trending_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_duplicate_key_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the fact table's uniqueness check continuously."""
+    """Run the fact table's uniqueness check continuously; return the repeated keys so far."""
     data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
     aggregates.monitor_keys(warehouse, data.event_stream(), data.songs()).drain()
     return aggregates.key_violations(warehouse)
 
 
 def stream_listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Cut each user's plays into sessions by 30 minutes of silence."""
+    """Cut each user's plays into sessions by 30 minutes of silence, as logged ids are reused."""
     warehouse = scratch_warehouse(spark)
     sessions.cut_sessions(warehouse, Dataset(spark, folder).event_stream()).drain()
     return sessions.listening_sessions(warehouse)

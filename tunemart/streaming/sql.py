@@ -2,7 +2,9 @@
 
 from tunemart.plans.sql import FACTS, PLAYS, USERS_WITH_LAST_TS, over
 
-FACTS_OF_DIFFERENT_EVENTS = over("SELECT DISTINCT * FROM staging_events", "FROM staging_songs", FACTS)
+FACTS_OF_DIFFERENT_EVENTS = over(
+    "SELECT DISTINCT * FROM staging_events", "FROM staging_songs", FACTS
+)
 
 USERS_WITH_EVENT_COUNTS = f"""
     SELECT * FROM ({USERS_WITH_LAST_TS})
