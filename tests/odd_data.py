@@ -16,9 +16,11 @@ from tunemart.functions.clock import DAY, HOUR, MINUTE
 TITLES = ["Rain", "rain", " Rain\t", "Rein", "Ra", "", "Café", "Café", "\U0001f3b5", "￮"]
 ARTISTS = ["Ana", "ANA ", "Bo", "Cy", "Di", "", "\U0001f3b8", None]
 LENGTHS = [200.0, 200.4, 201.0, 199.0, 202.5, 0.0, -1.0, 86400.0, 90000.0, math.nan, math.inf, None]
-OFFSETS = [0, 1, 700, 29_999, 30_000, 30 * MINUTE, HOUR - 1, HOUR, HOUR + 1, 5 * HOUR, DAY - 100_000]
+OFFSETS = [0, 1, 700, 29_999, 30_000, 30 * MINUTE, HOUR - 1, HOUR, HOUR + 1, 5 * HOUR, DAY - 99_000]
 AGENTS = ["A/1 (Sys; tv)", '"A/2 ( Sys )"', "A (sys;x) (y)", "A ()", "A (open", "", None]
-COORDINATES = ["9.0", "10.0", "-0.5", "-0.0", "90", "90.01", "-180", "1e1", " 5", "5\n", "n/a", "", None]
+COORDINATES = [*"9.0 10.0 -0.5 -0.0 90 90.01 -180 1e1 n/a".split(), " 5", "5\n", "", None]
+PAGES = ["NextSong"] * 9 + ["Like", "Dislike", "Upgrade", "SubmitUpgrade", "nextsong", None]
+FILES = ["logs/2025/01/06/a.json", "logs/2025/02/30/b.json", "c.json", "x/2024/10/14/2025/01/01/d"]
 
 
 def events(chance: random.Random, count: int = 900) -> list[dict]:
@@ -37,7 +39,7 @@ def events(chance: random.Random, count: int = 900) -> list[dict]:
             "level": pick(["free", "free", "paid", "paid", "PAID", "", None]),
             "location": pick(["Here", "There", "", None]),
             "method": pick(["GET", None]),
-            "page": pick(["NextSong"] * 9 + ["Like", "Dislike", "Upgrade", "SubmitUpgrade", "nextsong", None]),
+            "page": pick(PAGES),
             "registration": pick([1.5e12, 0.0, math.nan, None]),
             "session_id": pick([1, 1, 1, 9, 10, 2**40, None]),
             "song": pick(TITLES + ["Rain"] * 4 + ["Unlisted", "Late song", None]),
@@ -85,7 +87,8 @@ def as_json(chance: random.Random, record: dict) -> str:
     if chance.random() < 0.2:
         record[chance.choice(list(record))] = chance.choice(["", "two", "1.5", "007", 2**63, True])
     text = json.dumps(record, ensure_ascii=chance.random() < 0.5)
-    return chance.choice([text] * 30 + [f" {text} ", text[:-7], text + text, f"[{text}]", "oops", "", " \t"])
+    unusual = [f" {text} ", text[:-7], text + text, f"[{text}]", "oops", "", " \t"]
+    return chance.choice([text] * 30 + unusual)
 
 
 def dataset(seed: int) -> dict[str, list[dict]]:
@@ -94,10 +97,9 @@ def dataset(seed: int) -> dict[str, list[dict]]:
     staged_events = events(chance)
     staged_songs = songs(chance, 40, ["Rain", "Rain", "Café", "", "\U0001f3b5", "Raid", None])
     delivered = events(chance, 150) + staged_events[:40] + [staged_events[0] | {"user_id": 99}]
-    files = ["logs/2025/01/06/a.json", "logs/2025/02/30/b.json", "c.json", "x/2024/10/14/2025/01/01/d"]
     lines = [
         {
-            "file_path": chance.choice(files) if number > 2 else f"short-{number}.json",
+            "file_path": chance.choice(FILES) if number > 2 else f"short-{number}.json",
             "line_no": number,
             "line": as_json(chance, dict(zip(JSON_KEYS, event.values()))),
         }

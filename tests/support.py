@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections import Counter
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tunemart.sinks.warehouse import Warehouse
 from tunemart.sources import delivery
 from tunemart.tables import STAGING_EVENTS, STAGING_SONGS, Table
 
@@ -38,7 +40,7 @@ INPUTS = {
     )
 }
 
-_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
+_ARROW_TYPES = {"string": "string", "int": "int32", "bigint": "int64", "double": "double"}
 
 
 def play(**columns) -> dict:
@@ -47,10 +49,16 @@ def play(**columns) -> dict:
     return usual | columns
 
 
+def log_line(event: Mapping) -> str:
+    """An event as a client logs it."""
+    keys = dict(zip(STAGING_EVENTS.names, JSON_KEYS))
+    return json.dumps({keys[name]: value for name, value in event.items()})
+
+
 def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     """Rows of the input table ``name``; columns that a row leaves out are null."""
-    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in INPUTS[name].types.items()])
-    return pa.Table.from_pylist(list(rows), schema)
+    fields = [(column, _ARROW_TYPES[kind]) for column, kind in INPUTS[name].types.items()]
+    return pa.Table.from_pylist(list(rows), pa.schema(fields))
 
 
 def frame(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> DataFrame:
@@ -83,6 +91,29 @@ def write_dataset(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    """Text files at the given paths under ``folder``."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def data_files(warehouse: Warehouse, table: Table) -> list[Path]:
+    """The Parquet files of a stored table, in the order of their names."""
+    return sorted(Path(warehouse.location(table).removeprefix("file:")).rglob("*.parquet"))
+
+
+def stopping_at(warehouse: Warehouse, name: str) -> Warehouse:
+    """The warehouse as a job sees it that is stopped just before the table ``name`` commits."""
+
+    def stop(table: Table, written: DataFrame) -> None:
+        if table.name == name:
+            raise InterruptedError
+
+    return Warehouse(warehouse.spark, warehouse.root, audit=stop)
+
+
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
     """DuckDB's result for a statement over the tables of a dataset folder."""
     with duckdb.connect() as connection:
@@ -95,18 +126,17 @@ def run_sql(folder: str | Path, statement: str) -> pa.Table:
 
 def as_tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows, with timestamps in UTC and without a zone."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return list(zip(*[column.to_pylist() for column in _without_zones(table).columns]))
+    return list(zip(*[column.to_pylist() for column in _without_zones(rows).columns]))
 
 
-def bag(rows: DataFrame) -> Counter:
-    """The rows in no order, with repeats."""
-    return Counter(as_tuples(rows))
+def bag(rows: DataFrame | pa.Table) -> Counter:
+    """The rows in no order, with repeats; NaN becomes text, so that it equals itself."""
+    return Counter(tuple(v if v == v else "NaN" for v in row) for row in as_tuples(rows))
 
 
-def assert_matches_sql(result: DataFrame, folder: str | Path, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str | Path, statement: str) -> None:
     """Same columns, types and rows; doubles may differ by the order of their summation."""
-    actual, expected = _without_zones(result.toArrow()), run_sql(folder, statement)
+    actual, expected = _without_zones(result), run_sql(folder, statement)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
@@ -133,7 +163,8 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def _without_zones(table: pa.Table) -> pa.Table:
+def _without_zones(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     kinds = [pa.timestamp("us") if pa.types.is_timestamp(k) else k for k in table.schema.types]
     return table.cast(pa.schema(list(zip(table.column_names, kinds))))
 
