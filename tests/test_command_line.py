@@ -1,13 +1,17 @@
 """The commands from JSON files to reports. The input is made up, with one line corrupted."""
 
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import PATH_ROWS, START, log_line, play, write_files
+from tests.support import START, log_line, play, write_files
 from tunemart.__main__ import main
 from tunemart.jobs import JOBS, purpose
+from tunemart.settings import Settings
+
+REPOSITORY = Path(__file__).parents[1]
 
 
 @pytest.fixture
@@ -17,7 +21,7 @@ def command(spark, tmp_path):
     files = {
         "logs/2024/10/a.json": log_line(play(level="free")) + "\n{cut off",
         "songs/A/B/a.json": json.dumps(song),
-        "paths.json": json.dumps({"jsonpaths": [row["json_path"] for row in PATH_ROWS]}, indent=1),
+        "paths.json": (REPOSITORY / "examples/log_paths.json").read_text(),
     }
     write_files(tmp_path, files)
     places = {"log_data": "logs", "log_jsonpaths": "paths.json", "song_data": "songs"}
@@ -60,9 +64,13 @@ def test_rejected_input_is_counted_and_fails_a_strict_run(command, capsys, caplo
     assert "a.json, line 2: malformed" in caplog.text
 
 
-def test_the_help_tells_what_every_job_does(capsys, monkeypatch):
+def test_the_example_settings_are_valid():
+    assert Settings.from_file(str(REPOSITORY / "examples/warehouse.toml")).database == "music"
+
+
+def test_the_help_and_the_documentation_tell_what_every_job_does(capsys, monkeypatch):
     monkeypatch.setenv("COLUMNS", "200")
     with pytest.raises(SystemExit):
         main(["job", "--help"])
-    listing = capsys.readouterr().out
-    assert all(name in listing and purpose(job) in listing for name, job in JOBS.items())
+    for listing in (capsys.readouterr().out, (REPOSITORY / "docs/jobs.md").read_text()):
+        assert all(name in listing and purpose(job) in listing for name, job in JOBS.items())

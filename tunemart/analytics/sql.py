@@ -286,7 +286,8 @@ SKIP_RATES = f"""
 
 LIKELY_SUCCESSORS = f"""
     SELECT song,
-           (row_number() OVER (PARTITION BY song ORDER BY transitions DESC, next_song))::int AS place,
+           (row_number() OVER (PARTITION BY song ORDER BY transitions DESC, next_song))::int
+               AS place,
            next_song, transitions,
            transitions / sum(transitions) OVER (PARTITION BY song) AS probability
     FROM (SELECT song, next_song, count(*) AS transitions FROM ({steps("song")})
