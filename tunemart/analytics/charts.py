@@ -49,9 +49,8 @@ def weekly_artists(events: DataFrame, catalogue: DataFrame, places: int = 20) ->
     An earlier place beyond the chart is found by counting the artists ahead, so no week is ever
     sorted whole.
     """
-    week = week_start("ts").alias("week_start")
-    weekly = _recordings(events, catalogue).select(week, "artist_id").dropna()
-    counts = materialize(weekly.groupBy("week_start", "artist_id").agg(F.count("*").alias("plays")))
+    dated = events.withColumn("week_start", week_start("ts")).dropna(subset=["week_start"])
+    counts = materialize(_artist_plays(dated, catalogue, "week_start"))
     entry = ["week_start", "artist_id"]
     week_before = counts.selectExpr(
         "date_add(week_start, 7) AS week_start", "artist_id", "plays AS previous_plays"
@@ -123,11 +122,10 @@ def geo_grid(events: DataFrame, catalogue: DataFrame) -> DataFrame:
             F.when(F.col("lat").isNotNull(), _down_to_ten(F.col("lon"))).alias("lon_cell"),
         )
     )
-    matched = _recordings(events, catalogue).where(F.col("artist_id").isNotNull())
     return (
-        placed.join(matched.groupBy("artist_id").count(), "artist_id", "left")
+        placed.join(_artist_plays(events, catalogue), "artist_id", "left")
         .groupBy("lat_cell", "lon_cell")
-        .agg(F.count("*").alias("artists"), F.sum(F.zeroifnull("count")).alias("plays"))
+        .agg(F.count("*").alias("artists"), F.sum(F.zeroifnull("plays")).alias("plays"))
     )
 
 
@@ -135,6 +133,13 @@ def _recordings(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     return star.match_recordings(star.plays(events), catalogue)
 
 
+def _artist_plays(events: DataFrame, catalogue: DataFrame, *groups: str) -> DataFrame:
+    """The ``plays`` of each matched artist_id per group, counted before they are matched."""
+    counted = star.plays(events).groupBy(*groups, *star.RECORDING).count()
+    matched = star.match_recordings(counted, catalogue).dropna(subset=["artist_id"])
+    return matched.groupBy(*groups, "artist_id").agg(F.sum("count").alias("plays"))
+
+
 def _with_artist_name(chart: DataFrame, catalogue: DataFrame) -> DataFrame:
     return lookup_join(chart, star.artists(catalogue).select("artist_id", "name"), ["artist_id"])
 

@@ -45,8 +45,7 @@ def normalized_matches(events: DataFrame, catalogue: DataFrame) -> DataFrame:
         .groupBy("normal_title")
         .agg(F.min("song_id").alias("song_id"), F.count_distinct("song_id").alias("candidates"))
     )
-    # Neither side has nulls, and filtering for them would normalize every title a second time.
-    matched = lookup_join(missed, listed, ["normal_title"], "inner", nulls_match=True)
+    matched = lookup_join(missed, listed, ["normal_title"], "inner")
     return matched.select("song", "normal_title", "song_id", "candidates", "plays")
 
 

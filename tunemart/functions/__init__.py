@@ -1 +1 @@
-"""Column expressions, all built from Spark's own functions unless stated otherwise."""
+"""Column expressions, all built from Spark's own functions."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,13 +14,9 @@ def lower_case(text: Column) -> Column:
 
 
 def composed(text: Column) -> Column:
-    """Unicode normal form C, through an Arrow-batched UDF, as Spark has no such function."""
-
-    @F.pandas_udf("string")
-    def compose(texts: pd.Series) -> pd.Series:
-        return texts.astype("string").str.normalize("NFC")
-
-    return compose(text)
+    """Unicode normal form C, by the ICU library that Spark ships for its collations."""
+    compose = [F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose")]
+    return F.when(text.isNotNull(), F.java_method(*compose, text, F.lit(False)))
 
 
 def normal_title(title: Column) -> Column:

@@ -34,7 +34,7 @@ def title_vectors(events: DataFrame, passes: int = 3) -> DataFrame:
         arriving = lookup_join(links, vectors, {"neighbour": "song"}, "inner")
         vectors = _summed(arriving.withColumn("weight", F.try_divide("weight", "length")))
 
-    unit = F.transform(F.array(*_COORDINATES), lambda x: F.try_divide(x, "length").cast("float"))
+    unit = F.array(*[F.expr(f"float(try_divide({name}, length))") for name in _COORDINATES])
     return titles.join(vectors.select("song", unit.alias("vector")), "song")
 
 
@@ -68,5 +68,5 @@ def _summed(contributions: DataFrame) -> DataFrame:
     sums = contributions.groupBy("song").agg(
         *[F.expr(f"sum(weight * {name}) AS {name}") for name in _COORDINATES]
     )
-    squares = f"aggregate(array({', '.join(_COORDINATES)}), 0D, (total, x) -> total + x * x)"
+    squares = " + ".join(f"{name} * {name}" for name in _COORDINATES)
     return sums.withColumn("length", F.sqrt(F.expr(squares)))

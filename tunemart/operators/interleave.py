@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.operators.ranking import with_range_number
+
 _SAMPLES_PER_RANGE = 16
 
 
@@ -15,38 +17,29 @@ def with_z_value(rows: DataFrame, keys: Sequence[Column], size: int, bits: int =
 
     Ranks, not values, are interleaved: each key is cut into ``2 ** bits`` ranges of about equal
     row count, so text, numbers and skewed keys all weigh the same. The cuts come from a few
-    thousand of the ``size`` rows, and affect only the order. Keys are integers or strings.
+    thousand of the ``size`` rows, and affect only the order. Keys are numbers or strings.
     """
     if bits * len(keys) > 63:
         raise ValueError(f"{len(keys)} keys of {bits} bits don't fit a bigint")
-    wanted = 2**bits * _SAMPLES_PER_RANGE
-    sample = rows.select(*keys).sample(wanted / max(size, wanted), seed=0).collect()
-    ranks = {
-        f"_rank_{number}": _rank(key, [row[number] for row in sample], bits)
-        for number, key in enumerate(keys)
-    }
-    placed_bits = [
-        f"shiftleft(bigint(getbit({rank}, {bit})), {bit * len(keys) + offset})"
-        for offset, rank in enumerate(reversed(ranks))
-        for bit in range(bits)
-    ]
-    z_value = F.expr(" | ".join(placed_bits)).alias("z_value")
-    return rows.withColumns(ranks).select(*rows.columns, z_value)
-
-
-def _rank(key: Column, sampled: list[int | str | None], bits: int) -> Column:
-    """The range that ``key`` falls in, by a binary search among the sample's quantiles."""
+    values, wanted = rows.select(*keys), 2**bits * _SAMPLES_PER_RANGE
+    sample = values.sample(wanted / max(size, wanted), seed=0).collect()
+
+    ranked, placed_bits = rows, []
+    for number, (key, (_, kind)) in enumerate(zip(keys, values.dtypes)):
+        cuts = _quantiles([row[number] for row in sample], 2**bits).cast(f"array<{kind}>")
+        ranked = with_range_number(ranked, f"_rank_{number}", key, cuts, bits)
+        placed_bits += [
+            f"shiftleft(_rank_{number} & {2**bit}L, {(bit + 1) * (len(keys) - 1) - number})"
+            for bit in range(bits)
+        ]
+    return ranked.select(*rows.columns, F.expr(" | ".join(placed_bits)).alias("z_value"))
+
+
+def _quantiles(sampled: list[float | str | None], ranges: int) -> Column:
+    """The values, as text, between ``ranges`` ranges with equal shares of the non-null sample."""
     values = sorted(value for value in sampled if value is not None)
     if not values:
-        return F.lit(0)
-    quantiles = [values[cut * len(values) // 2**bits] for cut in range(1, 2**bits)]
-    cuts = F.expr(f"array({', '.join(map(_literal, quantiles))})")
-
-    def narrow(rank: Column, step: Column) -> Column:
-        return F.when(key > F.element_at(cuts, rank + step), rank + step).otherwise(rank)
-
-    return F.aggregate(F.lit([2**bit for bit in reversed(range(bits))]), F.lit(0), narrow)
-
-
-def _literal(value: int | str) -> str:
-    return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L"
+        return F.array()
+    cuts = [str(values[cut * len(values) // ranges]) for cut in range(1, ranges)]
+    # One literal that Spark splits while it plans is far quicker to send than one per value.
+    return F.split(F.lit("\n".join(cut.partition("\n")[0] for cut in cuts)), "\n")

@@ -1,4 +1,4 @@
-"""Choosing rows or values per key. Each reduces on the map side, before its one shuffle."""
+"""Choosing and ranking rows. Whatever is chosen per key is first reduced on the map side."""
 
 from __future__ import annotations
 
@@ -46,3 +46,18 @@ def top_overall(rows: DataFrame, order: Sequence[Column | str], places: int) ->
     """The first ``places`` rows of all, numbered in ``place`` from 1."""
     leaders = rows.orderBy(*order).limit(places)
     return leaders.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+
+
+def with_range_number(
+    rows: DataFrame, name: str, value: Column, cuts: Column, bits: int
+) -> DataFrame:
+    """Add ``name``, below ``2 ** bits``: how many of the sorted ``cuts`` are less than ``value``.
+
+    Each step of the binary search is a column, so that it runs as generated code, which reads the
+    array in place. A null value is in range 0.
+    """
+    rows = rows.withColumns({"_sought": value, "_bounds": cuts, name: F.lit(0)})
+    for step in (2**bit for bit in reversed(range(bits))):
+        is_beyond = f"_sought > get(_bounds, {name} | {step - 1})"
+        rows = rows.withColumn(name, F.expr(f"{name} | if({is_beyond}, {step}, 0)"))
+    return rows.drop("_sought", "_bounds")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tunemart.operators.joins import lookup_join
+from tunemart.operators.ranking import with_range_number
 from tunemart.sinks.scratch import materialize
 
 # A key with more rows than this is cut into slices of a quarter as many, up to _MAX_SLICES.
@@ -105,13 +106,14 @@ class Sequences:
         return sliced.join(summaries, place, "left").select(*rows.columns, result)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, the number of cuts before the row, by a binary search."""
-        placed = lookup_join(rows, self.cuts, self.keys).withColumns(
-            {"_position": F.struct(*self.order), "_slice": F.lit(0)}
+        """Add ``_slice``, the number of its key's cuts before the row, and ``_is_cut``."""
+        placed = with_range_number(
+            lookup_join(rows, self.cuts, self.keys),
+            "_slice",
+            F.struct(*self.order),
+            F.col("_cuts"),
+            bits=_MAX_SLICES.bit_length(),
         )
-        for step in (2**bit for bit in reversed(range(_MAX_SLICES.bit_length()))):
-            is_beyond = f"_position > get(_cuts, _slice + {step - 1})"
-            placed = placed.withColumn("_slice", F.expr(f"_slice + if({is_beyond}, {step}, 0)"))
         return placed.select(*rows.columns, "_slice", F.isnotnull("_cuts").alias("_is_cut"))
 
     @property

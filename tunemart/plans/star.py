@@ -12,10 +12,14 @@ from tunemart.functions.events import is_play
 from tunemart.functions.keys import songplay_key
 from tunemart.operators.joins import lookup_join, without_key_in
 from tunemart.operators.ranking import greatest_per_key, least_per_key, max_per_key
+from tunemart.sinks.scratch import materialize
 from tunemart.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
 
 BY_TITLE = {"song": "title"}
 
+# What a play says about the recording that it is of.
+RECORDING = ("song", "artist", "length")
+
 # What makes one of a user's states later than another; the attributes only settle ties.
 USER_RECENCY = (
     "last_ts",
@@ -58,7 +62,6 @@ def match_recordings(played: DataFrame, catalogue: DataFrame, tolerance: float =
     different (title, artist, length), and only among catalogue rows in neighbouring bands of
     duration, so neither a hit nor a much-recorded title multiplies the work.
     """
-    recording = ["song", "artist", "length"]
 
     def banded(rows: DataFrame, seconds: str) -> DataFrame:
         finite = rows.where(F.abs(seconds) < math.inf).distinct()
@@ -72,12 +75,13 @@ def match_recordings(played: DataFrame, catalogue: DataFrame, tolerance: float =
     )
     same_name = {"song": "title", "artist": "artist_name", "band": "band"}
     candidates = (
-        lookup_join(banded(played.select(*recording), "length"), nearby, same_name, "inner")
+        lookup_join(banded(played.select(*RECORDING), "length"), nearby, same_name, "inner")
         .withColumn("difference", F.abs(F.col("duration") - F.col("length")))
         .where(F.col("difference") <= tolerance)
     )
-    nearest = least_per_key(candidates, recording, ["difference", "song_id", "artist_id"])
-    return lookup_join(played, nearest.drop("difference"), recording)
+    nearest = least_per_key(candidates, RECORDING, ["difference", "song_id", "artist_id"])
+    # Once stored, the choices have a known size, and the plays aren't shuffled if it is small.
+    return lookup_join(played, materialize(nearest.drop("difference")), RECORDING)
 
 
 def fact_rows(matched: DataFrame, *extra: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tunemart.functions.keys import songplay_key
 from tunemart.operators.frames import union_all
 from tunemart.operators.joins import lookup_join
 from tunemart.plans import star
+from tunemart.sinks.scratch import materialize
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.tables import STAGING_EVENTS, Table
 
@@ -26,11 +27,13 @@ def key_collisions(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     # A null and an empty song_id hash alike, so one event yields each key at most once.
     hashed_id = F.coalesce("song_id", F.lit("")).alias("song_id")
     listings = catalogue.groupBy("title", hashed_id).agg(F.count("*").alias("listings"))
-    keyed = lookup_join(different, listings, star.BY_TITLE).select(
-        songplay_key(F.col("user_id"), F.col("song_id"), F.col("ts")).alias("songplay_id"),
-        (F.col("copies") * F.coalesce("listings", F.lit(1))).alias("fact_rows"),
-        "song",
-        "session_id",
+    keyed = materialize(
+        lookup_join(different, listings, star.BY_TITLE).select(
+            songplay_key(F.col("user_id"), F.col("song_id"), F.col("ts")).alias("songplay_id"),
+            (F.col("copies") * F.coalesce("listings", F.lit(1))).alias("fact_rows"),
+            "song",
+            "session_id",
+        )
     )
     shared = keyed.groupBy("songplay_id").count().where("count > 1").drop("count")
     return (

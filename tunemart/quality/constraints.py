@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from tunemart.functions.keys import key_text
 from tunemart.operators.frames import literal_rows, union_all
 from tunemart.operators.joins import lookup_join
-from tunemart.sinks.scratch import materialize_each
+from tunemart.session import run_together
+from tunemart.sinks.scratch import materialize
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.tables import STAR_TABLES, Table
 
@@ -140,34 +142,37 @@ def publish_with_keys(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -
     Copies of a row are published once. Rows without a key, and all rows of a key whose rows
     disagree, go to ``key_quarantine``.
     """
-    judged = [_key_verdicts(table, rows) for table, rows in tables.items()]
-    verdicts = dict(zip(tables, materialize_each(*judged)))
-
-    def quarantined(table: Table) -> DataFrame:
-        broken = verdicts[table].where("reason IS NOT NULL").select(table.key, "reason")
-        return lookup_join(tables[table], broken, [table.key], "inner", nulls_match=True).select(
-            F.lit(table.name).alias("table_name"),
-            "reason",
-            key_text(F.col(table.key), table.types[table.key]).alias("key_value"),
-            F.to_json(F.struct(*table.names), {"timeZone": "UTC"}).alias("row_json"),
-        )
-
-    outputs = {
-        published_copy_of(table): keys.where("reason IS NULL").select(table.key, "attributes.*")
-        for table, keys in verdicts.items()
-    }
-    warehouse.replace_each(outputs | {KEY_QUARANTINE: union_all(map(quarantined, tables))})
-    return union_all(
-        keys.selectExpr(
-            f"'{table.name}' AS table_name",
-            "zeroifnull(sum(n)) AS input_rows",
-            "count_if(reason IS NULL) AS published_rows",
-            "zeroifnull(sum(n - 1) FILTER (WHERE reason IS NULL)) AS repeat_rows",
-            "zeroifnull(sum(n) FILTER (WHERE reason = 'conflict')) AS conflict_rows",
-            "zeroifnull(sum(n) FILTER (WHERE reason = 'null_key')) AS null_key_rows",
-        )
-        for table, keys in verdicts.items()
+    jobs = [partial(_publish_keyed, warehouse, table, rows) for table, rows in tables.items()]
+    quarantined, fates = zip(*run_together(warehouse.spark, jobs))
+    warehouse.replace(KEY_QUARANTINE, union_all(quarantined))
+    return union_all(fates)
+
+
+def _publish_keyed(
+    warehouse: Warehouse, table: Table, rows: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Publish one table; return its rows for the quarantine, and the count of each fate."""
+    keys = materialize(_key_verdicts(table, rows))
+    sound = keys.where("reason IS NULL").select(table.key, "attributes.*")
+    warehouse.replace(published_copy_of(table), sound)
+
+    # Stored apart, the broken keys have a known size, and a few of them cause no shuffle.
+    broken = materialize(keys.where("reason IS NOT NULL").select(table.key, "reason"))
+    quarantined = lookup_join(rows, broken, [table.key], "inner", nulls_match=True).select(
+        F.lit(table.name).alias("table_name"),
+        "reason",
+        key_text(F.col(table.key), table.types[table.key]).alias("key_value"),
+        F.to_json(F.struct(*table.names), {"timeZone": "UTC"}).alias("row_json"),
+    )
+    fates = keys.selectExpr(
+        f"'{table.name}' AS table_name",
+        "zeroifnull(sum(n)) AS input_rows",
+        "count_if(reason IS NULL) AS published_rows",
+        "zeroifnull(sum(n - 1) FILTER (WHERE reason IS NULL)) AS repeat_rows",
+        "zeroifnull(sum(n) FILTER (WHERE reason = 'conflict')) AS conflict_rows",
+        "zeroifnull(sum(n) FILTER (WHERE reason = 'null_key')) AS null_key_rows",
     )
+    return quarantined, fates
 
 
 def _key_verdicts(table: Table, rows: DataFrame) -> DataFrame:

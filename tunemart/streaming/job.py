@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tunemart.session import default_settings
+from tunemart.session import default_settings, is_local
 from tunemart.sinks.folders import Folder
 from tunemart.sinks.warehouse import Warehouse
 
@@ -96,7 +96,11 @@ class StreamJob:
         return [self.relay.writer(), own] if self.relay else [own]
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        with default_settings(self.warehouse.spark, _STATE_ON_DISK):
+        spark, settings = self.warehouse.spark, dict(_STATE_ON_DISK)
+        if is_local(spark):
+            # Partitions of state are never merged, and Spark's default of 200 swamps one machine.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with default_settings(spark, settings):
             return writer.start()
 
     def _store_batch(self, batch: DataFrame, number: int) -> None:
