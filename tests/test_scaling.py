@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import final_plan, settings
 from tunemart.dataset import Dataset
 from tunemart.operators import sequences
+from tunemart.operators.fanout import fanout_join
 from tunemart.operators.frames import spread
 from tunemart.operators.joins import lookup_join
 from tunemart.operators.ranking import top_per_key
@@ -73,6 +74,11 @@ def test_a_hot_join_key_is_split_even_between_aggregates_on_it(skewed):
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("count"), F.max("id")))
 
 
+def test_a_key_that_crowds_the_looked_up_table_is_split_too(spark, skewed):
+    rows = spark.range(-5, 60_000, numPartitions=12).toDF("sought")
+    assert largest_share(fanout_join(rows, skewed, {"sought": "key"})) < 0.1
+
+
 def test_a_hot_window_key_is_shared_by_many_tasks(skewed, monkeypatch):
     monkeypatch.setattr(sequences, "LONGEST_UNCUT", 2_000)
     linked = Sequences.of(skewed, ["key"], ["id"]).with_next(skewed, ["id"])

@@ -6,12 +6,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import odd_data
-from tests.support import START, add_part, assert_matches_sql, bag, play, settings, write_dataset
+from tests.support import (
+    START,
+    add_part,
+    assert_matches_sql,
+    bag,
+    play,
+    settings,
+    write_dataset,
+    write_files,
+)
 from tunemart.dataset import Dataset
 from tunemart.functions.clock import MINUTE
 from tunemart.plans.staging import rejects_of
 from tunemart.quality.sql import REPEATED_SONGPLAY_IDS
 from tunemart.sources.delivery import event_feed
+from tunemart.sources.files import stream_json_lines
 from tunemart.sources.sql import DELIVERED_EVENTS, REJECTS
 from tunemart.streaming import aggregates, loads, sessions, sql
 from tunemart.tables import USERS
@@ -58,6 +68,19 @@ def test_every_line_is_staged_or_quarantined_once(warehouse, data, run_with_a_cr
     assert_matches_sql(warehouse.read(rejects_of(loads.STREAMED_EVENTS)), data.folder, REJECTS)
 
 
+def test_json_files_are_streamed_with_their_line_numbers(spark, warehouse, data, tmp_path):
+    # Made-up logs, with one line corrupted on purpose.
+    logs = write_files(tmp_path / "logs", {"01/a.json": '{"ts": 1}\n\n{"ts": 3}'})
+    job = loads.load_events(warehouse, event_feed(stream_json_lines(spark, logs), data.path_file()))
+    job.drain()
+    write_files(tmp_path / "logs", {"02/b.json": 'oops\n{"ts": 2}'})
+    job.drain()
+    staged = warehouse.read_stored(loads.STREAMED_EVENTS).select("line_no", "ts")
+    rejects = warehouse.read(rejects_of(loads.STREAMED_EVENTS)).select("line_no", "raw")
+    assert bag(staged) == {(1, 1): 1, (2, 2): 1, (3, 3): 1}
+    assert bag(rejects) == {(1, "oops"): 1}
+
+
 def test_a_redelivered_play_reaches_the_fact_once(warehouse, data, run_with_a_crash):
     run_with_a_crash(loads.load_songplays(warehouse, data.event_stream(), data.songs()))
     facts = warehouse.read(loads.STREAMED_SONGPLAYS)

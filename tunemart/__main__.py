@@ -76,7 +76,7 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
         case "append":
             etl.append_delivery(spark, settings)
         case "resume":
-            etl.refresh_star(warehouse)
+            etl.refresh_star(warehouse, settings.rules)
         case "validate":
             rejects = staging.validate(warehouse, settings.feeds(spark))
             return rejects.groupBy("source", "reason").count().orderBy("source", "reason")

@@ -10,7 +10,7 @@ from tunemart.plans.staging import Staged
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.sources import delivery
 from tunemart.sources.delivery import Feed
-from tunemart.streaming.job import BYTES_PER_MICRO_BATCH
+from tunemart.sources.files import stream_reader
 from tunemart.tables import STAGING_EVENTS, STAGING_SONGS, Table
 
 
@@ -69,6 +69,4 @@ class Dataset:
 
     def _stream(self, name: str, schema: str) -> DataFrame:
         # The file source takes a plain path for a folder; a pattern may match a single file too.
-        reader = self.spark.readStream.schema(schema)
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return stream_reader(self.spark).schema(schema).parquet(f"{self.folder}/{{{name}.parquet}}")

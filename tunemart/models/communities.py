@@ -23,7 +23,9 @@ def listening_communities(events: DataFrame, min_gain: float = 0.01) -> DataFram
     Passes go on until one raises modularity, which never falls and is below 1, by less than
     ``min_gain``.
     """
-    links = materialize(_links(events))
+    played = star.plays(events).selectExpr("user_id AS listener", "artist AS name").dropna()
+    counts = materialize(played.groupBy("listener", "name").count())
+    links = materialize(_links(counts))
     total = links.agg(F.sum("weight")).first()[0] or 1
     alone = links.selectExpr("artist", "artist AS community", "artist_weight AS own_weight")
     artists = alone.distinct()
@@ -34,22 +36,22 @@ def listening_communities(events: DataFrame, min_gain: float = 0.01) -> DataFram
         reached = (artists.agg(F.sum("surplus")).first()[0] or 0.0) / total
         modularity, gain = reached, reached - modularity
 
-    audiences = links.groupBy("artist").agg(F.count("*").alias("listeners"))
-    members = audiences.join(artists, "artist")
+    audiences = counts.groupBy("name").agg(F.count("*").alias("listeners"))
+    members = audiences.join(artists, F.xxhash64("name") == F.col("artist"))
     communities = members.groupBy("community").agg(
-        F.expr("min_by(artist, struct(-listeners, artist))").alias("name"),
+        F.expr("min_by(name, struct(-listeners, name))").alias("biggest"),
         F.count("*").alias("community_size"),
     )
     return lookup_join(members, communities, ["community"]).selectExpr(
-        "artist", "name AS community", "community_size", "listeners"
+        "name AS artist", "biggest AS community", "community_size", "listeners"
     )
 
 
-def _links(events: DataFrame) -> DataFrame:
-    """Listener-artist links, weighted by the doublings of their plays, with both ends' totals."""
-    played = star.plays(events).selectExpr("user_id AS listener", "artist").dropna()
-    weight = F.ceil(F.log2(F.count("*") + 1)).alias("weight")
-    weighted = links = played.groupBy("listener", "artist").agg(weight)
+def _links(counts: DataFrame) -> DataFrame:
+    """Links to artists' hashes, weighted by the doublings of their plays, with both ends' sums."""
+    weighted = links = counts.selectExpr(
+        "listener", "xxhash64(name) AS artist", "ceil(log2(count + 1)) AS weight"
+    )
     for side in ("listener", "artist"):
         totals = weighted.groupBy(side).agg(F.sum("weight").alias(f"{side}_weight"))
         links = lookup_join(links, totals, [side])
@@ -68,6 +70,6 @@ def _best_communities(
         .groupBy(side, "own_weight", "community", "volume")
         .agg(F.expr(f"sum(weight) - own_weight * (volume / {total})").alias("surplus"))
         .groupBy(side, "own_weight")
-        .agg(F.expr("max(struct(surplus, xxhash64(community), community))").alias("best"))
+        .agg(F.expr("max(struct(surplus, community))").alias("best"))
         .select(side, "own_weight", "best.community", "best.surplus")
     )

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.analytics.sessions import transition_counts
-from tunemart.operators.frames import union_all
 from tunemart.operators.joins import lookup_join
 from tunemart.operators.ranking import top_overall
 from tunemart.sinks.scratch import materialize
@@ -24,18 +23,21 @@ _COORDINATES = [f"x{bit}" for bit in range(32)]
 def title_vectors(events: DataFrame, passes: int = 3) -> DataFrame:
     """Each title played in a session, with its ``plays`` and a ``vector`` of length 1."""
     steps = materialize(transition_counts(events, "song"))
-    titles = steps.groupBy(F.col("source").alias("song")).agg(F.sum("weight").alias("plays"))
+    titles = materialize(
+        steps.groupBy(F.col("source").alias("song"))
+        .agg(F.sum("weight").alias("plays"))
+        .withColumn("node", F.xxhash64("song"))
+    )
     links = materialize(_links(steps, titles))
 
-    signs = [f"2 * getbit(hashed, {bit}) - 1 AS {name}" for bit, name in enumerate(_COORDINATES)]
-    hashed = links.withColumn("hashed", F.xxhash64("neighbour"))
-    vectors = _summed(hashed.selectExpr("song", "weight", *signs))
+    signs = [f"2 * getbit(neighbour, {bit}) - 1 AS {name}" for bit, name in enumerate(_COORDINATES)]
+    vectors = _summed(links.selectExpr("node", "weight", *signs))
     for _ in range(passes):
-        arriving = lookup_join(links, vectors, {"neighbour": "song"}, "inner")
+        arriving = lookup_join(links, vectors, {"neighbour": "node"}, "inner")
         vectors = _summed(arriving.withColumn("weight", F.try_divide("weight", "length")))
 
     unit = F.array(*[F.expr(f"float(try_divide({name}, length))") for name in _COORDINATES])
-    return titles.join(vectors.select("song", unit.alias("vector")), "song")
+    return titles.join(vectors, "node").select("song", "plays", unit.alias("vector"))
 
 
 def most_similar(vectors: DataFrame, song: str, places: int = 10) -> DataFrame:
@@ -52,20 +54,19 @@ def most_similar(vectors: DataFrame, song: str, places: int = 10) -> DataFrame:
 def _links(steps: DataFrame, titles: DataFrame) -> DataFrame:
     """Neighbours both ways, and each title itself; a hit says less about its neighbours."""
     changes = steps.where("source != target")
-    both_ways = union_all(
-        [
-            changes.selectExpr("source AS song", "target AS neighbour", "weight"),
-            changes.selectExpr("target AS song", "source AS neighbour", "weight"),
-            titles.selectExpr("song", "song AS neighbour", "1L AS weight"),
-        ]
+    both_ways = (
+        changes.select(F.xxhash64("source"), F.xxhash64("target"), "weight")
+        .union(changes.select(F.xxhash64("target"), F.xxhash64("source"), "weight"))
+        .union(titles.select("node", "node", F.lit(1)))
+        .toDF("node", "neighbour", "weight")
     )
-    damped = lookup_join(both_ways, titles, {"neighbour": "song"})
-    return damped.selectExpr("song", "neighbour", "weight / pow(plays, 0.75) AS weight")
+    damped = lookup_join(both_ways, titles, {"neighbour": "node"})
+    return damped.selectExpr("node", "neighbour", "weight / pow(plays, 0.75) AS weight")
 
 
 def _summed(contributions: DataFrame) -> DataFrame:
     """Per title, the weighted sum of the vectors that reach it, and its ``length``."""
-    sums = contributions.groupBy("song").agg(
+    sums = contributions.groupBy("node").agg(
         *[F.expr(f"sum(weight * {name}) AS {name}") for name in _COORDINATES]
     )
     squares = " + ".join(f"{name} * {name}" for name in _COORDINATES)

@@ -9,6 +9,7 @@ from tunemart.operators.joins import lookup_join
 from tunemart.sinks.scratch import materialize
 
 _ITERATIONS_PER_PLAN = 5
+_POOL = -1
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -56,35 +57,44 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     ``edges`` has ``source``, ``target`` and ``weight``. A node without outgoing edges passes its
     score to all nodes evenly.
 
-    What is spread evenly goes through one extra node, the pool, whose id is null. An iteration is
-    then one join and one sum with no total to fetch, so several run in one plan between the
+    What is spread evenly goes through one extra node, the pool. An iteration is then one join and
+    one sum over numbered nodes with no total to fetch, so several run in one plan between the
     writes that cut the lineage.
     """
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    pooled_share = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping).alias("pooled")
-    nodes = materialize(lookup_join(nodes, outgoing, {"node": "source"}).select("*", pooled_share))
-    size, pooled = nodes.agg(F.count("*"), F.avg("pooled")).first()
-    even = F.lit(1 / max(size, 1))
-    pool = F.lit(None).cast(nodes.schema["node"].dataType)
-
-    along_edges = lookup_join(edges, nodes, {"source": "node"}).select(
-        "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
-    )
-    from_pool = nodes.select(pool, "node", even).toDF("source", "target", "share")
-    flows = lookup_join(along_edges.unionByName(from_pool), nodes, {"target": "node"})
-    to_pool = flows.groupBy("source", pool.alias("target")).agg(
-        F.sum(F.col("share") * F.col("pooled")).alias("share")
+    nodes = materialize(
+        lookup_join(nodes, outgoing, {"node": "source"})
+        .withColumn("id", F.monotonically_increasing_id())
+        .withColumn("pooled", F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping))
     )
-    matrix = materialize(flows.select(*to_pool.columns).unionByName(to_pool))
+    even = 1 / max(nodes.count(), 1)
+    flows = materialize(_flows(nodes, edges, damping, even))
 
-    first_pool = nodes.sparkSession.range(1, numPartitions=1).select(pool, F.lit(pooled))
-    scores = nodes.select("node", even.alias("score")).union(first_pool)
+    # The start is what a pool that holds the whole score passes on.
+    scores = flows.where(F.col("source") == _POOL).selectExpr("target AS id", "share AS score")
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
         scores = (
-            lookup_join(matrix, scores, {"source": "node"}, "inner", nulls_match=True)
-            .groupBy(F.col("target").alias("node"))
+            lookup_join(flows, scores, {"source": "id"}, "inner")
+            .groupBy(F.col("target").alias("id"))
             .agg(F.expr("sum(share * score)").alias("score"))
         )
-    return scores.where(F.col("node").isNotNull())
+    return nodes.join(scores, "id").select("node", "score")
+
+
+def _flows(nodes: DataFrame, edges: DataFrame, damping: float, even: float) -> DataFrame:
+    """The ``share`` of each ``source``'s score that an iteration gives to each ``target``.
+
+    The pool is given in advance the ``pooled`` part of whatever a node is given.
+    """
+    along_edges = lookup_join(edges, nodes, {"source": "node"}).select(
+        "id", "target", damping * F.col("weight") / F.col("total")
+    )
+    from_pool = nodes.select(F.lit(_POOL), "node", F.lit(even))
+    named = along_edges.union(from_pool).toDF("source", "node", "share")
+    to_nodes = lookup_join(named, nodes, ["node"]).withColumnRenamed("id", "target")
+    to_pool = to_nodes.groupBy("source", F.lit(_POOL).alias("target")).agg(
+        F.expr("sum(share * pooled)").alias("share")
+    )
+    return to_nodes.select(*to_pool.columns).unionByName(to_pool)

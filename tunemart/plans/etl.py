@@ -13,6 +13,7 @@ from tunemart.operators.frames import spread, union_all
 from tunemart.operators.joins import lookup_join
 from tunemart.plans import incremental, staging, star
 from tunemart.plans.staging import Staged
+from tunemart.plans.star import Rules
 from tunemart.quality import constraints
 from tunemart.session import run_together
 from tunemart.settings import Settings
@@ -53,7 +54,7 @@ def load_and_transform(spark: SparkSession, settings: Settings) -> Warehouse:
     """The main job: stage the raw JSON in place of earlier rows, and build the star from it."""
     warehouse = settings.open_warehouse(spark)
     staging.load(warehouse, settings.feeds(spark), settings.strict)
-    refresh_star(warehouse)
+    refresh_star(warehouse, settings.rules)
     return warehouse
 
 
@@ -61,7 +62,7 @@ def append_delivery(spark: SparkSession, settings: Settings) -> Warehouse:
     """Stage the files that aren't loaded yet, and bring the star up to date."""
     warehouse = settings.open_warehouse(spark)
     staging.append(warehouse, settings.feeds(spark), settings.strict, settings.whole_files)
-    refresh_star(warehouse)
+    refresh_star(warehouse, settings.rules)
     return warehouse
 
 
@@ -74,19 +75,21 @@ def full_run(spark: SparkSession, settings: Settings, fail_on_violation: bool =
     return checked.drop("distinct_keys").unionByName(sizes, allowMissingColumns=True)
 
 
-def refresh_star(warehouse: Warehouse) -> None:
+def refresh_star(warehouse: Warehouse, rules: Rules = Rules()) -> None:
     """Make the star what a fresh build from the warehouse's staging tables would be."""
     events = Staged.stored(warehouse, STAGING_EVENTS)
-    build_star(warehouse, events, Staged.stored(warehouse, STAGING_SONGS))
+    build_star(warehouse, events, Staged.stored(warehouse, STAGING_SONGS), rules)
 
 
-def build_star(warehouse: Warehouse, events: Staged, catalogue: Staged) -> None:
+def build_star(
+    warehouse: Warehouse, events: Staged, catalogue: Staged, rules: Rules = Rules()
+) -> None:
     """Bring the five star tables up to the given staging rows, committing each on its own.
 
-    A table is committed together with the positions of its inputs. One that already has them is
-    skipped, so a run that stopped is finished by running it again. Where rows were only appended,
-    users, artists and time merge those alone. The fact table is always rebuilt, since a new
-    catalogue record changes the plays of its title throughout history.
+    A table is committed together with its rule and the positions of its inputs. One that already
+    has them is skipped, so a run that stopped is finished by running it again. Where rows were
+    only appended, users, artists and time merge those alone. The fact table is always rebuilt,
+    since a new catalogue record changes the plays of its title throughout history.
     """
     run = 1 + max(warehouse.stamp(table).get("run", 0) for table in BUILD_STEPS)
     inputs = {
@@ -96,27 +99,33 @@ def build_star(warehouse: Warehouse, events: Staged, catalogue: Staged) -> None:
         SONGPLAYS: [events, catalogue],
         TIME: [events],
     }
+    stricter = {SONGS: rules.unique_songs, SONGPLAYS: rules.one_fact_per_play}
+    songs = star.unique_songs if rules.unique_songs else star.songs
+    songplays = star.strict_songplays if rules.one_fact_per_play else star.songplays
     rebuilt: dict[Table, Callable[[], DataFrame]] = {
-        SONGS: lambda: star.songs(catalogue.rows),
+        SONGS: lambda: songs(catalogue.rows),
         USERS: lambda: star.users(events.rows),
         ARTISTS: lambda: star.artists(catalogue.rows),
-        SONGPLAYS: lambda: star.songplays(spread(events.rows), catalogue.rows),
+        SONGPLAYS: lambda: songplays(spread(events.rows), catalogue.rows),
         TIME: lambda: star.distinct_times(warehouse.read(SONGPLAYS)),
     }
 
     def commit_in_turn(*tables: Table) -> None:
         for table in tables:
-            reached = warehouse.stamp(table).get("position", "")
-            position = " ".join(staged.position for staged in inputs[table])
-            if reached == position:
+            noted = {"position": ""} | warehouse.stamp(table)
+            wanted = {
+                "position": " ".join(staged.position for staged in inputs[table]),
+                "stricter": stricter.get(table, False),
+            }
+            if wanted.items() <= noted.items():
                 log.info("%s is up to date", table.name)
                 continue
-            appended = inputs[table][0].since(reached) if table in _MERGES else None
+            appended = inputs[table][0].since(noted["position"]) if table in _MERGES else None
             if appended is None:
                 rows = rebuilt[table]()
             else:
                 rows = _MERGES[table](warehouse.read_stored(table), appended)
-            warehouse.replace(table, rows, run=run, position=position)
+            warehouse.replace(table, rows, run=run, **wanted)
             log.info("%s committed in run %d", table.name, run)
 
     independent = [[SONGS], [USERS], [ARTISTS], [SONGPLAYS, TIME]]

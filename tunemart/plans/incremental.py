@@ -99,9 +99,9 @@ def backfill_songs(
     }
     played = star.plays(events).withColumns(moment)
     old_key = songplay_key(F.col("user_id"), F.lit(None), F.col("ts"))
-    pairs = star.match_titles(played, new_songs, "inner").withColumn("old_songplay_id", old_key)
+    pairs = lookup_join(played, new_songs, star.BY_TITLE, "inner")
     repairs = materialize(
-        star.fact_rows(pairs, "old_songplay_id").select(
+        star.fact_rows(pairs.withColumn("old_songplay_id", old_key), "old_songplay_id").select(
             "old_songplay_id", "songplay_id", *moment, "song_id", "artist_id"
         )
     )

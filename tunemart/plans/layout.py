@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.clock import calendar_parts
 from tunemart.functions.keys import key_text
+from tunemart.operators.fanout import fanout_join
 from tunemart.operators.frames import union_all
 from tunemart.operators.interleave import with_z_value
 from tunemart.operators.joins import lookup_join
@@ -112,5 +113,5 @@ def wide_songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
     played = lookup_join(star.plays(events).drop("gender"), users, ["user_id"])
     attributes = sorted({*users.columns, *described.columns} - {*SONGPLAYS.names})
-    facts = star.fact_rows(lookup_join(played, described, ["song"]), *attributes)
+    facts = star.fact_rows(fanout_join(played, described, {"song": "song"}), *attributes)
     return facts.withColumns(calendar_parts("start_time")).select(*WIDE_SONGPLAYS.names)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tunemart.functions.clock import calendar_parts, instant
 from tunemart.functions.events import is_play
 from tunemart.functions.keys import songplay_key
+from tunemart.operators.fanout import fanout_join
 from tunemart.operators.joins import lookup_join, without_key_in
 from tunemart.operators.ranking import greatest_per_key, least_per_key, max_per_key
 from tunemart.sinks.scratch import materialize
@@ -35,6 +37,13 @@ USER_RECENCY = (
 ARTIST_ATTRIBUTES = {name: f"artist_{name}" for name in ARTISTS.names if name != ARTISTS.key}
 
 
+class Rules(NamedTuple):
+    """Whether a star is built with ``unique_songs`` and with ``strict_songplays``."""
+
+    unique_songs: bool = False
+    one_fact_per_play: bool = False
+
+
 def plays(events: DataFrame) -> DataFrame:
     """The events that start a song."""
     return events.where(is_play())
@@ -45,9 +54,9 @@ def signed_in(events: DataFrame) -> DataFrame:
     return events.where(F.col("user_id").isNotNull())
 
 
-def match_titles(played: DataFrame, catalogue: DataFrame, how: str = "left") -> DataFrame:
+def match_titles(played: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Pair each play with the song_id and artist_id of every catalogue row with its exact title."""
-    return lookup_join(played, catalogue.select("title", "song_id", "artist_id"), BY_TITLE, how)
+    return fanout_join(played, catalogue.select("title", "song_id", "artist_id"), BY_TITLE)
 
 
 def unmatched(played: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -158,13 +167,22 @@ def play_times(events: DataFrame) -> DataFrame:
     return distinct_times(plays(events).select(instant("ts").alias("start_time")))
 
 
+def unconstrained(table: Table, events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """A star table as a plain insert fills it: ``time`` has a row for every fact row."""
+    builds = {
+        SONGPLAYS: lambda: songplays(events, catalogue),
+        USERS: lambda: users(events).select(*USERS.names),
+        SONGS: lambda: songs(catalogue),
+        ARTISTS: lambda: artists(catalogue),
+        TIME: lambda: times(songplays(events, catalogue)),
+    }
+    return builds[table]()
+
+
 def unconstrained_star(events: DataFrame, catalogue: DataFrame) -> dict[Table, DataFrame]:
-    """All five tables as plain inserts fill them: ``time`` has a row for every fact row."""
-    facts = songplays(events, catalogue)
-    return {
-        SONGPLAYS: facts,
-        USERS: users(events).select(*USERS.names),
-        SONGS: songs(catalogue),
-        ARTISTS: artists(catalogue),
-        TIME: times(facts),
+    """All five ``unconstrained`` tables."""
+    tables = {
+        table: unconstrained(table, events, catalogue)
+        for table in (SONGPLAYS, USERS, SONGS, ARTISTS)
     }
+    return tables | {TIME: times(tables[SONGPLAYS])}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.clock import utc_date
 from tunemart.functions.keys import songplay_key
+from tunemart.operators.fanout import fanout_join
 from tunemart.operators.frames import union_all
 from tunemart.operators.joins import lookup_join
 from tunemart.plans import star
@@ -28,7 +29,7 @@ def key_collisions(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     hashed_id = F.coalesce("song_id", F.lit("")).alias("song_id")
     listings = catalogue.groupBy("title", hashed_id).agg(F.count("*").alias("listings"))
     keyed = materialize(
-        lookup_join(different, listings, star.BY_TITLE).select(
+        fanout_join(different, listings, star.BY_TITLE).select(
             songplay_key(F.col("user_id"), F.col("song_id"), F.col("ts")).alias("songplay_id"),
             (F.col("copies") * F.coalesce("listings", F.lit(1))).alias("fact_rows"),
             "song",

@@ -215,9 +215,14 @@ def _delivered(spark: SparkSession, folder: str) -> list[DataFrame]:
     return materialize_each(data.event_feed().rows(), data.song_feed().rows())
 
 
+def _staged_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    data = Dataset(spark, folder)
+    return star.unconstrained(table, data.events(), data.songs())
+
+
 def _repeated(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    return constraints.duplicate_keys(_staged_star(spark, folder)[table], table.key)
+    return constraints.duplicate_keys(_staged_table(spark, folder, table), table.key)
 
 
 def _keyless(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    return constraints.null_keys(_staged_star(spark, folder)[table], table.key)
+    return constraints.null_keys(_staged_table(spark, folder, table), table.key)

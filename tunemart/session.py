@@ -17,6 +17,8 @@ Result = TypeVar("Result")
 SESSION_SETTINGS = {
     # For display only: no result of this library depends on the session's time zone.
     "spark.sql.session.timeZone": "UTC",
+    # A hot key costs more than the further shuffle that splitting it may take.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Noting the Python line of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load generates more classes than the 100 that Spark keeps compiled by default.

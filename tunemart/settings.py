@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from tunemart.plans.star import Rules
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.sources import delivery
 from tunemart.sources.delivery import Feed
@@ -26,6 +27,8 @@ class Settings:
         buckets: Write the star in its declared layout, with this many buckets per large table.
         strict: Fail on the first rejected record instead of setting it aside.
         whole_files: When appending, refuse every file that has a rejected record.
+        unique_songs: Keep one row per song_id in ``songs``, its latest release.
+        one_fact_per_play: Match plays on title, artist and length instead of on title alone.
 
     Each input may instead name a ``.parquet`` table into which its raw text has been landed.
     """
@@ -38,12 +41,19 @@ class Settings:
     buckets: int | None = None
     strict: bool = False
     whole_files: bool = False
+    unique_songs: bool = False
+    one_fact_per_play: bool = False
 
     @classmethod
     def from_file(cls, path: str) -> Settings:
         """Read a TOML file whose keys are the attribute names."""
         return cls(**tomllib.loads(Path(path).read_text(encoding="utf-8")))
 
+    @property
+    def rules(self) -> Rules:
+        """The rules that the star is built by."""
+        return Rules(self.unique_songs, self.one_fact_per_play)
+
     def open_warehouse(self, spark: SparkSession) -> Warehouse:
         """The warehouse, with whatever earlier jobs have published in it."""
         return Warehouse(spark, self.warehouse, self.database, self.buckets)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+_BYTES_PER_MICRO_BATCH = 256 * 2**30
 
 
 def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -12,12 +15,24 @@ def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     A split doesn't know how many lines precede it, so rows carry ``split_start`` and
     ``sequence`` instead of a line number. ``with_line_numbers`` turns those into one.
     """
-    return spark.read.text(folder, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("sequence"),
-        F.col("value").alias("line"),
-    )
+    return with_sequence(_placed(spark.read.text(folder, recursiveFileLookup=True)))
+
+
+def stream_json_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the files that appear under ``folder``; each batch needs ``with_sequence``."""
+    return _placed(stream_reader(spark).text(folder, recursiveFileLookup=True))
+
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of files that works off a backlog in batches of bounded size."""
+    return spark.readStream.option("maxBytesPerTrigger", _BYTES_PER_MICRO_BATCH)
+
+
+def with_sequence(lines: DataFrame) -> DataFrame:
+    """Count lines in the order in which they are read; numbered lines pass as they are."""
+    if "line_no" in lines.columns:
+        return lines
+    return lines.withColumn("sequence", F.monotonically_increasing_id())
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
@@ -54,3 +69,9 @@ def read_path_file(spark: SparkSession, location: str) -> DataFrame:
     return document.select(F.posexplode(paths).alias("position", "json_path")).select(
         (F.col("position") + 1).cast("bigint").alias("column_no"), "json_path"
     )
+
+
+def _placed(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start AS split_start", "value AS line"
+    )

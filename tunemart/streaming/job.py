@@ -11,8 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tunemart.session import default_settings, is_local
 from tunemart.sinks.folders import Folder
 from tunemart.sinks.warehouse import Warehouse
-
-BYTES_PER_MICRO_BATCH = 256 * 2**30
+from tunemart.sources.files import stream_reader
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,8 +42,7 @@ class Relay:
     def relayed(self) -> DataFrame:
         """The stream of the rows that the relay has committed."""
         self._folder.create()
-        reader = self.warehouse.spark.readStream.schema(self.rows.schema)
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
+        reader = stream_reader(self.warehouse.spark).schema(self.rows.schema)
         return reader.parquet(self._folder.location)
 
     def writer(self) -> DataStreamWriter:

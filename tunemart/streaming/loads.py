@@ -13,6 +13,7 @@ from tunemart.plans import star
 from tunemart.plans.staging import rejects_of
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.sources.delivery import Feed
+from tunemart.sources.files import with_line_numbers, with_sequence
 from tunemart.sources.records import accepted, rejected
 from tunemart.streaming.dedup import first_arrivals
 from tunemart.streaming.job import StreamJob
@@ -30,20 +31,21 @@ PLAY_FEEDBACK = Table(
 
 
 def load_events(warehouse: Warehouse, feed: Feed) -> StreamJob:
-    """Append a stream of numbered log lines to staging, and its rejects to the quarantine."""
+    """Append a stream of log lines to staging, and its rejects to the quarantine."""
     quarantine = rejects_of(STREAMED_EVENTS)
     warehouse.create(STREAMED_EVENTS)
     warehouse.create(quarantine)
 
-    def store(parsed: DataFrame, label: str) -> None:
-        parsed.persist()
+    def store(lines: DataFrame, label: str) -> None:
+        parsed = replace(feed, records=with_sequence(lines)).parsed().persist()
         try:
-            warehouse.write_batch(STREAMED_EVENTS, accepted(parsed), label)
-            warehouse.write_batch(quarantine, rejected(parsed, feed.source), label)
+            numbered = with_line_numbers(parsed)
+            warehouse.write_batch(STREAMED_EVENTS, accepted(numbered), label)
+            warehouse.write_batch(quarantine, rejected(numbered, feed.source), label)
         finally:
             parsed.unpersist()
 
-    return StreamJob(warehouse, "load_events", feed.parsed(), store)
+    return StreamJob(warehouse, "load_events", feed.records, store)
 
 
 def load_songplays(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame) -> StreamJob:
