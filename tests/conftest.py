@@ -8,8 +8,8 @@ from tests.support import write_dataset
 from tunemart.session import build_session
 from tunemart.sinks.warehouse import Warehouse
 
-# Tests run many tiny jobs, for which quick compilation matters more than fast code.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The tests generate thousands of small classes and much short-lived garbage.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import as_tuples, assert_matches_sql, bag, data_files, final_plan
+from tests.support import as_tuples, assert_matches_sql, bag, data_files, final_plan, run_sql
 from tunemart.dataset import Dataset
 from tunemart.plans import etl, layout, queries, sql
 from tunemart.plans.staging import Staged
@@ -51,16 +51,22 @@ def test_a_distributed_table_is_checked_without_a_shuffle(laid_out):
         assert "Exchange" not in final_plan(duplicate_keys(laid_out.read(table), table.key))
 
 
-def test_bucket_skew_foretells_the_fullest_bucket(spark, ordinary, laid_out):
+def test_bucket_skew_foretells_the_fullest_bucket(laid_out):
     written = Counter()
     for file in data_files(laid_out, SONGPLAYS):
         written[re.search(r"_(\d{5})\.", file.name)[1]] += pq.read_metadata(file).num_rows
     (report,) = layout.bucket_skew(laid_out.read(SONGPLAYS), ["songplay_id"], BUCKETS).collect()
     assert (report.row_count, report.largest_bucket) == (written.total(), max(written.values()))
 
-    by_key = queries.distribution_key_skew(spark, ordinary)
-    skews = dict(as_tuples(by_key.select("column_name", "skew")))
-    assert 1 <= skews["songplay_id"] < 1.5 < skews["user_id"]
+
+def test_the_fullest_bucket_holds_at_least_the_commonest_value(spark, odd):
+    facts = run_sql(odd, sql.FACTS)
+    reports = queries.distribution_key_skew(spark, odd).collect()
+    assert len(reports) == 5
+    for name, row_count, largest_bucket, skew in reports:
+        commonest = max(Counter(facts[name].to_pylist()).values())
+        assert commonest <= largest_bucket < row_count == len(facts)
+        assert skew == pytest.approx(64 * largest_bucket / row_count)
 
 
 def test_interleaving_lets_a_filter_on_any_sort_key_skip_files(laid_out):

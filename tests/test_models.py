@@ -7,14 +7,22 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import START, bag, events_frame, play, run_sql, write_dataset
+from tests.support import (
+    START,
+    assert_matches_sql,
+    bag,
+    events_frame,
+    play,
+    run_sql,
+    write_dataset,
+)
+from tunemart.analytics.sql import EXACT_ARTIST_LISTENERS, steps
 from tunemart.functions.clock import HOUR
-from tunemart.models import queries
+from tunemart.models import queries, sql
 from tunemart.models.communities import listening_communities
 from tunemart.models.embeddings import most_similar, title_vectors
 from tunemart.models.queries import CUTOFF
 from tunemart.models.recommend import recommendations
-from tunemart.models.sql import CHURN_OUTCOMES, HOURLY_PLAYS, TITLES_HEARD, UPGRADE_OUTCOMES
 from tunemart.sinks.scratch import materialize
 
 
@@ -44,7 +52,7 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
 
 def titles_heard(folder: str) -> tuple[pd.Series, pd.Series]:
     """Per user, the set of titles before the cutoff, and from it on."""
-    heard = run_sql(folder, TITLES_HEARD).to_pandas()
+    heard = run_sql(folder, sql.TITLES_HEARD).to_pandas()
     return tuple(heard[heard.later == later].groupby("user_id").song.agg(set) for later in (0, 1))
 
 
@@ -96,7 +104,7 @@ def test_upgrade_scores_beat_chance(spark, large):
 @pytest.mark.parametrize("dataset", ["ordinary", "odd", "empty"])
 @pytest.mark.parametrize(
     ("job", "statement"),
-    [(queries.predict_churn, CHURN_OUTCOMES), (queries.predict_upgrade, UPGRADE_OUTCOMES)],
+    [(queries.predict_churn, sql.CHURN_OUTCOMES), (queries.predict_upgrade, sql.UPGRADE_OUTCOMES)],
     ids=["churn", "upgrade"],
 )
 def test_every_eligible_user_gets_a_probability(spark, datasets, dataset, job, statement):
@@ -106,7 +114,7 @@ def test_every_eligible_user_gets_a_probability(spark, datasets, dataset, job, s
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, large):
-    plays = run_sql(large, HOURLY_PLAYS).to_pandas().set_index("hours_from_cutoff").plays
+    plays = run_sql(large, sql.HOURLY_PLAYS).to_pandas().set_index("hours_from_cutoff").plays
     hours = queries.forecast_hourly_plays(spark, large).orderBy("hour_start").toPandas()
     last_week = plays.reindex(range(-168, 0), fill_value=0)
     assert list(hours.actual) == list(plays.reindex(range(336), fill_value=0))
@@ -155,6 +163,11 @@ def test_segments_are_tight_and_settled(spark, large):
     assert distances.min(axis=1).sum() <= 0.5 * ((points - points.mean()) ** 2).to_numpy().sum()
 
 
+def test_every_regular_listener_is_segmented_by_exact_shares(spark, odd):
+    users = queries.listener_segments(spark, odd).where("segment BETWEEN 0 AND 4")
+    assert_matches_sql(users.drop("segment"), odd, sql.DAYPART_SHARES)
+
+
 def test_fewer_listeners_than_segments_are_still_segmented(spark, tmp_path):
     events = [play(user_id=user, ts=START + 5 * HOUR) for user in [1, 2] * 10 + [3] * 9]
     users = queries.listener_segments(spark, write_dataset(tmp_path, {"staging_events": events}))
@@ -167,6 +180,17 @@ def test_communities_recover_planted_scenes(two_scenes):
     assert list(scenes) == [{"a"}, {"b"}] and set(artists.community_size) == {6}
 
 
+def test_every_artist_with_a_listener_has_a_community(spark, odd):
+    artists = queries.artist_communities(spark, odd).dropna().select("artist", "listeners")
+    assert_matches_sql(artists, odd, f"SELECT artist, listeners FROM ({EXACT_ARTIST_LISTENERS})")
+
+
+def test_every_title_played_in_a_session_has_a_vector(spark, odd):
+    titles = queries.song_embeddings(spark, odd).where("forall(vector, x -> abs(x) <= 1)")
+    played = f"SELECT song, count(*) AS plays FROM ({steps('song')}) GROUP BY song"
+    assert_matches_sql(titles.drop("vector"), odd, played)
+
+
 def test_the_nearest_titles_are_those_of_the_same_scene(two_scenes):
     vectors = materialize(title_vectors(two_scenes))
     assert np.allclose([np.linalg.norm(row.vector) for row in vectors.collect()], 1)

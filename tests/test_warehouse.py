@@ -53,10 +53,11 @@ def test_a_later_session_finds_tables_batches_and_stamps(spark, warehouse):
     assert later.stamp(BATCHES) == {"run": 3}
 
 
-def test_a_later_session_drops_a_table_without_deleting_its_files(spark, warehouse):
+def test_a_later_run_drops_a_table_without_deleting_its_files(spark, warehouse, monkeypatch):
     warehouse.replace(NUMBERS, spark.range(2))
     files = data_files(warehouse, NUMBERS)
-    forget_catalog(warehouse, "dropping").drop(NUMBERS)
+    monkeypatch.setattr(type(spark.sparkContext), "applicationId", "a later one")
+    warehouse.drop(NUMBERS)
     assert not forget_catalog(warehouse, "after_the_drop").exists(NUMBERS)
     assert all(file.exists() for file in files)
 

@@ -1,4 +1,4 @@
-"""What really happened around the cutoff, in DuckDB's SQL, for tests to score the models by."""
+"""The models' exact columns and true outcomes in DuckDB's SQL, for tests to score them by."""
 
 from tunemart.functions.clock import DAY, HOUR
 from tunemart.models.queries import CUTOFF
@@ -30,3 +30,10 @@ TITLES_HEARD = f"""
     SELECT DISTINCT user_id, song, ts >= {CUTOFF} AS later
     FROM ({PLAYS}) WHERE ts > 0 AND user_id IS NOT NULL AND song IS NOT NULL
 """
+
+_SHARES = [f"avg((ts // {4 * HOUR} % 6 = {n})::int) AS share_{4 * n:02d}" for n in range(6)]
+
+DAYPART_SHARES = f"""
+    SELECT user_id, count(*) AS plays, {", ".join(_SHARES)}
+    FROM ({PLAYS}) WHERE ts > 0 AND user_id IS NOT NULL GROUP BY user_id HAVING plays >= 10
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.operators.frames import union_all, upsert
-from tunemart.operators.joins import lookup_join, with_key_in, without_key_in
+from tunemart.operators.joins import with_key_in, without_key_in
 from tunemart.session import run_together
 from tunemart.sinks.scratch import materialize
 from tunemart.sinks.warehouse import BATCH, Warehouse
@@ -137,20 +137,21 @@ def _parse_once(warehouse: Warehouse, feeds: Sequence[Feed], strict: bool) -> li
 
 def _file_outcomes(records: DataFrame, whole_files: bool) -> DataFrame:
     """The ledger rows for parsed records."""
-    counts = records.groupBy("file_path").agg(
+    counts = [
         F.count("*").alias("total_lines"),
         F.count_if(F.col("verdict") == BLANK).alias("blank_lines"),
         F.count_if(is_rejected()).alias("bad_lines"),
+        F.min("line_no").alias("first_bad_line"),
+    ]
+    # Only rejects are asked for their line numbers, which may take a join to find.
+    lines = records.where(is_rejected()).unionByName(
+        records.where(~is_rejected()).drop("line_no"), allowMissingColumns=True
     )
-    first_bad = (
-        records.where(is_rejected())
-        .groupBy("file_path")
-        .agg(F.min("line_no").alias("first_bad_line"))
-    )
-    loaded = F.col("bad_lines") == 0 if whole_files else F.lit(True)
-    sound_lines = F.expr("total_lines - blank_lines - bad_lines")
-    return lookup_join(counts, first_bad, ["file_path"]).withColumns(
-        {"loaded": loaded, "rows_loaded": F.when(loaded, sound_lines).otherwise(0)}
+    return (
+        lines.groupBy("file_path")
+        .agg(*counts)
+        .withColumn("loaded", F.expr("bad_lines = 0" if whole_files else "true"))
+        .withColumn("rows_loaded", F.expr("if(loaded, total_lines - blank_lines - bad_lines, 0)"))
     )
 
 

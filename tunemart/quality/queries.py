@@ -29,9 +29,16 @@ def quality_check_report(spark: SparkSession, folder: str) -> DataFrame:
     check with its number of violations; none of them fails the job.
     """
     data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
-    tables = star.unconstrained_star(data.events(), data.songs())
-    facts = star.songplays(spread(data.events()), data.songs())
-    warehouse.replace_each(tables | {SONGPLAYS: facts, USERS: star.users(data.events())})
+    events, catalogue = data.events(), data.songs()
+    warehouse.replace_each(
+        {
+            SONGPLAYS: star.songplays(spread(events), catalogue),
+            USERS: star.users(events),
+            SONGS: star.songs(catalogue),
+            ARTISTS: star.artists(catalogue),
+        }
+    )
+    warehouse.replace(TIME, star.times(warehouse.read(SONGPLAYS)))
     return constraints.by_check(constraints.check_star(warehouse))
 
 
