@@ -71,6 +71,14 @@ def test_a_batch_replaces_its_own_earlier_attempt(spark, warehouse):
         warehouse.write_batch(BATCHES, spark.range(1), "../a")
 
 
+def test_the_finished_tasks_of_a_killed_write_are_not_committed_by_the_next(spark, warehouse):
+    warehouse.create(BATCHES)
+    left_behind = "_temporary/0/task_202501060000000000_0001_m_000000/batch=a"
+    spark.range(1).write.parquet(f"{warehouse.location(BATCHES)}/{left_behind}")
+    warehouse.write_batch(BATCHES, spark.range(1), "a")
+    assert ids(warehouse.read(BATCHES)) == [0]
+
+
 def test_readers_get_the_declared_columns_in_order(spark, warehouse):
     table = Table("t", "part int, id bigint", bookkeeping="note string", partition_by=("part",))
     rows = spark.range(1).selectExpr("'x' AS note", "id", "7 AS part", "0 AS surplus")

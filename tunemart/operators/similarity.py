@@ -1,13 +1,19 @@
 """A Jaccard similarity self-join that never gathers a set and never joins on a popular item.
 
-Two similar sets must share one of their rarest items (Xiao, Wang, Lin and Yu, "Efficient
-Similarity Joins for Near Duplicate Detection", WWW 2008), so sets meet only through those. Sizes
-and fixed-width bitmaps then dismiss most of the meetings inside the join (Sandes, Teodoro and
-Melo, "Bitmap Filter", 2017), and the rest is counted exactly. No filter loses a pair.
+Sets meet at a few places each, sizes and fixed-width bitmaps dismiss most meetings inside the join
+(Sandes, Teodoro and Melo, "Bitmap Filter", 2017), and the rest is counted exactly. The places are
+of one of two kinds:
+
+- A set's rarest items, one of which two similar sets must share (Xiao, Wang, Lin and Yu,
+  "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008). No pair is lost, but the
+  meetings grow faster than the input.
+- Bands of MinHash values (Broder, 1997), at which unlike sets all but never meet. This is for
+  large inputs, and misses under 1% of the pairs.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,27 +25,33 @@ from tunemart.sinks.scratch import materialize
 _WORDS = [f"word_{number}" for number in range(8)]
 _CLASSES_PER_DOUBLING = 8
 
+_HASHES_PER_BAND = 5
+_MISS_RATE = 0.01
+_ITEMS_PER_SHARD = 10_000
+
 
 def similar_sets(
-    memberships: DataFrame, threshold: Fraction, min_size: int = 1, tile_size: int = 1024
+    memberships: DataFrame,
+    threshold: Fraction,
+    min_size: int = 1,
+    tile_size: int = 1024,
+    exact_up_to: int = 10_000_000,
 ) -> DataFrame:
-    """The pairs ``owner_a`` < ``owner_b`` with their ``shared`` items and ``similarity``.
+    """The pairs ``owner_a`` < ``owner_b`` with their exact ``shared`` items and ``similarity``.
 
     ``memberships`` holds each non-null (owner, item) once. Pairs below ``threshold`` and sets
-    below ``min_size`` are left out. The owners of an item are cut into tiles of about
-    ``tile_size``, so that even a crowd with only popular items is compared in many tasks.
+    below ``min_size`` are left out. Up to ``exact_up_to`` memberships, no other pair is. The sets
+    at one place are cut into tiles of about ``tile_size``, so a crowd is compared in many tasks.
     """
-    popularity = memberships.groupBy("item").agg(F.count("*").alias("owners"))
-    rated = materialize(
-        lookup_join(memberships, popularity, ["item"]).select(
-            "owner",
-            "item",
-            F.floor(F.log2("owners") * _CLASSES_PER_DOUBLING).alias("commonness"),
-            F.ceil(F.col("owners") / tile_size).alias("tiles"),
-        )
-    )
+    popularity = memberships.groupBy("item").agg(F.count("*").alias("crowd"))
+    commonness = F.floor(F.log2("crowd") * _CLASSES_PER_DOUBLING).alias("commonness")
+    rated = materialize(lookup_join(memberships, popularity, ["item"]).select("*", commonness))
     profiles = _profiles(rated, threshold).where(F.col("size") >= min_size)
-    candidates = _candidates(lookup_join(rated, profiles, ["owner"], "inner"), threshold)
+    if rated.count() <= exact_up_to:
+        visits = _at_rare_items(rated, profiles)
+    else:
+        visits = _at_bands(rated, materialize(profiles), threshold)
+    candidates = _candidates(*visits, threshold, tile_size)
 
     items = rated.select("owner", "item")
     of_smaller = lookup_join(candidates, items, {"other_owner": "owner"}, "inner")
@@ -90,22 +102,53 @@ def _profiles(rated: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _candidates(described: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each larger ``owner`` and smaller ``other_owner`` that the filters can't tell apart."""
-    profile = ["owner", "size", *_WORDS]
-    larger = described.where("commonness <= reach_as_larger").selectExpr(
-        "item", "explode(sequence(0, tiles - 1)) AS tile", *profile
+def _at_rare_items(rated: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The places that each set visits as the larger, and as the smaller, of a pair."""
+    visits = lookup_join(rated, profiles, ["owner"], "inner").withColumnRenamed("item", "place")
+    return (
+        visits.where("commonness <= reach_as_larger"),
+        visits.where("commonness <= reach_as_smaller"),
     )
-    smaller = described.where("commonness <= reach_as_smaller").selectExpr(
-        "item",
-        "pmod(xxhash64(owner), tiles) AS tile",
+
+
+def _at_bands(
+    rated: DataFrame, profiles: DataFrame, threshold: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """The same for MinHash bands, without the places that only one set visits."""
+    bands = math.ceil(-math.log(_MISS_RATE) / threshold**_HASHES_PER_BAND)
+    shard = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / _ITEMS_PER_SHARD))
+    least = [F.min(F.xxhash64("seed", F.lit(number))) for number in range(_HASHES_PER_BAND)]
+    # A set's items are brought together first, so that only their minima are shuffled per band.
+    placed = materialize(
+        lookup_join(rated, profiles, ["owner"], "inner")
+        .repartition("owner", shard)
+        .selectExpr("owner", "xxhash64(item) AS hashed")
+        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+        .withColumn("seed", F.xxhash64("hashed", "band"))
+        .groupBy("owner", "band")
+        .agg(F.xxhash64(*least).alias("place"))
+    )
+    crowds = placed.groupBy("place").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    visits = lookup_join(lookup_join(placed, crowds, ["place"], "inner"), profiles, ["owner"])
+    return visits, visits
+
+
+def _candidates(
+    as_larger: DataFrame, as_smaller: DataFrame, threshold: Fraction, tile_size: int
+) -> DataFrame:
+    """Each larger ``owner`` and smaller ``other_owner`` that meet, and that no filter parts."""
+    profile, tiles = ["owner", "size", *_WORDS], f"ceil(crowd / {tile_size})"
+    larger = as_larger.selectExpr("place", f"explode(sequence(0, {tiles} - 1)) AS tile", *profile)
+    smaller = as_smaller.selectExpr(
+        "place",
+        f"pmod(xxhash64(owner), {tiles}) AS tile",
         *[f"{name} AS other_{name}" for name in profile],
     )
     both_sizes = F.col("size") + F.col("other_size")
     # Each bit in which the bitmaps differ stands for an item that only one of the sets has.
     unshared = F.expr(" + ".join(f"bit_count({word} ^ other_{word})" for word in _WORDS))
     return (
-        lookup_join(larger, smaller, ["item", "tile"], "inner")
+        lookup_join(larger, smaller, ["place", "tile"], "inner")
         .where("size > other_size OR size = other_size AND owner > other_owner")
         .where(_at_least(F.col("other_size"), threshold, F.col("size")))
         .where(_at_least(both_sizes - unshared, threshold, both_sizes + unshared))
