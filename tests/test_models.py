@@ -17,6 +17,7 @@ from tests.support import (
     write_dataset,
 )
 from tunemart.analytics.sql import EXACT_ARTIST_LISTENERS, steps
+from tunemart.dataset import Dataset
 from tunemart.functions.clock import HOUR
 from tunemart.models import queries, sql
 from tunemart.models.communities import listening_communities
@@ -84,10 +85,12 @@ def test_recommendations_beat_the_most_popular_titles(spark, large):
     assert hits > 1.2 * popular_hits
 
 
-def test_lists_are_filled_up_when_a_listener_has_played_all_that_is_near(spark, odd):
-    events = spark.read.parquet(f"{odd}/staging_events.parquet")
-    lists = recommendations(events, CUTOFF, places=3, neighbours=1, hits=1).toPandas()
-    assert_sound_lists(lists, titles_heard(odd)[0], 3)
+@pytest.mark.parametrize(("dataset", "places"), [("ordinary", 10), ("odd", 10), ("odd", 1)])
+def test_recommendations_are_the_best_of_all_unplayed_titles(spark, datasets, dataset, places):
+    folder = datasets[dataset]
+    lists = recommendations(Dataset(spark, folder).events(), CUTOFF, places).toArrow()
+    assert_sound_lists(lists.to_pandas(), titles_heard(folder)[0], places)
+    assert_matches_sql(lists, folder, f"FROM ({sql.BEST_UNPLAYED_TITLES}) WHERE place <= {places}")
 
 
 def test_churn_scores_beat_ranking_by_recent_events(spark, large):

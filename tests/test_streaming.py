@@ -13,6 +13,7 @@ from tests.support import (
     bag,
     play,
     settings,
+    tuples_frame,
     write_dataset,
     write_files,
 )
@@ -24,6 +25,7 @@ from tunemart.sources.delivery import event_feed
 from tunemart.sources.files import stream_json_lines
 from tunemart.sources.sql import DELIVERED_EVENTS, REJECTS
 from tunemart.streaming import aggregates, loads, sessions, sql
+from tunemart.streaming.dedup import first_arrivals
 from tunemart.tables import USERS
 
 
@@ -87,6 +89,12 @@ def test_a_redelivered_play_reaches_the_fact_once(warehouse, data, run_with_a_cr
     assert_matches_sql(facts, data.folder, sql.FACTS_OF_DIFFERENT_EVENTS)
 
 
+def test_rows_are_copies_only_if_every_column_is_equal(spark):
+    texts = [("a,b", "c"), ("a", "b,c"), ("", None), (None, ""), (None, None), ("-1", None)]
+    rows = [(*pair, zero) for pair in texts for zero in (0.0, -0.0, None)]
+    assert first_arrivals(tuples_frame(spark, rows, "x", "y", "z")).count() == 2 * len(texts)
+
+
 def test_feedback_finds_its_play_whichever_comes_first(warehouse, data, run_with_a_crash):
     run_with_a_crash(loads.attach_feedback(warehouse, data.event_stream()))
     assert_matches_sql(warehouse.read(loads.PLAY_FEEDBACK), data.folder, sql.PLAY_FEEDBACK)

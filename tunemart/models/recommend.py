@@ -1,109 +1,80 @@
 """Recommending titles that a listener hasn't played yet.
 
-The model is a short random walk. A title's score estimates the chance that it is the listener's
-next discovery, as the sum of three ways to get there: through one of their favourite artists, as
-a usual successor of one of their favourite titles, and by being a hit. Like any nearest-neighbour
-model it is sparse: a taste, an artist and a title are each described by their ``neighbours``
-strongest links, learned from all plays. So the work grows with the plays, never with listeners
-times titles.
+A listener's next discovery is modelled as a draw. Half of the time they pick an artist, by the
+share of their titles that are that artist's, and then one of the artist's titles, by its
+listeners. Otherwise they pick any title by its listeners. A title's score is its chance.
+
+Each artist has a shelf of titles, one more shelf holds all titles, and on a shelf scores fall with
+listeners. Someone who has played n titles of a shelf therefore finds its k best unplayed ones among
+the first n + k. That gives every listener's exact top k with work that grows with the plays, never
+with listeners times titles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.analytics.sessions import transition_counts
 from tunemart.functions.events import has_time
-from tunemart.operators.frames import union_all
 from tunemart.operators.joins import lookup_join
 from tunemart.operators.ranking import top_per_key
 from tunemart.operators.sequences import Sequences
 from tunemart.plans import star
-from tunemart.sinks.scratch import materialize, materialize_each
+from tunemart.sinks.scratch import materialize
 
+_ALL_TITLES = "all"
 _RANKS_PER_ROW = 10_000
 
 
-def recommendations(
-    events: DataFrame, cutoff: int, places: int = 10, neighbours: int = 12, hits: int = 30
-) -> DataFrame:
+def recommendations(events: DataFrame, cutoff: int, places: int = 10) -> DataFrame:
     """For each listener before the cutoff, ``places`` unplayed titles, or all that remain."""
     played = star.plays(events).where(has_time() & (F.col("ts") < cutoff))
-    played = played.dropna(subset=["user_id", "song"])
-    heard, successions = materialize_each(
-        played.groupBy("user_id", "song", "artist").agg(F.count("*").alias("plays")),
-        transition_counts(played, "song").where("source != target"),
+    credited = materialize(
+        played.dropna(subset=["user_id", "song"]).select("user_id", "song", "artist").distinct()
     )
-    chart = materialize(_popularity_chart(heard))
-    listeners = heard.groupBy("user_id").agg(F.count("*").alias("heard"))
-
-    named = heard.dropna(subset=["artist"])
-    offers = [
-        _walk(_links(named, "user_id", "artist"), _links(named, "artist", "song"), neighbours),
-        _walk(_links(heard, "user_id", "song", "plays"), successions, neighbours),
-        _from_chart(listeners.withColumn("depth", F.lit(hits)), chart),
-    ]
-    chosen = materialize(_best_unplayed(union_all(offers), heard, places))
-
-    # Whoever has played nearly all that was offered goes as far down the chart as is sure to do.
-    served = chosen.where(F.col("place") == places).select("user_id")
-    short = listeners.join(served, "user_id", "left_anti")
-    further = _from_chart(short.withColumn("depth", F.col("heard") + places), chart)
-    so_far = chosen.join(served, "user_id", "left_anti").drop("place")
-    filled = _best_unplayed(so_far.unionByName(further), heard, places)
-    return chosen.join(served, "user_id", "left_semi").unionByName(filled)
-
-
-def _links(rows: DataFrame, source: str, target: str, weight: str = "1") -> DataFrame:
-    edges = rows.selectExpr(f"{source} AS source", f"{target} AS target", f"{weight} AS weight")
-    return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    heard = credited.select("user_id", "song").distinct()
+    shelves = materialize(_shelves(heard, credited))
 
+    offers = lookup_join(_browsed(heard, shelves, places), _ranked(shelves), ["shelf", "rank"])
+    scored = offers.groupBy("user_id", "song").agg(F.expr("max(weight * listeners) AS score"))
+    unplayed = scored.join(heard, ["user_id", "song"], "left_anti")
+    best = top_per_key(unplayed, ["user_id"], [F.desc("score"), "song"], places)
+    return best.select("user_id", "place", "song", "score")
 
-def _strongest(links: DataFrame, neighbours: int) -> DataFrame:
-    """Each source's heaviest targets, with their share among all its targets."""
-    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    heaviest = top_per_key(links, ["source"], [F.desc("weight"), "target"], neighbours)
-    return heaviest.join(totals, "source").selectExpr("source", "target", "weight / total")
 
+def _shelves(heard: DataFrame, credited: DataFrame) -> DataFrame:
+    """Each ``song`` with its ``listeners``, on the ``shelf`` of all and of its usual artist."""
+    audiences = heard.groupBy("song").agg(F.count("*").alias("listeners"))
+    credits = credited.dropna().groupBy("song", "artist").count()
+    usual = credits.groupBy("song").agg(F.expr("min_by(artist, struct(-count, artist)) AS artist"))
+    shelf = F.explode(F.array(F.lit(_ALL_TITLES), F.concat(F.lit("by "), "artist"))).alias("shelf")
+    return audiences.join(usual, "song", "left").select("song", "listeners", shelf).dropna()
 
-def _walk(from_users: DataFrame, to_titles: DataFrame, neighbours: int) -> DataFrame:
-    """Each user's ways to a title in two steps, with the chance of each as ``score``."""
-    first = _strongest(from_users, neighbours).toDF("user_id", "via", "first_chance")
-    second = _strongest(to_titles, neighbours).toDF("via", "song", "second_chance")
-    paths = lookup_join(first, second, ["via"], "inner")
-    return paths.selectExpr("user_id", "song", "first_chance * second_chance AS score")
 
+def _ranked(shelves: DataFrame) -> DataFrame:
+    """The titles with their ``rank`` on each shelf, from 1 for the one with the most listeners."""
+    titles = shelves.withColumn("rarity", -F.col("listeners"))
+    in_order = Sequences.of(titles, ["shelf"], ["rarity", "song"])
+    return in_order.with_running_sum(titles, "rank", F.lit(1))
 
-def _popularity_chart(heard: DataFrame) -> DataFrame:
-    """All titles with their ``rank`` by listeners, and their share of listening as ``score``.
 
-    Titles are numbered within their tier, the titles with as many listeners. There are at most
-    about as many tiers as the square root of all listening, and only those are ranked overall.
-    """
-    titles = materialize(heard.groupBy("song").agg(F.count_distinct("user_id").alias("listeners")))
-    ahead = F.sum("count").over(Window.orderBy(F.desc("listeners"))) - F.col("count")
-    share = F.col("listeners") / F.sum(F.expr("listeners * count")).over(Window.partitionBy())
-    tiers = titles.groupBy("listeners").count().withColumns({"ahead": ahead, "score": share})
-    in_tiers = Sequences.of(titles, ["listeners"], ["song"])
-    numbered = in_tiers.with_running_sum(titles, "number", F.lit(1))
-    return lookup_join(numbered, tiers, ["listeners"]).selectExpr(
-        "ahead + number AS rank", "song", "score"
+def _browsed(heard: DataFrame, shelves: DataFrame, places: int) -> DataFrame:
+    """Each ``shelf`` and ``rank`` that may matter to a user, with the score per listener there."""
+    is_all = F.col("shelf") == _ALL_TITLES
+    everyone = shelves.where(is_all).agg(F.sum("listeners")).first()[0] or 1
+    sizes = shelves.groupBy("shelf").agg(
+        F.count("*").alias("titles"), F.sum("listeners").alias("audience")
+    )
+    tastes = lookup_join(heard, shelves, ["song"]).groupBy("user_id", "shelf").count()
+    totals = heard.groupBy("user_id").agg(F.count("*").alias("total"))
+    by_artist = F.when(is_all, 0.0).otherwise(F.expr("count / total / audience"))
+    # Long shelves are browsed in stretches, so that a shared account's are spread over tasks.
+    stretches = (
+        lookup_join(lookup_join(tastes, totals, ["user_id"]), sizes, ["shelf"])
+        .withColumn("weight", (by_artist + 1 / everyone) / 2)
+        .withColumn("depth", F.least(F.col("count") + places, "titles"))
+        .withColumn("start", F.expr(f"explode(sequence(1L, depth, {_RANKS_PER_ROW}L))"))
+        .hint("rebalance")
     )
-
-
-def _from_chart(listeners: DataFrame, chart: DataFrame) -> DataFrame:
-    """The first ``depth`` titles of the chart for each listener."""
-    starts = f"explode(sequence(1L, bigint(depth), {_RANKS_PER_ROW}L)) AS start"
     ranks = f"explode(sequence(start, least(depth, start + {_RANKS_PER_ROW - 1}))) AS rank"
-    wanted = listeners.selectExpr("user_id", "depth", starts).selectExpr("user_id", ranks)
-    return lookup_join(wanted, chart, ["rank"], "inner").drop("rank")
-
-
-def _best_unplayed(offers: DataFrame, heard: DataFrame, places: int) -> DataFrame:
-    # Integers add up alike in any order, so that ties fall the same way on every run.
-    score = F.expr("sum(bigint(score * 1e15)) / 1e15").alias("score")
-    scored = offers.groupBy("user_id", "song").agg(score)
-    unplayed = scored.join(heard, ["user_id", "song"], "left_anti")
-    best = top_per_key(unplayed, ["user_id"], [F.desc("score"), "song"], places)
-    return best.select("user_id", "place", "song", "score")
+    return stretches.selectExpr("user_id", "shelf", "weight", ranks)

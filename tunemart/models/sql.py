@@ -31,6 +31,33 @@ TITLES_HEARD = f"""
     FROM ({PLAYS}) WHERE ts > 0 AND user_id IS NOT NULL AND song IS NOT NULL
 """
 
+# Every unplayed title scored for every listener.
+BEST_UNPLAYED_TITLES = f"""
+    WITH credited AS (
+        SELECT DISTINCT user_id, song, artist FROM ({PLAYS})
+        WHERE ts > 0 AND ts < {CUTOFF} AND user_id IS NOT NULL AND song IS NOT NULL
+    ), heard AS (
+        SELECT DISTINCT user_id, song FROM credited
+    ), usual AS (
+        SELECT DISTINCT ON (song) song, artist FROM credited WHERE artist IS NOT NULL
+        GROUP BY song, artist ORDER BY count(*) DESC, artist
+    ), titles AS (
+        SELECT *, sum(listeners) OVER (PARTITION BY artist) AS audience,
+               sum(listeners) OVER () AS everyone
+        FROM (SELECT song, count(*) AS listeners FROM heard GROUP BY song)
+        LEFT JOIN usual USING (song)
+    ), tastes AS (
+        SELECT user_id, artist, count(*) AS n FROM heard JOIN usual USING (song) GROUP BY ALL
+    ), scored AS (
+        SELECT user_id, song,
+               (coalesce(n / total / audience, 0) + 1 / everyone) / 2 * listeners AS score
+        FROM (FROM (SELECT user_id, count(*) AS total FROM heard GROUP BY user_id), titles)
+        LEFT JOIN tastes USING (user_id, artist) ANTI JOIN heard USING (user_id, song)
+    )
+    SELECT user_id, (row_number() OVER w)::int AS place, song, score FROM scored
+    WINDOW w AS (PARTITION BY user_id ORDER BY score DESC, song) QUALIFY place <= 10
+"""
+
 _SHARES = [f"avg((ts // {4 * HOUR} % 6 = {n})::int) AS share_{4 * n:02d}" for n in range(6)]
 
 DAYPART_SHARES = f"""

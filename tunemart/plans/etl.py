@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tunemart.operators.frames import spread, union_all
 from tunemart.operators.joins import lookup_join
-from tunemart.plans import incremental, staging, star
+from tunemart.plans import staging, star
+from tunemart.plans.incremental import merged_artists, merged_times, merged_users
 from tunemart.plans.staging import Staged
 from tunemart.plans.star import Rules
 from tunemart.quality import constraints
@@ -35,12 +37,39 @@ log = logging.getLogger(__name__)
 
 BUILD_STEPS = (SONGS, USERS, ARTISTS, SONGPLAYS, TIME)
 
-# Table -> how its stored rows take in appended staging rows, where that equals a rebuild.
-_MERGES = {
-    USERS: incremental.merged_users,
-    ARTISTS: incremental.merged_artists,
-    TIME: incremental.merged_times,
-}
+
+@dataclass(frozen=True)
+class _Step:
+    """How one star table follows from staging.
+
+    Attributes:
+        table: The table.
+        inputs: What it depends on.
+        build: Gives all its rows.
+        merge: Gives the same from the stored table and the rows appended to its only input.
+        strict: Whether ``build`` is the stricter of the table's two rules.
+    """
+
+    table: Table
+    inputs: list[Staged]
+    build: Callable[[], DataFrame]
+    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    strict: bool = False
+
+    def commit(self, warehouse: Warehouse, run: int) -> None:
+        """Publish the table with its rule and the positions of its inputs, unless it has those."""
+        noted = warehouse.stamp(self.table)
+        position = " ".join(staged.position for staged in self.inputs)
+        if (noted.get("position"), noted.get("strict")) == (position, self.strict):
+            log.info("%s is up to date", self.table.name)
+            return
+        appended = self.inputs[0].since(noted.get("position", "")) if self.merge else None
+        if appended is None:
+            rows = self.build()
+        else:
+            rows = self.merge(warehouse.read_stored(self.table), appended)
+        warehouse.replace(self.table, rows, run=run, position=position, strict=self.strict)
+        log.info("%s committed in run %d", self.table.name, run)
 
 
 def reset(warehouse: Warehouse) -> None:
@@ -86,50 +115,33 @@ def build_star(
 ) -> None:
     """Bring the five star tables up to the given staging rows, committing each on its own.
 
-    A table is committed together with its rule and the positions of its inputs. One that already
-    has them is skipped, so a run that stopped is finished by running it again. Where rows were
-    only appended, users, artists and time merge those alone. The fact table is always rebuilt,
-    since a new catalogue record changes the plays of its title throughout history.
+    A table that is up to date is skipped, so a run that stopped is finished by running it again.
+    Where rows were only appended, users, artists and time merge those alone. The fact table is
+    rebuilt, since a new catalogue record changes the plays of its title throughout history.
     """
     run = 1 + max(warehouse.stamp(table).get("run", 0) for table in BUILD_STEPS)
-    inputs = {
-        SONGS: [catalogue],
-        USERS: [events],
-        ARTISTS: [catalogue],
-        SONGPLAYS: [events, catalogue],
-        TIME: [events],
-    }
-    stricter = {SONGS: rules.unique_songs, SONGPLAYS: rules.one_fact_per_play}
-    songs = star.unique_songs if rules.unique_songs else star.songs
-    songplays = star.strict_songplays if rules.one_fact_per_play else star.songplays
-    rebuilt: dict[Table, Callable[[], DataFrame]] = {
-        SONGS: lambda: songs(catalogue.rows),
-        USERS: lambda: star.users(events.rows),
-        ARTISTS: lambda: star.artists(catalogue.rows),
-        SONGPLAYS: lambda: songplays(spread(events.rows), catalogue.rows),
-        TIME: lambda: star.distinct_times(warehouse.read(SONGPLAYS)),
-    }
+    song_rule = star.unique_songs if rules.unique_songs else star.songs
+    fact_rule = star.strict_songplays if rules.one_fact_per_play else star.songplays
+
+    songs = _Step(SONGS, [catalogue], lambda: song_rule(catalogue.rows), strict=rules.unique_songs)
+    users = _Step(USERS, [events], lambda: star.users(events.rows), merged_users)
+    artists = _Step(ARTISTS, [catalogue], lambda: star.artists(catalogue.rows), merged_artists)
+    facts = _Step(
+        SONGPLAYS,
+        [events, catalogue],
+        lambda: fact_rule(spread(events.rows), catalogue.rows),
+        strict=rules.one_fact_per_play,
+    )
+    times = _Step(
+        TIME, [events], lambda: star.distinct_times(warehouse.read(SONGPLAYS)), merged_times
+    )
+
+    def commit_in_turn(steps: list[_Step]) -> None:
+        for step in steps:
+            step.commit(warehouse, run)
 
-    def commit_in_turn(*tables: Table) -> None:
-        for table in tables:
-            noted = {"position": ""} | warehouse.stamp(table)
-            wanted = {
-                "position": " ".join(staged.position for staged in inputs[table]),
-                "stricter": stricter.get(table, False),
-            }
-            if wanted.items() <= noted.items():
-                log.info("%s is up to date", table.name)
-                continue
-            appended = inputs[table][0].since(noted["position"]) if table in _MERGES else None
-            if appended is None:
-                rows = rebuilt[table]()
-            else:
-                rows = _MERGES[table](warehouse.read_stored(table), appended)
-            warehouse.replace(table, rows, run=run, **wanted)
-            log.info("%s committed in run %d", table.name, run)
-
-    independent = [[SONGS], [USERS], [ARTISTS], [SONGPLAYS, TIME]]
-    run_together(warehouse.spark, [partial(commit_in_turn, *tables) for tables in independent])
+    independent = [[songs], [users], [artists], [facts, times]]
+    run_together(warehouse.spark, [partial(commit_in_turn, steps) for steps in independent])
 
 
 def build_log(warehouse: Warehouse) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,12 +23,17 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
             digests = batch.column("_digest")
             yield batch.take(pc.index_in(pc.unique(digests), digests))
 
+    marked = rows.withColumn("_digest", _digest(rows))
+    thinned = marked.mapInArrow(without_local_copies, marked.schema)
+    return thinned.dropDuplicates(["_digest"]).drop("_digest")
+
+
+def _digest(rows: DataFrame) -> Column:
+    """The hash of a row's values as text, after their lengths, which tell where each ends."""
     # Adding zero turns -0.0 into 0.0, which it equals but isn't printed like.
-    values = [
-        f"`{name}` + 0 AS `{name}`" if kind == "double" else f"`{name}`"
+    texts = [
+        f"string(`{name}` + 0)" if kind == "double" else f"string(`{name}`)"
         for name, kind in rows.dtypes
     ]
-    digest = F.expr(f"unhex(sha2(to_json(struct({', '.join(values)})), 256))")
-    marked = rows.withColumn("_digest", digest)
-    thinned = marked.mapInArrow(without_local_copies, marked.schema)
-    return thinned.dropDuplicates(["_digest"]).drop("_digest")
+    lengths = [f"string(coalesce(octet_length({text}), -1))" for text in texts]
+    return F.expr(f"unhex(sha2(concat_ws(',', {', '.join(lengths + texts)}), 256))")
