@@ -1,13 +1,13 @@
 """Joins of a large, skewed side to a keyed one.
 
-Nothing here forces a broadcast. Spark broadcasts the keyed side when its measured size is under
+No join here forces a broadcast. Spark broadcasts the keyed side when its measured size is under
 ``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles, and adaptive execution splits
 the partitions that a hot or null key overfills.
 
 It splits them only if both sides come straight from a shuffle and no later step leans on the
 join's partitioning, and an aggregate on the join key, before or after, breaks that. A null-safe
-comparison hashes its keys differently from any aggregate, so these joins use one, and stay
-splittable wherever they are placed.
+comparison hashes its keys differently from any aggregate or bucket layout. So ``skewed_join``,
+which uses one, stays splittable wherever it is placed, at the price of shuffling both sides.
 """
 
 from __future__ import annotations
@@ -20,18 +20,32 @@ from pyspark.sql import functions as F
 # Column names that both sides share, or left name -> right name.
 JoinKeys = Sequence[str] | Mapping[str, str]
 
+# So many rows of a few numbers make a hash table of some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left", nulls_match: bool = False
 ) -> DataFrame:
-    """Give ``rows`` the other columns of ``table``, once for each row of it with their key."""
-    pairs = _pairs(on)
-    if not nulls_match:
-        table = table.where(" AND ".join(f"`{right}` IS NOT NULL" for right in pairs.values()))
-    renamed = {right: f"_key_{right}" for right in pairs.values()}
-    equal = " AND ".join(f"`{left}` <=> `{renamed[right]}`" for left, right in pairs.items())
-    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(equal), how)
-    return joined.drop(*renamed.values())
+    """Give ``rows`` the other columns of ``table``, once for each row of it with their key.
+
+    Unless ``nulls_match``, a side that is bucketed or grouped by the key isn't shuffled again.
+    """
+    return _join(rows, table, on, how, "<=>" if nulls_match else "=")
+
+
+def skewed_join(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left") -> DataFrame:
+    """A ``lookup_join`` whose hot keys can be split even next to an aggregate on its key."""
+    keyed = table.where(" AND ".join(f"`{name}` IS NOT NULL" for name in _pairs(on).values()))
+    return _join(rows, keyed, on, how, "<=>")
+
+
+def broadcast_if_few(table: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a ``table`` of a few fixed-width columns, and mark it for broadcast if it is small.
+
+    This spares a wide other side its shuffle. Beyond ``limit`` rows the join shuffles as usual.
+    """
+    return F.broadcast(table) if table.count() <= limit else table
 
 
 def with_key_in(
@@ -59,6 +73,14 @@ def unseen(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
     return without_key_in(rows, suspects, on, nulls_match=True)
 
 
+def _join(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str, equals: str) -> DataFrame:
+    pairs = _pairs(on)
+    renamed = {right: f"_key_{right}" for right in pairs.values()}
+    equal = " AND ".join(f"`{left}` {equals} `{renamed[right]}`" for left, right in pairs.items())
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(equal), how)
+    return joined.drop(*renamed.values())
+
+
 def _pairs(on: JoinKeys) -> Mapping[str, str]:
     return on if isinstance(on, Mapping) else {name: name for name in on}
 

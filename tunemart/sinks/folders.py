@@ -1,4 +1,4 @@
-"""Small text files on any file system that Spark can reach."""
+"""Small files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ class Folder:
         path = self._path_of(location)
         self._file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._file_system.makeQualified(path)
+        self._temporary = False
         self.location: str = self._path.toString()
 
     def create(self) -> None:
@@ -28,6 +29,14 @@ class Folder:
             raise FileExistsError(self.location)
         self.create()
         self._file_system.deleteOnExit(self._path)
+        self._temporary = True
+
+    def discard(self) -> None:
+        """Remove now the folder that ``create_temporary`` made. No other can be removed."""
+        if not self._temporary:
+            raise PermissionError(f"{self.location} isn't a temporary folder of this run")
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
     def holds(self, name: str) -> bool:
         """Whether the file or folder ``name`` exists."""
@@ -39,11 +48,15 @@ class Folder:
         return [self._read(status.getPath()) for status in found or []]
 
     def write_text(self, name: str, text: str) -> None:
+        """Write the file ``name`` in UTF-8 so that it appears whole or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write the file ``name`` so that it appears whole or not at all."""
         draft = self._path_of(self._path, f".{uuid4().hex}.draft")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._file_system.rename(draft, self._path_of(self._path, name)):

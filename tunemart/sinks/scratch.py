@@ -1,21 +1,26 @@
 """Working storage in the folder that the cluster shares, ``spark.checkpoint.dir``.
 
 What is written here outlives any executor. Each scratch folder is new, and is removed when the
-application that made it ends.
+application that made it ends, or sooner if it belongs to a ``workspace``.
 """
 
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunemart.session import is_local, run_together
+from tunemart.session import default_settings, is_local, run_together
 from tunemart.sinks.folders import Folder
 from tunemart.sinks.warehouse import Warehouse
 
+# Otherwise a query's shuffle files stay until its plan happens to be garbage-collected.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
@@ -30,9 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder for this run."""
-    folder = Folder(spark, f"{shared_folder(spark)}/tunemart-{uuid4().hex}")
-    folder.create_temporary()
-    return folder.location
+    return _new_folder(spark).location
 
 
 def scratch_warehouse(spark: SparkSession, buckets: int | None = None) -> Warehouse:
@@ -46,11 +49,63 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache or a checkpoint, the copy serves column pruning and filters, and tells the
     planner its true size.
     """
-    location = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return _written(rows, scratch_folder(rows.sparkSession))
 
 
 def materialize_each(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` independent frames side by side."""
     return run_together(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
+class Workspace:
+    """The intermediate tables and files of one step. Open one with ``workspace``."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: list[Folder] = []
+
+    def folder(self) -> str:
+        """A new, empty folder that lasts as long as the workspace."""
+        self._folders.append(_new_folder(self._spark))
+        return self._folders[-1].location
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for a copy that lasts as long as the workspace."""
+        return _written(rows, self.folder())
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """``store`` the next state of a loop, and free all that was stored before it."""
+        stored = self.store(rows)
+        self.free(keep_last=1)
+        return stored
+
+    def free(self, keep_last: int = 0) -> None:
+        """Remove the workspace's folders, oldest first."""
+        while len(self._folders) > keep_last:
+            self._folders.pop(0).discard()
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A workspace that is freed when the block ends; ``materialize`` what must outlast it.
+
+    Each query within the block frees its shuffle files as it ends, so a chain of stored steps
+    needs the disk of its largest step rather than of all together.
+    """
+    work = Workspace(spark)
+    try:
+        with default_settings(spark, _FREE_SHUFFLES):
+            yield work
+    finally:
+        work.free()
+
+
+def _new_folder(spark: SparkSession) -> Folder:
+    folder = Folder(spark, f"{shared_folder(spark)}/tunemart-{uuid4().hex}")
+    folder.create_temporary()
+    return folder
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
