@@ -4,8 +4,17 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import as_tuples, assert_matches_sql, bag, data_files, final_plan, run_sql
+from tests.support import (
+    as_tuples,
+    assert_matches_sql,
+    bag,
+    data_files,
+    final_plan,
+    run_sql,
+    settings,
+)
 from tunemart.dataset import Dataset
+from tunemart.operators.joins import lookup_join
 from tunemart.plans import etl, layout, queries, sql
 from tunemart.plans.staging import Staged
 from tunemart.quality.constraints import duplicate_keys
@@ -51,6 +60,14 @@ def test_a_distributed_table_is_checked_without_a_shuffle(laid_out):
         assert "Exchange" not in final_plan(duplicate_keys(laid_out.read(table), table.key))
 
 
+def test_a_lookup_shuffles_no_side_that_is_distributed_by_its_key(spark, laid_out):
+    facts, songs = laid_out.read(SONGPLAYS), laid_out.read(SONGS).select("song_id", "title")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        keys = facts.select("songplay_id")
+        assert "Exchange" not in final_plan(lookup_join(facts, keys, keys.columns, "left_semi"))
+        assert final_plan(lookup_join(facts, songs, ["song_id"])).count("Exchange") == 1
+
+
 def test_bucket_skew_foretells_the_fullest_bucket(laid_out):
     written = Counter()
     for file in data_files(laid_out, SONGPLAYS):

@@ -11,7 +11,7 @@ from tunemart.dataset import Dataset
 from tunemart.operators import sequences
 from tunemart.operators.fanout import fanout_join
 from tunemart.operators.frames import spread
-from tunemart.operators.joins import lookup_join
+from tunemart.operators.joins import skewed_join
 from tunemart.operators.ranking import top_per_key
 from tunemart.operators.sequences import Sequences
 from tunemart.plans import star
@@ -69,7 +69,7 @@ def test_a_record_is_parsed_once_and_on_the_jvm(spark, data):
 
 
 def test_a_hot_join_key_is_split_even_between_aggregates_on_it(skewed):
-    joined = lookup_join(skewed, skewed.groupBy("key").count(), ["key"])
+    joined = skewed_join(skewed, skewed.groupBy("key").count(), ["key"])
     assert largest_share(joined) < 0.1
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("count"), F.max("id")))
 

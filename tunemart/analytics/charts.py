@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.clock import week_start
 from tunemart.functions.text import whole_degrees
-from tunemart.operators.joins import lookup_join
+from tunemart.operators.joins import lookup_join, skewed_join
 from tunemart.operators.ranking import top_overall, top_per_key
 from tunemart.plans import star
 from tunemart.sinks.scratch import materialize
@@ -24,18 +24,18 @@ def song_chart(events: DataFrame, catalogue: DataFrame, places: int = 100) -> Da
     only_title = F.when(F.count("*") == 1, F.min("title")).alias("title")
     songs = listings.groupBy("song_id").agg(only_title)
     namesakes = songs.groupBy("title").agg(F.min("song_id").alias("namesake"))
-    counted_as = lookup_join(songs, namesakes, ["title"]).selectExpr(
+    counted_as = skewed_join(songs, namesakes, ["title"]).selectExpr(
         "song_id", "coalesce(namesake, song_id) AS counted_as"
     )
-    counters = lookup_join(listings, counted_as.where("song_id = counted_as"), ["song_id"], "inner")
+    counters = skewed_join(listings, counted_as.where("song_id = counted_as"), ["song_id"], "inner")
     totals = (
-        lookup_join(star.plays(events), counters, star.BY_TITLE, "inner")
+        skewed_join(star.plays(events), counters, star.BY_TITLE, "inner")
         .select("counted_as", "user_id", "ts")
         .distinct()
         .groupBy("counted_as")
         .agg(F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners"))
     )
-    ranked = lookup_join(counted_as, totals, ["counted_as"], "inner")
+    ranked = skewed_join(counted_as, totals, ["counted_as"], "inner")
     chart = top_overall(ranked, [F.desc("plays"), "song_id"], places)
     titled = lookup_join(chart, star.unique_songs(catalogue), ["song_id"], "inner")
     return _with_artist_name(titled, catalogue).selectExpr(
@@ -60,7 +60,7 @@ def weekly_artists(events: DataFrame, catalogue: DataFrame, places: int = 20) ->
     returning = lookup_join(week_before, chart.select(*entry), entry, "left_semi")
     rivals = week_before.toDF("week_start", "rival", "rival_plays")
     previous = (
-        lookup_join(rivals, returning, ["week_start"], "inner")
+        skewed_join(rivals, returning, ["week_start"], "inner")
         .where("if(rival_plays = previous_plays, rival <= artist_id, rival_plays > previous_plays)")
         .groupBy(*entry, "previous_plays")
         .agg(F.count("*").cast("int").alias("previous_place"))
@@ -96,7 +96,7 @@ def release_decades(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     decade = F.when(F.col("year") > 0, _down_to_ten(F.col("year"))).alias("decade")
     songs = star.unique_songs(catalogue).select("song_id", decade)
     used = (
-        lookup_join(_recordings(events, catalogue), songs, ["song_id"], "inner")
+        skewed_join(_recordings(events, catalogue), songs, ["song_id"], "inner")
         .groupBy("decade")
         .agg(
             F.count_distinct("song_id").alias("played_songs"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tunemart.functions.clock import SECOND
 from tunemart.functions.events import has_time, is_play
 from tunemart.operators.frames import literal_rows, union_all
-from tunemart.operators.joins import lookup_join
+from tunemart.operators.joins import skewed_join
 from tunemart.operators.sequences import exact_median
 from tunemart.plans import star
 from tunemart.sinks.scratch import materialize
@@ -61,4 +61,4 @@ def _arrivals(events: DataFrame, stages: Mapping[str, Column]) -> Iterator[DataF
         )
         yield arrived
         waiting = arrived.selectExpr("user_id", "reached AS since")
-        eligible = lookup_join(events, waiting, ["user_id"], "inner").where("ts >= since")
+        eligible = skewed_join(events, waiting, ["user_id"], "inner").where("ts >= since")

@@ -10,7 +10,7 @@ from tunemart.functions.events import has_time
 from tunemart.functions.text import lower_case, normal_title
 from tunemart.operators.edit_distance import near_texts
 from tunemart.operators.graphs import component_roots
-from tunemart.operators.joins import lookup_join
+from tunemart.operators.joins import lookup_join, skewed_join
 from tunemart.operators.ranking import least_per_key
 from tunemart.plans import star
 
@@ -45,7 +45,7 @@ def normalized_matches(events: DataFrame, catalogue: DataFrame) -> DataFrame:
         .groupBy("normal_title")
         .agg(F.min("song_id").alias("song_id"), F.count_distinct("song_id").alias("candidates"))
     )
-    matched = lookup_join(missed, listed, ["normal_title"], "inner")
+    matched = skewed_join(missed, listed, ["normal_title"], "inner")
     return matched.select("song", "normal_title", "song_id", "candidates", "plays")
 
 
@@ -73,13 +73,13 @@ def artist_clusters(catalogue: DataFrame) -> DataFrame:
     name = F.trim(lower_case(F.col("artist_name"))).alias("name")
     credits = identified.select("artist_id", name).where("name != ''").distinct()
     first_ids = credits.groupBy("name").agg(F.min("artist_id").alias("b"))
-    links = lookup_join(credits, first_ids, ["name"]).selectExpr("artist_id AS a", "b")
+    links = skewed_join(credits, first_ids, ["name"]).selectExpr("artist_id AS a", "b")
     roots = component_roots(links)
 
     clustered = lookup_join(identified.select("artist_id").distinct(), roots, {"artist_id": "node"})
     members = clustered.selectExpr("artist_id", "coalesce(root, artist_id) AS cluster_id")
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("cluster_size"))
-    return lookup_join(members, sizes, {"cluster_id": "root"}).fillna({"cluster_size": 1})
+    return skewed_join(members, sizes, {"cluster_id": "root"}).fillna({"cluster_size": 1})
 
 
 def _missed(events: DataFrame, catalogue: DataFrame, *columns: str) -> DataFrame:

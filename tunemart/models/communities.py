@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.operators.joins import lookup_join
+from tunemart.operators.joins import skewed_join
 from tunemart.plans import star
 from tunemart.sinks.scratch import materialize
 
@@ -42,7 +42,7 @@ def listening_communities(events: DataFrame, min_gain: float = 0.01) -> DataFram
         F.expr("min_by(name, struct(-listeners, name))").alias("biggest"),
         F.count("*").alias("community_size"),
     )
-    return lookup_join(members, communities, ["community"]).selectExpr(
+    return skewed_join(members, communities, ["community"]).selectExpr(
         "name AS artist", "biggest AS community", "community_size", "listeners"
     )
 
@@ -54,7 +54,7 @@ def _links(counts: DataFrame) -> DataFrame:
     )
     for side in ("listener", "artist"):
         totals = weighted.groupBy(side).agg(F.sum("weight").alias(f"{side}_weight"))
-        links = lookup_join(links, totals, [side])
+        links = skewed_join(links, totals, [side])
     return links
 
 
@@ -63,9 +63,9 @@ def _best_communities(
 ) -> DataFrame:
     """For each node of ``side``, the community that it is linked to most beyond chance."""
     volumes = placed.groupBy("community").agg(F.sum("own_weight").alias("volume"))
-    offers = lookup_join(placed.select(other_side, "community"), volumes, ["community"])
+    offers = skewed_join(placed.select(other_side, "community"), volumes, ["community"])
     return (
-        lookup_join(links, offers, [other_side])
+        skewed_join(links, offers, [other_side])
         .withColumnRenamed(f"{side}_weight", "own_weight")
         .groupBy(side, "own_weight", "community", "volume")
         .agg(F.expr(f"sum(weight) - own_weight * (volume / {total})").alias("surplus"))

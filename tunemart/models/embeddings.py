@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.analytics.sessions import transition_counts
-from tunemart.operators.joins import lookup_join
+from tunemart.operators.joins import skewed_join
 from tunemart.operators.ranking import top_overall
 from tunemart.sinks.scratch import materialize
 
@@ -33,7 +33,7 @@ def title_vectors(events: DataFrame, passes: int = 3) -> DataFrame:
     signs = [f"2 * getbit(neighbour, {bit}) - 1 AS {name}" for bit, name in enumerate(_COORDINATES)]
     vectors = _summed(links.selectExpr("node", "weight", *signs))
     for _ in range(passes):
-        arriving = lookup_join(links, vectors, {"neighbour": "node"}, "inner")
+        arriving = skewed_join(links, vectors, {"neighbour": "node"}, "inner")
         vectors = _summed(arriving.withColumn("weight", F.try_divide("weight", "length")))
 
     unit = F.array(*[F.expr(f"float(try_divide({name}, length))") for name in _COORDINATES])
@@ -60,7 +60,7 @@ def _links(steps: DataFrame, titles: DataFrame) -> DataFrame:
         .union(titles.select("node", "node", F.lit(1)))
         .toDF("node", "neighbour", "weight")
     )
-    damped = lookup_join(both_ways, titles, {"neighbour": "node"})
+    damped = skewed_join(both_ways, titles, {"neighbour": "node"})
     return damped.selectExpr("node", "neighbour", "weight / pow(plays, 0.75) AS weight")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions.events import has_time
-from tunemart.operators.joins import lookup_join
+from tunemart.operators.joins import skewed_join
 from tunemart.operators.ranking import top_per_key
 from tunemart.operators.sequences import Sequences
 from tunemart.plans import star
@@ -35,7 +35,7 @@ def recommendations(events: DataFrame, cutoff: int, places: int = 10) -> DataFra
     heard = credited.select("user_id", "song").distinct()
     shelves = materialize(_shelves(heard, credited))
 
-    offers = lookup_join(_browsed(heard, shelves, places), _ranked(shelves), ["shelf", "rank"])
+    offers = skewed_join(_browsed(heard, shelves, places), _ranked(shelves), ["shelf", "rank"])
     scored = offers.groupBy("user_id", "song").agg(F.expr("max(weight * listeners) AS score"))
     unplayed = scored.join(heard, ["user_id", "song"], "left_anti")
     best = top_per_key(unplayed, ["user_id"], [F.desc("score"), "song"], places)
@@ -65,12 +65,12 @@ def _browsed(heard: DataFrame, shelves: DataFrame, places: int) -> DataFrame:
     sizes = shelves.groupBy("shelf").agg(
         F.count("*").alias("titles"), F.sum("listeners").alias("audience")
     )
-    tastes = lookup_join(heard, shelves, ["song"]).groupBy("user_id", "shelf").count()
+    tastes = skewed_join(heard, shelves, ["song"]).groupBy("user_id", "shelf").count()
     totals = heard.groupBy("user_id").agg(F.count("*").alias("total"))
     by_artist = F.when(is_all, 0.0).otherwise(F.expr("count / total / audience"))
     # Long shelves are browsed in stretches, so that a shared account's are spread over tasks.
     stretches = (
-        lookup_join(lookup_join(tastes, totals, ["user_id"]), sizes, ["shelf"])
+        skewed_join(skewed_join(tastes, totals, ["user_id"]), sizes, ["shelf"])
         .withColumn("weight", (by_artist + 1 / everyone) / 2)
         .withColumn("depth", F.least(F.col("count") + places, "titles"))
         .withColumn("start", F.expr(f"explode(sequence(1L, depth, {_RANKS_PER_ROW}L))"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.operators.frames import union_all
-from tunemart.operators.joins import lookup_join
+from tunemart.operators.joins import skewed_join
 from tunemart.operators.ranking import top_per_key
 from tunemart.sinks.scratch import materialize
 
@@ -26,20 +26,20 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int, tile_size: int = 12
     added by lookup. What remains of a long basket is cut into tiles that spread over the cluster.
     """
     support = memberships.groupBy("item").count().where(F.col("count") >= min_baskets)
-    frequent = lookup_join(memberships, support.select("item"), ["item"], "left_semi")
+    frequent = skewed_join(memberships, support.select("item"), ["item"], "left_semi")
     sizes = frequent.groupBy("basket").agg(F.count("*").alias("size"))
     long_baskets = materialize(sizes.where(F.col("size") > tile_size))
 
-    in_short = lookup_join(frequent, long_baskets.select("basket"), ["basket"], "left_anti")
+    in_short = skewed_join(frequent, long_baskets.select("basket"), ["basket"], "left_anti")
     counts = _count(_pairs_inside(_item_lists(in_short, "basket")))
     if not long_baskets.isEmpty():
-        in_long = materialize(lookup_join(frequent, long_baskets, ["basket"], "inner"))
+        in_long = materialize(skewed_join(frequent, long_baskets, ["basket"], "inner"))
         counts = _add_long_baskets(counts, in_long, min_baskets - 1, tile_size)
 
     pairs = counts.where(F.col("baskets") >= min_baskets)
     for side in "ab":
         named = support.withColumnRenamed("count", f"baskets_{side}")
-        pairs = lookup_join(pairs, named, {f"item_{side}": "item"})
+        pairs = skewed_join(pairs, named, {f"item_{side}": "item"})
     return pairs
 
 
@@ -49,13 +49,13 @@ def _add_long_baskets(
     """Add the long baskets to ``counts``, with each item held back from its ``hold`` longest."""
     longest_first = [F.desc("size"), F.desc("basket")]
     held = top_per_key(in_long, ["item"], longest_first, hold).select(*_MEMBERSHIP)
-    remaining = lookup_join(in_long, held, _MEMBERSHIP, "left_anti")
+    remaining = skewed_join(in_long, held, _MEMBERSHIP, "left_anti")
     met = materialize(_total(counts, _count(_tiled_pairs(remaining, tile_size))))
 
     def held_by(holder: str, partner: str) -> DataFrame:
-        offers = lookup_join(met.select(*_PAIR), held, {holder: "item"}, "inner")
+        offers = skewed_join(met.select(*_PAIR), held, {holder: "item"}, "inner")
         partner_is_there = {"basket": "basket", partner: "item"}
-        return lookup_join(offers, in_long.select(*_MEMBERSHIP), partner_is_there, "left_semi")
+        return skewed_join(offers, in_long.select(*_MEMBERSHIP), partner_is_there, "left_semi")
 
     looked_up = union_all([held_by(*_PAIR), held_by(*reversed(_PAIR))]).distinct()
     return _total(met, _count(looked_up))
@@ -69,7 +69,7 @@ def _tiled_pairs(memberships: DataFrame, tile_size: int) -> DataFrame:
         "basket", "explode(sequence(0, tile - 1)) AS tile", "items AS visitors"
     )
     across = (
-        lookup_join(visiting, tiles, ["basket", "tile"], "inner")
+        skewed_join(visiting, tiles, ["basket", "tile"], "inner")
         .hint("rebalance")
         .selectExpr("explode(items) AS item", "visitors")
         .selectExpr("item", "explode(visitors) AS visitor")

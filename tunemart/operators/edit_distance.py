@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.operators.joins import lookup_join
+from tunemart.operators.joins import skewed_join
 
 
 def near_texts(
@@ -38,7 +38,7 @@ def near_texts(
     ]
     sought = _with_segment_keys(left, left_text, moved, len(segments))
     offered = _with_segment_keys(right, right_text, in_place, len(segments))
-    pairs = lookup_join(sought, offered, [block, "segment_key"], "inner").drop("segment_key")
+    pairs = skewed_join(sought, offered, [block, "segment_key"], "inner").drop("segment_key")
     distance = F.levenshtein(left_text, right_text, max_distance)
     return pairs.withColumn("distance", distance).where("distance >= 0").distinct()
 

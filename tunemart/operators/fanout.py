@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tunemart.operators.joins import lookup_join
+from tunemart.operators.joins import lookup_join, skewed_join
 from tunemart.sinks.scratch import materialize
 
 # A key that the table repeats more often is dealt out into tiles of a quarter as many rows.
@@ -24,7 +24,7 @@ def fanout_join(rows: DataFrame, table: DataFrame, on: Mapping[str, str]) -> Dat
     repeats = table.select(*keys).dropna().groupBy(*keys).count()
     crowded = repeats.where(f"count > {MOST_REPEATS}")
     if crowded.isEmpty():
-        return lookup_join(rows, table, on)
+        return skewed_join(rows, table, on)
 
     tiles = materialize(crowded.selectExpr(*keys, f"ceil(4 * count / {MOST_REPEATS}) AS _tiles"))
     # Stored, the random tiles are the same for every attempt of a task.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.operators.joins import lookup_join
+from tunemart.operators.joins import lookup_join, skewed_join
 from tunemart.sinks.scratch import materialize
 
 _ITERATIONS_PER_PLAN = 5
@@ -40,14 +40,14 @@ def _only_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the least node in its neighbourhood."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    attached = lookup_join(edges, least, {"root": "node"})
+    attached = skewed_join(edges, least, {"root": "node"})
     return attached.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    attached = lookup_join(edges, least, ["node"])
+    attached = skewed_join(edges, least, ["node"])
     return attached.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 
@@ -76,7 +76,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         if done and done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
         scores = (
-            lookup_join(flows, scores, {"source": "id"}, "inner")
+            skewed_join(flows, scores, {"source": "id"}, "inner")
             .groupBy(F.col("target").alias("id"))
             .agg(F.expr("sum(share * score)").alias("score"))
         )
@@ -88,12 +88,12 @@ def _flows(nodes: DataFrame, edges: DataFrame, damping: float, even: float) -> D
 
     The pool is given in advance the ``pooled`` part of whatever a node is given.
     """
-    along_edges = lookup_join(edges, nodes, {"source": "node"}).select(
+    along_edges = skewed_join(edges, nodes, {"source": "node"}).select(
         "id", "target", damping * F.col("weight") / F.col("total")
     )
     from_pool = nodes.select(F.lit(_POOL), "node", F.lit(even))
     named = along_edges.union(from_pool).toDF("source", "node", "share")
-    to_nodes = lookup_join(named, nodes, ["node"]).withColumnRenamed("id", "target")
+    to_nodes = skewed_join(named, nodes, ["node"]).withColumnRenamed("id", "target")
     to_pool = to_nodes.groupBy("source", F.lit(_POOL).alias("target")).agg(
         F.expr("sum(share * pooled)").alias("share")
     )

@@ -36,8 +36,7 @@ def lookup_join(
 
 def skewed_join(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left") -> DataFrame:
     """A ``lookup_join`` whose hot keys can be split even next to an aggregate on its key."""
-    keyed = table.where(" AND ".join(f"`{name}` IS NOT NULL" for name in _pairs(on).values()))
-    return _join(rows, keyed, on, how, "<=>")
+    return _join(rows, _keyed(table, on), on, how, "<=>")
 
 
 def broadcast_if_few(table: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
@@ -52,14 +51,14 @@ def with_key_in(
     rows: DataFrame, keys: DataFrame, on: JoinKeys, nulls_match: bool = False
 ) -> DataFrame:
     """The ``rows`` whose key occurs in ``keys``; either side may repeat a key at will."""
-    return lookup_join(rows, _distinct_keys(keys, on), on, "left_semi", nulls_match)
+    return _filtered(rows, keys, on, "left_semi", nulls_match)
 
 
 def without_key_in(
     rows: DataFrame, keys: DataFrame, on: JoinKeys, nulls_match: bool = False
 ) -> DataFrame:
     """The ``rows`` whose key doesn't occur in ``keys``; either side may repeat a key at will."""
-    return lookup_join(rows, _distinct_keys(keys, on), on, "left_anti", nulls_match)
+    return _filtered(rows, keys, on, "left_anti", nulls_match)
 
 
 def unseen(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -85,5 +84,12 @@ def _pairs(on: JoinKeys) -> Mapping[str, str]:
     return on if isinstance(on, Mapping) else {name: name for name in on}
 
 
-def _distinct_keys(keys: DataFrame, on: JoinKeys) -> DataFrame:
-    return keys.select(*_pairs(on).values()).distinct()
+def _filtered(
+    rows: DataFrame, keys: DataFrame, on: JoinKeys, how: str, nulls_match: bool
+) -> DataFrame:
+    different = keys.select(*_pairs(on).values()).distinct()
+    return _join(rows, different if nulls_match else _keyed(different, on), on, how, "<=>")
+
+
+def _keyed(table: DataFrame, on: JoinKeys) -> DataFrame:
+    return table.where(" AND ".join(f"`{name}` IS NOT NULL" for name in _pairs(on).values()))

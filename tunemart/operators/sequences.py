@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tunemart.operators.joins import lookup_join
+from tunemart.operators.joins import skewed_join
 from tunemart.operators.ranking import with_range_number
 from tunemart.sinks.scratch import materialize
 
@@ -54,7 +54,7 @@ class Sequences:
         slice_rows = f"greatest({LONGEST_UNCUT} / 4, _size / {_MAX_SLICES}, 1)"
         stride = f"int(least({slice_rows}, {_SAMPLES_PER_SLICE}))"
         cuts = (
-            lookup_join(rows.select(*keys, *order), long_keys, keys, "inner")
+            skewed_join(rows.select(*keys, *order), long_keys, keys, "inner")
             .where(f"rand(0) * {slice_rows} < {stride}")
             .groupBy(*keys, "_size")
             .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_sample"))
@@ -108,7 +108,7 @@ class Sequences:
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of its key's cuts before the row, and ``_is_cut``."""
         placed = with_range_number(
-            lookup_join(rows, self.cuts, self.keys),
+            skewed_join(rows, self.cuts, self.keys),
             "_slice",
             F.struct(*self.order),
             F.col("_cuts"),
@@ -135,7 +135,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     counts = known.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
     ranked = Sequences.of(known, keys, [value]).with_running_sum(counts, "_up_to", F.col("_rows"))
     sizes = known.groupBy(*keys).agg(F.count("*").alias("_size"))
-    middle = lookup_join(ranked, sizes, keys, "inner").where(
+    middle = skewed_join(ranked, sizes, keys, "inner").where(
         "_size BETWEEN 2 * (_up_to - _rows) AND 2 * _up_to"
     )
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))

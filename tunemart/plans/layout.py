@@ -13,7 +13,7 @@ from tunemart.functions.keys import key_text
 from tunemart.operators.fanout import fanout_join
 from tunemart.operators.frames import union_all
 from tunemart.operators.interleave import with_z_value
-from tunemart.operators.joins import lookup_join
+from tunemart.operators.joins import lookup_join, skewed_join
 from tunemart.plans import star
 from tunemart.sinks.scratch import materialize_each
 from tunemart.sinks.warehouse import Warehouse
@@ -108,7 +108,7 @@ def wide_songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     listings = catalogue.selectExpr("title AS song", "song_id", "artist_id")
     # Once stored, these have known sizes, and the plays aren't shuffled for one that is small.
     described, users = materialize_each(
-        lookup_join(lookup_join(listings, songs, ["song_id"]), artists, ["artist_id"]),
+        skewed_join(skewed_join(listings, songs, ["song_id"]), artists, ["artist_id"]),
         star.latest_user_states(events).selectExpr("user_id", "gender", "level AS current_level"),
     )
     played = lookup_join(star.plays(events).drop("gender"), users, ["user_id"])

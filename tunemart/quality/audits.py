@@ -15,7 +15,7 @@ from tunemart.functions.clock import utc_date
 from tunemart.functions.keys import songplay_key
 from tunemart.operators.fanout import fanout_join
 from tunemart.operators.frames import union_all
-from tunemart.operators.joins import lookup_join
+from tunemart.operators.joins import skewed_join
 from tunemart.plans import star
 from tunemart.sinks.scratch import materialize
 from tunemart.sinks.warehouse import Warehouse
@@ -38,7 +38,7 @@ def key_collisions(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
     shared = keyed.groupBy("songplay_id").count().where("count > 1").drop("count")
     return (
-        lookup_join(keyed, shared, ["songplay_id"], "left_semi")
+        skewed_join(keyed, shared, ["songplay_id"], "left_semi")
         .groupBy("songplay_id")
         .agg(
             F.count("*").alias("events"),
@@ -94,7 +94,7 @@ def daily_reconciliation(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     played = star.plays(events).groupBy(utc_date("ts").alias("play_date"), "song").count()
     listings = catalogue.groupBy("title").agg(F.count("*").alias("matches"))
     return (
-        lookup_join(played, listings, star.BY_TITLE)
+        skewed_join(played, listings, star.BY_TITLE)
         .groupBy("play_date")
         .agg(
             F.sum("count").alias("plays"),

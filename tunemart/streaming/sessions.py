@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.clock import MINUTE, instant
 from tunemart.functions.events import has_time
-from tunemart.operators.joins import lookup_join
+from tunemart.operators.joins import skewed_join
 from tunemart.plans import star
 from tunemart.sinks.warehouse import BATCH, Warehouse
 from tunemart.streaming.job import StreamJob
@@ -68,7 +68,7 @@ def _within_reach(changes: DataFrame, spans: DataFrame, silence: int) -> DataFra
     reach = spans.groupBy("user_id").agg(
         F.min("first_ts").alias("new_from"), F.max("last_ts").alias("new_to")
     )
-    recent = lookup_join(changes.where(F.col("last_ts") >= earliest), reach, ["user_id"], "inner")
+    recent = skewed_join(changes.where(F.col("last_ts") >= earliest), reach, ["user_id"], "inner")
     return _standing(recent.where(f"greatest(new_from - last_ts, first_ts - new_to) <= {silence}"))
 
 
