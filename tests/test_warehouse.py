@@ -1,10 +1,12 @@
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from tests.support import as_tuples, data_files, stopping_at
 from tunemart.session import default_settings
-from tunemart.sinks.scratch import materialize
+from tunemart.sinks.folders import Folder
+from tunemart.sinks.scratch import materialize, workspace
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.tables import Table
 
@@ -108,6 +110,21 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_workspace_keeps_one_state_of_a_loop_and_nothing_after_its_block(spark):
+    with workspace(spark) as work:
+        rows, files = spark.range(1, numPartitions=1), []
+        for _ in range(3):
+            rows = work.advance(rows.selectExpr("id + 1 AS id"))
+            files += [Path(file.removeprefix("file:")) for file in rows.inputFiles()]
+        assert ids(rows) == [3] and [file.exists() for file in files] == [False, False, True]
+    assert not files[-1].exists()
+
+
+def test_a_folder_that_the_run_did_not_make_cannot_be_discarded(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).discard()
+
+
 def test_overlapping_default_settings_end_with_the_last_block(spark):
     name = "spark.sql.parquet.outputTimestampType"
     wanted = {name: "TIMESTAMP_MILLIS", "spark.sql.session.timeZone": "Asia/Tokyo"}

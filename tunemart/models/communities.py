@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tunemart.operators.joins import skewed_join
 from tunemart.plans import star
-from tunemart.sinks.scratch import materialize
+from tunemart.sinks.scratch import Workspace, materialize
 
 
 def listening_communities(events: DataFrame, min_gain: float = 0.01) -> DataFrame:
@@ -28,11 +28,11 @@ def listening_communities(events: DataFrame, min_gain: float = 0.01) -> DataFram
     links = materialize(_links(counts))
     total = links.agg(F.sum("weight")).first()[0] or 1
     alone = links.selectExpr("artist", "artist AS community", "artist_weight AS own_weight")
-    artists = alone.distinct()
+    artists, states = alone.distinct(), Workspace(events.sparkSession)
     modularity, gain = 0.0, min_gain
     while gain >= min_gain:
         listeners = _best_communities(links, "listener", artists, "artist", total)
-        artists = materialize(_best_communities(links, "artist", listeners, "listener", total))
+        artists = states.advance(_best_communities(links, "artist", listeners, "listener", total))
         reached = (artists.agg(F.sum("surplus")).first()[0] or 0.0) / total
         modularity, gain = reached, reached - modularity
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.operators.joins import lookup_join, skewed_join
-from tunemart.sinks.scratch import materialize
+from tunemart.sinks.scratch import Workspace, materialize
 
 _ITERATIONS_PER_PLAN = 5
 _POOL = -1
@@ -20,9 +20,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     takes a logarithmic number of passes even on a chain.
     """
     oriented = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    edges = materialize(oriented.where("node != root").distinct())
+    states = Workspace(links.sparkSession)
+    edges = states.advance(oriented.where("node != root").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = states.advance(_small_star(_large_star(edges)))
     return edges
 
 
@@ -72,9 +73,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     # The start is what a pool that holds the whole score passes on.
     scores = flows.where(F.col("source") == _POOL).selectExpr("target AS id", "share AS score")
+    states = Workspace(nodes.sparkSession)
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores)
+            scores = states.advance(scores)
         scores = (
             skewed_join(flows, scores, {"source": "id"}, "inner")
             .groupBy(F.col("target").alias("id"))

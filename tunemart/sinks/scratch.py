@@ -58,7 +58,7 @@ def materialize_each(*frames: DataFrame) -> list[DataFrame]:
 
 
 class Workspace:
-    """The intermediate tables and files of one step. Open one with ``workspace``."""
+    """The intermediate results of one step or loop, which can be freed before the run ends."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
