@@ -94,7 +94,7 @@ def test_banding_finds_nearly_all_pairs_that_lie_just_on_the_threshold(spark):
     starts = [100 * pair + shift for pair in range(500) for shift in (0, 4)]
     sets = [range(start, start + 12) for start in starts] + [range(-20, 0)] * 9
     rows = memberships(spark, sets, "owner", "item")
-    found = set(as_tuples(similar_sets(rows, Fraction(1, 2), tile_size=2, exact_up_to=0)))
+    found = set(as_tuples(similar_sets(rows, Fraction(1, 2), tile_size=2)))
     barely = {(n, n + 1, 8, 0.5) for n in range(0, 1000, 2)}
     equal = {(a, b, 20, 1.0) for a, b in combinations(range(1000, 1009), 2)}
     assert equal <= found <= equal | barely
@@ -102,7 +102,7 @@ def test_banding_finds_nearly_all_pairs_that_lie_just_on_the_threshold(spark):
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)], ids=str)
-def test_similar_sets_misses_no_pair(spark, chance, threshold):
+def test_similar_sets_of_all_sizes_equal_brute_force(spark, chance, threshold):
     themes = [range(6), range(14), range(8, 40), range(900)]
     sets = [
         {item for item in chance.choice(themes) if chance.random() < share}

@@ -49,3 +49,9 @@ def test_a_heavy_key_is_found_among_many_rare_ones_and_nulls(spark):
     key = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 WHEN id % 3 > 0 THEN id END"
     rows = spark.range(50_000).selectExpr(f"{key} AS key")
     assert as_tuples(sketches.heavy_keys(rows, ("key",))) == [("key", "-1", 500, 50_000)]
+
+
+def test_similar_listeners_are_exact_pairs_and_nearly_all_of_them(spark, folder):
+    found = as_tuples(queries.approx_similar_listeners(spark, folder))
+    exact = set(as_tuples(run_sql(folder, sql.SIMILAR_LISTENERS)))
+    assert set(found) <= exact and len(set(found)) == len(found) >= 0.95 * len(exact)

@@ -175,6 +175,6 @@ def approx_similar_listeners(spark: SparkSession, folder: str) -> DataFrame:
     """Find the pairs of users who play largely the same artists.
 
     Users with at least ten artists are a pair if they share half of all the artists that either
-    plays. On large data, under 1% of the pairs are missed.
+    plays. Under 1% of the pairs are missed on average; those returned are exact.
     """
     return audience.similar_listeners(Dataset(spark, folder).events())

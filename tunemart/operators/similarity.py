@@ -1,14 +1,9 @@
 """A Jaccard similarity self-join that never gathers a set and never joins on a popular item.
 
-Sets meet at a few places each, sizes and fixed-width bitmaps dismiss most meetings inside the join
-(Sandes, Teodoro and Melo, "Bitmap Filter", 2017), and the rest is counted exactly. The places are
-of one of two kinds:
-
-- A set's rarest items, one of which two similar sets must share (Xiao, Wang, Lin and Yu,
-  "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008). No pair is lost, but the
-  meetings grow faster than the input.
-- Bands of MinHash values (Broder, 1997), at which unlike sets all but never meet. This is for
-  large inputs, and misses under 1% of the pairs.
+Sets meet at bands of their MinHash values (Broder, 1997), which unlike sets all but never share.
+Sizes and fixed-width bitmaps dismiss most meetings inside the join (Sandes, Teodoro and Melo,
+"Bitmap Filter", 2017), and the rest is counted exactly. At every size of input, under 1% of the
+pairs that lie just on the threshold are missed, and fewer of those above it.
 """
 
 from __future__ import annotations
@@ -16,52 +11,44 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.operators.joins import lookup_join
-from tunemart.sinks.scratch import materialize
+from tunemart.operators.joins import lookup_join, skewed_join
+from tunemart.sinks.scratch import materialize, workspace
 
 _WORDS = [f"word_{number}" for number in range(8)]
-_CLASSES_PER_DOUBLING = 8
 
-_HASHES_PER_BAND = 5
-_MISS_RATE = 0.01
-_ITEMS_PER_SHARD = 10_000
+# A band takes one MinHash value from each of up to five groups. The size of a group is prime, so
+# its square of bands can be formed such that no two have more than one value in common.
+_GROUPS = 5
+_GROUP_SIZE = 19
+# How many bands a pair on the threshold shares on average.
+_EXPECTED_MEETINGS = 8
 
 
 def similar_sets(
-    memberships: DataFrame,
-    threshold: Fraction,
-    min_size: int = 1,
-    tile_size: int = 1024,
-    exact_up_to: int = 10_000_000,
+    memberships: DataFrame, threshold: Fraction, min_size: int = 1, tile_size: int = 1024
 ) -> DataFrame:
     """The pairs ``owner_a`` < ``owner_b`` with their exact ``shared`` items and ``similarity``.
 
     ``memberships`` holds each non-null (owner, item) once. Pairs below ``threshold`` and sets
-    below ``min_size`` are left out. Up to ``exact_up_to`` memberships, no other pair is. The sets
-    at one place are cut into tiles of about ``tile_size``, so a crowd is compared in many tasks.
+    below ``min_size`` are left out. The sets at one band are cut into tiles of about
+    ``tile_size``, so a crowd is compared in many tasks.
     """
-    popularity = memberships.groupBy("item").agg(F.count("*").alias("crowd"))
-    commonness = F.floor(F.log2("crowd") * _CLASSES_PER_DOUBLING).alias("commonness")
-    rated = materialize(lookup_join(memberships, popularity, ["item"]).select("*", commonness))
-    profiles = _profiles(rated, threshold).where(F.col("size") >= min_size)
-    if rated.count() <= exact_up_to:
-        visits = _at_rare_items(rated, profiles)
-    else:
-        visits = _at_bands(rated, materialize(profiles), threshold)
-    candidates = _candidates(*visits, threshold, tile_size)
-
-    items = rated.select("owner", "item")
-    of_smaller = lookup_join(candidates, items, {"other_owner": "owner"}, "inner")
-    overlaps = (
-        lookup_join(of_smaller, items, ["owner", "item"], "left_semi")
-        .groupBy("owner", "other_owner", "both_sizes")
-        .agg(F.count("*").alias("shared"))
-    )
-    union_size = F.col("both_sizes") - F.col("shared")
-    return overlaps.where(_at_least(F.col("shared"), threshold, union_size)).select(
+    with workspace(memberships.sparkSession) as work:
+        items = work.store(memberships.select("owner", "item"))
+        profiles = work.store(_profiles(items).where(F.col("size") >= min_size))
+        candidates = _candidates(_visits(profiles, threshold), threshold, tile_size)
+        of_smaller = lookup_join(candidates, items, {"other_owner": "owner"}, "inner")
+        overlaps = (
+            lookup_join(of_smaller, items, ["owner", "item"], "left_semi")
+            .groupBy("owner", "other_owner", "both_sizes")
+            .agg(F.count("*").alias("shared"))
+        )
+        union_size = F.col("both_sizes") - F.col("shared")
+        similar = materialize(overlaps.where(_at_least(F.col("shared"), threshold, union_size)))
+    return similar.select(
         F.least("owner", "other_owner").alias("owner_a"),
         F.greatest("owner", "other_owner").alias("owner_b"),
         "shared",
@@ -69,77 +56,41 @@ def similar_sets(
     )
 
 
-def _profiles(rated: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per owner: size, bitmap, and how common the rarest item shared with a match can be.
-
-    Items are ordered only by class of commonness, of which there are a few hundred at most, so
-    the window here is small for a set of any size.
-    """
-    bit = f"pmod(xxhash64(item), {64 * len(_WORDS)})"
-    classes = rated.groupBy("owner", "commonness").agg(
-        F.count("*").alias("items"),
+def _profiles(items: DataFrame) -> DataFrame:
+    """Per owner: size, bitmap and MinHash values, all from one aggregate with a map side."""
+    bit = f"pmod(hashed, {64 * len(_WORDS)})"
+    minima = ", ".join(f"min(hash(hashed, {seed}))" for seed in range(_GROUPS * _GROUP_SIZE))
+    hashed = items.withColumn("hashed", F.xxhash64("item"))
+    return hashed.groupBy("owner").agg(
+        F.count("*").alias("size"),
+        F.expr(f"array({minima})").alias("minima"),
         *[
             F.expr(f"bit_xor(if({bit} DIV 64 = {n}, shiftleft(1L, {bit} % 64), 0L))").alias(word)
             for n, word in enumerate(_WORDS)
         ],
     )
-    owner = Window.partitionBy("owner")
-    counted = classes.withColumns(
-        {
-            "size": F.sum("items").over(owner),
-            "from_here": F.sum("items").over(owner.orderBy(F.desc("commonness"))),
-        }
-    )
-
-    def reach(overlap: Fraction) -> Column:
-        enough_left = _at_least(F.col("from_here"), overlap, F.col("size"))
-        return F.max(F.when(enough_left, F.col("commonness")))
-
-    return counted.groupBy("owner", "size").agg(
-        reach(threshold).alias("reach_as_larger"),
-        reach(2 * threshold / (1 + threshold)).alias("reach_as_smaller"),
-        *[F.bit_xor(word).alias(word) for word in _WORDS],
-    )
-
-
-def _at_rare_items(rated: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The places that each set visits as the larger, and as the smaller, of a pair."""
-    visits = lookup_join(rated, profiles, ["owner"], "inner").withColumnRenamed("item", "place")
-    return (
-        visits.where("commonness <= reach_as_larger"),
-        visits.where("commonness <= reach_as_smaller"),
-    )
 
 
-def _at_bands(
-    rated: DataFrame, profiles: DataFrame, threshold: Fraction
-) -> tuple[DataFrame, DataFrame]:
-    """The same for MinHash bands, without the places that only one set visits."""
-    bands = math.ceil(-math.log(_MISS_RATE) / threshold**_HASHES_PER_BAND)
-    shard = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / _ITEMS_PER_SHARD))
-    least = [F.min(F.xxhash64("seed", F.lit(number))) for number in range(_HASHES_PER_BAND)]
-    # A set's items are brought together first, so that only their minima are shuffled per band.
-    placed = materialize(
-        lookup_join(rated, profiles, ["owner"], "inner")
-        .repartition("owner", shard)
-        .selectExpr("owner", "xxhash64(item) AS hashed")
-        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .withColumn("seed", F.xxhash64("hashed", "band"))
-        .groupBy("owner", "band")
-        .agg(F.xxhash64(*least).alias("place"))
+def _visits(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set at every ``place``, a band's value, that it has in common with another set."""
+    needed = {n: math.ceil(_EXPECTED_MEETINGS / threshold**n) for n in range(1, _GROUPS + 1)}
+    width = max(n for n, bands in needed.items() if n == 1 or bands <= _GROUP_SIZE**2)
+    values = ", ".join(
+        f"minima[{n * _GROUP_SIZE} + (band + {n} * (band DIV {_GROUP_SIZE})) % {_GROUP_SIZE}]"
+        for n in range(width)
     )
+    placed = profiles.selectExpr("*", f"explode(sequence(0, {needed[width] - 1})) AS band")
+    placed = placed.selectExpr("owner", f"xxhash64(band, {values}) AS place")
     crowds = placed.groupBy("place").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    visits = lookup_join(lookup_join(placed, crowds, ["place"], "inner"), profiles, ["owner"])
-    return visits, visits
+    visits = skewed_join(placed, crowds, ["place"], "inner")
+    return lookup_join(visits, profiles.drop("minima"), ["owner"], "inner")
 
 
-def _candidates(
-    as_larger: DataFrame, as_smaller: DataFrame, threshold: Fraction, tile_size: int
-) -> DataFrame:
+def _candidates(visits: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame:
     """Each larger ``owner`` and smaller ``other_owner`` that meet, and that no filter parts."""
     profile, tiles = ["owner", "size", *_WORDS], f"ceil(crowd / {tile_size})"
-    larger = as_larger.selectExpr("place", f"explode(sequence(0, {tiles} - 1)) AS tile", *profile)
-    smaller = as_smaller.selectExpr(
+    larger = visits.selectExpr("place", f"explode(sequence(0, {tiles} - 1)) AS tile", *profile)
+    smaller = visits.selectExpr(
         "place",
         f"pmod(xxhash64(owner), {tiles}) AS tile",
         *[f"{name} AS other_{name}" for name in profile],
