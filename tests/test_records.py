@@ -163,3 +163,13 @@ def test_key_drift_counts_the_last_value_of_each_top_level_key(spark):
         ("", "array", 1, False),
         ("n", "null", 1, False),
     }
+
+
+@pytest.mark.parametrize("depth", [1, 17, 100])
+def test_keys_after_a_deeply_nested_value_load_as_written(spark, depth):
+    deep = '{"a": [1.0, "]", ' * depth + "{}" + "]}" * depth
+    raw = f'{{"deep": {deep}, "a": 12.50, "b": 0.0001, "client": {{"deep": {deep}, "ts": 5}}}}'
+    table = Table("t", "deep string, a string, b string, ts bigint")
+    paths = paths_by_name(table) | {"ts": ("client", "ts")}
+    parsed = parse_records(tuples_frame(spark, [(raw,)], "raw"), table, paths)
+    assert parsed.collect() == [(deep, "12.50", "0.0001", 5, "accepted", None)]

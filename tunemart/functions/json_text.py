@@ -21,19 +21,9 @@ _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 # Enough to step over a string that is known, or checked later, to be valid.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
-_VERBATIM_DEPTH = 16
-
-
-def _bracketed(depth: int) -> str:
-    """A pattern for an object or array that nests at most ``depth`` deep."""
-    deeper = f"|{_bracketed(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING}{deeper})*+[\]}}]'
-
-
-_NEXT_MEMBER = (
-    rf"\G\s*[\[{{,]\s*(?:{_STRING}\s*:\s*)?+"
-    rf'({_STRING}|[^\s,\[\]{{}}"]++|{_bracketed(_VERBATIM_DEPTH)})'
-)
+# All up to the next bracket or comma that isn't within a string, and that mark.
+_UP_TO_MARK = rf'\G(?:[^"\[\]{{}},]++|{_STRING})*+[\[\]{{}},]'
+_MEMBER_VALUE = rf"(?s)\A\s*+(?:{_STRING}\s*:\s*)?+(.*\S)"
 _NEXT_SCALAR = rf'\G((?:[^"0-9-]++|{_STRING}\s*+:)*+)(?:("){_STRING_BODY}"|{NUMBER})'
 
 
@@ -50,11 +40,29 @@ def has_trailing_text(text: Column) -> Column:
 
 
 def spellings(text: Column) -> Column:
-    """The characters that spell each value of a valid object or array, in order.
-
-    The list ends before a value that is nested more than ``_VERBATIM_DEPTH`` deep.
-    """
-    return F.regexp_extract_all(text, F.lit(_NEXT_MEMBER), 1)
+    """The characters that spell each value of a valid object or array, in order, at any depth."""
+
+    def note_border(scan: Column, token: Column) -> Column:
+        """Count brackets; the outermost two, and the commas just within them, border members."""
+        mark = F.substring(token, -1, 1)
+        depth = scan["depth"] + F.when(mark == ",", 0).when(mark.isin("[", "{"), 1).otherwise(-1)
+        read = scan["read"] + F.length(token)
+        outer = scan["depth"] + depth <= 2
+        borders = F.when(outer, F.array_append(scan["borders"], read)).otherwise(scan["borders"])
+        return F.struct(depth.alias("depth"), read.alias("read"), borders.alias("borders"))
+
+    def values(found: Column) -> Column:
+        def between(start: Column, number: Column) -> Column:
+            length = F.get(found["borders"], number + 1) - start - 1
+            return F.regexp_extract(F.substr(found["text"], start + 1, length), _MEMBER_VALUE, 1)
+
+        return F.filter(F.transform(found["borders"], between), lambda value: value != "")
+
+    tokens = F.regexp_extract_all(text, F.lit(_UP_TO_MARK), 0)
+    start = F.expr("struct(0 AS depth, 0 AS read, CAST(array() AS array<int>) AS borders)")
+    borders = F.aggregate(tokens, start, note_border)["borders"]
+    # As the one element of an array, text and borders are computed once rather than per member.
+    return F.transform(F.array(F.struct(text.alias("text"), borders.alias("borders"))), values)[0]
 
 
 def last_index(keys: Column | str, key: Column | str) -> Column:
