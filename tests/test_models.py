@@ -132,6 +132,18 @@ def test_a_forecast_is_made_however_little_there_is_to_learn_from(spark, tmp_pat
     assert len(hours) == 336 and hours.forecast.between(0, 1).all()
 
 
+def test_old_weeks_move_the_forecast_and_a_stray_clock_hardly_does(spark, tmp_path):
+    def weekly_total(name: str, weeks_back: list[int]) -> float:
+        plays = [play(ts=CUTOFF - weeks * 168 * HOUR) for weeks in weeks_back]
+        folder = write_dataset(tmp_path / name, {"staging_events": plays})
+        return queries.forecast_hourly_plays(spark, folder).toPandas().forecast.sum() / 2
+
+    steady = [*range(1, 21)] * 10
+    gain = 100 * 0.9**20 / sum(0.9**weeks for weeks in range(1, 21))
+    assert weekly_total("stray", [*steady, 2_000]) == pytest.approx(10)
+    assert weekly_total("busy", steady + [20] * 100) == pytest.approx(10 + gain)
+
+
 @pytest.fixture(scope="module")
 def without_the_future(ordinary, tmp_path_factory) -> str:
     events = run_sql(ordinary, f"FROM staging_events WHERE ts < {CUTOFF}").to_pylist()

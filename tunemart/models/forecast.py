@@ -1,4 +1,4 @@
-"""Forecasting plays per hour from the rhythm of recent weeks."""
+"""Forecasting plays per hour from the rhythm of past weeks."""
 
 from __future__ import annotations
 
@@ -8,66 +8,84 @@ from pyspark.sql import functions as F
 from tunemart.functions.clock import HOUR, instant
 from tunemart.functions.events import has_time
 from tunemart.plans import star
+from tunemart.sinks.scratch import materialize
 
 _WEEK = 7 * 24
 _WEEKLY_DECAY = 0.9
+# The log counts as kept from the hour in which this share of the weighted plays is reached, so
+# that a few stray early clocks don't make silent weeks of all the time since.
+_STRAY_SHARE = 0.001
 
 
-def hourly_forecast(
-    events: DataFrame, cutoff: int, horizon: int = 2 * _WEEK, history: int = 12 * _WEEK
-) -> DataFrame:
+def hourly_forecast(events: DataFrame, cutoff: int, horizon: int = 2 * _WEEK) -> DataFrame:
     """For ``horizon`` hours from the cutoff: the ``forecast`` of plays, and the ``actual`` number.
 
-    The forecast is learned from up to ``history`` hours before the cutoff. Plays are counted per
-    hour in one pass; every later step works on those ``history + horizon`` rows.
+    The forecast is learned from all plays before the cutoff, each week weighing less than the
+    next. Plays are counted per hour in one pass; later steps see only the hours that have any.
     """
-    in_view = F.col("ts").between(cutoff - history * HOUR, cutoff + horizon * HOUR - 1)
-    counts = (
+    counts = materialize(
         star.plays(events)
-        .where(has_time() & in_view)
+        .where(has_time() & (F.col("ts") < cutoff + horizon * HOUR))
         .groupBy(F.floor((F.col("ts") - cutoff) / HOUR).alias("hour"))
-        .count()
-    )
-    calendar = events.sparkSession.range(-history, horizon, numPartitions=1).toDF("hour")
-    hours = calendar.join(counts, "hour", "left").selectExpr(
-        "hour", "zeroifnull(count) AS plays", f"pmod(hour, {_WEEK}) AS slot"
+        .agg(F.count("*").alias("plays"))
     )
+    slots = _with_forecast(_weekly_slots(counts.where("hour < 0")))
+    hours = events.sparkSession.range(horizon, numPartitions=1).toDF("hour")
     return (
-        _with_forecast(hours)
-        .where("hour >= 0")
+        hours.join(counts, "hour", "left")
+        .join(slots, F.col("hour") % _WEEK == F.col("slot"))
         .select(
             instant(cutoff + F.col("hour") * HOUR).alias("hour_start"),
-            F.col("plays").alias("actual"),
+            F.zeroifnull("plays").alias("actual"),
             "forecast",
         )
     )
 
 
-def _with_forecast(hours: DataFrame) -> DataFrame:
-    """Blend two estimates of each hour of the week, in which recent weeks weigh more.
+def _weekly_slots(past: DataFrame) -> DataFrame:
+    """Per hour of the week: its ``weeks`` on record, their ``weight``, and weighted sums of plays.
+
+    An hour without plays adds only weight, and that is a geometric series.
+    """
+    weighted = F.pow(_WEEKLY_DECAY, F.ceil(-F.col("hour") / _WEEK)) * F.col("plays")
+    everything = Window.partitionBy()
+    so_far = F.sum(weighted).over(Window.orderBy("hour"))
+    sums = (
+        past.withColumn("kept", so_far >= _STRAY_SHARE * F.sum(weighted).over(everything))
+        .groupBy(F.pmod("hour", F.lit(_WEEK)).alias("slot"))
+        .agg(
+            F.sum(weighted).alias("total"),
+            F.sum(weighted * F.col("plays")).alias("squares"),
+            F.min(F.when(F.col("kept"), F.col("hour"))).alias("since"),
+        )
+    )
+    slots = past.sparkSession.range(_WEEK, numPartitions=1).toDF("slot")
+    weeks = F.floor((F.col("slot") - F.min("since").over(everything)) / _WEEK)
+    weight = _WEEKLY_DECAY * (1 - F.pow(_WEEKLY_DECAY, F.nullifzero("weeks"))) / (1 - _WEEKLY_DECAY)
+    filled = slots.join(sums, "slot", "left").fillna(0, ["total", "squares"])
+    return filled.withColumn("weeks", weeks).withColumn("weight", weight)
+
+
+def _with_forecast(slots: DataFrame) -> DataFrame:
+    """Blend two estimates of each hour of the week.
 
     The hour's own mean follows any pattern but is noisy. The product of its day's level and its
     hour's share of a day is steady but may be too smooth. The own mean is trusted as far as the
     two differ by more than its noise explains.
     """
-    everything = Window.partitionBy()
-    first_heard = F.min(F.when(F.col("plays") > 0, F.col("hour"))).over(everything)
-    observed = F.col("hour").between(first_heard, -1)
-    weight = F.when(observed, F.pow(_WEEKLY_DECAY, F.ceil(-F.col("hour") / _WEEK)))
 
-    def mean(value: str, *groups: str) -> Column:
+    def mean(weighted_sum: str, *groups: str) -> Column:
         window = Window.partitionBy(*map(F.expr, groups))
-        return F.sum(F.col("weight") * F.expr(value)).over(window) / F.sum("weight").over(window)
+        return F.sum(F.expr(weighted_sum)).over(window) / F.sum("weight").over(window)
 
-    day_by_hour = mean("plays", "slot DIV 24") * mean("plays", "slot % 24")
-    estimated = hours.withColumn("weight", weight).withColumns(
+    day_by_hour = mean("total", "slot DIV 24") * mean("total", "slot % 24")
+    estimated = slots.withColumns(
         {
-            "own": mean("plays", "slot"),
-            "smooth": F.coalesce(day_by_hour / mean("plays"), mean("plays", "slot % 24")),
-            "weeks": F.count("weight").over(Window.partitionBy("slot")),
+            "own": F.expr("total / weight"),
+            "smooth": F.coalesce(day_by_hour / mean("total"), mean("total", "slot % 24")),
         }
     )
-    noise = mean("pow(plays - own, 2) / nullif(weeks - 1, 0)")
-    trust = F.greatest(1 - F.try_divide(noise, mean("pow(own - smooth, 2)")), F.lit(0.0))
+    noise = mean("greatest(squares - total * own, 0) / nullif(weeks - 1, 0)")
+    trust = F.greatest(1 - F.try_divide(noise, mean("weight * pow(own - smooth, 2)")), F.lit(0.0))
     blend = F.col("smooth") + trust * F.zeroifnull(F.col("own") - F.col("smooth"))
-    return estimated.withColumn("forecast", F.greatest(blend, F.lit(0.0)))
+    return estimated.select("slot", F.greatest(blend, F.lit(0.0)).alias("forecast"))

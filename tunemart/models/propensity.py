@@ -7,6 +7,8 @@ cutoff on only tell the outcome; no feature and no training label sees them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -19,7 +21,8 @@ from tunemart.sinks.scratch import materialize
 
 RECENT_DAYS = 28
 HORIZON_DAYS = 14
-_TRAINING_DAYS_BACK = (14, 21, 28, 35, 42)
+# The moments that give labelled rows, in days before the cutoff: at most one row per user each.
+TRAINING_DAYS_BACK = (14, 21, 28, 35, 42)
 
 # Name of a daily count -> the events that it counts.
 _COUNTED = {
@@ -50,25 +53,37 @@ _UPGRADE_FEATURES = (
 )
 
 
-def churn_scores(events: DataFrame, cutoff: int) -> DataFrame:
+def churn_scores(
+    events: DataFrame, cutoff: int, days_back: Sequence[int] = TRAINING_DAYS_BACK
+) -> DataFrame:
     """For each recently active user, the probability of no event in the horizon."""
-    scores = _scores(events, cutoff, _CHURN_FEATURES, "true", "next_events = 0")
+    scores = _scores(events, cutoff, days_back, _CHURN_FEATURES, "true", "next_events = 0")
     return scores.withColumnRenamed("outcome", "churned")
 
 
-def upgrade_scores(events: DataFrame, cutoff: int) -> DataFrame:
+def upgrade_scores(
+    events: DataFrame, cutoff: int, days_back: Sequence[int] = TRAINING_DAYS_BACK
+) -> DataFrame:
     """For each recently active user who hasn't paid lately, the probability of a paid event."""
-    scores = _scores(events, cutoff, _UPGRADE_FEATURES, "recent_paid = 0", "next_paid > 0")
+    unpaid, paid = "recent_paid = 0", "next_paid > 0"
+    scores = _scores(events, cutoff, days_back, _UPGRADE_FEATURES, unpaid, paid)
     return scores.withColumnRenamed("outcome", "upgraded")
 
 
 def _scores(
-    events: DataFrame, cutoff: int, features: tuple[str, ...], eligible: str, outcome: str
+    events: DataFrame,
+    cutoff: int,
+    days_back: Sequence[int],
+    features: tuple[str, ...],
+    eligible: str,
+    outcome: str,
 ) -> DataFrame:
     """Each eligible user's ``outcome`` and ``score``; the conditions are SQL on a snapshot."""
+    if min(days_back) < HORIZON_DAYS:
+        raise ValueError("a training moment's horizon would reach past the cutoff")
     days = _daily_activity(events, cutoff)
     snapshots = materialize(
-        _snapshots(days)
+        _snapshots(days, days_back)
         .where(f"recent_events > 0 AND {eligible}")
         .select(
             "user_id",
@@ -91,7 +106,7 @@ def _daily_activity(events: DataFrame, cutoff: int) -> DataFrame:
     )
 
 
-def _snapshots(days: DataFrame) -> DataFrame:
+def _snapshots(days: DataFrame, days_back: Sequence[int]) -> DataFrame:
     """Each user as of the cutoff and of each training moment, with the horizon that followed."""
     recent, before, after = f"age BETWEEN 1 AND {RECENT_DAYS}", "age > 0", "age <= 0"
     measures = {
@@ -103,7 +118,7 @@ def _snapshots(days: DataFrame) -> DataFrame:
         "days_silent": f"min(if({before}, age, NULL))",
     }
     return (
-        days.withColumn("days_back", F.explode(F.lit([0, *_TRAINING_DAYS_BACK])))
+        days.withColumn("days_back", F.explode(F.lit([0, *days_back])))
         .withColumn("age", -F.col("days_back") - F.col("day"))
         .where(F.col("age") > -HORIZON_DAYS)
         .groupBy("user_id", "days_back")
