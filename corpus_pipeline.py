@@ -84,8 +84,7 @@ def _stored(
         attempt = uuid4().hex
         stage(spark, docs, sf_dir).write.parquet(f"{folder.location}/{attempt}")
         folder.write_text("_DONE", attempt)
-    (attempt,) = folder.read_texts("_DONE")
-    return spark.read.parquet(f"{folder.location}/{attempt}")
+    return spark.read.parquet(f"{folder.location}/{folder.read_text('_DONE')}")
 
 
 def main() -> None:

@@ -62,6 +62,7 @@ def test_a_later_run_drops_a_table_without_deleting_its_files(spark, warehouse,
     warehouse.drop(NUMBERS)
     assert not forget_catalog(warehouse, "after_the_drop").exists(NUMBERS)
     assert all(file.exists() for file in files)
+    assert warehouse.leftovers(NUMBERS) == [f"file:{files[0].parent}"]
 
 
 def test_a_batch_replaces_its_own_earlier_attempt(spark, warehouse):

@@ -66,7 +66,7 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
     warehouse = settings.open_warehouse(spark)
     match options.command:
         case "reset":
-            etl.reset(warehouse)
+            _list_leftovers(etl.reset(warehouse))
         case "load":
             etl.load_and_transform(spark, settings)
         case "check":
@@ -88,6 +88,12 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
     return None
 
 
+def _list_leftovers(folders: Sequence[str]) -> None:
+    if folders:
+        log.warning("these folders hold dropped data of earlier runs, and can be deleted:")
+        print(*folders, sep="\n")
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Parse the command line, run the command, and return the exit status."""
     options = command_line().parse_args(arguments)

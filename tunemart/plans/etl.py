@@ -72,11 +72,16 @@ class _Step:
         log.info("%s committed in run %d", self.table.name, run)
 
 
-def reset(warehouse: Warehouse) -> None:
-    """Drop the staging and star tables, and create them empty. Other tables stay."""
+def reset(warehouse: Warehouse) -> list[str]:
+    """Drop the staging and star tables, and create them empty. Other tables stay.
+
+    A run deletes only files that it wrote itself. Returns the folders that still hold dropped
+    data of other runs; nothing reads them any more, and they can be deleted.
+    """
     for table in WAREHOUSE_TABLES:
         warehouse.drop(table)
         warehouse.create(table)
+    return [folder for table in WAREHOUSE_TABLES for folder in warehouse.leftovers(table)]
 
 
 def load_and_transform(spark: SparkSession, settings: Settings) -> Warehouse:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tunemart.operators.frames import union_all, upsert
 from tunemart.operators.joins import with_key_in, without_key_in
 from tunemart.session import run_together
-from tunemart.sinks.scratch import materialize
+from tunemart.sinks.scratch import Workspace, materialize, workspace
 from tunemart.sinks.warehouse import BATCH, Warehouse
 from tunemart.sources.delivery import Feed
 from tunemart.sources.files import with_line_numbers
@@ -80,19 +80,21 @@ def load(warehouse: Warehouse, feeds: Sequence[Feed], strict: bool = False) -> N
     """Make each feed's records the whole content of its staging table.
 
     Rejected records go to the table's quarantine. With ``strict``, any of them raises
-    ``RejectedInput`` before a table is written.
+    ``RejectedInput`` before a table is written. A staging table commits together with its ledger
+    and quarantine, so after a stop the ledger still tells which files the table holds.
     """
-    parsed = _parse_once(warehouse, feeds, strict)
 
     def store(feed: Feed, records: DataFrame) -> None:
-        warehouse.replace(feed.table, accepted(records))
-        _commit_ledger(warehouse, feed.table, _file_outcomes(records, whole_files=False), appends=0)
+        tables = {
+            feed.table: accepted(records),
+            ledger_of(feed.table): _file_outcomes(records, whole_files=False),
+            rejects_of(feed.table): rejected(records, feed.source),
+        }
+        warehouse.replace_together(tables, appends=0)
 
-    def quarantine(feed: Feed, records: DataFrame) -> None:
-        warehouse.replace(rejects_of(feed.table), rejected(records, feed.source))
-
-    jobs = [partial(job, *pair) for pair in zip(feeds, parsed) for job in (store, quarantine)]
-    run_together(warehouse.spark, jobs)
+    with workspace(warehouse.spark) as work:
+        parsed = _parse_once(warehouse, work, feeds, strict)
+        run_together(warehouse.spark, [partial(store, *pair) for pair in zip(feeds, parsed)])
 
 
 def append(
@@ -104,10 +106,12 @@ def append(
     when it is next offered. The ledger commits last, and an append that stopped before that is
     overwritten by the next one, so no row is lost or doubled.
     """
+    warehouse.attach()
     pending = run_together(warehouse.spark, [partial(_pending, warehouse, feed) for feed in feeds])
-    parsed = _parse_once(warehouse, pending, strict)
-    store = partial(_append_parsed, warehouse, whole_files=whole_files)
-    run_together(warehouse.spark, [partial(store, *pair) for pair in zip(pending, parsed)])
+    with workspace(warehouse.spark) as work:
+        parsed = _parse_once(warehouse, work, pending, strict)
+        store = partial(_append_parsed, warehouse, whole_files=whole_files)
+        run_together(warehouse.spark, [partial(store, *pair) for pair in zip(pending, parsed)])
 
 
 def validate(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
@@ -121,11 +125,13 @@ def _numbered(feed: Feed) -> DataFrame:
     return parsed if "line_no" in parsed.columns else with_line_numbers(materialize(parsed))
 
 
-def _parse_once(warehouse: Warehouse, feeds: Sequence[Feed], strict: bool) -> list[DataFrame]:
+def _parse_once(
+    warehouse: Warehouse, work: Workspace, feeds: Sequence[Feed], strict: bool
+) -> list[DataFrame]:
     """Parsing costs more than all that follows it, so its result is stored for the readers."""
 
     def parse(feed: Feed) -> DataFrame:
-        records = with_line_numbers(materialize(feed.parsed()))
+        records = with_line_numbers(work.store(feed.parsed()))
         if strict:
             rejects = rejected(records, feed.source).drop("raw")
             if first := rejects.orderBy("file_path", "line_no").first():
@@ -155,10 +161,6 @@ def _file_outcomes(records: DataFrame, whole_files: bool) -> DataFrame:
     )
 
 
-def _commit_ledger(warehouse: Warehouse, staging: Table, files: DataFrame, appends: int) -> None:
-    warehouse.replace(ledger_of(staging), files, build=warehouse.build(staging), appends=appends)
-
-
 def _pending(warehouse: Warehouse, feed: Feed) -> Feed:
     """The feed without its loaded files. A new or reset table gets a new ledger and quarantine."""
     staging = feed.table
@@ -185,7 +187,8 @@ def _append_parsed(warehouse: Warehouse, feed: Feed, records: DataFrame, whole_f
     }
     write = partial(warehouse.write_batch, label=_batch_label(appends))
     run_together(warehouse.spark, [partial(write, *batch) for batch in batches.items()])
-    _commit_ledger(warehouse, feed.table, upsert(ledger, news, ["file_path"]), appends)
+    stamp = {"build": warehouse.build(feed.table), "appends": appends}
+    warehouse.replace(ledger_of(feed.table), upsert(ledger, news, ["file_path"]), **stamp)
 
 
 def _without_files(records: DataFrame, files: DataFrame) -> DataFrame:

@@ -50,6 +50,9 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
 
     Every job runs to its end before the first failure, if any, is raised.
     """
+    jobs = list(jobs)
+    if len(jobs) == 1:
+        return [jobs[0]()]
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache
 from uuid import uuid4
 
+from py4j.java_gateway import JVMView
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +15,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         context = spark.sparkContext
-        self._path_of = context._jvm.org.apache.hadoop.fs.Path
+        self._path_of, self._paths_of, self._join = _java_helpers(context._jvm)
         path = self._path_of(location)
         self._file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._file_system.makeQualified(path)
@@ -42,10 +45,20 @@ class Folder:
         """Whether the file or folder ``name`` exists."""
         return self._file_system.exists(self._path_of(self._path, name))
 
-    def read_texts(self, pattern: str) -> list[str]:
-        """The contents of the files whose names match the glob ``pattern``."""
+    def find(self, pattern: str) -> list[str]:
+        """The sorted paths, from this folder on, that match the glob ``pattern``."""
         found = self._file_system.globStatus(self._path_of(self._path, pattern))
-        return [self._read(status.getPath()) for status in found or []]
+        # Joined on the JVM, the paths cost one call however many they are.
+        listing = self._join(self._paths_of(found), "\n") if found else ""
+        return sorted(path.removeprefix(f"{self.location}/") for path in listing.splitlines())
+
+    def read_text(self, name: str) -> str:
+        """The content of the file ``name``."""
+        stream = self._file_system.open(self._path_of(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def write_text(self, name: str, text: str) -> None:
         """Write the file ``name`` in UTF-8 so that it appears whole or not at all."""
@@ -62,9 +75,9 @@ class Folder:
         if not self._file_system.rename(draft, self._path_of(self._path, name)):
             raise FileExistsError(f"{self.location}/{name}")
 
-    def _read(self, path) -> str:
-        stream = self._file_system.open(path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+@cache
+def _java_helpers(jvm: JVMView) -> tuple[Callable, Callable, Callable]:
+    """Looked up once, since every part of a Java name is a call to the JVM."""
+    files, text = jvm.org.apache.hadoop.fs, jvm.org.apache.commons.lang3
+    return files.Path, files.FileUtil.stat2Paths, text.StringUtils.join
