@@ -8,16 +8,20 @@ from tests.support import (
     bag,
     data_files,
     events_frame,
+    final_plan,
     play,
+    settings,
     songs_frame,
     stopping_at,
 )
 from tunemart.dataset import Dataset
 from tunemart.functions.clock import DAY
+from tunemart.operators.days import on_days_of
 from tunemart.plans import incremental, sql, star
 from tunemart.plans.incremental import SONGPLAYS_BY_DAY
 from tunemart.quality.constraints import star_orphans
 from tunemart.sinks.scratch import materialize
+from tunemart.sinks.warehouse import Warehouse
 from tunemart.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 
 
@@ -75,21 +79,45 @@ def test_new_plays_are_inserted_once_and_with_their_times(odd, warehouse, staged
     assert bag(star_orphans(warehouse).select("orphan_rows")) == {(0,): 5}
 
 
+def test_stored_keys_are_compared_in_their_buckets(spark, tmp_path, staged):
+    bucketed = Warehouse(spark, str(tmp_path / "bucketed"), buckets=4)
+    facts = materialize(bucketed.replace(SONGPLAYS, star.songplays(**staged)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(incremental.unstored_facts(bucketed, facts))
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+
+
 def test_a_backfill_replaces_just_the_resolved_rows(odd, warehouse, staged, delivered):
-    warehouse.replace(SONGPLAYS, star.songplays(**staged))
+    warehouse.replace(SONGPLAYS, star.repairable_songplays(**staged))
+    files = data_files(warehouse, SONGPLAYS)
     for _ in range(2):
-        incremental.backfill_songs(warehouse, **staged, delivered=delivered["catalogue"])
+        incremental.backfill_songs(warehouse, delivered["catalogue"])
         assert_matches_sql(warehouse.read(SONGPLAYS), odd, sql.FACTS_AFTER_REPAIR)
+    assert {file.parent.name for file in files if not file.exists()} == {"was_unlisted=true"}
 
 
 def test_a_backfill_keeps_an_unmatched_play_that_shares_the_old_key(spark, warehouse):
     events, catalogue = events_frame(spark, [play(), play(song="Other")]), songs_frame(spark, [])
-    warehouse.replace(SONGPLAYS, star.songplays(events, catalogue))
-    new_songs = songs_frame(spark, [{"title": "Rain", "song_id": "S1"}])
-    incremental.backfill_songs(warehouse, events, catalogue, new_songs)
+    warehouse.replace(SONGPLAYS, star.repairable_songplays(events, catalogue))
+    incremental.backfill_songs(warehouse, songs_frame(spark, [{"title": "Rain", "song_id": "S1"}]))
     assert bag(warehouse.read(SONGPLAYS).select("song_id")) == {("S1",): 1, (None,): 1}
 
 
+def test_a_reload_scans_only_the_days_of_the_delivery(spark, staged):
+    arriving = events_frame(spark, [play(ts=START + 5), play(ts=None)])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = final_plan(incremental.plays_on_days_of(staged["events"], arriving))
+    pushed = plan.partition("PushedFilters")[2]
+    assert f"LessThanOrEqual(ts,{START + DAY - 1})" in pushed and "IsNull(ts)" in pushed
+
+
+@pytest.mark.parametrize("n_days", [3, 100, 3_000])
+def test_the_filter_for_scattered_days_loses_none_of_them(spark, n_days):
+    scattered = spark.range(n_days).selectExpr(f"id * id * {DAY} - 5 AS ts")
+    rows = scattered.union(spark.sql(f"VALUES (NULL), ({2**63 - 1})"))
+    assert rows.where(on_days_of(rows, "ts")).count() == n_days + 2
+
+
 def test_reloading_days_twice_leaves_the_same_table(odd, warehouse, staged, delivered):
     warehouse.replace(SONGPLAYS_BY_DAY, incremental.songplays_by_day(**staged))
     for _ in range(2):

@@ -11,13 +11,13 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 # A timestamp is a signed 64-bit count of microseconds.
-_MAX_MILLIS = (2**63 - 1) // 1_000
+MAX_MILLIS = (2**63 - 1) // 1_000
 
 
 def _representable(millis: Column | str) -> Column:
     """Null where no timestamp can hold the value, so that one wild clock can't fail a job."""
     millis = F.col(millis) if isinstance(millis, str) else millis
-    return F.when(millis.between(-_MAX_MILLIS, _MAX_MILLIS), millis)
+    return F.when(millis.between(-MAX_MILLIS, MAX_MILLIS), millis)
 
 
 def instant(millis: Column | str) -> Column:

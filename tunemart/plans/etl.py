@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tunemart.operators.frames import spread, union_all
 from tunemart.operators.joins import lookup_join
-from tunemart.plans import staging, star
-from tunemart.plans.incremental import merged_artists, merged_times, merged_users
-from tunemart.plans.staging import Staged
+from tunemart.plans import incremental, layout, staging, star
+from tunemart.plans.staging import Growth, Staged
 from tunemart.plans.star import Rules
 from tunemart.quality import constraints
 from tunemart.session import run_together
 from tunemart.settings import Settings
+from tunemart.sinks.scratch import materialize
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.tables import (
     ARTISTS,
@@ -46,29 +46,45 @@ class _Step:
         table: The table.
         inputs: What it depends on.
         build: Gives all its rows.
+        rule: Names the way in which ``build`` does that, if there are several.
         merge: Gives the same from the stored table and the rows appended to its only input.
-        strict: Whether ``build`` is the stricter of the table's two rules.
+        extend: Brings the stored table to the same in place, from each input's ``Growth``.
     """
 
     table: Table
     inputs: list[Staged]
     build: Callable[[], DataFrame]
+    rule: str = ""
     merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
-    strict: bool = False
+    extend: Callable[..., None] | None = None
+
+    def interleaved(self) -> _Step:
+        """The step that stores the same rows in Z-order, which only a whole build can keep."""
+        return _Step(
+            layout.interleaved(self.table),
+            self.inputs,
+            lambda: layout.with_z_order(materialize(self.build()), self.table),
+            f"interleaved {self.rule}",
+        )
 
     def commit(self, warehouse: Warehouse, run: int) -> None:
         """Publish the table with its rule and the positions of its inputs, unless it has those."""
         noted = warehouse.stamp(self.table)
-        position = " ".join(staged.position for staged in self.inputs)
-        if (noted.get("position"), noted.get("strict")) == (position, self.strict):
+        position = "\n".join(staged.position for staged in self.inputs)
+        reached = noted["position"] if noted.get("rule") == self.rule else ""
+        if reached == position:
             log.info("%s is up to date", self.table.name)
             return
-        appended = self.inputs[0].since(noted.get("position", "")) if self.merge else None
-        if appended is None:
-            rows = self.build()
+        stamp = {"run": run, "position": position, "rule": self.rule}
+        growths = list(map(Staged.since, self.inputs, reached.split("\n")))
+        if self.extend and all(growths):
+            with warehouse.updating(self.table, **stamp):
+                self.extend(*growths)
+        elif self.merge and all(growths):
+            merged = self.merge(warehouse.read_stored(self.table), growths[0].new)
+            warehouse.replace(self.table, merged, **stamp)
         else:
-            rows = self.merge(warehouse.read_stored(self.table), appended)
-        warehouse.replace(self.table, rows, run=run, position=position, strict=self.strict)
+            warehouse.replace(self.table, self.build(), **stamp)
         log.info("%s committed in run %d", self.table.name, run)
 
 
@@ -121,25 +137,36 @@ def build_star(
     """Bring the five star tables up to the given staging rows, committing each on its own.
 
     A table that is up to date is skipped, so a run that stopped is finished by running it again.
-    Where rows were only appended, users, artists and time merge those alone. The fact table is
-    rebuilt, since a new catalogue record changes the plays of its title throughout history.
+    Where rows were only appended, users and artists merge those alone, and the two large tables
+    are extended in place. Facts matched by length are rebuilt, as a new song may be any play's
+    nearest.
     """
+    if rules.interleaved and not warehouse.buckets:
+        raise ValueError("the interleaved layout needs a number of buckets")
     run = 1 + max(warehouse.stamp(table).get("run", 0) for table in BUILD_STEPS)
     song_rule = star.unique_songs if rules.unique_songs else star.songs
-    fact_rule = star.strict_songplays if rules.one_fact_per_play else star.songplays
+    fact_rule = star.strict_songplays if rules.one_fact_per_play else star.repairable_songplays
+
+    def add_times(grown: Growth) -> None:
+        incremental.add_times(warehouse, star.play_times(grown.new))
 
-    songs = _Step(SONGS, [catalogue], lambda: song_rule(catalogue.rows), strict=rules.unique_songs)
-    users = _Step(USERS, [events], lambda: star.users(events.rows), merged_users)
-    artists = _Step(ARTISTS, [catalogue], lambda: star.artists(catalogue.rows), merged_artists)
+    songs = _Step(SONGS, [catalogue], lambda: song_rule(catalogue.rows), song_rule.__name__)
+    users = _Step(USERS, [events], lambda: star.users(events.rows), merge=incremental.merged_users)
+    artists = _Step(
+        ARTISTS, [catalogue], lambda: star.artists(catalogue.rows), merge=incremental.merged_artists
+    )
     facts = _Step(
         SONGPLAYS,
         [events, catalogue],
         lambda: fact_rule(spread(events.rows), catalogue.rows),
-        strict=rules.one_fact_per_play,
+        fact_rule.__name__,
+        extend=None if rules.one_fact_per_play else partial(incremental.extend_facts, warehouse),
     )
     times = _Step(
-        TIME, [events], lambda: star.distinct_times(warehouse.read(SONGPLAYS)), merged_times
+        TIME, [events], lambda: star.distinct_times(warehouse.read(SONGPLAYS)), extend=add_times
     )
+    if rules.interleaved:
+        songs, facts = songs.interleaved(), facts.interleaved()
 
     def commit_in_turn(steps: list[_Step]) -> None:
         for step in steps:
@@ -186,14 +213,17 @@ def describe(warehouse: Warehouse) -> DataFrame:
 
 
 def facts_with_lookups(warehouse: Warehouse) -> DataFrame:
-    """Each stored fact row with one value from every dimension, to show that its keys resolve."""
-    lookups = {
-        "user_id": warehouse.read(USERS).selectExpr("user_id", "level AS user_level"),
-        "artist_id": warehouse.read(ARTISTS).selectExpr("artist_id", "name AS artist_name"),
-        "song_id": warehouse.read(SONGS).groupBy("song_id").agg(F.count("*").alias("song_rows")),
-        "start_time": warehouse.read(TIME).select("start_time", "weekday"),
-    }
-    facts = warehouse.read(SONGPLAYS)
-    for key, dimension in lookups.items():
-        facts = lookup_join(facts, dimension, [key])
-    return facts.fillna({"song_rows": 0})
+    """Each stored fact row with one value from every dimension, to show that its keys resolve.
+
+    Songs and artists are looked up once per different pair of them, so the fact rows meet both in
+    one join.
+    """
+    facts, pair = warehouse.read(SONGPLAYS), ["song_id", "artist_id"]
+    songs = warehouse.read(SONGS).groupBy("song_id").agg(F.count("*").alias("song_rows"))
+    artists = warehouse.read(ARTISTS).selectExpr("artist_id", "name AS artist_name")
+    pairs = lookup_join(facts.select(*pair).distinct(), songs, ["song_id"])
+    facts = lookup_join(facts, lookup_join(pairs, artists, ["artist_id"]), pair, nulls_match=True)
+    for table, value in ((USERS, "level AS user_level"), (TIME, "weekday")):
+        facts = lookup_join(facts, warehouse.read(table).selectExpr(table.key, value), [table.key])
+    looked_up = ("user_level", "artist_name", "zeroifnull(song_rows) AS song_rows", "weekday")
+    return facts.selectExpr(*SONGPLAYS.names, *looked_up)

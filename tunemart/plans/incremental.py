@@ -2,29 +2,35 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.functions.clock import instant, utc_date
-from tunemart.functions.keys import songplay_key
+from tunemart.functions.clock import utc_date
+from tunemart.operators.days import on_days_of
 from tunemart.operators.frames import upsert, with_action
-from tunemart.operators.joins import lookup_join, unseen, with_key_in, without_key_in
+from tunemart.operators.joins import (
+    broadcast_if_few,
+    lookup_join,
+    unseen,
+    with_key_in,
+    without_key_in,
+)
 from tunemart.operators.ranking import greatest_per_key, least_per_key, max_per_key
 from tunemart.plans import star
-from tunemart.sinks.scratch import materialize, materialize_each
+from tunemart.plans.staging import Growth
+from tunemart.sinks.scratch import materialize, materialize_each, workspace
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.tables import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, TIME, USERS, Table
 
-SONGPLAYS_BY_DAY = replace(
-    SONGPLAYS,
+SONGPLAYS_BY_DAY = SONGPLAYS.plain(
     name="songplays_by_day",
     columns=f"{SONGPLAYS.columns}, play_date date",
     distribute_by=None,
     partition_by=("play_date",),
 )
 
+_LISTING = ("title", "song_id", "artist_id")
+
 
 def merged_users(stored: DataFrame, events: DataFrame) -> DataFrame:
     """The users dimension after more events. A late event never overwrites a newer state."""
@@ -38,9 +44,31 @@ def merged_artists(stored: DataFrame, catalogue: DataFrame) -> DataFrame:
     return max_per_key(both, "artist_id", {name: name for name in star.ARTIST_ATTRIBUTES})
 
 
-def merged_times(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """The time dimension after more events."""
-    return stored.unionByName(unseen(star.play_times(events), stored, ["start_time"]))
+def add_times(warehouse: Warehouse, times: DataFrame) -> None:
+    """Append to ``time`` the different ``times`` that it lacks, reading only their days."""
+    with workspace(warehouse.spark) as work:
+        times = work.store(times)
+        stored = warehouse.read(TIME).where(on_days_of(times, TIME.key))
+        new = lookup_join(times, stored.select(TIME.key), [TIME.key], "left_anti", nulls_match=True)
+        warehouse.append(TIME, new)
+
+
+def extend_facts(warehouse: Warehouse, events: Growth, catalogue: Growth) -> None:
+    """Make ``songplays`` of the old rows what a build from the old and the new rows would be.
+
+    Only the folder of unlisted plays is rewritten. Everything else is appended: the new plays,
+    and a further row for each old play whose title has been listed once more.
+    """
+    added = star.repairable_songplays(events.new, catalogue.old.unionByName(catalogue.new))
+    with workspace(warehouse.spark) as work:
+        delivered = work.store(catalogue.new.select(*_LISTING))
+        if not delivered.isEmpty():
+            backfill_songs(warehouse, delivered)
+            known = with_key_in(catalogue.old, delivered, ["title"])
+            relisted = work.store(with_key_in(delivered, known, ["title"]))
+            pairs = lookup_join(star.plays(events.old), relisted, star.BY_TITLE, "inner")
+            added = added.unionByName(star.fact_rows(pairs), allowMissingColumns=True)
+        warehouse.append(SONGPLAYS, added)
 
 
 def upsert_users(warehouse: Warehouse, events: DataFrame) -> DataFrame:
@@ -69,48 +97,43 @@ def _publish_merge(warehouse: Warehouse, table: Table, merged: DataFrame) -> Dat
 def insert_new_plays(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Append to ``songplays`` one row for each key of the delivered plays that it lacks.
 
-    Their start times go into ``time`` first, so that a stop never leaves a fact without its
-    time. Returns the inserted rows.
+    In a bucketed warehouse the stored keys are compared where they lie. Start times go into
+    ``time`` first, so that a stop never leaves a fact without its time. Returns the inserted rows.
     """
-    key, *attributes = SONGPLAYS.names
-    candidates = materialize(least_per_key(star.songplays(events, catalogue), [key], attributes))
-    inserted = materialize(unseen(candidates, warehouse.read(SONGPLAYS), [key]))
-    warehouse.append(TIME, unseen(star.distinct_times(inserted), warehouse.read(TIME), [TIME.key]))
+    delivered = star.repairable_songplays(events, catalogue)
+    key, *attributes = delivered.columns
+    candidates = materialize(least_per_key(delivered, [key], attributes))
+    inserted = materialize(unstored_facts(warehouse, candidates))
+    add_times(warehouse, star.distinct_times(inserted))
     warehouse.append(SONGPLAYS, inserted)
-    return inserted
+    return inserted.select(*SONGPLAYS.names)
 
 
-def backfill_songs(
-    warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, delivered: DataFrame
-) -> DataFrame:
-    """Give the stored plays that found no song in ``catalogue`` their songs from ``delivered``.
+def unstored_facts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """The ``facts`` whose key ``songplays`` lacks."""
+    keys = warehouse.read(SONGPLAYS).select(SONGPLAYS.key).distinct()
+    return lookup_join(facts, keys, keys.columns, "left_anti")
+
 
-    Returns a row for each repaired play and song, with its old and its new key.
+def backfill_songs(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
+    """Give the stored plays with an ``unlisted_title`` the ``delivered`` songs of that title.
 
-    A fact row holds no title, so a repaired play may have a twin that differs only by title and
-    must stay. All plays of one user, session and moment are therefore rebuilt together from
-    ``events``, the rows that ``songplays`` was built from, which also makes a rerun harmless.
+    Only their folder is read and replaced. Repaired rows stay in it until the next full build, so
+    that one write does it all, and a second run finds nothing to repair. Returns a row for each
+    repaired play and song, with its old and its new key.
     """
-    new_songs = materialize(without_key_in(delivered, catalogue, ["title"]))
-    moment = {
-        "start_time": instant("ts"),
-        "user_id": F.col("user_id").cast("string"),
-        "session_id": F.col("session_id").cast("string"),
-    }
-    played = star.plays(events).withColumns(moment)
-    old_key = songplay_key(F.col("user_id"), F.lit(None), F.col("ts"))
-    pairs = lookup_join(played, new_songs, star.BY_TITLE, "inner")
-    repairs = materialize(
-        star.fact_rows(pairs.withColumn("old_songplay_id", old_key), "old_songplay_id").select(
-            "old_songplay_id", "songplay_id", *moment, "song_id", "artist_id"
-        )
+    unlisted = warehouse.read_stored(SONGPLAYS).where("was_unlisted")
+    by_title = {"unlisted_title": "title"}
+    played = unlisted.drop(*_LISTING).withColumns(
+        {"old_songplay_id": F.col("songplay_id"), "ts": F.unix_millis("start_time")}
     )
-
-    affected = with_key_in(played, repairs, list(moment), nulls_match=True)
-    rebuilt = star.fact_rows(star.match_titles(affected, catalogue.unionByName(new_songs)))
-    kept = without_key_in(warehouse.read(SONGPLAYS), repairs, list(moment), nulls_match=True)
-    warehouse.replace(SONGPLAYS, kept.unionByName(rebuilt))
-    return repairs
+    pairs = lookup_join(played, delivered.select(*_LISTING), by_title, "inner")
+    repairs = materialize(star.fact_rows(pairs, "was_unlisted", "old_songplay_id"))
+    if not repairs.isEmpty():
+        kept = without_key_in(unlisted, delivered, by_title)
+        warehouse.replace_partitions(SONGPLAYS, kept.unionByName(repairs, allowMissingColumns=True))
+    moment = ("start_time", "user_id", "session_id")
+    return repairs.select("old_songplay_id", "songplay_id", *moment, "song_id", "artist_id")
 
 
 def songplays_by_day(events: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -130,16 +153,16 @@ def reload_days(
     def day_sizes(name: str) -> DataFrame:
         return warehouse.read(SONGPLAYS_BY_DAY).groupBy("play_date").agg(F.count("*").alias(name))
 
-    staged = _dated_plays(events)
+    staged = plays_on_days_of(events, delivered)
     new, before = materialize_each(
         unseen(_dated_plays(delivered), staged, STAGING_EVENTS.names), day_sizes("rows_before")
     )
-    same_days = with_key_in(staged, new, ["play_date"], nulls_match=True)
+    touched = broadcast_if_few(new.select("play_date", F.lit(True).alias("rewritten")).distinct())
+    same_days = lookup_join(staged, touched, ["play_date"], "left_semi", nulls_match=True)
     warehouse.replace_partitions(
         SONGPLAYS_BY_DAY, songplays_by_day(same_days.unionByName(new), catalogue)
     )
 
-    touched = new.select("play_date", F.lit(True).alias("rewritten")).distinct()
     report = day_sizes("rows_after")
     for detail in (before, touched):
         report = lookup_join(report, detail, ["play_date"], nulls_match=True)
@@ -147,5 +170,10 @@ def reload_days(
     return filled.select("play_date", "rows_before", "rows_after", "rewritten")
 
 
+def plays_on_days_of(events: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The plays, with ``play_date``, narrowed at the scan to the days of the delivered plays."""
+    return _dated_plays(events).where(on_days_of(star.plays(delivered), "ts"))
+
+
 def _dated_plays(events: DataFrame) -> DataFrame:
     return star.plays(events).withColumn("play_date", utc_date("ts"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +46,23 @@ def storage_report(warehouse: Warehouse) -> DataFrame:
     return union_all(report(table) for table in STAR_TABLES)
 
 
+def interleaved(table: Table) -> Table:
+    """``table`` with one file per bucket, in the order of ``with_z_order``."""
+    return table.plain(bookkeeping="z_value bigint", sort_by=("z_value",), whole_buckets=True)
+
+
+def with_z_order(rows: DataFrame, table: Table) -> DataFrame:
+    """Give stored ``rows`` a ``z_value`` that weighs all of the table's sort keys equally."""
+    keys = [
+        F.unix_micros(name) if table.types[name] == "timestamp" else F.col(name)
+        for name in table.sort_by
+    ]
+    return with_z_value(rows, keys, rows.count())
+
+
 def interleaved_copy_of(table: Table) -> Table:
     """Where ``write_interleaved`` puts the rows of ``table``."""
-    return replace(table, name=f"{table.name}_interleaved", distribute_by=None, sort_by=())
+    return table.plain(name=f"{table.name}_interleaved", distribute_by=None, sort_by=())
 
 
 def write_interleaved(warehouse: Warehouse, table: Table, files: int | None = None) -> DataFrame:
@@ -60,15 +73,10 @@ def write_interleaved(warehouse: Warehouse, table: Table, files: int | None = No
     a filter on any. By default there are files enough to halve every key's range at least once.
     """
     rows = warehouse.read(table)
-    size = rows.count()
-    files = files or max(2 ** len(table.sort_by), size // ROWS_PER_FILE)
-    keys = [
-        F.unix_micros(name) if table.types[name] == "timestamp" else F.col(name)
-        for name in table.sort_by
-    ]
+    files = files or max(2 ** len(table.sort_by), rows.count() // ROWS_PER_FILE)
     # Row numbers of a stored table are the same on a retry, and let equal rows span files.
     ordered = (
-        with_z_value(rows, keys, size)
+        with_z_order(rows, table)
         .withColumn("_row", F.monotonically_increasing_id())
         .repartitionByRange(files, "z_value", "_row")
         .sortWithinPartitions("z_value")

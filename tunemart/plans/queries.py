@@ -281,7 +281,8 @@ def songplays_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """
     data = Dataset(spark, folder)
     stored = {SONGPLAYS: _staged_facts(data), TIME: star.play_times(data.events())}
-    warehouse, delivered = _before_merge(stored, data.event_feed())
+    buckets = spark.sparkContext.defaultParallelism
+    warehouse, delivered = _before_merge(stored, data.event_feed(), buckets)
     return incremental.insert_new_plays(warehouse, delivered, data.songs())
 
 
@@ -292,7 +293,7 @@ def songplays_song_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """
     data = Dataset(spark, folder)
     warehouse, delivered = _before_merge({SONGPLAYS: _staged_facts(data)}, data.song_feed())
-    return incremental.backfill_songs(warehouse, data.events(), data.songs(), delivered)
+    return incremental.backfill_songs(warehouse, delivered)
 
 
 def songplays_day_reload(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,12 +324,14 @@ def events_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _staged_facts(data: Dataset) -> DataFrame:
-    return star.songplays(spread(data.events()), data.songs())
+    return star.repairable_songplays(spread(data.events()), data.songs())
 
 
-def _before_merge(tables: dict[Table, DataFrame], feed: Feed) -> tuple[Warehouse, DataFrame]:
+def _before_merge(
+    tables: dict[Table, DataFrame], feed: Feed, buckets: int | None = None
+) -> tuple[Warehouse, DataFrame]:
     """A new warehouse that holds ``tables``, and the feed's rows, parsed meanwhile."""
-    warehouse = scratch_warehouse(feed.records.sparkSession)
+    warehouse = scratch_warehouse(feed.records.sparkSession, buckets)
     jobs = [lambda: warehouse.replace_each(tables), lambda: materialize(feed.rows())]
     return warehouse, run_together(warehouse.spark, jobs)[-1]
 

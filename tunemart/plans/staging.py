@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,13 @@ def ledger_of(staging: Table) -> Table:
     return Table(f"{staging.name}_ledger", _LEDGER_COLUMNS, key="file_path")
 
 
+class Growth(NamedTuple):
+    """The rows that a staging table had at some time, and those appended since."""
+
+    old: DataFrame
+    new: DataFrame
+
+
 @dataclass(frozen=True)
 class Staged:
     """The rows of a staging table, and how far its loads have come.
@@ -67,13 +75,14 @@ class Staged:
         """A text that changes whenever the rows do."""
         return f"{self.build}+{self.appends}"
 
-    def since(self, position: str) -> DataFrame | None:
-        """The rows appended after an earlier position; None if it is from another full load."""
+    def since(self, position: str) -> Growth | None:
+        """How the rows have grown after an earlier position; None if it is from another load."""
         build, _, appends = position.rpartition("+")
         if build != self.build:
             return None
         later = [_batch_label(number) for number in range(int(appends) + 1, self.appends + 1)]
-        return self.rows.where(F.col(BATCH).isin(later)) if later else self.rows.limit(0)
+        appended = F.col(BATCH).isin(later) if later else F.lit(False)
+        return Growth(self.rows.where(~appended), self.rows.where(appended))
 
 
 def load(warehouse: Warehouse, feeds: Sequence[Feed], strict: bool = False) -> None:

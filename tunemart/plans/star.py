@@ -38,10 +38,11 @@ ARTIST_ATTRIBUTES = {name: f"artist_{name}" for name in ARTISTS.names if name !=
 
 
 class Rules(NamedTuple):
-    """Whether a star is built with ``unique_songs`` and with ``strict_songplays``."""
+    """Whether a star has ``unique_songs``, ``strict_songplays``, and these two in Z-order."""
 
     unique_songs: bool = False
     one_fact_per_play: bool = False
+    interleaved: bool = False
 
 
 def plays(events: DataFrame) -> DataFrame:
@@ -114,6 +115,14 @@ def songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     return fact_rows(match_titles(plays(events), catalogue))
 
 
+def repairable_songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``songplays`` with ``unlisted_title``: the play's title, if the catalogue lacks it."""
+    listings = catalogue.selectExpr("title", "song_id", "artist_id", "true AS listed")
+    matched = fanout_join(plays(events), listings, BY_TITLE)
+    marked = matched.selectExpr("*", "if(listed, NULL, song) AS unlisted_title")
+    return fact_rows(marked, "unlisted_title")
+
+
 def strict_songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The fact table with exactly one row per play, matched on title, artist and length."""
     return fact_rows(match_recordings(plays(events), catalogue))

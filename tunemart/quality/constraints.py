@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -133,7 +132,7 @@ def star_orphans(warehouse: Warehouse) -> DataFrame:
 
 def published_copy_of(table: Table) -> Table:
     """Where ``publish_with_keys`` puts the rows of ``table`` that keep its key."""
-    return replace(table, name=f"published_{table.name}", bookkeeping="")
+    return table.plain(name=f"published_{table.name}")
 
 
 def publish_with_keys(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -> DataFrame:

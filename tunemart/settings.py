@@ -25,6 +25,7 @@ class Settings:
         warehouse: The folder that holds the tables.
         database: The name under which SQL finds the tables.
         buckets: Write the star in its declared layout, with this many buckets per large table.
+        interleaved: With ``buckets``, order songplays and songs by all their sort keys equally.
         strict: Fail on the first rejected record instead of setting it aside.
         whole_files: When appending, refuse every file that has a rejected record.
         unique_songs: Keep one row per song_id in ``songs``, its latest release.
@@ -43,6 +44,7 @@ class Settings:
     whole_files: bool = False
     unique_songs: bool = False
     one_fact_per_play: bool = False
+    interleaved: bool = False
 
     @classmethod
     def from_file(cls, path: str) -> Settings:
@@ -52,7 +54,7 @@ class Settings:
     @property
     def rules(self) -> Rules:
         """The rules that the star is built by."""
-        return Rules(self.unique_songs, self.one_fact_per_play)
+        return Rules(self.unique_songs, self.one_fact_per_play, self.interleaved)
 
     def open_warehouse(self, spark: SparkSession) -> Warehouse:
         """The warehouse, with whatever earlier jobs have published in it."""

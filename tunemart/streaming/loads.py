@@ -20,7 +20,7 @@ from tunemart.streaming.job import StreamJob
 from tunemart.tables import SONGPLAYS, STAGING_EVENTS, Table
 
 STREAMED_EVENTS = replace(STAGING_EVENTS, bookkeeping="file_path string, line_no bigint")
-STREAMED_SONGPLAYS = replace(SONGPLAYS, batched=True)
+STREAMED_SONGPLAYS = SONGPLAYS.plain(batched=True)
 
 PLAY_FEEDBACK = Table(
     "play_feedback",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True, eq=False)
@@ -14,10 +14,12 @@ class Table:
         name: The name that readers query.
         columns: ``"name type, ..."`` in declared order.
         bookkeeping: Further stored columns that jobs need and readers don't see.
+        defaults: Bookkeeping column -> the SQL that fills it for rows that come without it.
         key: The primary key. Parquet doesn't enforce it; ``tunemart.quality`` checks it.
         foreign_keys: Column -> parent table, whose key has the column's name.
         max_length: Column -> the most characters that a load accepts.
         distribute_by: Rows equal in this column share a bucket.
+        whole_buckets: A write gives each bucket one file, even if a hot key makes it large.
         sort_by: The order of the rows in each file.
         partition_by: Columns that become folders.
         batched: Rows arrive in labelled batches, each in a folder that a retry overwrites.
@@ -26,10 +28,12 @@ class Table:
     name: str
     columns: str
     bookkeeping: str = ""
+    defaults: Mapping[str, str] = field(default_factory=dict)
     key: str | None = None
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
     max_length: Mapping[str, int] = field(default_factory=dict)
     distribute_by: str | None = None
+    whole_buckets: bool = False
     sort_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     batched: bool = False
@@ -51,6 +55,10 @@ class Table:
         in_files = [name for name in types if name not in self.partition_by]
         return {name: types[name] for name in (*in_files, *self.partition_by)}
 
+    def plain(self, **changes) -> Table:
+        """The table without its bookkeeping and folders, and with any further ``changes``."""
+        return replace(self, **{"bookkeeping": "", "defaults": {}, "partition_by": ()} | changes)
+
 
 def _column_types(columns: str) -> dict[str, str]:
     return dict(column.split() for column in columns.split(",") if column.strip())
@@ -78,6 +86,10 @@ SONGPLAYS = Table(
     "songplays",
     """songplay_id string, start_time timestamp, user_id string, level string, song_id string,
        artist_id string, session_id string, location string, user_agent string""",
+    # Plays whose title the catalogue lacks keep it, in a folder that a repair can rewrite alone.
+    bookkeeping="unlisted_title string, was_unlisted boolean",
+    defaults={"unlisted_title": "string(NULL)", "was_unlisted": "unlisted_title IS NOT NULL"},
+    partition_by=("was_unlisted",),
     key="songplay_id",
     foreign_keys={
         "user_id": "users",
