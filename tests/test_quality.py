@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import START, as_tuples, bag, events_frame, play, songs_frame
 from tunemart.functions.clock import DAY
 from tunemart.plans import star
-from tunemart.quality import constraints
+from tunemart.quality import constraints, queries
 from tunemart.quality.audits import table_differences
 from tunemart.quality.staged import daily_volumes
 from tunemart.sinks.scratch import materialize_each
@@ -46,6 +46,17 @@ def test_repeated_values_and_keyless_rows_are_counted(sound, table):
     }
 
 
+@pytest.mark.parametrize("table", STAR_TABLES, ids=lambda table: table.name)
+def test_each_single_check_finds_what_was_planted_in_a_warehouse(spark, warehouse, sound, table):
+    row = sound[table]
+    keyless = row.withColumn(table.key, F.lit(None).cast(table.types[table.key]))
+    warehouse.replace(table.plain(), row.union(row).union(keyless))
+    repeated = getattr(queries, f"check_{table.name}_unique")(spark, warehouse.root)
+    missing = getattr(queries, f"check_{table.name}_not_null")(spark, warehouse.root)
+    assert bag(repeated) == bag(row.select(table.key, F.lit(2)))
+    assert bag(missing) == bag(keyless)
+
+
 def test_publishing_drops_copies_and_quarantines_conflicts_and_null_keys(spark, warehouse):
     rows = songs(spark, ("copy", None), ("copy", None), ("torn", 1), ("torn", None), (None, 3))
     fates = constraints.publish_with_keys(warehouse, {SONGS: rows})

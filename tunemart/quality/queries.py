@@ -9,6 +9,7 @@ from tunemart.operators.frames import spread
 from tunemart.plans import star
 from tunemart.quality import audits, constraints, deliveries, staged
 from tunemart.sinks.scratch import materialize_each, scratch_warehouse
+from tunemart.sinks.warehouse import Warehouse
 from tunemart.sources.records import accepted
 from tunemart.tables import (
     ARTISTS,
@@ -222,14 +223,18 @@ def _delivered(spark: SparkSession, folder: str) -> list[DataFrame]:
     return materialize_each(data.event_feed().rows(), data.song_feed().rows())
 
 
-def _staged_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def _stored(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """A warehouse's own table, or else a dataset's as it reads back after a plain insert."""
+    if Warehouse.lies_in(spark, folder):
+        return Warehouse(spark, folder).read(table)
     data = Dataset(spark, folder)
-    return star.unconstrained(table, data.events(), data.songs())
+    rows = star.unconstrained(table, data.events(), data.songs())
+    return scratch_warehouse(spark).replace(table.plain(), rows)
 
 
 def _repeated(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    return constraints.duplicate_keys(_staged_table(spark, folder, table), table.key)
+    return constraints.duplicate_keys(_stored(spark, folder, table), table.key)
 
 
 def _keyless(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    return constraints.null_keys(_staged_table(spark, folder, table), table.key)
+    return constraints.null_keys(_stored(spark, folder, table), table.key)
