@@ -1,5 +1,6 @@
 """Streams whose input comes in several parts, out of order, with a crash in between."""
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -11,6 +12,7 @@ from tests.support import (
     add_part,
     assert_matches_sql,
     bag,
+    events_frame,
     play,
     settings,
     tuples_frame,
@@ -19,8 +21,10 @@ from tests.support import (
 )
 from tunemart.dataset import Dataset
 from tunemart.functions.clock import MINUTE
+from tunemart.operators import fanout
 from tunemart.plans.staging import rejects_of
 from tunemart.quality.sql import REPEATED_SONGPLAY_IDS
+from tunemart.sinks.scratch import shared_folder
 from tunemart.sources.delivery import event_feed
 from tunemart.sources.files import stream_json_lines
 from tunemart.sources.sql import DELIVERED_EVENTS, REJECTS
@@ -107,6 +111,35 @@ def test_users_follow_event_time(warehouse, data, run_with_a_crash):
     assert_matches_sql(users, data.folder, sql.USERS_WITH_EVENT_COUNTS)
 
 
+def test_a_batch_writes_only_the_users_that_it_changed(warehouse, data, tmp_path):
+    job = replace(aggregates.track_users(warehouse, data.event_stream()), settle=None)
+    add_part(tmp_path / "input", "staging_events", [play(user_id=n) for n in range(20)])
+    job.drain()
+    build = warehouse.build(aggregates.STREAMED_USERS)
+    add_part(tmp_path / "input", "staging_events", [play(ts=START + 1, level="paid")])
+    job.drain()
+    assert warehouse.build(aggregates.STREAMED_USERS) == build
+    assert warehouse.read(aggregates.USER_CHANGES).count() == 1
+    assert bag(aggregates.current_users(warehouse).select("level")) == {(None,): 19, ("paid",): 1}
+
+
+def test_twenty_batches_against_a_crowded_catalogue_add_nothing_to_scratch(
+    spark, warehouse, data, monkeypatch
+):
+    monkeypatch.setattr(fanout, "MOST_REPEATS", 6)
+    job = loads.load_songplays(warehouse, data.event_stream(), data.songs())
+    prepared = set(os.listdir(shared_folder(spark)))
+    for number in range(20):
+        job.store(events_frame(spark, [play(ts=START + number)]), f"batch-{number}")
+    assert set(os.listdir(shared_folder(spark))) == prepared
+    assert len(bag(warehouse.read(loads.STREAMED_SONGPLAYS).select("start_time"))) == 20
+
+
+def test_a_stream_without_its_input_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="staging_events.parquet"):
+        Dataset(spark, str(tmp_path)).event_stream()
+
+
 def test_a_late_event_counts_in_its_own_hour(warehouse, data, run_with_a_crash):
     run_with_a_crash(aggregates.count_hours(warehouse, data.event_stream()))
     assert_matches_sql(warehouse.read(aggregates.HOURLY_TRAFFIC), data.folder, sql.HOURLY_TRAFFIC)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.plans.staging import Staged
+from tunemart.sinks.folders import Folder
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.sources import delivery
 from tunemart.sources.delivery import Feed
@@ -68,5 +69,7 @@ class Dataset:
         return self.spark.read.schema(table.columns).parquet(self.location(table.name))
 
     def _stream(self, name: str, schema: str) -> DataFrame:
+        if not Folder(self.spark, self.folder).holds(f"{name}.parquet"):
+            raise FileNotFoundError(f"there is no {self.location(name)} to stream from")
         # The file source takes a plain path for a folder; a pattern may match a single file too.
         return stream_reader(self.spark).schema(schema).parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,17 +15,22 @@ MOST_REPEATS = 4_000
 
 
 def fanout_join(rows: DataFrame, table: DataFrame, on: Mapping[str, str]) -> DataFrame:
-    """A left ``lookup_join`` that also holds when one key fills much of ``table``.
+    """A left ``lookup_join`` that also holds when one key fills much of ``table``."""
+    return fanout_joiner(table, on)(rows)
+
+
+def fanout_joiner(table: DataFrame, on: Mapping[str, str]) -> Callable[[DataFrame], DataFrame]:
+    """Prepare ``table`` once, and return its ``fanout_join`` as a function of the other side.
 
     Adaptive execution splits only the left side of a left join. So the rows of a crowded key are
-    dealt out into tiles, and each of ``rows`` with that key visits every tile. One counting pass
-    over ``table`` finds such keys; usually there are none.
+    dealt out into tiles, and each row of the other side with that key visits every tile. One
+    counting pass over ``table`` finds such keys; usually there are none.
     """
     keys = list(on.values())
     repeats = table.select(*keys).dropna().groupBy(*keys).count()
     crowded = repeats.where(f"count > {MOST_REPEATS}")
     if crowded.isEmpty():
-        return skewed_join(rows, table, on)
+        return partial(skewed_join, table=table, on=on)
 
     tiles = materialize(crowded.selectExpr(*keys, f"ceil(4 * count / {MOST_REPEATS}) AS _tiles"))
     # Stored, the random tiles are the same for every attempt of a task.
@@ -33,8 +39,12 @@ def fanout_join(rows: DataFrame, table: DataFrame, on: Mapping[str, str]) -> Dat
             *table.columns, "floor(rand() * coalesce(_tiles, 1)) AS _tile", "true AS _found"
         )
     )
-    visiting = lookup_join(rows, tiles, on).selectExpr(
-        "*", "explode(sequence(0, coalesce(_tiles, 1) - 1)) AS _tile"
-    )
-    joined = lookup_join(visiting, dealt, {**on, "_tile": "_tile"})
-    return joined.where("_found OR _tiles IS NULL").drop("_tiles", "_tile", "_found")
+
+    def join(rows: DataFrame) -> DataFrame:
+        visiting = lookup_join(rows, tiles, on).selectExpr(
+            "*", "explode(sequence(0, coalesce(_tiles, 1) - 1)) AS _tile"
+        )
+        joined = lookup_join(visiting, dealt, {**on, "_tile": "_tile"})
+        return joined.where("_found OR _tiles IS NULL").drop("_tiles", "_tile", "_found")
+
+    return join

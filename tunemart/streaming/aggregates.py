@@ -22,6 +22,7 @@ from tunemart.streaming.job import Relay, StreamJob
 from tunemart.tables import USERS, Table
 
 STREAMED_USERS = replace(USERS, bookkeeping=f"{USERS.bookkeeping}, events bigint")
+USER_CHANGES = replace(STREAMED_USERS, name="user_changes", batched=True)
 
 HOURLY_TRAFFIC = Table(
     "hourly_traffic",
@@ -36,15 +37,41 @@ TRENDING_TITLES = Table(
 KEY_VIOLATIONS = Table("songplay_key_violations", "songplay_id string, n bigint", batched=True)
 
 
-def track_users(warehouse: Warehouse, events: DataFrame) -> StreamJob:
-    """Keep ``users`` at each user's latest event by time, whatever order events arrive in."""
+def track_users(warehouse: Warehouse, events: DataFrame, fold_at: float = 0.25) -> StreamJob:
+    """Keep ``users`` at each user's latest event by time, whatever order events arrive in.
+
+    A batch writes only the users that it changed, to ``user_changes``. These are folded into
+    ``users`` when they have grown to ``fold_at`` of its size, and after a drain, so the work stays
+    in proportion to the changes. ``current_users`` is up to date in between.
+    """
+    warehouse.create(STREAMED_USERS)
+    warehouse.create(USER_CHANGES)
     latest = (
         star.user_states(events)
         .groupBy("user_id")
         .agg(F.max(F.struct(*star.USER_RECENCY)).alias("state"), F.count("*").alias("events"))
         .select(F.col("user_id").cast("string"), "state.*", "events")
     )
-    return _upserting(warehouse, STREAMED_USERS, latest, ["user_id"])
+
+    def fold() -> None:
+        changes = warehouse.read_stored(USER_CHANGES)
+        if not changes.isEmpty():
+            folded = {STREAMED_USERS: current_users(warehouse), USER_CHANGES: changes.limit(0)}
+            warehouse.replace_together(folded)
+
+    def store(changed: DataFrame, label: str) -> None:
+        warehouse.write_batch(USER_CHANGES, changed, label)
+        if warehouse.read(USER_CHANGES).count() >= fold_at * warehouse.read(STREAMED_USERS).count():
+            fold()
+
+    return StreamJob(warehouse, "upsert_users", latest, store, "update", settle=fold)
+
+
+def current_users(warehouse: Warehouse) -> DataFrame:
+    """The users of ``track_users`` as of its last batch, with their bookkeeping."""
+    changes = warehouse.read_stored(USER_CHANGES).select(*STREAMED_USERS.stored_types)
+    both = warehouse.read_stored(STREAMED_USERS).unionByName(changes)
+    return greatest_per_key(both, ["user_id"], ["events"])
 
 
 def count_hours(warehouse: Warehouse, events: DataFrame) -> StreamJob:
@@ -60,7 +87,14 @@ def count_hours(warehouse: Warehouse, events: DataFrame) -> StreamJob:
             F.sum(played_seconds()).alias("seconds"),
         )
     )
-    return _upserting(warehouse, HOURLY_TRAFFIC, totals, ["hour_start", "level"])
+    warehouse.create(HOURLY_TRAFFIC)
+
+    def store(changed: DataFrame, label: str) -> None:
+        both = warehouse.read(HOURLY_TRAFFIC).unionByName(changed)
+        newest = greatest_per_key(both, ["hour_start", "level"], ["events"])
+        warehouse.replace(HOURLY_TRAFFIC, newest)
+
+    return StreamJob(warehouse, "upsert_hourly_traffic", totals, store, "update")
 
 
 def chart_titles(warehouse: Warehouse, events: DataFrame, places: int = 10) -> StreamJob:
@@ -105,13 +139,3 @@ def monitor_keys(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame)
 def key_violations(warehouse: Warehouse) -> DataFrame:
     """Each songplay_id that ``monitor_keys`` has seen repeated, with its latest count."""
     return max_per_key(warehouse.read(KEY_VIOLATIONS), "songplay_id", {"n": "n"})
-
-
-def _upserting(warehouse: Warehouse, table: Table, totals: DataFrame, keys: list[str]) -> StreamJob:
-    warehouse.create(table)
-
-    def store(changed: DataFrame, label: str) -> None:
-        both = warehouse.read_stored(table).unionByName(changed)
-        warehouse.replace(table, greatest_per_key(both, keys, ["events"]))
-
-    return StreamJob(warehouse, f"upsert_{table.name}", totals, store, "update")

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -15,16 +14,15 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
 
     The state holds a SHA-256 digest per row, not the row. On a stream ``dropDuplicates`` has no
     map-side step and would send all copies of a row to one task, so each Arrow batch sheds its
-    own copies first.
+    own copies first. Only the digests leave the JVM for that.
     """
 
-    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digests = batch.column("_digest")
-            yield batch.take(pc.index_in(pc.unique(digests), digests))
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(digests: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(digests, digests), np.arange(len(digests)))
 
     marked = rows.withColumn("_digest", _digest(rows))
-    thinned = marked.mapInArrow(without_local_copies, marked.schema)
+    thinned = marked.where(is_first_in_batch.asNondeterministic()("_digest"))
     return thinned.dropDuplicates(["_digest"]).drop("_digest")
 
 

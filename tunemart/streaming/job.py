@@ -70,6 +70,7 @@ class StreamJob:
             under the same label, and must leave the tables as one call would.
         output_mode: ``append`` for new rows, ``update`` for changed aggregates.
         relay: The relay that ``rows`` come from, if any; it runs with the job.
+        settle: What is left to do once all input has been drained, if anything.
     """
 
     warehouse: Warehouse
@@ -78,6 +79,7 @@ class StreamJob:
     store: Callable[[DataFrame, str], None]
     output_mode: str = "append"
     relay: Relay | None = None
+    settle: Callable[[], None] | None = None
 
     def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
         """Start the job in the background, looking for new input once per ``interval``."""
@@ -87,6 +89,8 @@ class StreamJob:
         """Process all input that has arrived, then stop."""
         for writer in self._writers():
             self._start(writer.trigger(availableNow=True)).awaitTermination()
+        if self.settle:
+            self.settle()
 
     def _writers(self) -> list[DataStreamWriter]:
         own = _checkpointed(self.warehouse, self.name, self.rows)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.clock import HOUR, instant
 from tunemart.functions.events import has_time
+from tunemart.operators.fanout import fanout_joiner
 from tunemart.plans import star
 from tunemart.plans.staging import rejects_of
 from tunemart.sinks.warehouse import Warehouse
@@ -49,11 +50,15 @@ def load_events(warehouse: Warehouse, feed: Feed) -> StreamJob:
 
 
 def load_songplays(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame) -> StreamJob:
-    """Append the fact rows of each different play of a stream to ``songplays``."""
+    """Append the fact rows of each different play of a stream to ``songplays``.
+
+    The catalogue is prepared once, so a micro-batch neither counts it nor writes to scratch.
+    """
     warehouse.create(STREAMED_SONGPLAYS)
+    match = fanout_joiner(catalogue.select("title", "song_id", "artist_id"), star.BY_TITLE)
 
     def store(plays: DataFrame, label: str) -> None:
-        warehouse.write_batch(STREAMED_SONGPLAYS, star.songplays(plays, catalogue), label)
+        warehouse.write_batch(STREAMED_SONGPLAYS, star.fact_rows(match(plays)), label)
 
     return StreamJob(warehouse, "load_songplays", first_arrivals(star.plays(events)), store)
 
