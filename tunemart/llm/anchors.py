@@ -50,9 +50,8 @@ def cut(content: np.ndarray, bounds: np.ndarray, window_bytes: int, anchor_bytes
     starts = np.concatenate(cuts)
     owners = np.searchsorted(bounds, starts, "right") - 1
     ends = np.minimum(np.append(starts, n_windows)[1:], bounds[owners + 1] - window_bytes + 1)
-    real = ends > starts
-    hashes = np.concatenate(anchors).view(np.int64)
-    return Pieces(owners[real], (starts - bounds[owners])[real], (ends - starts)[real], hashes[real])
+    columns = owners, starts - bounds[owners], ends - starts, np.concatenate(anchors).view(np.int64)
+    return Pieces(*(column[ends > starts] for column in columns))
 
 
 def _slide(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:

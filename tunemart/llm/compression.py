@@ -101,10 +101,10 @@ def _excerpts(limit: int, texts: pa.Array, labels: pa.Array) -> list:
 
 def _dictionaries(examples: Sequence[tuple[Blocks, bool]], size: int) -> list[bytes]:
     """The good and the bad dictionary."""
-    return [
-        _dictionary([block for blocks, good in examples if good == wanted for block in blocks], size)
-        for wanted in (True, False)
-    ]
+    samples: dict[bool, list[bytes]] = {True: [], False: []}
+    for blocks, good in examples:
+        samples[good] += blocks
+    return [_dictionary(blocks, size) for blocks in samples.values()]
 
 
 def _dictionary(blocks: list[bytes], size: int) -> bytes:

@@ -91,9 +91,10 @@ def remove_repeats(
     digests = text_udf(spark, partial(_digests, units), _UNIT_FIELDS)(whole_text())
     ranking = {} if priority is None else {"unranked": priority.isNull(), "priority": priority}
     ranking |= key_columns()
-    ranked = docs.select(*(value.alias(name) for name, value in ranking.items()), digests.alias("u"))
+    ranks = (value.alias(name) for name, value in ranking.items())
+    ranked = docs.select(*ranks, digests.alias("units"))
     with workspace(spark) as work:
-        hashed = work.store(ranked.select(*ranking, "u.*"))
+        hashed = work.store(ranked.select(*ranking, "units.*"))
         occurrences = hashed.select(*ranking, F.inline(F.arrays_zip("spans", "high", "low")))
         winners = occurrences.groupBy("high", "low").agg(
             F.min(F.struct(*ranking, "spans")).alias("first")

@@ -171,7 +171,8 @@ def _ranked(sized: DataFrame, histogram: np.ndarray) -> DataFrame:
 
 def _places(ranked: DataFrame, slots: DataFrame) -> DataFrame:
     # The number of slots is bounded by the number of sizes, whatever the number of pieces.
-    slotted = ranked.join(F.broadcast(slots), "size").where("first_rank <= rank AND rank < end_rank")
+    slotted = ranked.join(F.broadcast(slots), "size")
+    slotted = slotted.where("first_rank <= rank AND rank < end_rank")
     sequence = F.expr("first_sequence + (rank - first_rank) DIV per_sequence")
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank"))
     placed = slotted.withColumn("sequence_id", sequence)

@@ -88,7 +88,8 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
         for n in range(half)
         for up in (0, half)
     )
-    return votes.select(*KEY, "doc_id", reduce(Column.bitwiseOR, bits).alias("fingerprint"), "copies")
+    fingerprint = reduce(Column.bitwiseOR, bits).alias("fingerprint")
+    return votes.select(*KEY, "doc_id", fingerprint, "copies")
 
 
 def close_groups(different: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
@@ -159,8 +160,8 @@ def _search_buckets(
         crowded = np.repeat(sizes > limit, sizes) | np.isin(buckets, last_crowded)
         if crowded.any():
             last_crowded = buckets[crowded][-1:]
-            unlinked = pa.nulls(crowded.sum(), pa.int64())
-            yield pa.record_batch({"a": members[crowded], "b": unlinked, "bucket": buckets[crowded]})
+            nobody = pa.nulls(crowded.sum(), pa.int64())
+            yield pa.record_batch({"a": members[crowded], "b": nobody, "bucket": buckets[crowded]})
         # The last bucket may go on in the next batch.
         unfinished = ~crowded & (buckets == buckets[-1])
         ready = ~crowded & ~unfinished

@@ -67,7 +67,7 @@ def remove_repeats(docs: DataFrame, match_bytes: int = 100, shard_pieces: int =
         raise ValueError(f"matches must have 1 to {bwt.MAX_COMMON} bytes")
     spark = docs.sparkSession
     coarse, *finer = (
-        partial(anchors.cut, window_bytes=match_bytes, anchor_bytes=max(int(match_bytes * share), 1))
+        partial(anchors.cut, window_bytes=match_bytes, anchor_bytes=int(match_bytes * share) or 1)
         for share in _ANCHOR_SHARES
     )
     texts = keyed_texts(docs).select(*KEY, F.col("text").cast("binary").alias("content"))
@@ -95,9 +95,9 @@ def _lone_pieces(texts: DataFrame, cut: partial[anchors.Pieces]) -> DataFrame:
 
 
 def _runs_per_document(runs: DataFrame) -> DataFrame:
-    return runs.select(*KEY, "run").repartition(*KEY).groupBy(*KEY).agg(
-        F.collect_list("run").alias("runs")
-    )
+    # A task holds only a few runs of each document, so there is nothing to gain on the map side.
+    gathered = runs.select(*KEY, "run").repartition(*KEY)
+    return gathered.groupBy(*KEY).agg(F.collect_list("run").alias("runs"))
 
 
 def _different_pieces(parents: DataFrame, cut: partial[anchors.Pieces]) -> DataFrame:

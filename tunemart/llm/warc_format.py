@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from typing import BinaryIO
 
 _LINE_END = b"\r\n"
-_LONGEST_LINE = 1 << 24
+_LONGEST_READ = 1 << 24
 
 
 class WarcError(ValueError):
@@ -44,25 +44,33 @@ def serialise(fields: Mapping[str, object], block: bytes) -> bytes:
 
 def parse(stream: BinaryIO) -> Iterator[Record]:
     """The records of an uncompressed ``stream``, one at a time, delimited by their lengths."""
-    while line := stream.readline(_LONGEST_LINE):
+    while line := stream.readline(_LONGEST_READ):
         if line.isspace():
             continue
         if not line.startswith(b"WARC/"):
             raise WarcError(f"a record starts with {line[:20]!r}")
         lines, fields = [line], {}
-        while (line := stream.readline(_LONGEST_LINE)).strip(_LINE_END):
+        while (line := stream.readline(_LONGEST_READ)).strip(_LINE_END):
             lines.append(line)
             name, _, value = line.decode(errors="replace").partition(":")
             fields[name.lower()] = value.strip()
         length = fields.get("content-length", "")
         if not line or not length.isdecimal():
             raise WarcError("a record's head is cut off or states no length")
-        block = stream.read(int(length))
-        if len(block) < int(length):
-            raise WarcError("a record's block is cut off")
-        yield Record(b"".join([*lines, line]), fields, block)
+        yield Record(b"".join([*lines, line]), fields, _read_block(stream, int(length)))
 
 
 def payload_digest(payload: bytes) -> str:
     """The SHA-1 in upper-case base32, as web archives write it."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Read in steps, so that a wrong length can't claim more memory than the stream has bytes."""
+    parts = []
+    while length:
+        parts.append(stream.read(min(length, _LONGEST_READ)))
+        if not parts[-1]:
+            raise WarcError("a record's block is cut off")
+        length -= len(parts[-1])
+    return b"".join(parts)
