@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.llm.documents import spare_name
@@ -47,15 +47,16 @@ def pack(pieces: DataFrame, window: int, bins: int = 512, max_depth: int = 6) ->
     spark = pieces.sparkSession
     capacity = min(bins, window)
     pieces = pieces.drop("sequence_id", "offset")
-    piece = spare_name(pieces, "piece")
+    piece, draw = spare_name(pieces, "piece"), spare_name(pieces, "draw")
     # Stored once, the numbers can't change when a lost task is run again.
-    stored = materialize(pieces.withColumn(piece, F.monotonically_increasing_id()))
+    numbers = {piece: F.monotonically_increasing_id(), draw: _row_hash(pieces)}
+    stored = materialize(pieces.withColumns(numbers))
     length = F.col("length").cast("long")
     sized = stored.select(
         F.col(piece).alias("piece"),
         length.alias("length"),
         F.when(length.between(1, window), F.ceil(length * capacity / window)).alias("size"),
-        F.xxhash64(*(stored[n] for n in range(len(pieces.columns)))).alias("draw"),
+        F.col(draw).alias("draw"),
     )
     with workspace(spark) as work:
         sized = work.store(sized)
@@ -67,7 +68,7 @@ def pack(pieces: DataFrame, window: int, bins: int = 512, max_depth: int = 6) ->
         slots = _slots(plan(histogram, max_depth))
         places = materialize(_places(_ranked(sized, histogram), spark.createDataFrame(slots)))
     places = broadcast_if_few(places.withColumnRenamed("piece", piece))
-    return stored.join(places, piece).drop(piece)
+    return stored.join(places, piece).drop(piece, draw)
 
 
 def assemble(packed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
@@ -155,6 +156,12 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
     return pa.table(dict(zip(_SLOT_FIELDS, columns)))
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """The hash of all columns but maps and variants, which Spark doesn't hash."""
+    names = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(*(f"`{name.replace('`', '``')}`" for name in names))
+
+
 def _ranked(sized: DataFrame, histogram: np.ndarray) -> DataFrame:
     """Number the pieces of each size from 0, in ``rank``.
 
