@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunemart.analytics import audience, charts, funnels, matching, sessions, sketches, traffic
+from tunemart.analytics import (
+    audience,
+    charts,
+    funnels,
+    matching,
+    sessions,
+    sketches,
+    subscriptions,
+    traffic,
+)
 from tunemart.dataset import Dataset
 from tunemart.sinks.scratch import scratch_warehouse
 
@@ -102,6 +111,17 @@ def subscribers_daily(spark: SparkSession, folder: str) -> DataFrame:
     return audience.daily_subscribers(Dataset(spark, folder).events())
 
 
+def artist_payout_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Work out each artist's monthly share of subscription revenue, pooled and per subscriber."""
+    data = Dataset(spark, folder)
+    return subscriptions.payout_shares(data.events(), data.songs())
+
+
+def shared_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the accounts that play in different places at the same time, and for how long."""
+    return subscriptions.shared_accounts(Dataset(spark, folder).events())
+
+
 def user_listening_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Describe each user: plays, artists, active days, longest run of days, favourite artist."""
     return audience.listening_profiles(Dataset(spark, folder).events())

@@ -346,3 +346,36 @@ SORTED_LENGTHS = f"""
            list(length ORDER BY length) AS lengths
     FROM ({PLAYS}) WHERE ts > 0 AND isfinite(length) AND length > 0 GROUP BY ALL
 """
+
+PAYOUT_SHARES = f"""
+    WITH paid AS (
+        SELECT DISTINCT *, date_trunc('month', start_time)::date AS month_start
+        FROM ({STRICT_FACTS})
+        WHERE level = 'paid' AND user_id IS NOT NULL AND epoch_us(start_time) > 0
+    ), weighed AS (
+        SELECT *, 1 / count(*) OVER (PARTITION BY month_start) AS pooled,
+               1 / count(*) OVER (PARTITION BY month_start, user_id)
+                 / count(DISTINCT user_id) OVER (PARTITION BY month_start) AS of_fees
+        FROM paid
+    )
+    SELECT month_start, artist_id, name, count(*) AS plays, count(DISTINCT user_id) AS listeners,
+           sum(pooled) AS pooled_share, sum(of_fees) AS subscriber_share
+    FROM weighed LEFT JOIN ({ARTISTS}) USING (artist_id) GROUP BY ALL
+"""
+
+SHARED_ACCOUNTS = f"""
+    WITH spans AS (
+        SELECT user_id, location, ts, ts + ceil(length)::bigint * 1000 AS until FROM ({PLAYS})
+        WHERE user_id IS NOT NULL AND ts > 0 AND length > 0 AND length <= 86400 AND location != ''
+    ), stretches AS (
+        SELECT *, lead(moment) OVER (PARTITION BY user_id ORDER BY moment) - moment AS millis
+        FROM (SELECT DISTINCT user_id, unnest([ts, until]) AS moment FROM spans)
+    ), shared AS (
+        SELECT s.user_id, moment, millis, count(DISTINCT location) AS locations
+        FROM stretches s JOIN spans p ON s.user_id = p.user_id AND ts <= moment AND moment < until
+        GROUP BY ALL HAVING locations > 1
+    )
+    SELECT user_id, sum(millis)::bigint AS shared_millis, max(locations) AS peak_locations,
+           make_timestamp(min(moment) * 1000) AS first_shared_at
+    FROM shared GROUP BY ALL
+"""
