@@ -57,6 +57,16 @@ def test_each_single_check_finds_what_was_planted_in_a_warehouse(spark, warehous
     assert bag(missing) == bag(keyless)
 
 
+def test_offending_keys_are_listed_with_the_columns_that_disagree(spark, warehouse, sound):
+    rows = songs(spark, ("copy", 1), ("copy", 1), ("torn", 1), ("torn", None), (None, 3), ("ok", 1))
+    warehouse.replace_each({table.plain(): rows for table, rows in (sound | {SONGS: rows}).items()})
+    assert set(as_tuples(constraints.star_violations(warehouse))) == {
+        ("songs", "id uniqueness", "copy", 2, ""),
+        ("songs", "id uniqueness", "torn", 2, "year"),
+        ("songs", "id not null", None, 1, ""),
+    }
+
+
 def test_publishing_drops_copies_and_quarantines_conflicts_and_null_keys(spark, warehouse):
     rows = songs(spark, ("copy", None), ("copy", None), ("torn", 1), ("torn", None), (None, 3))
     fates = constraints.publish_with_keys(warehouse, {SONGS: rows})

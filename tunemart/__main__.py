@@ -22,6 +22,7 @@ WAREHOUSE_COMMANDS = {
     "reset": "drop the staging and star tables, and create them empty",
     "load": "stage the raw JSON in place of earlier rows, and build the star",
     "check": "check the star's primary keys",
+    "violations": "list the keys that break those checks, and where their rows disagree",
     "run": "reset, load and check",
     "append": "stage the files that aren't loaded yet, and update the star",
     "resume": "finish a build of the star that was stopped",
@@ -45,6 +46,7 @@ def command_line() -> argparse.ArgumentParser:
             command.add_argument("--fail", action="store_true", help="exit with 1 on a violation")
         if name == "sql":
             command.add_argument("statement", help="Spark SQL, with tables under their plain names")
+        if name in ("sql", "violations"):
             command.add_argument("--output", **output)
 
     jobs = commands.add_parser("job", help="run a report, audit, model or other job by name")
@@ -71,6 +73,8 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
             etl.load_and_transform(spark, settings)
         case "check":
             return constraints.check_star(warehouse, options.fail)
+        case "violations":
+            return constraints.star_violations(warehouse)
         case "run":
             return etl.full_run(spark, settings, options.fail)
         case "append":

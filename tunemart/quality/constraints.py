@@ -99,6 +99,15 @@ def check_star(warehouse: Warehouse, fail_on_violation: bool = False) -> DataFra
     return literal_rows(warehouse.spark, outcomes, ", ".join(map(" ".join, summary.dtypes)))
 
 
+def star_violations(warehouse: Warehouse) -> DataFrame:
+    """List each key value that breaks a check in the stored star, which is only read.
+
+    With it come its ``n`` rows and the ``differing_columns`` in which those disagree: none for
+    mere copies. Keys are counted first, so only the offenders' other columns are compared.
+    """
+    return union_all(_violations(table, warehouse.read(table)) for table in STAR_TABLES)
+
+
 def foreign_key_report(
     children: Mapping[Table, DataFrame], parents: Mapping[Table, DataFrame]
 ) -> DataFrame:
@@ -147,6 +156,30 @@ def publish_with_keys(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -
     return union_all(fates)
 
 
+def _violations(table: Table, rows: DataFrame) -> DataFrame:
+    key, *attributes = table.names
+    counts = rows.groupBy(key).agg(F.count("*").alias("n"))
+    offenders = counts.where((F.col("n") > 1) | F.col(key).isNull())
+    differing = (
+        F.when((F.min(name) != F.max(name)) | F.count(name).between(1, F.col("n") - 1), name)
+        for name in attributes
+    )
+    unique, not_null = CHECKS
+    broken = F.array(F.when(F.col("n") > 1, unique), F.when(F.col(key).isNull(), not_null))
+    return (
+        lookup_join(rows, offenders, [key], "inner", nulls_match=True)
+        .groupBy(key, "n")
+        .agg(F.concat_ws(",", *differing).alias("differing_columns"))
+        .select(
+            F.lit(table.name).alias("table_name"),
+            F.explode(F.array_compact(broken)).alias("check_name"),
+            key_text(F.col(key), table.types[key]).alias("key_value"),
+            "n",
+            "differing_columns",
+        )
+    )
+
+
 def _publish_keyed(
     warehouse: Warehouse, table: Table, rows: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
