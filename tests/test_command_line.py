@@ -2,11 +2,12 @@
 
 import json
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import START, log_line, play, write_files
+from tests.support import START, as_tuples, log_line, play, write_files
 from tunemart.__main__ import main
 from tunemart.jobs import JOBS, purpose
 from tunemart.settings import Settings
@@ -27,9 +28,9 @@ def command(spark, tmp_path):
     places = {"log_data": "logs", "log_jsonpaths": "paths.json", "song_data": "songs"}
     usual = {key: str(tmp_path / name) for key, name in (places | {"warehouse": "star"}).items()}
 
-    def run(name: str, *arguments: str, **settings) -> int:
+    def run(name: str, *arguments: str, toml: str = "", **settings) -> int:
         lines = [f"{key} = {json.dumps(value)}" for key, value in (usual | settings).items()]
-        write_files(tmp_path, {"settings.toml": "\n".join(lines)})
+        write_files(tmp_path, {"settings.toml": "\n".join([*lines, toml])})
         return main([name, str(tmp_path / "settings.toml"), *arguments])
 
     yield run
@@ -57,6 +58,36 @@ def test_a_warehouse_is_built_checked_extended_and_queried(command, tmp_path, ca
     assert pq.read_table(tmp_path / "chart")["plays"].to_pylist() == [2]
 
 
+def answer(command, tmp_path, statement: str) -> list[tuple]:
+    folder = tmp_path / uuid4().hex
+    assert command("sql", statement, "--output", str(folder)) == 0
+    return sorted(as_tuples(pq.read_table(folder)), key=repr)
+
+
+def test_song_files_may_hold_several_records(command, tmp_path):
+    bundle = '{"song_id": "}{"}{"year": "x"}\n {\n"song_id": "S3"}\n'
+    write_files(tmp_path, {"songs/B/many.json": bundle, "songs/bad.json": '{}{"a": NaN}'})
+    rejects = "SELECT line_no, reason FROM staging_songs_rejects"
+    assert command("load") == 0
+    assert answer(command, tmp_path, rejects) == [(1, "malformed")] * 2
+    assert command("load", multi_record_songs=True) == 0
+    assert answer(command, tmp_path, rejects) == [(1, "malformed"), (2, "bad_number")]
+    assert answer(command, tmp_path, "SELECT song_id FROM songs") == [("S1",), ("S3",), ("}{",)]
+
+
+def test_an_interleaved_warehouse_takes_a_delivery_with_a_new_field(command, tmp_path):
+    layout = {"buckets": 2, "interleaved": True}
+    assert command("load", **layout) == 0
+    line = json.dumps({"page": "NextSong", "ts": 1, "client": {"build": "7"}})
+    write_files(tmp_path, {"logs/b.json": line})
+    field = '{ name = "build", type = "int", path = "$.client.build" }'
+    assert command("append", toml=f"extra_log_fields = [{field}]", **layout) == 0
+    assert answer(command, tmp_path, "SELECT build FROM staging_events") == [(7,), (None,)]
+    assert answer(command, tmp_path, "SELECT count(*) FROM songplays") == [(2,)]
+    stored = [*tmp_path.glob("star/song*/*.parquet")]
+    assert stored and all("z_value" in pq.read_schema(file).names for file in stored)
+
+
 def test_rejected_input_is_counted_and_fails_a_strict_run(command, capsys, caplog):
     assert command("validate") == 0
     assert "|events|malformed|    1|" in capsys.readouterr().out

@@ -99,6 +99,21 @@ def test_interleaving_lets_a_filter_on_any_sort_key_skip_files(laid_out):
         assert 0 < sum(read) / len(read) < 0.6, name
 
 
+def test_the_interleaved_star_keeps_keys_in_one_file_and_serves_every_filter(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    rows = queries.etl_interleaved_star(spark, folder).toArrow().to_pandas()
+    rows["zone"] = (rows.file_row - 1) * 256 // rows.groupby("data_file").file_row.transform("max")
+    for table in (SONGPLAYS, SONGS):
+        stored = rows[rows.table_name == table.name]
+        assert len(stored) == len(run_sql(folder, sql.STAR[table.name]))
+        assert stored.groupby(table.key).data_file.nunique().max() == 1
+        for name in table.sort_by:
+            ranks = stored[name].rank(method="dense")
+            zones = ranks.groupby([stored.data_file, stored.zone]).agg(["min", "max", "size"])
+            read = ((zones["max"] - zones["min"] + 1) * zones["size"]).sum() / ranks.max()
+            assert read < 0.7 * len(stored), name
+
+
 def test_the_wide_export_lies_in_folders_by_month_and_replaces_the_last(spark, odd, warehouse):
     data = Dataset(spark, odd)
     wide = layout.wide_songplays(data.events(), data.songs())

@@ -16,7 +16,7 @@ from tunemart.operators.joins import lookup_join, skewed_join
 from tunemart.plans import star
 from tunemart.sinks.scratch import materialize_each
 from tunemart.sinks.warehouse import Warehouse
-from tunemart.tables import SONGPLAYS, STAR_TABLES, Table
+from tunemart.tables import SONGPLAYS, SONGS, STAR_TABLES, Table
 
 WIDE_SONGPLAYS = Table(
     "songplays_wide",
@@ -46,6 +46,20 @@ def storage_report(warehouse: Warehouse) -> DataFrame:
     return union_all(report(table) for table in STAR_TABLES)
 
 
+def row_places(warehouse: Warehouse) -> DataFrame:
+    """The keys of each row of songplays and songs, with its ``data_file`` and ``file_row``."""
+    facts, songs = (
+        warehouse.read_stored(table).selectExpr(
+            f"'{table.name}' AS table_name",
+            "_metadata.file_name AS data_file",
+            "_metadata.row_index + 1 AS file_row",
+            *dict.fromkeys((table.key, *table.sort_by)),
+        )
+        for table in (SONGPLAYS, SONGS)
+    )
+    return facts.unionByName(songs, allowMissingColumns=True)
+
+
 def interleaved(table: Table) -> Table:
     """``table`` with one file per bucket, in the order of ``with_z_order``."""
     return table.plain(bookkeeping="z_value bigint", sort_by=("z_value",), whole_buckets=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,13 @@ from tunemart.functions.clock import instant
 from tunemart.operators.frames import spread
 from tunemart.plans import etl, history, incremental, layout, staging, star
 from tunemart.plans.staging import Staged
+from tunemart.plans.star import Rules
 from tunemart.quality.audits import table_differences
 from tunemart.session import run_together
 from tunemart.settings import Settings
 from tunemart.sinks.scratch import materialize, scratch_folder, scratch_warehouse
 from tunemart.sinks.warehouse import Warehouse
-from tunemart.sources.delivery import Feed
+from tunemart.sources.delivery import Feed, Field
 from tunemart.tables import (
     ARTISTS,
     SONGPLAYS,
@@ -29,6 +31,12 @@ from tunemart.tables import (
     Table,
 )
 
+# What newer clients log beyond the path file's columns.
+NEWER_FIELDS = (
+    Field("test_group", "string", "$['testGroup']"),
+    Field("client_build", "int", "$['client']['build']"),
+)
+
 
 def load_staging_events(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivered log lines into the typed events table, by the path file.
@@ -70,6 +78,19 @@ def load_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(staging.ledger_of(STAGING_EVENTS))
 
 
+def staging_add_columns(
+    spark: SparkSession, folder: str, fields: Sequence[Field] = NEWER_FIELDS
+) -> DataFrame:
+    """Widen the filled events table by the fields that newer clients log, and append the delivery.
+
+    No stored file is rewritten. Returns the table as stored, earlier rows null in the new columns.
+    """
+    data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
+    warehouse.replace(STAGING_EVENTS, data.events())
+    staging.append(warehouse, [data.event_feed().with_fields(fields)])
+    return warehouse.read(STAGING_EVENTS)
+
+
 def etl_json_to_star(spark: SparkSession, folder: str) -> DataFrame:
     """Run the main job: stage the delivery's raw JSON, then write the fact and its dimensions.
 
@@ -237,6 +258,15 @@ def songplays_interleaved_sort(spark: SparkSession, folder: str) -> DataFrame:
     return clustered.select(*SONGPLAYS.names, file_no.alias("file_no"))
 
 
+def etl_interleaved_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star with songplays and songs both bucketed by key and in Z-order within files.
+
+    Joins on the key then need no shuffle, and a filter on any sort key skips most pages. Returns
+    the keys of every stored row of the two tables, with its file and its place there.
+    """
+    return layout.row_places(_laid_out_star(spark, folder, Rules(interleaved=True)))
+
+
 def songplays_wide_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the fact joined to its dimensions for analysts, in folders by year and month."""
     data = Dataset(spark, folder)
@@ -346,11 +376,12 @@ def _settings(spark: SparkSession, folder: str) -> Settings:
     )
 
 
-def _build_star(warehouse: Warehouse, folder: str) -> Warehouse:
+def _build_star(warehouse: Warehouse, folder: str, rules: Rules = Rules()) -> Warehouse:
     data = Dataset(warehouse.spark, folder)
-    etl.build_star(warehouse, Staged(data.events(), folder), Staged(data.songs(), folder))
+    etl.build_star(warehouse, Staged(data.events(), folder), Staged(data.songs(), folder), rules)
     return warehouse
 
 
-def _laid_out_star(spark: SparkSession, folder: str) -> Warehouse:
-    return _build_star(scratch_warehouse(spark, spark.sparkContext.defaultParallelism), folder)
+def _laid_out_star(spark: SparkSession, folder: str, rules: Rules = Rules()) -> Warehouse:
+    bucketed = scratch_warehouse(spark, spark.sparkContext.defaultParallelism)
+    return _build_star(bucketed, folder, rules)

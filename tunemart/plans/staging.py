@@ -113,7 +113,8 @@ def append(
 
     With ``whole_files``, a file with any rejected record is refused whole, and is looked at again
     when it is next offered. The ledger commits last, and an append that stopped before that is
-    overwritten by the next one, so no row is lost or doubled.
+    overwritten by the next one, so no row is lost or doubled. A feed with further fields first
+    widens its table, whose earlier rows are null in them.
     """
     warehouse.attach()
     pending = run_together(warehouse.spark, [partial(_pending, warehouse, feed) for feed in feeds])
@@ -174,6 +175,7 @@ def _pending(warehouse: Warehouse, feed: Feed) -> Feed:
     """The feed without its loaded files. A new or reset table gets a new ledger and quarantine."""
     staging = feed.table
     warehouse.create(staging)
+    warehouse.widen(staging)
     if _appends(warehouse, staging) is None:
         for table in (rejects_of(staging), ledger_of(staging)):
             warehouse.drop(table)

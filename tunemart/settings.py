@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tomllib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -11,7 +12,8 @@ from pyspark.sql import SparkSession
 from tunemart.plans.star import Rules
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.sources import delivery
-from tunemart.sources.delivery import Feed
+from tunemart.sources.bundles import split_records
+from tunemart.sources.delivery import Feed, Field
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,8 @@ class Settings:
         whole_files: When appending, refuse every file that has a rejected record.
         unique_songs: Keep one row per song_id in ``songs``, its latest release.
         one_fact_per_play: Match plays on title, artist and length instead of on title alone.
+        multi_record_songs: A catalogue file may hold any number of JSON objects.
+        extra_log_fields: Further columns of staging_events, each with a name, type and path.
 
     Each input may instead name a ``.parquet`` table into which its raw text has been landed.
     """
@@ -45,6 +49,8 @@ class Settings:
     unique_songs: bool = False
     one_fact_per_play: bool = False
     interleaved: bool = False
+    multi_record_songs: bool = False
+    extra_log_fields: Sequence[Mapping[str, str]] = ()
 
     @classmethod
     def from_file(cls, path: str) -> Settings:
@@ -63,7 +69,9 @@ class Settings:
     def feeds(self, spark: SparkSession) -> list[Feed]:
         """The log lines and the song files."""
         lines = delivery.read_log_lines(spark, self.log_data)
+        events = delivery.event_feed(lines, delivery.read_paths(spark, self.log_jsonpaths))
+        songs = delivery.read_song_files(spark, self.song_data)
         return [
-            delivery.event_feed(lines, delivery.read_paths(spark, self.log_jsonpaths)),
-            delivery.song_feed(delivery.read_song_files(spark, self.song_data)),
+            events.with_fields([Field(**field) for field in self.extra_log_fields]),
+            delivery.song_feed(split_records(songs) if self.multi_record_songs else songs),
         ]

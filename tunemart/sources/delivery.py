@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.operators.frames import spread
 from tunemart.sources import files
-from tunemart.sources.jsonpaths import ColumnPaths, paths_by_name, paths_by_position
+from tunemart.sources.jsonpaths import ColumnPaths, path_steps, paths_by_name, paths_by_position
 from tunemart.sources.records import accepted, parse_records
 from tunemart.tables import STAGING_EVENTS, STAGING_SONGS, Table
 
@@ -19,6 +22,14 @@ LANDED_FILES = "file_path string, content string"
 LANDED_PATHS = "column_no bigint, json_path string"
 
 
+class Field(NamedTuple):
+    """A further column of a staging table: its ``name`` and ``type``, and its JSON ``path``."""
+
+    name: str
+    type: str
+    path: str
+
+
 @dataclass(frozen=True)
 class Feed:
     """Raw records of one kind, and the way into their staging table.
@@ -35,6 +46,18 @@ class Feed:
     table: Table
     paths: ColumnPaths
 
+    def with_fields(self, fields: Sequence[Field]) -> Feed:
+        """The feed into a table that has ``fields`` after its own columns."""
+        table, paths = self.table, dict(self.paths)
+        for name, kind, path in fields:
+            if not re.fullmatch(r"[a-z]\w* (string|int|bigint|double)", f"{name} {kind}", re.ASCII):
+                raise ValueError(f"a load can't fill a column {name!r} of type {kind!r}")
+            if name in table.stored_types:
+                raise ValueError(f"{table.name} already has a column {name}")
+            table = replace(table, columns=f"{table.columns}, {name} {kind}")
+            paths[name] = path_steps(path)
+        return replace(self, table=table, paths=paths)
+
     def parsed(self) -> DataFrame:
         """Every record as a typed row with its verdict."""
         return parse_records(self.records, self.table, self.paths)

@@ -7,7 +7,7 @@ than the loads and prints numbers anew, so such records are tested against hand-
 from tunemart.tables import STAGING_EVENTS, STAGING_SONGS, Table
 
 
-def _parsed(records: str, table: Table, paths: list[str]) -> str:
+def parsed(records: str, table: Table, paths: list[str]) -> str:
     """Each record with its typed columns and its verdict."""
     integer = "-?(0|[1-9][0-9]*)"
 
@@ -36,16 +36,18 @@ def _parsed(records: str, table: Table, paths: list[str]) -> str:
     """
 
 
-PARSED_LINES = _parsed(
-    "SELECT file_path, line_no, line AS raw FROM event_log_lines",
-    STAGING_EVENTS,
-    [
-        f"(SELECT '/' || json_path[4:-3] FROM log_jsonpaths WHERE column_no = {number})"
-        for number, _ in enumerate(STAGING_EVENTS.names, start=1)
-    ],
+_LINES = "SELECT file_path, line_no, line AS raw FROM event_log_lines"
+_LOG_PATHS = [
+    f"(SELECT '/' || json_path[4:-3] FROM log_jsonpaths WHERE column_no = {number})"
+    for number, _ in enumerate(STAGING_EVENTS.names, start=1)
+]
+_WIDER = STAGING_EVENTS.plain(
+    columns=f"{STAGING_EVENTS.columns}, test_group string, client_build int"
 )
 
-PARSED_SONG_FILES = _parsed(
+PARSED_LINES = parsed(_LINES, STAGING_EVENTS, _LOG_PATHS)
+
+PARSED_SONG_FILES = parsed(
     "SELECT file_path, 1::bigint AS line_no, content AS raw FROM song_files",
     STAGING_SONGS,
     [f"'/{name}'" for name in STAGING_SONGS.names],
@@ -79,3 +81,11 @@ WHOLE_FILE_LEDGER = f"""
            bad_lines = 0 AS loaded, if(loaded, total_lines - blank_lines, 0) AS rows_loaded
     FROM ({PARSED_LINES}) GROUP BY file_path
 """
+
+WIDENED_EVENTS = f"""
+    SELECT *, NULL::varchar AS test_group, NULL::int AS client_build FROM staging_events
+    UNION ALL
+    SELECT {", ".join(_WIDER.names)}
+    FROM ({parsed(_LINES, _WIDER, [*_LOG_PATHS, "'/testGroup'", "'/client/build'"])})
+    WHERE verdict = 'accepted'
+"""
