@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.jobs import JOBS, purpose
-from tunemart.plans import etl, staging
+from tunemart.plans import compaction, etl, removal, staging
 from tunemart.quality import constraints
 from tunemart.session import build_session
 from tunemart.settings import Settings
@@ -25,6 +25,9 @@ WAREHOUSE_COMMANDS = {
     "violations": "list the keys that break those checks, and where their rows disagree",
     "run": "reset, load and check",
     "append": "stage the files that aren't loaded yet, and update the star",
+    "withdraw": "undo the load of some log files",
+    "erase": "erase some users from staging and the star",
+    "compact": "merge the small files of songplays_by_day",
     "resume": "finish a build of the star that was stopped",
     "validate": "count what a load would reject, and load nothing",
     "orphans": "check the star's foreign keys",
@@ -44,6 +47,10 @@ def command_line() -> argparse.ArgumentParser:
         command.add_argument("settings", help="a TOML file with the input and warehouse locations")
         if name in ("check", "run"):
             command.add_argument("--fail", action="store_true", help="exit with 1 on a violation")
+        if name == "withdraw":
+            command.add_argument("keys", nargs="+", metavar="FILE", help="as the ledger names it")
+        if name == "erase":
+            command.add_argument("keys", nargs="+", metavar="USER", type=int, help="a user_id")
         if name == "sql":
             command.add_argument("statement", help="Spark SQL, with tables under their plain names")
         if name in ("sql", "violations"):
@@ -79,6 +86,14 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
             return etl.full_run(spark, settings, options.fail)
         case "append":
             etl.append_delivery(spark, settings)
+        case "withdraw":
+            files = spark.createDataFrame(zip(options.keys), "file_path string")
+            removal.withdraw_files(warehouse, files, settings.rules)
+        case "erase":
+            users = spark.createDataFrame(zip(options.keys), "user_id bigint")
+            _list_leftovers(removal.erase_users(warehouse, users, settings.rules))
+        case "compact":
+            compaction.compact(warehouse)
         case "resume":
             etl.refresh_star(warehouse, settings.rules)
         case "validate":

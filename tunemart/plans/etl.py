@@ -198,6 +198,18 @@ def row_counts(warehouse: Warehouse, tables: tuple[Table, ...] = WAREHOUSE_TABLE
     )
 
 
+def user_counts(warehouse: Warehouse) -> DataFrame:
+    """``row_counts`` with each table's different ``users``, null if it has no user_id."""
+
+    def counts(table: Table) -> DataFrame:
+        users = "count(DISTINCT user_id)" if "user_id" in table.names else "bigint(NULL)"
+        return warehouse.read(table).selectExpr(
+            f"'{table.name}' AS table_name", "count(*) AS row_count", f"{users} AS users"
+        )
+
+    return union_all(map(counts, WAREHOUSE_TABLES))
+
+
 def describe(warehouse: Warehouse) -> DataFrame:
     """A row for each column of the staging and star tables, as the catalog has them."""
 

@@ -136,9 +136,9 @@ def backfill_songs(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     return repairs.select("old_songplay_id", "songplay_id", *moment, "song_id", "artist_id")
 
 
-def songplays_by_day(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The fact table with ``play_date``, the UTC date that it is stored by."""
-    return star.fact_rows(star.match_titles(_dated_plays(events), catalogue), "play_date")
+def songplays_by_day(events: DataFrame, catalogue: DataFrame, *extra: str) -> DataFrame:
+    """The fact table with ``play_date``, the UTC date that it is stored by, and any ``extra``."""
+    return star.fact_rows(star.match_titles(_dated_plays(events), catalogue), "play_date", *extra)
 
 
 def reload_days(

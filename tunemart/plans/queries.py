@@ -4,14 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import suppress
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.dataset import Dataset
-from tunemart.functions.clock import instant
+from tunemart.functions.clock import SECOND, instant, utc_date
 from tunemart.operators.frames import spread
-from tunemart.plans import etl, history, incremental, layout, staging, star
+from tunemart.operators.joins import lookup_join
+from tunemart.plans import (
+    changes,
+    compaction,
+    etl,
+    history,
+    incremental,
+    layout,
+    removal,
+    staging,
+    star,
+)
 from tunemart.plans.staging import Staged
 from tunemart.plans.star import Rules
 from tunemart.quality.audits import table_differences
@@ -20,6 +32,7 @@ from tunemart.settings import Settings
 from tunemart.sinks.scratch import materialize, scratch_folder, scratch_warehouse
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.sources.delivery import Feed, Field
+from tunemart.sources.records import accepted
 from tunemart.tables import (
     ARTISTS,
     SONGPLAYS,
@@ -28,9 +41,13 @@ from tunemart.tables import (
     STAGING_SONGS,
     TIME,
     USERS,
+    WAREHOUSE_TABLES,
     Table,
 )
 
+# Users who haven't been seen since this moment, in epoch milliseconds, are no longer retained.
+RETAINED_SINCE = int(datetime(2024, 12, 1, tzinfo=UTC).timestamp()) * SECOND
+
 # What newer clients log beyond the path file's columns.
 NEWER_FIELDS = (
     Field("test_group", "string", "$['testGroup']"),
@@ -112,15 +129,47 @@ def etl_append_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns each of the seven tables with its rows before and after.
     """
-    data, settings = Dataset(spark, folder), _settings(spark, folder)
-    warehouse = settings.open_warehouse(spark)
-    warehouse.replace_each({STAGING_EVENTS: data.events(), STAGING_SONGS: data.songs()})
-    etl.refresh_star(warehouse)
+    settings = _settings(spark, folder)
+    warehouse = _filled(settings.open_warehouse(spark), folder)
     before = materialize(etl.row_counts(warehouse).withColumnRenamed("row_count", "rows_before"))
     after = etl.row_counts(etl.append_delivery(spark, settings))
     return before.join(after.withColumnRenamed("row_count", "rows_after"), "table_name")
 
 
+def etl_withdraw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Undo the load of the delivery's damaged log files, in staging and throughout the star.
+
+    Returns each of the seven tables with its rows before and after, removed and added.
+    """
+    warehouse = _after_delivery(spark, folder)
+    # These stay readable, as the warehouse keeps each table's previous build.
+    before = {table: warehouse.read(table) for table in WAREHOUSE_TABLES}
+    removal.withdraw_files(warehouse, removal.damaged_files(warehouse))
+    return changes.table_balances(before, warehouse)
+
+
+def erase_lapsed_users(spark: SparkSession, folder: str, since: int = RETAINED_SINCE) -> DataFrame:
+    """Enforce retention: erase long inactive users from staging and the star.
+
+    Returns each of the seven tables with its rows and its different users, before and after.
+    """
+    warehouse = _filled(scratch_warehouse(spark), folder)
+    before = materialize(etl.user_counts(warehouse))
+    removal.erase_users(warehouse, removal.lapsed_users(warehouse.read(STAGING_EVENTS), since))
+    after = etl.user_counts(warehouse).toDF("table_name", "rows_after", "users_after")
+    both = before.toDF("table_name", "rows_before", "users_before").join(after, "table_name")
+    return both.select("table_name", "rows_before", "rows_after", "users_before", "users_after")
+
+
+def star_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish what the delivery changes in the star, so that copies of it needn't be reloaded.
+
+    Returns each changed key, marked inserted, updated or deleted, with its removed and added rows.
+    """
+    old, new = _build_star(scratch_warehouse(spark), folder), _after_delivery(spark, folder)
+    return changes.publish_changes(old, new, feed=scratch_warehouse(spark))
+
+
 def etl_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Drill recovery: stop a build just before the fact commits, then finish it in a new run.
 
@@ -338,6 +387,34 @@ def songplays_day_reload(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.reload_days(warehouse, events, catalogue, delivered)
 
 
+def songplays_compact(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge and re-sort the small files that daily loads leave in a fact table stored by date.
+
+    Returns each date with the loads that fed it, its rows and keys, and its files before and after.
+    """
+    data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
+    by_day = incremental.SONGPLAYS_BY_DAY
+    warehouse.replace(by_day, incremental.songplays_by_day(data.events(), data.songs()))
+    delivered = materialize(star.plays(accepted(data.event_feed().parsed())))
+    compaction.append_loads(warehouse, delivered, data.songs())
+    before = materialize(compaction.day_files(warehouse))
+    compaction.compact(warehouse)
+
+    origins = delivered.select("ts", compaction.load_name().alias("load")).unionByName(
+        star.plays(data.events()).select("ts"), allowMissingColumns=True
+    )
+    loads = origins.select(utc_date("ts").alias("play_date"), "load").distinct()
+    report = loads.groupBy("play_date").agg(F.count("*").alias("loads"))
+    sizes = F.count("*").alias("row_count"), F.count_distinct("songplay_id").alias("songplay_ids")
+    for detail in (
+        warehouse.read(by_day).groupBy("play_date").agg(*sizes),
+        before.selectExpr("play_date", "files AS files_before"),
+        compaction.day_files(warehouse).selectExpr("play_date", "files AS files_after"),
+    ):
+        report = lookup_join(report, detail, ["play_date"], nulls_match=True)
+    return report
+
+
 def users_level_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write each user's subscription level as periods of validity, to tell what it was when."""
     periods = history.level_history(Dataset(spark, folder).events())
@@ -376,6 +453,25 @@ def _settings(spark: SparkSession, folder: str) -> Settings:
     )
 
 
+def _stage_copies(warehouse: Warehouse, folder: str) -> None:
+    data = Dataset(warehouse.spark, folder)
+    warehouse.replace_each({STAGING_EVENTS: data.events(), STAGING_SONGS: data.songs()})
+
+
+def _filled(warehouse: Warehouse, folder: str) -> Warehouse:
+    """The warehouse with copies of the dataset's staging tables, and the star built from them."""
+    _stage_copies(warehouse, folder)
+    etl.refresh_star(warehouse)
+    return warehouse
+
+
+def _after_delivery(spark: SparkSession, folder: str) -> Warehouse:
+    """A new warehouse with the dataset's staged rows, its delivery, and the star of both."""
+    settings = _settings(spark, folder)
+    _stage_copies(settings.open_warehouse(spark), folder)
+    return etl.append_delivery(spark, settings)
+
+
 def _build_star(warehouse: Warehouse, folder: str, rules: Rules = Rules()) -> Warehouse:
     data = Dataset(warehouse.spark, folder)
     etl.build_star(warehouse, Staged(data.events(), folder), Staged(data.songs(), folder), rules)

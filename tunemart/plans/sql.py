@@ -1,7 +1,7 @@
 """The warehouse jobs' results restated in DuckDB's SQL, for tests to compare the jobs with."""
 
-from tunemart.sources.sql import DELIVERED_EVENTS, DELIVERED_SONGS
-from tunemart.tables import SONGPLAYS, STAGING_EVENTS, STAR_TABLES
+from tunemart.sources.sql import DELIVERED_EVENTS, DELIVERED_SONGS, PLACED_EVENTS, REJECTS
+from tunemart.tables import SONGPLAYS, STAGING_EVENTS, STAR_TABLES, WAREHOUSE_TABLES, Table
 
 
 def over(events: str, songs: str, statement: str) -> str:
@@ -140,6 +140,8 @@ KEY_COUNTS = """
     FROM t
 """
 
+_WAREHOUSE = {"staging_events": "FROM staging_events", "staging_songs": "FROM staging_songs"} | STAR
+
 _STAGING_SIZES = """
     SELECT 'staging_events' AS table_name, count(*) AS row_count FROM staging_events
     UNION ALL SELECT 'staging_songs', count(*) FROM staging_songs
@@ -277,3 +279,65 @@ DEDUPLICATED_EVENTS = f"""
         GROUP BY ALL
     )
 """
+
+
+def after_withdrawal(statement: str) -> str:
+    """``statement`` over the staged and delivered rows, less the log files with a rejected line."""
+    events = f"""FROM staging_events UNION ALL
+                 SELECT * EXCLUDE (file_path, line_no) FROM ({PLACED_EVENTS})
+                 ANTI JOIN (FROM ({REJECTS}) WHERE source = 'events') USING (file_path)"""
+    return over(events, f"FROM staging_songs UNION ALL {DELIVERED_SONGS}", statement)
+
+
+def after_erasure(statement: str) -> str:
+    """``statement`` over the staged rows, less those of the users last seen before December."""
+    events = """FROM staging_events ANTI JOIN (
+                    SELECT user_id FROM staging_events GROUP BY ALL
+                    HAVING max(ts) > 0 AND max(ts) < epoch_ms(TIMESTAMP '2024-12-01')
+                ) USING (user_id)"""
+    return over(events, "FROM staging_songs", statement)
+
+
+def _withdrawn(table: str, rows: str) -> str:
+    return f"""(
+        WITH a AS MATERIALIZED ({over_everything(rows)}),
+             b AS MATERIALIZED ({after_withdrawal(rows)})
+        SELECT '{table}' AS table_name,
+               (SELECT count(*) FROM a) AS rows_before, (SELECT count(*) FROM b) AS rows_after,
+               (SELECT count(*) FROM (FROM a EXCEPT ALL FROM b)) AS rows_removed,
+               (SELECT count(*) FROM (FROM b EXCEPT ALL FROM a)) AS rows_added
+    )"""
+
+
+def _erased(table: Table) -> str:
+    users = "count(DISTINCT user_id)" if "user_id" in table.names else "NULL::bigint"
+    counts = f"SELECT count(*) AS n, {users} AS users FROM ({_WAREHOUSE[table.name]})"
+    return f"""
+        SELECT '{table.name}' AS table_name, a.n AS rows_before, b.n AS rows_after,
+               a.users AS users_before, b.users AS users_after
+        FROM ({counts}) a POSITIONAL JOIN ({after_erasure(counts)}) b
+    """
+
+
+def _changed(table: Table) -> str:
+    key = "epoch_us(start_time) // 1000" if table.key == "start_time" else table.key
+    rows = f"SELECT ({key})::varchar AS key_value, * FROM ({STAR[table.name]})"
+    return f"""(
+        WITH a AS MATERIALIZED ({rows}), b AS MATERIALIZED ({over_everything(rows)})
+        SELECT '{table.name}' AS table_name, key_value,
+               CASE WHEN NOT bool_or(side = 'old') THEN 'inserted'
+                    WHEN NOT bool_or(side = 'new') THEN 'deleted' ELSE 'updated' END AS action,
+               count(*) FILTER (side = 'removed') AS rows_removed,
+               count(*) FILTER (side = 'added') AS rows_added
+        FROM (SELECT key_value, 'old' AS side FROM a UNION ALL SELECT key_value, 'new' FROM b
+              UNION ALL SELECT key_value, 'removed' FROM (FROM a EXCEPT ALL FROM b)
+              UNION ALL SELECT key_value, 'added' FROM (FROM b EXCEPT ALL FROM a))
+        GROUP BY key_value HAVING rows_removed + rows_added > 0
+    )"""
+
+
+LOSS_BY_WITHDRAWAL = " UNION ALL ".join(_withdrawn(*pair) for pair in _WAREHOUSE.items())
+
+LOSS_BY_ERASURE = " UNION ALL ".join(map(_erased, WAREHOUSE_TABLES))
+
+KEYS_CHANGED_BY_DELIVERY = " UNION ALL ".join(map(_changed, STAR_TABLES))

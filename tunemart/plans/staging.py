@@ -124,6 +124,30 @@ def append(
         run_together(warehouse.spark, [partial(store, *pair) for pair in zip(pending, parsed)])
 
 
+def remove(warehouse: Warehouse, staging: Table, keys: DataFrame) -> None:
+    """Take out of a staging table the rows whose value is listed in the one column of ``keys``.
+
+    If that column is ``file_path``, the same commit marks those files as not loaded. If nothing
+    is listed that is there, nothing is written.
+    """
+    warehouse.attach()
+    _open_ledger(warehouse, staging)
+    rows, ledger = Staged.stored(warehouse, staging).rows, warehouse.read(ledger_of(staging))
+    if keys.columns == ["file_path"]:
+        found = with_key_in(ledger.where("loaded"), keys, keys.columns)
+        unloaded = found.withColumns({"loaded": F.lit(False), "rows_loaded": F.lit(0)})
+        ledger = upsert(ledger, unloaded, keys.columns)
+    else:
+        found = with_key_in(rows, keys, keys.columns)
+    if found.isEmpty():
+        return
+    # The table may have been widened since it was declared.
+    columns = ", ".join(map(" ".join, warehouse.read(staging).dtypes))
+    left = without_key_in(rows, keys, keys.columns)
+    tables = {replace(staging, columns=columns): left, ledger_of(staging): ledger}
+    warehouse.replace_together(tables, appends=_appends(warehouse, staging))
+
+
 def validate(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
     """A dry run: store in ``load_rejects`` what a load would reject, and load nothing."""
     rejects = [rejected(_numbered(feed), feed.source) for feed in feeds]
@@ -171,17 +195,20 @@ def _file_outcomes(records: DataFrame, whole_files: bool) -> DataFrame:
     )
 
 
-def _pending(warehouse: Warehouse, feed: Feed) -> Feed:
-    """The feed without its loaded files. A new or reset table gets a new ledger and quarantine."""
-    staging = feed.table
-    warehouse.create(staging)
-    warehouse.widen(staging)
+def _open_ledger(warehouse: Warehouse, staging: Table) -> None:
+    """Give a new or reset staging table a new ledger and quarantine."""
     if _appends(warehouse, staging) is None:
         for table in (rejects_of(staging), ledger_of(staging)):
             warehouse.drop(table)
             warehouse.create(table, build=warehouse.build(staging), appends=0)
-        return feed
-    loaded = warehouse.read(ledger_of(staging)).where("loaded")
+
+
+def _pending(warehouse: Warehouse, feed: Feed) -> Feed:
+    """The feed without its loaded files, once its tables are ready for it."""
+    warehouse.create(feed.table)
+    warehouse.widen(feed.table)
+    _open_ledger(warehouse, feed.table)
+    loaded = warehouse.read(ledger_of(feed.table)).where("loaded")
     return replace(feed, records=_without_files(feed.records, loaded))
 
 

@@ -17,6 +17,7 @@ from tunemart.operators.fanout import fanout_join
 from tunemart.operators.frames import union_all
 from tunemart.operators.joins import skewed_join
 from tunemart.plans import star
+from tunemart.plans.changes import table_balances
 from tunemart.sinks.scratch import materialize
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.tables import STAGING_EVENTS, Table
@@ -112,22 +113,7 @@ def table_differences(warehouse: Warehouse, expected: Mapping[Table, DataFrame])
 
     Whole rows are compared, repeats counting and null equalling null.
     """
-
-    def compare(table: Table, rows: DataFrame) -> DataFrame:
-        sides = [
-            side.select(*table.names, F.lit(sign).alias("sign"))
-            for side, sign in ((warehouse.read(table), 1), (rows, -1))
-        ]
-        balances = (
-            union_all(sides)
-            .groupBy(*table.names)
-            .agg(F.sum("sign").alias("balance"), F.count_if(F.col("sign") > 0).alias("stored"))
-        )
-        return balances.selectExpr(
-            f"'{table.name}' AS table_name",
-            "zeroifnull(sum(stored)) AS row_count",
-            "zeroifnull(sum(greatest(-balance, 0))) AS missing_rows",
-            "zeroifnull(sum(greatest(balance, 0))) AS surplus_rows",
-        )
-
-    return union_all(compare(table, rows) for table, rows in expected.items())
+    balances = table_balances({t: rows.select(*t.names) for t, rows in expected.items()}, warehouse)
+    return balances.drop("rows_before").toDF(
+        "table_name", "row_count", "missing_rows", "surplus_rows"
+    )

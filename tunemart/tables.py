@@ -70,6 +70,9 @@ STAGING_EVENTS = Table(
        last_name string, length double, level string, location string, method string,
        page string, registration double, session_id bigint, song string, status int,
        ts bigint, user_agent string, user_id bigint""",
+    # With its origin, a row can be withdrawn again.
+    bookkeeping="file_path string",
+    defaults={"file_path": "string(NULL)"},
     max_length={"gender": 1},
     batched=True,
 )
