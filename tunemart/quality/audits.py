@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tunemart.functions.clock import utc_date
 from tunemart.functions.keys import songplay_key
 from tunemart.operators.fanout import fanout_join
-from tunemart.operators.frames import union_all
 from tunemart.operators.joins import skewed_join
 from tunemart.plans import star
 from tunemart.plans.changes import table_balances

@@ -15,7 +15,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         context = spark.sparkContext
-        self._path_of, self._paths_of, self._join = _java_helpers(context._jvm)
+        self._path_of, self._paths_of, self._printed = _java_helpers(context._jvm)
         path = self._path_of(location)
         self._file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._file_system.makeQualified(path)
@@ -48,9 +48,9 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, from this folder on, that match the glob ``pattern``."""
         found = self._file_system.globStatus(self._path_of(self._path, pattern))
-        # Joined on the JVM, the paths cost one call however many they are.
-        listing = self._join(self._paths_of(found), "\n") if found else ""
-        return sorted(path.removeprefix(f"{self.location}/") for path in listing.splitlines())
+        # Printed on the JVM, as "{a,b}", the paths cost one call however many they are.
+        listing = self._printed(self._paths_of(found))[1:-1]
+        return sorted(f",{listing}".split(f",{self.location}/")[1:])
 
     def read_text(self, name: str) -> str:
         """The content of the file ``name``."""
@@ -79,5 +79,5 @@ class Folder:
 @cache
 def _java_helpers(jvm: JVMView) -> tuple[Callable, Callable, Callable]:
     """Looked up once, since every part of a Java name is a call to the JVM."""
-    files, text = jvm.org.apache.hadoop.fs, jvm.org.apache.commons.lang3
-    return files.Path, files.FileUtil.stat2Paths, text.StringUtils.join
+    files, commons = jvm.org.apache.hadoop.fs, jvm.org.apache.commons.lang3
+    return files.Path, files.FileUtil.stat2Paths, commons.ArrayUtils.toString
