@@ -108,7 +108,7 @@ def test_a_reload_scans_only_the_days_of_the_delivery(spark, staged):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = final_plan(incremental.plays_on_days_of(staged["events"], arriving))
     pushed = plan.partition("PushedFilters")[2]
-    assert f"LessThanOrEqual(ts,{START + DAY - 1})" in pushed and "IsNull(ts)" in pushed
+    assert f"LessThan(ts,{START + DAY})" in pushed and "IsNull(ts)" in pushed
 
 
 @pytest.mark.parametrize("n_days", [3, 100, 3_000])

@@ -9,10 +9,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.functions.clock import DAY, MAX_MILLIS, period_number
+from tunemart.functions.clock import DAY, period_number
 
 _MOST_DAYS = 2_000
 _MOST_RANGES = 32
+# Days before 1970 and after this one, 9999-12-31, go with the null day.
+_LAST_DAY = 2_932_896
 
 
 def on_days_of(rows: DataFrame, column: str) -> Column:
@@ -22,20 +24,22 @@ def on_days_of(rows: DataFrame, column: str) -> Column:
     which Parquet skips files and pages. If the days are very many, it lets others pass too.
     """
     value, is_timestamp = F.col(column), dict(rows.dtypes)[column] == "timestamp"
-    day = period_number(F.unix_millis(value) if is_timestamp else value, DAY).alias("day")
-    latest = rows.select(day).distinct().orderBy(F.desc_nulls_first("day")).limit(_MOST_DAYS)
+    day = period_number(F.unix_millis(value) if is_timestamp else value, DAY)
+    different = rows.select(F.when(day.between(0, _LAST_DAY), day).alias("day")).distinct()
+    latest = different.orderBy(F.desc_nulls_first("day")).limit(_MOST_DAYS)
     days = [row.day for row in latest.collect()]
 
-    def between(*millis: int) -> Column:
-        bounds = [F.lit(max(-MAX_MILLIS, min(bound, MAX_MILLIS))) for bound in millis]
-        return value.between(*(map(F.timestamp_millis, bounds) if is_timestamp else bounds))
+    def between(first: int, last: int) -> Column:
+        bounds = F.lit(first * DAY), F.lit((last + 1) * DAY)
+        start, end = map(F.timestamp_millis, bounds) if is_timestamp else bounds
+        return (value >= start) & (value < end)
 
     known = sorted(day for day in days if day is not None)
-    tests = [between(first * DAY, (last + 1) * DAY - 1) for first, last in _ranges(known)]
+    tests = [between(first, last) for first, last in _ranges(known)]
     if len(days) == _MOST_DAYS:
-        tests.append(between(-MAX_MILLIS, known[0] * DAY))
+        tests.append(between(0, known[0]))
     if None in days:
-        tests.append(value.isNull() | ~between(-MAX_MILLIS, MAX_MILLIS))
+        tests.append(value.isNull() | ~between(0, _LAST_DAY))
     return reduce(or_, tests, F.lit(False))
 
 
