@@ -59,7 +59,7 @@ def test_pieces_hold_each_window_once_and_equal_windows_share_an_anchor(monkeypa
     monkeypatch.setattr(anchors, "_BLOCK_WINDOWS", 50)
     draw = random.Random(0)
     texts = ["".join(draw.choices("ab", k=size)) for size in (0, 400, 9, 10, 0, 300, 3)]
-    pieces = anchors.cut(*flat_bytes(pa.array(texts)), window_bytes=10, anchor_bytes=4)
+    pieces = anchors.Cutter(window_bytes=10, anchor_bytes=4).cut(*flat_bytes(pa.array(texts)))
     places, anchor_of = [], {}
     for owner, first, windows, anchor in zip(*vars(pieces).values()):
         held = [texts[owner][start : start + 10] for start in range(first, first + windows)]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -27,31 +28,39 @@ class Pieces:
     anchors: np.ndarray
 
 
-def cut(content: np.ndarray, bounds: np.ndarray, window_bytes: int, anchor_bytes: int) -> Pieces:
-    """Put each window of the texts that ``bounds`` delimit in ``content`` into one piece."""
-    n_windows = len(content) - window_bytes + 1
-    opens_text = np.zeros(len(content) + 1, bool)
-    opens_text[bounds] = True
-    cuts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    previous = -1
-    for first in range(0, n_windows, _BLOCK_WINDOWS):
-        block = content[first : first + _BLOCK_WINDOWS + window_bytes - 1]
-        hashes = _slide(block.astype(np.uint64), anchor_bytes, _mixed) * np.uint64(_MULTIPLIER)
-        # With the place in the low half, the leftmost of equal hashes is the least.
-        placed = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
-        least = _slide(placed, window_bytes - anchor_bytes + 1, lambda a, b, _: np.minimum(a, b))
-        places = (least & _LOW_HALF).view(np.int64)
-        moved = np.diff(places, prepend=previous - first) != 0
-        new = np.flatnonzero(moved | opens_text[first : first + len(places)])
-        cuts.append(first + new)
-        anchors.append(hashes[places[new]])
-        previous = first + places[-1]
-
-    starts = np.concatenate(cuts)
-    owners = np.searchsorted(bounds, starts, "right") - 1
-    ends = np.minimum(np.append(starts, n_windows)[1:], bounds[owners + 1] - window_bytes + 1)
-    columns = owners, starts - bounds[owners], ends - starts, np.concatenate(anchors).view(np.int64)
-    return Pieces(*(column[ends > starts] for column in columns))
+class Cutter(NamedTuple):
+    """The lengths of a window and of its anchor. Longer anchors give shorter, rarer pieces."""
+
+    window_bytes: int
+    anchor_bytes: int
+
+    def cut(self, content: np.ndarray, bounds: np.ndarray) -> Pieces:
+        """Put each window of the texts that ``bounds`` delimit in ``content`` into one piece."""
+        window_bytes, anchor_bytes = self
+        n_windows = len(content) - window_bytes + 1
+        opens_text = np.zeros(len(content) + 1, bool)
+        opens_text[bounds] = True
+        cuts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        previous = -1
+        for first in range(0, n_windows, _BLOCK_WINDOWS):
+            block = content[first : first + _BLOCK_WINDOWS + window_bytes - 1]
+            hashes = _slide(block.astype(np.uint64), anchor_bytes, _mixed) * np.uint64(_MULTIPLIER)
+            # With the place in the low half, the leftmost of equal hashes is the least.
+            placed = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
+            least = _slide(placed, window_bytes - anchor_bytes + 1, _least)
+            places = (least & _LOW_HALF).view(np.int64)
+            moved = np.diff(places, prepend=previous - first) != 0
+            new = np.flatnonzero(moved | opens_text[first : first + len(places)])
+            cuts.append(first + new)
+            anchors.append(hashes[places[new]])
+            previous = first + places[-1]
+
+        starts = np.concatenate(cuts)
+        owners = np.searchsorted(bounds, starts, "right") - 1
+        ends = np.minimum(np.append(starts, n_windows)[1:], bounds[owners + 1] - window_bytes + 1)
+        hashes = np.concatenate(anchors).view(np.int64)
+        columns = owners, starts - bounds[owners], ends - starts, hashes
+        return Pieces(*(column[ends > starts] for column in columns))
 
 
 def _slide(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
@@ -67,3 +76,7 @@ def _slide(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -
 def _mixed(left: np.ndarray, right: np.ndarray, reach: int) -> np.ndarray:
     """The polynomial hash of two strings of ``reach`` bytes, one after the other."""
     return left * np.uint64(pow(_MULTIPLIER, reach, 1 << 64)) + right
+
+
+def _least(left: np.ndarray, right: np.ndarray, _reach: int) -> np.ndarray:
+    return np.minimum(left, right)

@@ -5,14 +5,14 @@ of one string, and holds the symbol before it and its common prefix with the row
 are read from their ends, and each pass inserts one more suffix of every string. It reads the last
 pass's file from start to end, merges the new rows in, and writes the next file. On the way it
 counts what decides the places and common prefixes of the next suffixes, so no file is ever sought
-in or held in memory.
+in or held in memory. Shorter strings join in later passes, so that all become whole in the last
+one and the files stay small for as long as they can.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 from uuid import uuid4
 
 import numpy as np
@@ -52,38 +52,47 @@ class Index:
             rows, owners = longer[rows[going]], owners[going]
         return strings, lengths
 
+    def first_occurrences(self, length: int) -> np.ndarray:
+        """Where each different substring of ``length`` first starts, with the strings end to end.
 
-def build(content: np.ndarray, bounds: np.ndarray, folder: str, block_rows: int = 1 << 16) -> Index:
+        A substring's occurrences are an interval of rows whose common prefixes are that long.
+        """
+        strings, lengths = self.suffixes()
+        long_enough = lengths >= length
+        starts = (self.bounds[strings + 1] - lengths)[long_enough]
+        return np.minimum.reduceat(starts, np.flatnonzero(self.common[long_enough] < length))
+
+
+def build(content: np.ndarray, bounds: np.ndarray, folder: str, block_rows: int = 1 << 18) -> Index:
     """Index the strings that ``bounds`` delimit in ``content``, through files in ``folder``.
 
     The files are named anew for each call, so attempts of one task can't disturb each other.
     """
     store, path = resolve(f"{folder}/{uuid4().hex}")
-    strings = np.arange(len(bounds) - 1)
-    new = _Insertions(strings, strings, *np.zeros((2, len(strings)), np.uint8))
-    store.open_output_stream(f"{path}-0").close()
-    size = 0
-    for column in count():
-        before = bounds[new.strings + 1] - column - 1
-        going = before >= bounds[new.strings]
-        symbols = np.full(len(before), _START, np.uint8)
-        symbols[going] = content[before[going]] + 1
-        size += len(symbols)
+    lengths = np.diff(bounds)
+    longest = int(lengths.max(initial=0))
+    strings, tally, size = np.zeros(0, np.intp), _Tally(_ALPHABET[:0]), 0
+    store.open_output_stream(f"{path}-{longest + 1}").close()
+    for column in range(longest, -1, -1):
+        begun = np.flatnonzero(lengths >= column)
+        new = tally.next_insertions(strings, begun, np.flatnonzero(lengths[begun] == column))
+        strings, size = new.strings, size + len(new.strings)
+        if column:
+            symbols = content[bounds[strings] + column - 1] + 1
+        else:
+            symbols = np.full(len(strings), _START, np.uint8)
         tally = _Tally(symbols)
         with (
-            store.open_input_stream(f"{path}-{column}") as source,
-            store.open_output_stream(f"{path}-{column + 1}") as target,
+            store.open_input_stream(f"{path}-{column + 1}") as source,
+            store.open_output_stream(f"{path}-{column}") as target,
         ):
             for block, places, numbers in _merged(source, new, symbols, size, block_rows):
                 target.write(block.view(np.uint8))
                 tally.read(block, places, numbers)
-        store.delete_file(f"{path}-{column}")
-        if not going.any():
-            break
-        new = tally.next_insertions(new.strings)
-    with store.open_input_stream(f"{path}-{column + 1}") as source:
+        store.delete_file(f"{path}-{column + 1}")
+    with store.open_input_stream(f"{path}-0") as source:
         rows = np.frombuffer(source.read(), _ROW)
-    store.delete_file(f"{path}-{column + 1}")
+    store.delete_file(f"{path}-0")
     return Index(rows["symbol"].copy(), rows["common"].copy(), bounds)
 
 
@@ -167,18 +176,26 @@ class _Tally:
         self._carried_places = np.searchsorted(last, places[~followed])
         self._carried_numbers = numbers[~followed]
 
-    def next_insertions(self, strings: np.ndarray) -> _Insertions:
-        """After the last block, the longer suffixes of those ``strings`` that aren't whole yet."""
+    def next_insertions(
+        self, strings: np.ndarray, begun: np.ndarray, joining: np.ndarray
+    ) -> _Insertions:
+        """After the last block, the longer suffixes of the new rows' ``strings``.
+
+        The empty suffixes of all strings ``begun`` lead the rows; those ``joining`` are new too.
+        """
         totals = self._passed + np.bincount(self._carried["symbol"], minlength=len(_ALPHABET))
-        # The empty suffixes lead, one for every string, whole or not.
-        totals[_START] += np.count_nonzero(self._symbols != _START)
-        rows = (np.cumsum(totals) - totals)[self._symbols] + self._ranks
+        rows = len(begun) + (np.cumsum(totals) - totals)[self._symbols] + self._ranks
         order = np.argsort(self._symbols, kind="stable")
-        order = order[self._symbols[order] != _START]
-        return _Insertions(strings[order], rows[order], self._above[order], self._below[order])
+        nothing = np.zeros(len(joining), np.uint8)
+        return _Insertions(
+            np.append(begun[joining], strings[order]),
+            np.append(joining, rows[order]),
+            np.append(nothing, self._above[order]),
+            np.append(nothing, self._below[order]),
+        )
 
 
 def _extended(common: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """The common prefix of each two rows, once both have the same symbol put in front."""
     edges = np.column_stack([upper, lower]).ravel() + 1
-    return np.minimum.reduceat(common, edges)[::2].clip(max=MAX_COMMON - 1) + 1
+    return np.minimum(np.minimum.reduceat(common, edges)[::2], MAX_COMMON - 1) + 1

@@ -10,6 +10,7 @@ longest document, so Spark deals the work out by content:
 3. The other pieces are shuffled by anchor, identical ones being reduced on the way to the
    earliest. The pieces of a crowded anchor are cut again by longer anchors until none is crowded.
 4. Each shard of pieces is indexed column by column (``bwt``), which names its first occurrences.
+   As in step 2, the parts that are alone under a longer anchor have nothing to be compared with.
 5. A document removes each window that isn't a first occurrence.
 
 Hashes only decide what is compared, so a collision costs time and can't change the result.
@@ -26,7 +27,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.llm import anchors, bwt
+from tunemart.llm import bwt
+from tunemart.llm.anchors import Cutter
 from tunemart.llm.batches import (
     flat_bytes,
     lists_by_owner,
@@ -43,6 +45,7 @@ from tunemart.sinks.scratch import Workspace, materialize, workspace
 _RUN_SHIFT = 8
 _RUN_FIELDS = "doc_rank long, doc_variant long, run long"
 _PIECE_FIELDS = f"{_RUN_FIELDS}, anchor long"
+_CONTENT_FIELDS = f"{_PIECE_FIELDS}, content binary"
 _RESULT_FIELDS = """
     kept_bytes binary, n_bytes long, n_removed long,
     removed_spans array<struct<start: long, end: long>>
@@ -66,10 +69,7 @@ def remove_repeats(docs: DataFrame, match_bytes: int = 100, shard_pieces: int =
     if not 1 <= match_bytes <= bwt.MAX_COMMON:
         raise ValueError(f"matches must have 1 to {bwt.MAX_COMMON} bytes")
     spark = docs.sparkSession
-    coarse, *finer = (
-        partial(anchors.cut, window_bytes=match_bytes, anchor_bytes=int(match_bytes * share) or 1)
-        for share in _ANCHOR_SHARES
-    )
+    coarse, *finer = (Cutter(match_bytes, int(match_bytes * part) or 1) for part in _ANCHOR_SHARES)
     texts = keyed_texts(docs).select(*KEY, F.col("text").cast("binary").alias("content"))
     with workspace(spark) as work:
         lone = work.store(_runs_per_document(_lone_pieces(texts, coarse)))
@@ -79,7 +79,7 @@ def remove_repeats(docs: DataFrame, match_bytes: int = 100, shard_pieces: int =
         shards = pieces.groupBy(F.pmod(F.hash("anchor"), F.lit(pieces.count() // shard_pieces + 1)))
         folder = work.folder()
         found = shards.applyInArrow(
-            lambda shard: _first_occurrences(shard, match_bytes, folder), _RUN_FIELDS
+            lambda shard: _first_occurrences(shard, finer[0], folder), _RUN_FIELDS
         )
         both = lone.unionByName(_runs_per_document(found)).groupBy(*KEY)
         firsts = materialize(both.agg(F.flatten(F.collect_list("runs")).alias("runs")))
@@ -87,9 +87,9 @@ def remove_repeats(docs: DataFrame, match_bytes: int = 100, shard_pieces: int =
     return with_findings(docs, firsts, keep)
 
 
-def _lone_pieces(texts: DataFrame, cut: partial[anchors.Pieces]) -> DataFrame:
+def _lone_pieces(texts: DataFrame, cutter: Cutter) -> DataFrame:
     """The pieces that share their anchor with no other. Only hashes and places are shuffled."""
-    pieces = map_batches(texts, partial(_anchored_runs, cut), _PIECE_FIELDS)
+    pieces = map_batches(texts, partial(_anchored_runs, cutter), _PIECE_FIELDS)
     place = (F.min(name).alias(name) for name in (*KEY, "run"))
     return pieces.groupBy("anchor").agg(F.count("*").alias("pieces"), *place).where("pieces = 1")
 
@@ -100,19 +100,17 @@ def _runs_per_document(runs: DataFrame) -> DataFrame:
     return gathered.groupBy(*KEY).agg(F.collect_list("run").alias("runs"))
 
 
-def _different_pieces(parents: DataFrame, cut: partial[anchors.Pieces]) -> DataFrame:
+def _different_pieces(parents: DataFrame, cutter: Cutter) -> DataFrame:
     """Cut ``parents``, skip the pieces among their ``runs``, and keep the first of equal ones."""
-    pieces = map_batches(parents, partial(_piece_contents, cut), f"{_PIECE_FIELDS}, content binary")
+    pieces = map_batches(parents, partial(_piece_contents, cutter), _CONTENT_FIELDS)
     earliest = pieces.groupBy("anchor", "content").agg(F.min(F.struct(*KEY, "run")).alias("place"))
     return earliest.select("place.*", "anchor", "content")
 
 
-def _uncrowded(
-    work: Workspace, pieces: DataFrame, finer: list[partial[anchors.Pieces]], limit: int
-) -> DataFrame:
+def _uncrowded(work: Workspace, pieces: DataFrame, finer: list[Cutter], limit: int) -> DataFrame:
     """Cut the ``pieces`` of each anchor that has more than ``limit`` by ever ``finer`` anchors."""
     ready = []
-    for cut in finer:
+    for cutter in finer:
         counts = pieces.groupBy("anchor").count()
         crowded = work.store(counts.where(F.col("count") > limit).select("anchor"))
         if crowded.isEmpty():
@@ -121,29 +119,25 @@ def _uncrowded(
         ready.append(skewed_join(pieces, crowded, ["anchor"], "left_anti"))
         parents = skewed_join(pieces, crowded, ["anchor"], "left_semi")
         parents = parents.withColumn("runs", F.array().cast("array<long>"))
-        pieces = work.store(_different_pieces(parents, cut))
+        pieces = work.store(_different_pieces(parents, cutter))
     return reduce(DataFrame.unionByName, ready, pieces)
 
 
-def _anchored_runs(
-    cut: partial[anchors.Pieces], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _anchored_runs(cutter: Cutter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in (batch[rows] for rows in slices(batch["content"])):
-            pieces = cut(*flat_bytes(texts["content"]))
+            pieces = cutter.cut(*flat_bytes(texts["content"]))
             runs = _runs(texts, pieces.owners, pieces.starts, pieces.windows)
             yield runs.append_column("anchor", pa.array(pieces.anchors))
 
 
-def _piece_contents(
-    cut: partial[anchors.Pieces], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _piece_contents(cutter: Cutter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for parents in (batch[rows] for rows in slices(batch["content"])):
             content, bounds = flat_bytes(parents["content"])
-            pieces = cut(content, bounds)
+            pieces = cutter.cut(content, bounds)
             starts = bounds[pieces.owners] + pieces.starts
-            ends = starts + pieces.windows + cut.keywords["window_bytes"] - 1
+            ends = starts + pieces.windows + cutter.window_bytes - 1
             origins = (parents["run"].to_numpy() >> _RUN_SHIFT)[pieces.owners]
             runs = _runs(parents, pieces.owners, origins + pieces.starts, pieces.windows)
             runs = runs.append_column("anchor", pa.array(pieces.anchors))
@@ -159,20 +153,27 @@ def _piece_contents(
                 yield runs.take(rows[firsts]).append_column("content", parts.take(firsts))
 
 
-def _first_occurrences(shard: pa.Table, match_bytes: int, folder: str) -> pa.Table:
-    """The runs of windows that no earlier place in the ``shard`` of pieces has."""
+def _first_occurrences(shard: pa.Table, cutter: Cutter, folder: str) -> pa.Table:
+    """The runs of windows that no earlier place in the ``shard`` of pieces has.
+
+    Here a place is one number, a piece's rank and then an offset, so the least is the earliest.
+    """
     shard = shard.sort_by([(name, "ascending") for name in (*KEY, "run")])
     content, bounds = flat_bytes(shard["content"].combine_chunks())
-    index = bwt.build(content, bounds, folder)
-    owners, lengths = index.suffixes()
-    whole = lengths >= match_bytes
-    places = (bounds[owners + 1] - lengths)[whole]
-    intervals = np.flatnonzero(index.common[whole] < match_bytes)
-    firsts = np.sort(np.minimum.reduceat(places, intervals))
-
-    owners = np.searchsorted(bounds, firsts, "right") - 1
-    apart = owners << 32 | firsts - bounds[owners]
-    starts, ends = merge_spans(apart, apart + 1)
+    parts = cutter.cut(content, bounds)
+    starts = parts.owners << 32 | parts.starts
+    ends = starts + parts.windows
+    _, groups, sizes = np.unique(parts.anchors, return_inverse=True, return_counts=True)
+    lone = sizes[groups] == 1
+
+    first_places, end_places = merge_spans(starts[~lone], ends[~lone])
+    edges = np.append(0, np.cumsum(end_places - first_places + cutter.window_bytes - 1))
+    places = np.repeat(first_places - edges[:-1], np.diff(edges)) + np.arange(edges[-1])
+    index = bwt.build(content[bounds[places >> 32] + places % (1 << 32)], edges, folder)
+    firsts = places[index.first_occurrences(cutter.window_bytes)]
+
+    starts, ends = np.append(starts[lone], firsts), np.append(ends[lone], firsts + 1)
+    starts, ends = merge_spans(np.sort(starts), np.sort(ends))
     owners, offsets = np.divmod(starts, 1 << 32)
     origins = (shard["run"].to_numpy() >> _RUN_SHIFT)[owners]
     return _runs(shard, owners, origins + offsets, ends - starts)
