@@ -71,8 +71,9 @@ def test_quality_is_told_at_any_length_and_from_the_whole_text(spark, quality_mo
 def test_calibration_recovers_the_line_behind_noisy_labels():
     draw = np.random.default_rng(0)
     margins = draw.normal(0, 0.02, 50_000)
-    line = platt_scaling(margins, draw.random(len(margins)) < sigmoid(100 * margins - 1))
-    assert line == pytest.approx((100, -1), rel=0.05)
+    noisy = draw.random(len(margins)) < sigmoid(100 * margins - 1)
+    slopes, intercept = platt_scaling(margins[:, None], noisy)
+    assert (*slopes, intercept) == pytest.approx((100, -1), rel=0.05)
 
 
 @pytest.mark.parametrize("model", ["toxicity_model", "quality_model"])
@@ -96,7 +97,7 @@ def test_too_few_examples_still_give_a_model(spark, module, column, values):
 
 @pytest.mark.parametrize(
     ("job", "column", "rare_label", "bar"),
-    [(queries.toxicity_scores, "toxic", 1, 0.9), (queries.quality_scores, "quality", 0, 0.85)],
+    [(queries.toxicity_scores, "toxic", 1, 0.9), (queries.quality_scores, "quality", 0, 0.95)],
 )
 def test_held_out_documents_are_predicted(spark, data_dir, job, column, rare_label, bar):
     folder = str(data_dir / "sf0.1")

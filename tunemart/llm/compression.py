@@ -3,6 +3,9 @@
 One dictionary is built from text labelled good and one from text labelled bad. A text's margin is
 the difference of its two compressed sizes over their sum, and Platt scaling makes a probability
 of it. Texts are compressed in short blocks, or a long one would soon be its own dictionary.
+
+A margin near zero has two causes: a text is too short to profit from either dictionary, or it
+repeats itself and needs neither. The calibration tells these apart by the compression ratio.
 """
 
 from __future__ import annotations
@@ -31,11 +34,11 @@ Blocks = Sequence[bytes]
 
 @dataclass(frozen=True)
 class CompressionModel:
-    """The two dictionaries, and the line that turns a margin into log-odds of good quality."""
+    """The two dictionaries, and what turns margin and ratio into log-odds of good quality."""
 
     good: bytes
     bad: bytes
-    slope: float
+    slopes: np.ndarray
     intercept: float
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -43,8 +46,8 @@ class CompressionModel:
         return annotate(docs, self._scores, "score double, margin double")
 
     def _scores(self, texts: pa.Array) -> list[np.ndarray]:
-        margins = _margins(self.good, self.bad, map(_blocks, texts.to_pylist()))
-        return [sigmoid(self.slope * margins + self.intercept), margins]
+        measures = _measures(self.good, self.bad, map(_blocks, texts.to_pylist()))
+        return [sigmoid((measures * self.slopes).sum(axis=1) + self.intercept), measures[:, 0]]
 
 
 def fit(
@@ -52,7 +55,7 @@ def fit(
     labels: DataFrame,
     max_examples: int = 8_000,
     blocks_per_example: int = 4,
-    dictionary_bytes: int = 112_640,
+    dictionary_bytes: int = 512 << 10,
 ) -> CompressionModel:
     """Learn from the ``docs`` that ``labels`` (doc_id, quality) marks good (1) or bad (0).
 
@@ -73,15 +76,15 @@ def fit(
     n_good = sum(good for _, good in examples)
     if n_good in (0, len(examples)):
         odds = (n_good + 1) / (len(examples) - n_good + 1)
-        return CompressionModel(b"", b"", 0.0, float(np.log(odds)))
+        return CompressionModel(b"", b"", np.zeros(2), float(np.log(odds)))
 
     examples.sort(key=lambda example: example[1])
-    margins = np.zeros(len(examples))
+    measures = np.zeros((len(examples), 2))
     for fold in range(_FOLDS):
         others = [example for n, example in enumerate(examples) if n % _FOLDS != fold]
         unseen = (blocks for blocks, _ in examples[fold::_FOLDS])
-        margins[fold::_FOLDS] = _margins(*_dictionaries(others, dictionary_bytes), unseen)
-    line = platt_scaling(margins, np.array([good for _, good in examples]))
+        measures[fold::_FOLDS] = _measures(*_dictionaries(others, dictionary_bytes), unseen)
+    line = platt_scaling(measures, np.array([good for _, good in examples]))
     return CompressionModel(*_dictionaries(examples, dictionary_bytes), *line)
 
 
@@ -115,17 +118,20 @@ def _dictionary(blocks: list[bytes], size: int) -> bytes:
         return b"".join(blocks)[:size]
 
 
-def _margins(good: bytes, bad: bytes, texts: Iterable[Blocks]) -> np.ndarray:
-    """From -1 to 1 per text; positive where the good dictionary gives the smaller size."""
+def _measures(good: bytes, bad: bytes, texts: Iterable[Blocks]) -> np.ndarray:
+    """Per text, its margin and its compression ratio, which is at most 1.
+
+    The margin lies between -1 and 1, and is positive if the good dictionary does better.
+    """
     compressors = [
         zstandard.ZstdCompressor(
             _LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
         )
         for dictionary in (good, bad)
     ]
-    sizes = [
-        [sum(len(compressor.compress(block)) for block in blocks) for compressor in compressors]
-        for blocks in texts
-    ]
-    with_good, with_bad = np.array(sizes, float).reshape(-1, 2).T
-    return (with_bad - with_good) / np.maximum(with_bad + with_good, 1)
+    measures = []
+    for blocks in texts:
+        with_good, with_bad = (sum(len(c.compress(block)) for block in blocks) for c in compressors)
+        margin = (with_bad - with_good) / max(with_bad + with_good, 1)
+        measures.append((margin, min((with_good + 1) / (sum(map(len, blocks)) + 1), 1)))
+    return np.array(measures).reshape(-1, 2)

@@ -10,29 +10,29 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept that turn ``margins`` into probabilities of the boolean ``labels``.
+def platt_scaling(measures: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """The slopes and intercept that turn columns of ``measures`` into log-odds of the ``labels``.
 
     Targets are softened as in Platt (1999), so that classes which don't overlap get a finite slope.
     """
     positives, negatives = labels.sum(), (~labels).sum()
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    design = np.column_stack([margins, np.ones(len(margins))])
+    design = np.column_stack([measures, np.ones(len(measures))])
 
     def loss(line: np.ndarray) -> float:
         return np.sum(np.logaddexp(0, design @ line) - targets * (design @ line))
 
-    line = np.array([0.0, np.log((positives + 1) / (negatives + 1))])
+    line = np.append(np.zeros(measures.shape[1]), np.log((positives + 1) / (negatives + 1)))
     for _ in range(100):
         scores = sigmoid(design @ line)
-        curvature = (design.T * (scores * (1 - scores))) @ design + 1e-9 * np.eye(2)
+        curvature = (design.T * (scores * (1 - scores))) @ design + 1e-9 * np.eye(len(line))
         step = np.linalg.solve(curvature, design.T @ (scores - targets))
         while loss(line - step) > loss(line):
             step /= 2
         line -= step
         if np.abs(step).max() < 1e-6:
             break
-    return float(line[0]), float(line[1])
+    return line[:-1], float(line[-1])
 
 
 def non_negative_least_squares(
