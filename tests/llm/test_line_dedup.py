@@ -1,3 +1,5 @@
+import re
+
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
@@ -38,17 +40,20 @@ def test_the_earliest_line_stays_and_offsets_are_those_of_the_original(spark):
     ]
 
 
-def test_a_passage_within_a_line_goes_from_its_second_sentence_on(spark):
-    passage = prose(1, 54)
-    rows = [(n, f"Host {n} says {passage} And {n} goes on.") for n in (1, 2)]
-    opening = passage.partition(".")[0]
-    assert kept(spark, rows) == {1: rows[0][1], 2: f"Host 2 says {opening}. And 2 goes on."}
+def test_every_passage_of_48_words_is_cut_from_within_a_line_and_nothing_else(spark):
+    def hosted(n: int) -> str:
+        return f"{prose(200 + n, n % 40)} <{n} {prose(n % 100, 48)} {n}> {prose(400 + n, n % 30)}"
+
+    for n, text in kept(spark, [(n, hosted(n)) for n in range(200)]).items():
+        before, passage, after = re.split("[<>]", text)
+        assert hosted(n).startswith(f"{before}<{n} ") and hosted(n).endswith(f" {n}>{after}")
+        assert text == hosted(n) if n < 100 else len(passage.split()) <= 2 + 24
 
 
 def test_paragraphs_repeat_only_as_a_whole(spark):
     both = f"{FOOTER}\nsecond line"
     rows = [(1, both), (2, f"{FOOTER}\nother line"), (3, f"top\n \n{both}\n\n\nbottom")]
-    units = Units(PARAGRAPHS, min_passage_chars=None)
+    units = Units(PARAGRAPHS, run_words=None)
     assert kept(spark, rows, units=units) == dict(rows) | {3: "top\n \nbottom"}
 
 

@@ -3,15 +3,19 @@
 Each text is cut into units, and each unit is normalised and hashed to 128 bits. Digests are
 grouped over the whole corpus, the earliest ranked occurrence of each stays, and the rest go.
 
-A passage pasted into the middle of a line makes that line unique, so runs of sentences are units
-too. The grouping only names each digest's winner, and a document removes whatever it didn't win.
-A line in a third of all documents is thus reduced on the map side and never joined.
+A passage pasted into the middle of a line makes that line unique, so some runs of words are units
+too. Winnowing (Schleimer, Wilkerson and Aiken, 2003) picks them by their content, and so picks the
+same ones in every copy of a passage.
+
+The grouping only names each digest's winner, and a document removes whatever it didn't win. A line
+in a third of all documents is thus reduced on the map side and never joined.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +34,7 @@ from tunemart.sinks.scratch import materialize, workspace
 # Each pattern matches one unit together with the separator that follows it.
 LINES = r"[^\n]+\n?"
 PARAGRAPHS = r"(?:[^\S\n]*+\S[^\n]*+\n?)++(?:[^\S\n]*+\n)*+|\s+"
-_SENTENCES = re.compile(
-    r"(?=\S)(?:[^.!?。！？\n]++|[.!?]++(?=\S))*+[.!?。！？]*+[^\S\n]*+",
-)
+_WORDS = re.compile(r"\S+[^\S\n]*")
 
 _UNIT_FIELDS = "spans array<long>, high array<long>, low array<long>"
 _RESULT_FIELDS = """
@@ -41,33 +44,28 @@ _RESULT_FIELDS = """
 
 @dataclass(frozen=True)
 class Units:
-    """What is hashed. Lengths count characters after normalising.
+    """What is hashed.
 
-    ``blocks`` is ``LINES`` or ``PARAGRAPHS``. Those under ``min_block_chars`` repeat by chance and
-    are left alone. From each sentence on, the fewest sentences that have ``min_passage_chars`` are
-    a unit as well, unless that is ``None``.
+    Attributes:
+        blocks: ``LINES`` or ``PARAGRAPHS``.
+        min_block_chars: Blocks that normalise to fewer characters repeat by chance, and stay.
+        run_words: The length of the runs of words, or ``None`` for none. A repeated passage of
+            twice as many words is always cut, but for less than a run at either end.
     """
 
     blocks: str = LINES
     min_block_chars: int = 20
-    min_passage_chars: int | None = 100
+    run_words: int | None = 24
 
     def of(self, text: str) -> Iterator[tuple[int, int, str]]:
         """The start, end and normalised content of each unit."""
         for block in re.finditer(self.blocks, text):
             if len(content := normalise(block[0])) >= max(self.min_block_chars, 1):
-                # The mark keeps a block from competing with the run of its own sentences.
+                # The mark keeps a block from competing with the run of its own words.
                 yield *block.span(), content + "\n"
-        if self.min_passage_chars is None:
-            return
-        starts, contents, size = [], [], 0
-        for sentence in _SENTENCES.finditer(text):
-            starts.append(sentence.start())
-            contents.append(normalise(sentence[0]))
-            size += len(contents[-1])
-            while contents and size >= self.min_passage_chars:
-                yield starts.pop(0), sentence.end(), " ".join(contents)
-                size -= len(contents.pop(0))
+        if self.run_words:
+            for start, end in _winnowed_runs(text, self.run_words):
+                yield start, end, normalise(text[start:end])
 
 
 def normalise(unit: str) -> str:
@@ -124,12 +122,25 @@ def cut_repeats(
     return left.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def _winnowed_runs(text: str, length: int) -> Iterator[tuple[int, int]]:
+    """Of each ``length`` consecutive runs, the span of the one whose first words hash least."""
+    words = list(_WORDS.finditer(text))
+    if len(words) < length:
+        return
+    hashes = np.fromiter(map(zlib.crc32, map(str.encode, text.casefold().split())), np.uint32)
+    openings = (hashes * np.uint32(0x9E3779B1) + np.roll(hashes, -1))[: len(words) - length + 1]
+    choices = sliding_window_view(openings, min(length, len(openings)))
+    for first in np.unique(choices.argmin(axis=1) + np.arange(len(choices))).tolist():
+        yield words[first].start(), words[first + length - 1].end()
+
+
 def _digests(units: Units, texts: pa.Array) -> list[pa.ListArray]:
     """Per text, its units' spans, each packed into one number, and the halves of their digests."""
     offsets, spans, digests = [0], [], []
     for text in texts.to_pylist():
         for start, end, content in units.of(text):
-            spans.append(start << 32 | end)
+            # A block and a run may have the same span, so the last bit tells the two apart.
+            spans.append(start << 32 | end << 1 | content.endswith("\n"))
             digests.append(xxhash.xxh3_128_digest(content.encode()))
         offsets.append(len(spans))
     high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
@@ -144,7 +155,7 @@ def _without(texts: pa.Array, losses: pa.ListArray) -> list[list]:
     for text, lost in zip(texts.to_pylist(), losses.to_pylist()):
         spans = []
         if lost:
-            starts, ends = merge_spans(*np.divmod(np.sort(lost), 1 << 32))
+            starts, ends = merge_spans(*np.divmod(np.sort(lost) >> 1, 1 << 31))
             spans = list(zip(starts.tolist(), ends.tolist()))
         edges = [0, *(edge for span in spans for edge in span), len(text)]
         kept.append("".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
