@@ -38,8 +38,9 @@ def pack(pieces: DataFrame, window: int, bins: int = 512, max_depth: int = 6) ->
 
     Sequences are numbered from 0, are gapless from offset 0, and hold at most ``window`` tokens.
     For planning, lengths are rounded up to one of ``bins`` sizes, which wastes under
-    ``window / bins`` tokens per piece. No piece is cut or dropped, and repeated rows each get a
-    place. The result depends on the rows alone, not on their order or partitions.
+    ``window / bins`` tokens per piece. No piece is cut or dropped, so lengths that nothing
+    complements leave padding. Repeated rows each get a place, and the result depends on the rows
+    alone, not on their order or partitions.
 
     A length that is null or outside 1 to ``window`` is an error, and no rows give no rows. Other
     columns pass through, or give way to a result of their name.
@@ -111,14 +112,14 @@ def plan(histogram: np.ndarray, max_depth: int) -> list[Pattern]:
 def combinations(capacity: int, max_depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The ways to fill ``capacity`` exactly with up to three sizes, as columns of sizes and copies.
 
-    The smallest of three sizes may repeat, up to ``max_depth`` pieces in all.
+    One of the sizes may repeat, up to ``max_depth`` pieces in all.
     """
     found = [(capacity - second, second, 0, 0) for second in range(capacity // 2 + 1)]
     found += [
         (capacity - second - copies * third, second, third, copies)
         for copies in range(1, max_depth - 1)
-        for third in range(1, capacity // (copies + 2) + 1)
-        for second in range(third, (capacity - copies * third) // 2 + 1)
+        for third in range(1, capacity // copies + 1)
+        for second in range(third if copies == 1 else 0, (capacity - copies * third) // 2 + 1)
     ]
     first, second, third, copies = np.array(found).T
     return np.array([first, second, third]), np.array([first > 0, second > 0, copies])
