@@ -102,7 +102,9 @@ def plan(histogram: np.ndarray, max_depth: int) -> list[Pattern]:
     amounts = non_negative_least_squares(sizes, copies, histogram.astype(float), tolerance)
     left = histogram.copy()
     patterns = []
-    for n in np.argsort(-amounts, kind="stable")[: np.count_nonzero(amounts >= 0.5)]:
+    # The solution may want more of a size than there is. Long pieces have the fewest other ways
+    # to be complemented, so they are served first.
+    for n in sorted(np.flatnonzero(amounts >= 0.5), key=lambda n: -sizes[:, n].max()):
         wanted = Counter(np.repeat(sizes[:, n], copies[:, n]).tolist())
         patterns.append(_take(left, wanted, round(amounts[n])))
     patterns.extend(_greedy_patterns(left))
