@@ -20,6 +20,8 @@ from tunemart.shipping import ship_package
 
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Takes texts, and any further columns, and returns one array per result field.
 TextFunction = Callable[..., Sequence]
 
@@ -28,7 +30,7 @@ def text_udf(
     spark: SparkSession, function: TextFunction, fields: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """``function`` as a column function that returns a struct of the DDL ``fields``."""
-    ship_package(spark)
+    _prepare(spark)
     schema = StructType.fromDDL(fields)
     members = list(to_arrow_type(schema))
 
@@ -38,6 +40,7 @@ def text_udf(
             results = function(*(column[rows] for column in columns))
             arrays = [pa.array(values, member.type) for values, member in zip(results, members)]
             parts.append(pa.StructArray.from_arrays(arrays, fields=members))
+        _release_memory()
         return pa.chunked_array(parts, pa.struct(members)).combine_chunks()
 
     # Otherwise a filter on the result would be pushed down, and run the function a second time.
@@ -54,8 +57,13 @@ def annotate(
 
 def map_batches(rows: DataFrame, function: Callable, fields: str) -> DataFrame:
     """``mapInArrow`` for a ``function`` of this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, fields)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(apply, fields)
 
 
 def map_rows(
@@ -78,9 +86,11 @@ def map_rows(
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts; each holds at most ``slice_bytes`` besides its first text."""
+    """Runs of whole texts; each holds about ``slice_bytes`` at most, besides its first text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    for start, end in pairwise([*run_starts(ends // slice_bytes), len(texts)]):
+    total = ends.max(initial=0) + 1
+    shares = ends * round(total / slice_bytes) // total
+    for start, end in pairwise([*run_starts(shares), len(texts)]):
         yield slice(start, end)
 
 
@@ -157,3 +167,19 @@ class Words:
         """Each text's different words, and how often the text has each."""
         pairs, counts = np.unique(self.owners << 32 | self.codes, return_counts=True)
         return Words(self.vocabulary, pairs.astype(np.int32), pairs >> 32), counts
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the package, and have Spark send slices unless the session names a size of batch.
+
+    Spark's default of 64 MB is held several times over outside the heap, by the JVM and by Python.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+def _release_memory() -> None:
+    """Workers are reused, and their allocators would keep the peak of every earlier step."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tunemart.llm.documents import spare_name
 from tunemart.llm.solvers import non_negative_least_squares
-from tunemart.operators.joins import broadcast_if_few
 from tunemart.sinks.scratch import materialize, workspace
 
 _SLOT_FIELDS = ("size", "first_rank", "end_rank", "per_sequence", "first_sequence")
@@ -68,8 +67,7 @@ def pack(pieces: DataFrame, window: int, bins: int = 512, max_depth: int = 6) ->
             histogram[size] = count
         slots = _slots(plan(histogram, max_depth))
         places = materialize(_places(_ranked(sized, histogram), spark.createDataFrame(slots)))
-    places = broadcast_if_few(places.withColumnRenamed("piece", piece))
-    return stored.join(places, piece).drop(piece, draw)
+    return stored.join(places.withColumnRenamed("piece", piece), piece).drop(piece, draw)
 
 
 def assemble(packed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:

@@ -20,8 +20,7 @@ from tunemart.llm.batches import Words, lists_by_owner, map_batches, slices
 from tunemart.llm.documents import whole_text
 
 _FIELDS = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_SLICE_BYTES = 8 << 20
-_CACHE_BYTES = 64 << 20
+_CACHE_BYTES = 32 << 20
 # The library needs some hundred bytes of memory for each byte that it is given at once.
 _CALL_BYTES = 1 << 14
 _PROBE = "It's 12  o'clock,\tand\x0b\x0cthé\r\n ... end "
@@ -50,7 +49,8 @@ class Encoder:
         whole, *by_word = self._encode_each([_PROBE, *_PROBE.split()])
         self._by_word = bool(marks_word_ends) and whole == list(chain(*by_word))
         self._known_words = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._id_type = pa.from_numpy_dtype(np.min_scalar_type(self._tokenizer.get_vocab_size()))
+        self._known_ids = pa.array([], pa.list_(self._id_type))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, with no special tokens added."""
@@ -85,7 +85,7 @@ class Encoder:
         encoding = self._tokenizer.encode(
             words.to_pylist(), is_pretokenized=True, add_special_tokens=False
         )
-        ids = pa.array(encoding.ids, pa.uint32())
+        ids = pa.array(encoding.ids, self._id_type)
         return lists_by_owner(np.array(encoding.word_ids), ids, len(words))
 
 
@@ -102,10 +102,10 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         encoder = _worker_encoder(definition.value)
-        for rows in slices(batch["text"], _SLICE_BYTES):
+        for rows in slices(batch["text"]):
             encoded = encoder.encode(batch["text"][rows])
             bounds = encoded.offsets.to_numpy().astype(np.int64)
-            ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4")
+            ids = np.insert(encoded.values.to_numpy().astype("<u4"), bounds[1:], end_id)
             totals = np.diff(bounds) + 1
             counts = -(-totals // max_length)
             owners = np.repeat(np.arange(len(totals)), counts)

@@ -166,7 +166,7 @@ def _telling_terms(corpus: DataFrame, confirmed_share: float, prior: float, limi
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slice of texts and word, how many confirmed texts and how many texts in all hold it."""
     for batch in batches:
-        for rows in slices(batch["text"], 8 << 20):
+        for rows in slices(batch["text"]):
             words, _ = Words.lower_case(batch["text"][rows], _SEPARATORS).counted()
             toxic = batch["label"][rows].fill_null(False).to_numpy(zero_copy_only=False)
             size = len(words.vocabulary)
