@@ -35,8 +35,8 @@ def test_the_earliest_line_stays_and_offsets_are_those_of_the_original(spark):
     rows = [(2, f"😀 two\n{shouted}\nok\nend"), (1, f"{FOOTER}\nok\n\n{FOOTER}")]
     cleaned = line_dedup.remove_repeats(documents(spark, rows)).drop("text")
     assert sorted(cleaned.collect()) == [
-        (1, f"{FOOTER}\nok\n\n", 36, [(41, 77)]),
-        (2, "😀 two\nok\nend", 39, [(6, 45)]),
+        (1, f"{FOOTER}\nok\n\n", 36, 1, 0, [(41, 77)]),
+        (2, "😀 two\nok\nend", 39, 1, 0, [(6, 45)]),
     ]
 
 

@@ -38,7 +38,8 @@ _WORDS = re.compile(r"\S+[^\S\n]*")
 
 _UNIT_FIELDS = "spans array<long>, high array<long>, low array<long>"
 _RESULT_FIELDS = """
-    kept_text string, n_removed long, removed_spans array<struct<start: long, end: long>>
+    kept_text string, n_removed long, n_repeated_blocks long, n_repeated_runs long,
+    removed_spans array<struct<start: long, end: long>>
 """
 
 
@@ -81,6 +82,7 @@ def remove_repeats(
     Earlier means a smaller ``priority``, null being last, then a smaller ``doc_id``, then an
     earlier place in the same text. Units are judged on the input. ``removed_spans`` are the
     half-open ranges that went, in code points of the original, and ``n_removed`` is their length.
+    ``n_repeated_blocks`` and ``n_repeated_runs`` count the units of either kind behind them.
 
     A null text keeps the empty text. Rows equal in id and text are one document with one result,
     and null ids rank last. Other columns pass through, or give way to a result of their name.
@@ -150,15 +152,12 @@ def _digests(units: Units, texts: pa.Array) -> list[pa.ListArray]:
     ]
 
 
-def _without(texts: pa.Array, losses: pa.ListArray) -> list[list]:
-    kept, n_removed, removed = [], [], []
-    for text, lost in zip(texts.to_pylist(), losses.to_pylist()):
-        spans = []
-        if lost:
-            starts, ends = merge_spans(*np.divmod(np.sort(lost) >> 1, 1 << 31))
-            spans = list(zip(starts.tolist(), ends.tolist()))
-        edges = [0, *(edge for span in spans for edge in span), len(text)]
-        kept.append("".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
-        n_removed.append(len(text) - len(kept[-1]))
-        removed.append(spans)
-    return [kept, n_removed, removed]
+def _without(texts: pa.Array, losses: pa.ListArray) -> list[tuple]:
+    results = []
+    for text, lost in zip(texts.to_pylist(), losses.fill_null([]).to_pylist()):
+        starts, ends = merge_spans(*np.divmod(np.array(sorted(lost), np.int64) >> 1, 1 << 31))
+        spans = list(zip(starts.tolist(), ends.tolist()))
+        kept = "".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)]))
+        n_blocks = sum(span & 1 for span in lost)
+        results.append((kept, len(text) - len(kept), n_blocks, len(lost) - n_blocks, spans))
+    return list(zip(*results))

@@ -46,8 +46,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document without the lines and passages that the corpus has had before."""
-    cleaned = line_dedup.remove_repeats(table(spark, folder, "documents"))
-    return cleaned.select("doc_id", F.col("kept_text").alias("text"), "n_removed", "removed_spans")
+    cleaned = line_dedup.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.drop("text").withColumnRenamed("kept_text", "text")
 
 
 def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
