@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from tunemart.llm.batches import annotate, text_udf
-from tunemart.llm.documents import bounded_sample, settled_labels, with_label
+from tunemart.llm.documents import drawn, fetch, labelled_texts, settled_labels
 from tunemart.llm.solvers import platt_scaling, sigmoid
 from tunemart.sinks.scratch import workspace
 
@@ -69,10 +69,10 @@ def fit(
     spark = docs.sparkSession
     excerpt = text_udf(spark, partial(_excerpts, blocks_per_example), _EXAMPLE_FIELDS)
     with workspace(spark) as work:
-        labelled = with_label(docs, work.store(settled_labels(labels, "quality")))
-        labelled = labelled.where("label IS NOT NULL")
-        sample = bounded_sample(labelled, max_examples, excerpt("text", "label")).to_pylist()
-    examples = list(dict.fromkeys((tuple(row["blocks"]), row["good"]) for row in sample))
+        labelled = labelled_texts(docs, work.store(settled_labels(labels, "quality")))
+        sample = fetch(drawn(labelled, max_examples), max_examples, excerpt("text", "label"))
+    rows = sample.to_pylist()
+    examples = list(dict.fromkeys((tuple(row["blocks"]), row["good"]) for row in rows))
     n_good = sum(good for _, good in examples)
     if n_good in (0, len(examples)):
         odds = (n_good + 1) / (len(examples) - n_good + 1)

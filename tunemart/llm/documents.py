@@ -89,15 +89,18 @@ def settled_labels(labels: DataFrame, column: str) -> DataFrame:
     return votes.where("least = most").selectExpr("doc_id", "most = 1 AS label")
 
 
-def with_label(docs: DataFrame, settled: DataFrame) -> DataFrame:
-    """``doc_id``, whole ``text`` and the ``label`` of ``settled_labels``, null if there is none."""
+def labelled_texts(docs: DataFrame, settled: DataFrame) -> DataFrame:
+    """``doc_id``, whole ``text`` and ``label`` of the rows that have one of ``settled_labels``."""
     texts = docs.select("doc_id", whole_text().alias("text"))
-    return texts.join(broadcast_if_few(settled), "doc_id", "left")
+    return texts.join(broadcast_if_few(settled), "doc_id")
 
 
-def bounded_sample(docs: DataFrame, limit: int, feature: Column) -> pa.Array:
-    """Fetch ``feature`` for at most ``limit`` rows, drawn evenly by a hash of id and text."""
-    draw = F.xxhash64("doc_id", "text")
-    drawn = docs.where(F.pmod(draw, F.lit(max(docs.count(), 1))) < limit)
-    sample = drawn.select(draw.alias("draw"), feature.alias("feature")).orderBy("draw").limit(limit)
-    return sample.toArrow()["feature"].combine_chunks()
+def drawn(docs: DataFrame, size: int) -> DataFrame:
+    """About ``size`` of the rows, or all if they are no more, drawn by a hash of id and text."""
+    return docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(docs.count(), 1))) < size)
+
+
+def fetch(sample: DataFrame, limit: int, feature: Column) -> pa.Array:
+    """The ``feature`` of at most ``limit`` rows, in an order that depends on the rows alone."""
+    features = sample.select(F.xxhash64("text", "doc_id").alias("order"), feature.alias("feature"))
+    return features.orderBy("order").limit(limit).toArrow()["feature"].combine_chunks()

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.llm.batches import Words, annotate, lists_by_owner, map_batches, slices, text_udf
-from tunemart.llm.documents import bounded_sample, settled_labels, whole_text, with_label
+from tunemart.llm.documents import drawn, fetch, labelled_texts, settled_labels, whole_text
 from tunemart.llm.solvers import sigmoid
 from tunemart.sinks.scratch import workspace
 
@@ -80,18 +80,18 @@ def fit(
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
+    texts = docs.select("doc_id", whole_text().alias("text"))
     with workspace(docs.sparkSession) as work:
-        corpus = with_label(docs, work.store(settled_labels(labels, "toxic")))
-        sizes = corpus.selectExpr("count(*)", "count(label)", "count_if(label)")
-        n_docs, n_labelled, n_confirmed = sizes.first()
-        if not n_confirmed:
+        labelled = labelled_texts(docs, work.store(settled_labels(labels, "toxic")))
+        examples = work.store(drawn(labelled.where("label"), max_confirmed))
+        if not (n_examples := examples.count()):
             return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
-        prior = prior or (n_confirmed + 1) / (n_labelled + 2)
-        terms = _telling_terms(corpus, n_confirmed / (n_docs + 1), prior, max_terms)
+        prior = prior or labelled.selectExpr("(count_if(label) + 1) / (count(*) + 2)").first()[0]
+        terms = _telling_terms(examples, texts, n_examples / (texts.count() + 1), prior, max_terms)
         find = text_udf(docs.sparkSession, partial(_held_terms, terms), "terms array<smallint>")
         held = find("text")["terms"]
-        confirmed = TermMatrix(bounded_sample(corpus.where("label"), max_confirmed, held))
-        unlabelled = TermMatrix(bounded_sample(corpus, max_unlabelled, held))
+        confirmed = TermMatrix(fetch(examples, max_confirmed, held))
+        unlabelled = TermMatrix(fetch(drawn(texts, max_unlabelled), max_unlabelled, held))
     return ToxicityModel(terms, *minimise_risk(confirmed, unlabelled, prior, len(terms)))
 
 
@@ -142,10 +142,17 @@ def minimise_risk(
     return parameters[:-1], float(parameters[-1])
 
 
-def _telling_terms(corpus: DataFrame, confirmed_share: float, prior: float, limit: int) -> pa.Array:
-    """The terms whose texts are estimated to be mostly toxic, by strength of evidence."""
-    fields = "word string, confirmed long, total long"
-    counts = map_batches(corpus.select("text", "label"), _count_words, fields)
+def _telling_terms(
+    examples: DataFrame, texts: DataFrame, confirmed_share: float, prior: float, limit: int
+) -> pa.Array:
+    """The terms whose ``texts`` are estimated to be mostly toxic, by strength of evidence."""
+    in_examples, in_all = (
+        map_batches(rows.select("text"), _count_words, "word string, n long")
+        for rows in (examples, texts)
+    )
+    counts = in_examples.selectExpr("word", "n AS confirmed", "0L AS total").unionByName(
+        in_all.selectExpr("word", "0L AS confirmed", "n AS total")
+    )
     sums = [F.sum(name).alias(name) for name in ("confirmed", "total")]
     stems = [F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in _STEM_LENGTHS]
     forms = F.array(F.concat("word", F.lit(_WORD_END)), *stems)
@@ -164,17 +171,11 @@ def _telling_terms(corpus: DataFrame, confirmed_share: float, prior: float, limi
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice of texts and word, how many confirmed texts and how many texts in all hold it."""
+    """Per slice of texts and word, how many of the texts hold it."""
     for batch in batches:
         for rows in slices(batch["text"]):
             words, _ = Words.lower_case(batch["text"][rows], _SEPARATORS).counted()
-            toxic = batch["label"][rows].fill_null(False).to_numpy(zero_copy_only=False)
-            size = len(words.vocabulary)
-            confirmed = np.bincount(words.codes[toxic[words.owners]], minlength=size)
-            total = np.bincount(words.codes, minlength=size)
-            yield pa.record_batch(
-                {"word": words.vocabulary, "confirmed": confirmed, "total": total}
-            )
+            yield pa.record_batch({"word": words.vocabulary, "n": np.bincount(words.codes)})
 
 
 def _held_terms(terms: pa.Array, texts: pa.Array) -> list[pa.ListArray]:
