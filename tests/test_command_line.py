@@ -88,6 +88,16 @@ def test_an_interleaved_warehouse_takes_a_delivery_with_a_new_field(command, tmp
     assert stored and all("z_value" in pq.read_schema(file).names for file in stored)
 
 
+def test_a_doubling_file_is_found_and_withdrawn_and_a_user_erased(command, tmp_path, capsys):
+    write_files(tmp_path, {"logs/again.json": log_line(play(level="paid"))})
+    assert [command("load"), command("violations")] == [0, 0]
+    assert "level|" in capsys.readouterr().out
+    assert command("withdraw", f"file:{tmp_path}/logs/again.json") == 0
+    assert answer(command, tmp_path, "SELECT level FROM songplays") == [("free",)]
+    assert command("erase", "1", "2") == 0
+    assert answer(command, tmp_path, "SELECT count(*) FROM songplays") == [(0,)]
+
+
 def test_rejected_input_is_counted_and_fails_a_strict_run(command, capsys, caplog):
     assert command("validate") == 0
     assert "|events|malformed|    1|" in capsys.readouterr().out

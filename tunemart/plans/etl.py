@@ -137,7 +137,7 @@ def build_star(
     """Bring the five star tables up to the given staging rows, committing each on its own.
 
     A table that is up to date is skipped, so a run that stopped is finished by running it again.
-    Where rows were only appended, users and artists merge those alone, and the two large tables
+    Where rows were only appended, users and artists merge those alone, and the other tables
     are extended in place. Facts matched by length are rebuilt, as a new song may be any play's
     nearest.
     """
@@ -150,7 +150,13 @@ def build_star(
     def add_times(grown: Growth) -> None:
         incremental.add_times(warehouse, star.play_times(grown.new))
 
-    songs = _Step(SONGS, [catalogue], lambda: song_rule(catalogue.rows), song_rule.__name__)
+    songs = _Step(
+        SONGS,
+        [catalogue],
+        lambda: song_rule(catalogue.rows),
+        song_rule.__name__,
+        extend=None if rules.unique_songs else lambda grown: warehouse.append(SONGS, grown.new),
+    )
     users = _Step(USERS, [events], lambda: star.users(events.rows), merge=incremental.merged_users)
     artists = _Step(
         ARTISTS, [catalogue], lambda: star.artists(catalogue.rows), merge=incremental.merged_artists

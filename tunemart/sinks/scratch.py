@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tunemart-"))
+    context.setCheckpointDir(_new_folder(spark, f"file:{tempfile.gettempdir()}").location)
     return context.getCheckpointDir()
 
 
@@ -100,8 +100,8 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
         work.free()
 
 
-def _new_folder(spark: SparkSession) -> Folder:
-    folder = Folder(spark, f"{shared_folder(spark)}/tunemart-{uuid4().hex}")
+def _new_folder(spark: SparkSession, parent: str | None = None) -> Folder:
+    folder = Folder(spark, f"{parent or shared_folder(spark)}/tunemart-{uuid4().hex}")
     folder.create_temporary()
     return folder
 
