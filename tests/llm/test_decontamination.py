@@ -50,6 +50,11 @@ def test_exactly_the_threshold_is_enough_whatever_the_case_and_punctuation(spark
     assert found(spark, rows, [(7, " ".join(words))]) == {(1, 7, 35, 28)}
 
 
+def test_an_item_may_be_very_long(spark):
+    words = " ".join(f"w{n}" for n in range(50_004))
+    assert found(spark, [(1, f"see {words} above")], [(7, words)]) == {(1, 7, 50_000, 50_000)}
+
+
 def test_odd_rows_on_both_sides(spark):
     text = prose(9008, 20)
     items = [(1, text), (1, text), (None, text), (2, None), (3, "x"), (4, prose(9007, 30))]

@@ -91,8 +91,10 @@ def _item_shingles(items: DataFrame, width: int) -> DataFrame:
     item = F.xxhash64("item_id", "text").alias("item")
     sets = texts.select(item, "item_id", _words(F.col("text")))
     sets = sets.withColumn("shingles", F.array_distinct(_shingles(width)))
-    size = F.size("shingles").cast("long").alias("item_shingles")
-    return sets.select("item", "item_id", size, F.explode("shingles").alias("shingle"))
+    sets = sets.withColumn("item_shingles", F.size("shingles").cast("long"))
+    # For a plain explode, Spark would push down a filter that splits the text anew per shingle.
+    listed = sets.withColumn("shingle", F.explode_outer("shingles")).where("shingle IS NOT NULL")
+    return listed.select("item", "item_id", "item_shingles", "shingle")
 
 
 def _signatures(shingles: DataFrame, threshold: float) -> DataFrame:
