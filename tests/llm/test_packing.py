@@ -15,6 +15,7 @@ from tests.llm.corpus import ODD_DOCUMENTS, documents, records
 from tunemart.llm import packing, queries, tokens
 from tunemart.llm.solvers import non_negative_least_squares
 
+CHARACTERS = st.sampled_from("aAsStJ.,' \n\x1c\x85\u030cΣİ1") | st.characters(codec="utf-8")
 HISTOGRAMS = st.lists(st.sampled_from([0, 0, 1, 7, 500, 10**11]), min_size=1, max_size=24)
 
 
@@ -60,6 +61,20 @@ def test_forgetting_words_changes_no_ids(monkeypatch):
         assert encoder.encode(pa.array([text])).to_pylist() == [expected]
 
 
+@pytest.fixture(scope="module")
+def both_ways():
+    definition = Path(tokenizer_file()).read_text("utf-8")
+    return tokens.Encoder(definition), Tokenizer.from_str(definition)
+
+
+@settings(deadline=None, max_examples=500, database=None)
+@given(text=st.text(CHARACTERS))
+def test_encoding_word_by_word_equals_encoding_the_whole_text(both_ways, text):
+    encoder, tokenizer = both_ways
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.encode(pa.array([text])).to_pylist() == [expected]
+
+
 def test_the_solver_meets_the_conditions_of_an_optimum():
     rows, values = packing.combinations(40, 3)
     target = np.append(0, np.random.default_rng(0).integers(0, 1000, 40) / np.arange(1, 41))

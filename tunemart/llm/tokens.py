@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import chain
@@ -16,14 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tunemart.llm.batches import Words, lists_by_owner, map_batches, slices
+from tunemart.llm.batches import Words, map_batches, slices
 from tunemart.llm.documents import whole_text
 
 _FIELDS = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _CACHE_BYTES = 32 << 20
 # The library needs some hundred bytes of memory for each byte that it is given at once.
-_CALL_BYTES = 1 << 14
-_PROBE = "It's 12  o'clock,\tand\x0b\x0cthé\r\n ... end "
+_CALL_BYTES = 1 << 12
+_PROBE = "It's 12  o'clock,\tand\x0b\x0cthé\r\n ... The END, at last. "
+_PLAIN_WORD = re.compile(r"([A-Za-z]*)([.,]?)")
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int) -> DataFrame:
@@ -39,18 +41,25 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length:
 
 
 class Encoder:
-    """A tokenizer that, if it treats each word alone, encodes each different word only once."""
+    """A tokenizer that, if it treats each word alone, encodes each different word only once.
+
+    That is taken to be so if it marks word ends, has no added token that could lie within a plain
+    word, and encodes a probe of awkward text the same either way.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        marks_word_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        whole, *by_word = self._encode_each([_PROBE, *_PROBE.split()])
-        self._by_word = bool(marks_word_ends) and whole == list(chain(*by_word))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._by_word = (
+            bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
+            and not any(_PLAIN_WORD.fullmatch(token.content) for token in added)
+            and self._encode_each([_PROBE]) == [list(chain(*self._encode_words(_PROBE.split())))]
+        )
+        id_type = pa.from_numpy_dtype(np.min_scalar_type(self._tokenizer.get_vocab_size()))
         self._known_words = pa.array([], pa.string())
-        self._id_type = pa.from_numpy_dtype(np.min_scalar_type(self._tokenizer.get_vocab_size()))
-        self._known_ids = pa.array([], pa.list_(self._id_type))
+        self._known_ids = pa.array([], pa.list_(id_type))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, with no special tokens added."""
@@ -76,17 +85,23 @@ class Encoder:
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = vocabulary.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new))
-        learned = (self._encode_words(new[rows]) for rows in slices(new, _CALL_BYTES))
+        calls = (new[rows].to_pylist() for rows in slices(new, _CALL_BYTES))
+        learned = (pa.array(self._encode_words(words), self._known_ids.type) for words in calls)
         self._known_ids = pa.concat_arrays([self._known_ids, *learned])
         self._known_words = pa.concat_arrays([self._known_words, new])
         return self._known_ids.take(places)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoding = self._tokenizer.encode(
-            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
-        )
-        ids = pa.array(encoding.ids, self._id_type)
-        return lists_by_owner(np.array(encoding.word_ids), ids, len(words))
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Plain words go straight to the model: normalising and splitting cost thrice as much."""
+        plain = list(map(_PLAIN_WORD.fullmatch, words))
+        others = iter(self._encode_each([word for word, parts in zip(words, plain) if not parts]))
+        tokenize = self._tokenizer.model.tokenize
+        return [
+            [token.id for token in tokenize(parts[1].lower()) + tokenize(parts[2])]
+            if parts
+            else next(others)
+            for parts in plain
+        ]
 
 
 @lru_cache(maxsize=1)
