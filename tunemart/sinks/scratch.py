@@ -66,8 +66,9 @@ class Workspace:
 
     def folder(self) -> str:
         """A new, empty folder that lasts as long as the workspace."""
-        self._folders.append(_new_folder(self._spark))
-        return self._folders[-1].location
+        folder = _new_folder(self._spark)
+        self._folders.append(folder)
+        return folder.location
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Like ``materialize``, for a copy that lasts as long as the workspace."""
