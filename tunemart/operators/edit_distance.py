@@ -2,7 +2,7 @@
 
 Cut a text into k + 1 segments: k edits leave at least one of them whole, and move it only a little
 (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). Joining on segments therefore finds every match
-without pairing all texts of a large block.
+without pairing all texts of a large block. The texts of a crowded segment are dealt into tiles.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.operators.joins import skewed_join
+from tunemart.operators.fanout import fanout_join
 
 
 def near_texts(
@@ -38,7 +38,8 @@ def near_texts(
     ]
     sought = _with_segment_keys(left, left_text, moved, len(segments))
     offered = _with_segment_keys(right, right_text, in_place, len(segments))
-    pairs = skewed_join(sought, offered, [block, "segment_key"], "inner").drop("segment_key")
+    on = {block: block, "segment_key": "segment_key"}
+    pairs = fanout_join(sought, offered, on).drop("segment_key")
     distance = F.levenshtein(left_text, right_text, max_distance)
     return pairs.withColumn("distance", distance).where("distance >= 0").distinct()
 
