@@ -105,7 +105,9 @@ def insert_new_plays(warehouse: Warehouse, events: DataFrame, catalogue: DataFra
     candidates = materialize(least_per_key(delivered, [key], attributes))
     inserted = materialize(unstored_facts(warehouse, candidates))
     add_times(warehouse, star.distinct_times(inserted))
-    warehouse.append(SONGPLAYS, inserted)
+    # Without its stamp, the table is no longer taken to follow from the warehouse's staging.
+    with warehouse.updating(SONGPLAYS):
+        warehouse.append(SONGPLAYS, inserted)
     return inserted.select(*SONGPLAYS.names)
 
 
@@ -131,7 +133,9 @@ def backfill_songs(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     repairs = materialize(star.fact_rows(pairs, "was_unlisted", "old_songplay_id"))
     if not repairs.isEmpty():
         kept = without_key_in(unlisted, delivered, by_title)
-        warehouse.replace_partitions(SONGPLAYS, kept.unionByName(repairs, allowMissingColumns=True))
+        rows = kept.unionByName(repairs, allowMissingColumns=True)
+        with warehouse.updating(SONGPLAYS):
+            warehouse.replace_partitions(SONGPLAYS, rows)
     moment = ("start_time", "user_id", "session_id")
     return repairs.select("old_songplay_id", "songplay_id", *moment, "song_id", "artist_id")
 
