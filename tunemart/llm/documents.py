@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.operators.joins import broadcast_if_few
@@ -50,11 +50,18 @@ def spare_name(rows: DataFrame, wanted: str) -> str:
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join ``docs`` to a table with at most one row per ``KEY``, which isn't returned."""
-    names = {name: spare_name(docs, name) for name in KEY}
-    keyed = docs.withColumns({names[name]: column for name, column in key_columns().items()})
-    keyed = keyed.drop(*(name for name in findings.columns if name not in KEY))
-    joined = keyed.join(findings.withColumnsRenamed(names), list(names.values()), how)
-    return joined.drop(*names.values())
+    keyed, names = _with_spare_key(docs)
+    joined = keyed.join(findings.withColumnsRenamed(dict(zip(KEY, names))), names, how)
+    return joined.drop(*names)
+
+
+def one_row_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row for each ``KEY`` in ``keys``. Repeats go on the map side, and texts shuffle once."""
+    keyed, names = _with_spare_key(docs)
+    copy = spare_name(keyed, "copy")
+    numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(names).orderBy(names)))
+    firsts = numbered.where(F.col(copy) == 1)
+    return firsts.join(keys.select(*KEY).toDF(*names), names, "left_semi").drop(copy, *names)
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
@@ -104,3 +111,8 @@ def fetch(sample: DataFrame, limit: int, feature: Column) -> pa.Array:
     """The ``feature`` of at most ``limit`` rows, in an order that depends on the rows alone."""
     features = sample.select(F.xxhash64("text", "doc_id").alias("order"), feature.alias("feature"))
     return features.orderBy("order").limit(limit).toArrow()["feature"].combine_chunks()
+
+
+def _with_spare_key(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    names = [spare_name(docs, name) for name in KEY]
+    return docs.withColumns(dict(zip(names, key_columns().values()))), names

@@ -15,14 +15,14 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.llm import golay
 from tunemart.llm.batches import map_batches, run_starts
-from tunemart.llm.documents import KEY, join_findings, key_columns, keyed_texts, spare_name
+from tunemart.llm.documents import KEY, keyed_texts, one_row_of_each
 from tunemart.operators.graphs import component_roots
-from tunemart.operators.joins import broadcast_if_few, skewed_join
+from tunemart.operators.joins import skewed_join
 from tunemart.sinks.scratch import Workspace, materialize, workspace
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -56,12 +56,7 @@ def drop_near_duplicates(
     Of rows that are equal in both id and text, any one stays.
     """
     grouped = _grouped(docs, shingle_words, max_distance, tile_rows)
-    leaders = grouped.select(*(f"leader.{name}" for name in KEY)).distinct()
-    copy = spare_name(docs, "copy")
-    keys = list(key_columns().values())
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(keys[0]))
-    kept = join_findings(docs, broadcast_if_few(leaders), "left_semi")
-    return kept.withColumn(copy, number).where(F.col(copy) == 1).drop(copy)
+    return one_row_of_each(docs, grouped.select("leader.*").distinct())
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
