@@ -228,7 +228,7 @@ def dim_artists(spark: SparkSession, folder: str) -> DataFrame:
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact table, then a time table with the UTC calendar parts of each of its rows."""
     warehouse = scratch_warehouse(spark)
-    facts = warehouse.replace(SONGPLAYS, _staged_facts(Dataset(spark, folder)))
+    facts = warehouse.replace(SONGPLAYS.plain(), _staged_facts(Dataset(spark, folder)))
     return warehouse.replace(TIME, star.times(facts))
 
 

@@ -33,7 +33,7 @@ def quality_check_report(spark: SparkSession, folder: str) -> DataFrame:
     events, catalogue = data.events(), data.songs()
     warehouse.replace_each(
         {
-            SONGPLAYS: star.songplays(spread(events), catalogue),
+            SONGPLAYS.plain(): star.songplays(spread(events), catalogue),
             USERS: star.users(events),
             SONGS: star.songs(catalogue),
             ARTISTS: star.artists(catalogue),
