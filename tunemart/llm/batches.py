@@ -59,7 +59,7 @@ def map_batches(rows: DataFrame, function: Callable, fields: str) -> DataFrame:
     """``mapInArrow`` for a ``function`` of this package."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from function(batches)
+        yield from function(_releasing(batches))
         _release_memory()
 
     _prepare(rows.sparkSession)
@@ -179,7 +179,18 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
+def _releasing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, with memory released before the work on each large one."""
+    for batch in batches:
+        if batch.nbytes > SLICE_BYTES // 4:
+            _release_memory()
+        yield batch
+
+
 def _release_memory() -> None:
-    """Workers are reused, and their allocators would keep the peak of every earlier step."""
+    """Workers are reused, and would keep the peak of every earlier step once per allocator.
+
+    So Arrow is also made to share the system's allocator with numpy and the other libraries.
+    """
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
