@@ -1,4 +1,5 @@
 import re
+from os.path import commonprefix
 
 from pyspark.sql import functions as F
 
@@ -17,14 +18,23 @@ def kept(spark, rows, **options) -> dict:
 
 def brute_force(rows) -> dict:
     """Per different document, its kept text and removed spans, from one pass without hashing."""
-    seen, results = set(), {}
+    seen, results, reach = {}, {}, Units().run_words
     for row in corpus.in_rank_order(rows):
         text = row[1] or ""
+        words, folded = list(re.finditer(r"\S+[^\S\n]*", text)), text.casefold().split()
+        numbers = {word.start(): n for n, word in enumerate(words)}
         removed = [False] * len(text)
-        for start, end, content in Units().of(text):
+        for start, end, content, is_run in Units().of(text):
+            around = [], []
+            if is_run:
+                first, last = numbers[start], numbers[start] + reach - 1
+                around = folded[:first][::-1][:reach], folded[last + 1 :][:reach]
+            if is_run and content in seen:
+                before, after = (len(commonprefix(pair)) for pair in zip(around, seen[content]))
+                start, end = words[first - before].start(), words[last + after].end()
             if content in seen:
                 removed[start:end] = [True] * (end - start)
-            seen.add(content)
+            seen.setdefault(content, around)
         left = "".join(char for char, gone in zip(text, removed) if not gone)
         results[row] = left, corpus.true_runs(removed)
     return results
@@ -40,14 +50,30 @@ def test_the_earliest_line_stays_and_offsets_are_those_of_the_original(spark):
     ]
 
 
-def test_every_passage_of_48_words_is_cut_from_within_a_line_and_nothing_else(spark):
+def test_every_passage_of_48_words_is_cut_whole_from_within_a_line_and_nothing_else(spark):
     def hosted(n: int) -> str:
         return f"{prose(200 + n, n % 40)} <{n} {prose(n % 100, 48)} {n}> {prose(400 + n, n % 30)}"
 
-    for n, text in kept(spark, [(n, hosted(n)) for n in range(200)]).items():
-        before, passage, after = re.split("[<>]", text)
-        assert hosted(n).startswith(f"{before}<{n} ") and hosted(n).endswith(f" {n}>{after}")
-        assert text == hosted(n) if n < 100 else len(passage.split()) <= 2 + 24
+    rows = [(n, hosted(n)) for n in range(200)]
+    assert kept(spark, rows) == {
+        n: text if n < 100 else text.replace(f"{prose(n % 100, 48)} ", "") for n, text in rows
+    }
+
+
+def test_a_passage_is_cut_whole_at_the_ends_of_a_text_across_lines_and_within_one_text(spark):
+    passage = f"{prose(1, 7)}\n{prose(2, 40)}\n{prose(3, 6)}"
+    rows = [
+        (1, f"{passage} one {passage} end"),
+        (2, f"{passage} two"),
+        (3, f"three {passage}"),
+        (4, f"four {'  '.join(passage.upper().split())} more"),
+    ]
+    assert kept(spark, rows) == {1: f"{passage} one end", 2: "two", 3: "three ", 4: "four more"}
+
+
+def test_a_word_that_only_later_copies_have_next_to_a_passage_stays(spark):
+    rows = [(n, f"{prose(0, 50)}\n{'The' if n else 'A'} text {n}") for n in range(3)]
+    assert kept(spark, rows) == dict(rows) | {1: "The text 1", 2: "The text 2"}
 
 
 def test_paragraphs_repeat_only_as_a_whole(spark):

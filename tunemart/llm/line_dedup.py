@@ -5,10 +5,13 @@ grouped over the whole corpus, the earliest ranked occurrence of each stays, and
 
 A passage pasted into the middle of a line makes that line unique, so some runs of words are units
 too. Winnowing (Schleimer, Wilkerson and Aiken, 2003) picks them by their content, and so picks the
-same ones in every copy of a passage.
+same ones in every copy of a passage. A run whose occurrences differ in their margins, the words
+on either side, lies near the end of a passage. Its cut is widened for as long as those words are
+the earliest occurrence's, so that no stump of the passage stays.
 
 The grouping only names each digest's winner, and a document removes whatever it didn't win. A line
-in a third of all documents is thus reduced on the map side and never joined.
+in a third of all documents is thus reduced on the map side, and the margins come by a join that
+splits hot keys.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 import re
 import unicodedata
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -27,16 +31,18 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.llm.batches import merge_spans, text_udf
-from tunemart.llm.documents import KEY, key_columns, whole_text, with_findings
-from tunemart.sinks.scratch import materialize, workspace
+from tunemart.llm.batches import map_rows, merge_spans, text_udf
+from tunemart.llm.documents import KEY, key_columns, keyed_texts, whole_text, with_findings
+from tunemart.operators.joins import skewed_join
+from tunemart.sinks.scratch import Workspace, materialize, workspace
 
 # Each pattern matches one unit together with the separator that follows it.
 LINES = r"[^\n]+\n?"
 PARAGRAPHS = r"(?:[^\S\n]*+\S[^\n]*+\n?)++(?:[^\S\n]*+\n)*+|\s+"
 _WORDS = re.compile(r"\S+[^\S\n]*")
 
-_UNIT_FIELDS = "spans array<long>, high array<long>, low array<long>"
+_UNIT_FIELDS = "span array<long>, high array<long>, low array<long>, margins array<int>"
+_MARGIN_FIELDS = "high long, low long, margins binary"
 _RESULT_FIELDS = """
     kept_text string, n_removed long, n_repeated_blocks long, n_repeated_runs long,
     removed_spans array<struct<start: long, end: long>>
@@ -51,22 +57,24 @@ class Units:
         blocks: ``LINES`` or ``PARAGRAPHS``.
         min_block_chars: Blocks that normalise to fewer characters repeat by chance, and stay.
         run_words: The length of the runs of words, or ``None`` for none. A repeated passage of
-            twice as many words is always cut, but for less than a run at either end.
+            twice as many words is always found, and cut as far as it equals its earliest copy.
     """
 
     blocks: str = LINES
     min_block_chars: int = 20
     run_words: int | None = 24
 
-    def of(self, text: str) -> Iterator[tuple[int, int, str]]:
-        """The start, end and normalised content of each unit."""
+    def of(self, text: str) -> Iterator[tuple[int, int, str, bytes]]:
+        """The start, end, normalised content and margins of each unit; a block has no margins."""
         for block in re.finditer(self.blocks, text):
             if len(content := normalise(block[0])) >= max(self.min_block_chars, 1):
                 # The mark keeps a block from competing with the run of its own words.
-                yield *block.span(), content + "\n"
+                yield *block.span(), content + "\n", b""
         if self.run_words:
-            for start, end in _winnowed_runs(text, self.run_words):
-                yield start, end, normalise(text[start:end])
+            runs = _Runs(text, self.run_words)
+            for first in runs.winnowed():
+                start, end = runs.span(first)
+                yield start, end, normalise(text[start:end]), runs.margins(first)
 
 
 def normalise(unit: str) -> str:
@@ -95,15 +103,12 @@ def remove_repeats(
     ranked = docs.select(*ranks, digests.alias("units"))
     with workspace(spark) as work:
         hashed = work.store(ranked.select(*ranking, "units.*"))
-        occurrences = hashed.select(*ranking, F.inline(F.arrays_zip("spans", "high", "low")))
-        winners = occurrences.groupBy("high", "low").agg(
-            F.min(F.struct(*ranking, "spans")).alias("first")
-        )
-        won = winners.select("first.*").groupBy(*KEY).agg(F.collect_list("spans").alias("won"))
-        lost = F.array_except("spans", F.coalesce("won", F.array())).alias("lost")
-        losses = hashed.join(won, list(KEY), "left").select(*KEY, lost)
-        losses = materialize(losses.where(F.size("lost") > 0).distinct())
-    return with_findings(docs, losses, text_udf(spark, _without, _RESULT_FIELDS))
+        judged = work.store(_judged(hashed, list(ranking)))
+        ends = _passage_ends(work, docs, judged, units.run_words)
+        losses = judged.where(F.size("lost") > 0).join(ends, list(KEY), "left")
+        losses = materialize(losses.select(*KEY, F.struct("lost.span", "ends").alias("losses")))
+    cut = text_udf(spark, partial(_without, units.run_words), _RESULT_FIELDS)
+    return with_findings(docs, losses, cut)
 
 
 def cut_repeats(
@@ -124,38 +129,124 @@ def cut_repeats(
     return left.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def _winnowed_runs(text: str, length: int) -> Iterator[tuple[int, int]]:
-    """Of each ``length`` consecutive runs, the span of the one whose first words hash least."""
-    words = list(_WORDS.finditer(text))
-    if len(words) < length:
-        return
-    hashes = np.fromiter(map(zlib.crc32, map(str.encode, text.casefold().split())), np.uint32)
-    openings = (hashes * np.uint32(0x9E3779B1) + np.roll(hashes, -1))[: len(words) - length + 1]
-    choices = sliding_window_view(openings, min(length, len(openings)))
-    for first in np.unique(choices.argmin(axis=1) + np.arange(len(choices))).tolist():
-        yield words[first].start(), words[first + length - 1].end()
+class _Runs:
+    """The runs of ``length`` words in a text, each known by the number of its first word."""
+
+    def __init__(self, text: str, length: int) -> None:
+        self._length = length
+        self._words = list(_WORDS.finditer(text))
+        folded = map(str.encode, text.casefold().split())
+        self._hashes = np.fromiter(map(zlib.crc32, folded), np.uint32)
+        beyond = bytes(length * self._hashes.itemsize)
+        self._padded = beyond + self._hashes.tobytes() + beyond
+
+    def winnowed(self) -> list[int]:
+        """The first run, the last, and of each ``length`` the one whose opening hashes least."""
+        if (n_runs := len(self._words) - self._length + 1) < 1:
+            return []
+        openings = (self._hashes * np.uint32(0x9E3779B1) + np.roll(self._hashes, -1))[:n_runs]
+        choices = sliding_window_view(openings, min(self._length, n_runs))
+        return sorted({0, n_runs - 1, *(choices.argmin(axis=1) + np.arange(len(choices))).tolist()})
+
+    def find(self, packed_span: int) -> int:
+        """The run that has a span as ``_digests`` packs it."""
+        return bisect_left(self._words, packed_span >> 32, key=re.Match.start)
+
+    def span(self, first: int, before: int = 0, after: int = 0) -> tuple[int, int]:
+        """The code points of a run, with so many words ``before`` and ``after`` it."""
+        last = min(first + self._length + after, len(self._words)) - 1
+        return self._words[max(first - before, 0)].start(), self._words[last].end()
+
+    def margins(self, first: int) -> bytes:
+        """The hashes of the ``length`` words before a run and after it; zeros beyond the text."""
+        start, width = first * self._hashes.itemsize, self._length * self._hashes.itemsize
+        around = self._padded[start : start + 3 * width]
+        return around[:width] + around[-width:]
+
+    def widened(self, first: int, other_margins: bytes) -> tuple[int, int]:
+        """The span of a run and of the words next to it that another occurrence has too."""
+        own, other = np.frombuffer(self.margins(first) + other_margins, np.uint32).reshape(2, 2, -1)
+        before, after = own == other
+        return self.span(first, before[::-1].cumprod().sum(), after.cumprod().sum())
+
+
+def _judged(hashed: DataFrame, ranking: list[str]) -> DataFrame:
+    """Per document with any: the units that it ``lost``, and its won runs that end passages."""
+    units = F.posexplode(F.arrays_zip("high", "low", "margins")).alias("place", "unit")
+    occurrences = hashed.select(*ranking, units).select(*ranking, "place", "unit.*")
+    winners = occurrences.groupBy("high", "low").agg(
+        F.min(F.struct(*ranking, "place")).alias("first"),
+        (F.min("margins") != F.max("margins")).alias("at_end"),
+    )
+    won = (
+        winners.select("first.*", "at_end")
+        .groupBy(*KEY)
+        .agg(
+            F.collect_list("place").alias("won"),
+            F.collect_list(F.when(F.col("at_end"), F.col("place"))).alias("won_ends"),
+        )
+    )
+
+    def unit_at(place: Column) -> Column:
+        return F.struct(*(F.get(name, place).alias(name) for name in ("span", "high", "low")))
+
+    lost = F.array_except(F.sequence(F.lit(0), F.size("span") - 1), F.coalesce("won", F.array()))
+    return (
+        hashed.where(F.size("span") > 0)
+        .join(won, list(KEY), "left")
+        .select(
+            *KEY,
+            F.transform(lost, unit_at).alias("lost"),
+            F.transform("won_ends", unit_at).alias("won_ends"),
+        )
+        .where("size(lost) > 0 OR size(won_ends) > 0")
+        .distinct()
+    )
+
+
+def _passage_ends(
+    work: Workspace, docs: DataFrame, judged: DataFrame, run_words: int | None
+) -> DataFrame:
+    """Per document, as ``ends``: its lost runs that end passages, with their winners' margins."""
+    wanted = work.store(judged.where(F.size("won_ends") > 0).select(*KEY, "won_ends"))
+    winners = keyed_texts(docs).join(wanted, list(KEY)).select("text", "won_ends")
+    margins = work.store(map_rows(winners, partial(_margins, run_words), _MARGIN_FIELDS).distinct())
+    lost_runs = judged.select(*KEY, F.inline("lost")).where("span & 1 = 0")
+    ends = skewed_join(lost_runs, margins, ["high", "low"], "inner")
+    return ends.groupBy(*KEY).agg(F.collect_list(F.struct("span", "margins")).alias("ends"))
 
 
 def _digests(units: Units, texts: pa.Array) -> list[pa.ListArray]:
-    """Per text, its units' spans, each packed into one number, and the halves of their digests."""
-    offsets, spans, digests = [0], [], []
+    """Per text and unit: its span as one number, its digest's halves, and its margins' hash."""
+    offsets, spans, digests, margin_hashes = [0], [], [], []
     for text in texts.to_pylist():
-        for start, end, content in units.of(text):
+        for start, end, content, margins in units.of(text):
             # A block and a run may have the same span, so the last bit tells the two apart.
             spans.append(start << 32 | end << 1 | content.endswith("\n"))
             digests.append(xxhash.xxh3_128_digest(content.encode()))
+            margin_hashes.append(xxhash.xxh32_intdigest(margins) >> 1)
         offsets.append(len(spans))
     high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-    return [
-        pa.ListArray.from_arrays(offsets, pa.array(values, pa.int64()))
-        for values in (spans, high, low)
-    ]
+    columns = np.array(spans, np.int64), high, low, np.array(margin_hashes, np.int32)
+    return [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in columns]
+
+
+def _margins(run_words: int, winners: Iterator[dict]) -> Iterator[tuple]:
+    for winner in winners:
+        runs = _Runs(winner["text"], run_words)
+        for run in winner["won_ends"]:
+            yield run["high"], run["low"], runs.margins(runs.find(run["span"]))
 
 
-def _without(texts: pa.Array, losses: pa.ListArray) -> list[tuple]:
+def _without(run_words: int, texts: pa.Array, losses: pa.StructArray) -> list[tuple]:
     results = []
-    for text, lost in zip(texts.to_pylist(), losses.fill_null([]).to_pylist()):
-        starts, ends = merge_spans(*np.divmod(np.array(sorted(lost), np.int64) >> 1, 1 << 31))
+    findings = (field.fill_null([]).to_pylist() for field in losses.flatten())
+    for text, lost, passage_ends in zip(texts.to_pylist(), *findings):
+        cuts = [divmod(span >> 1, 1 << 31) for span in lost]
+        if passage_ends:
+            runs = _Runs(text, run_words)
+            cuts += [runs.widened(runs.find(run["span"]), run["margins"]) for run in passage_ends]
+        starts, ends = merge_spans(*np.array(sorted(cuts), np.int64).reshape(-1, 2).T)
         spans = list(zip(starts.tolist(), ends.tolist()))
         kept = "".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)]))
         n_blocks = sum(span & 1 for span in lost)
