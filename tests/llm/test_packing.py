@@ -110,6 +110,41 @@ def test_a_hot_length_packs_alike_in_any_partitions_and_keeps_other_columns(spar
     corpus.assert_clashing_columns_survive(first)
 
 
+@pytest.mark.parametrize("bins", [100, 33])
+def test_lengths_that_nothing_complements_are_cut_only_on_request(spark, bins):
+    pieces = spark.range(900).selectExpr("id", "if(id % 3 = 0, 100, 51 + id % 4) AS length")
+    whole, cut = (records(packing.pack(pieces, 100, bins, max_padding=most)) for most in (1, 0.01))
+    assert len(whole) == 900 and padding_share(whole, 100) > 0.3
+    assert padding_share(cut, 100) < 0.012 + (1 / bins - 1 / 100)
+    reached = Counter()
+    for part in sorted(cut, key=lambda part: part["skipped"]):
+        assert part["skipped"] == reached[part["id"]]
+        assert part["id"] % 3 or part["length"] == 100
+        reached[part["id"]] += part["length"]
+    assert reached == dict(pieces.collect())
+
+
+def test_cut_pieces_hold_every_id_once_and_the_manifest_has_their_checksums(spark):
+    def tokenise(docs):
+        return tokens.token_pieces(docs, tokenizer_file(), end_id=2, max_length=64)
+
+    text = " ".join("abcdefghijklmnopqrstuvwxyz0123456789")
+    rows = [(n, f"{text} {n % 10}") for n in range(40)] + [(None, text), (7, text)] * 9
+    docs = documents(spark, rows)
+    uncut = list(brute_force(rows, tokenizer_file(), 64).elements())
+    ids_of = {(doc_id, total): ids for doc_id, _, _, total, ids in uncut}
+    trimmed = packing.trimmed(packing.pack(tokenise(docs), 64, max_padding=0))
+    manifest = packing.manifest(docs, tokenise, 64, max_padding=0)
+    for parts in map(records, (trimmed.selectExpr("*", "crc32(ids) AS ids_crc32"), manifest)):
+        assert len(parts) > len(rows) and padding_share(parts, 64) < 0.03
+        unplaced = Counter((piece[0], piece[3], n) for piece in uncut for n in range(piece[3]))
+        for part in parts:
+            doc, start = (part["doc_id"], part["doc_tokens"]), part["start"]
+            assert part["ids_crc32"] == zlib.crc32(ids_of[doc][4 * start :][: 4 * part["length"]])
+            unplaced.subtract((*doc, start + n) for n in range(part["length"]))
+        assert not any(unplaced.values())
+
+
 def test_sequences_are_padded_unless_they_end_at_a_power_of_two(spark):
     rows = [(0, 1, 2, b"bbbbcccc"), (0, 0, 1, b"aaaa"), (1, 0, 2, b"ddddeeee")]
     packed = spark.createDataFrame(rows, "sequence_id long, offset long, length long, ids binary")

@@ -4,13 +4,16 @@ Only the histogram of lengths is needed to plan a packing (Krell et al., 2021),
 depend on the corpus. Shallow combinations of lengths that fill a window are enumerated, their
 repeat counts are solved against the histogram and rounded, and what is left is packed greedily.
 Spark then numbers the pieces of each length, and a piece's number tells its sequence.
+
+Some lengths have nothing to complement them, as when much of a corpus is copies of one text of just
+over half a window. If asked to, the plan lays such residuals end to end and cuts them to fit.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +23,10 @@ from pyspark.sql import functions as F
 
 from tunemart.llm.documents import spare_name
 from tunemart.llm.solvers import non_negative_least_squares
+from tunemart.operators.joins import lookup_join, with_key_in
 from tunemart.sinks.scratch import materialize, workspace
 
-_SLOT_FIELDS = ("size", "first_rank", "end_rank", "per_sequence", "first_sequence")
+_SLOT_FIELDS = ("size", "first_rank", "end_rank", "per_sequence", "first_bin")
 
 
 class Pattern(NamedTuple):
@@ -31,22 +35,34 @@ class Pattern(NamedTuple):
     sizes: dict[int, int]
     repeats: int
 
+    @property
+    def filled(self) -> int:
+        """The sum of the sizes in one of the sequences."""
+        return sum(size * copies for size, copies in self.sizes.items())
+
 
-def pack(pieces: DataFrame, window: int, bins: int = 512, max_depth: int = 6) -> DataFrame:
+def pack(
+    pieces: DataFrame, window: int, bins: int = 512, max_depth: int = 6, max_padding: float = 1.0
+) -> DataFrame:
     """Give every row a ``sequence_id`` and its ``offset`` there, by its ``length`` in tokens.
 
     Sequences are numbered from 0, are gapless from offset 0, and hold at most ``window`` tokens.
     For planning, lengths are rounded up to one of ``bins`` sizes, which wastes under
-    ``window / bins`` tokens per piece. No piece is cut or dropped, so lengths that nothing
-    complements leave padding. Repeated rows each get a place, and the result depends on the rows
-    alone, not on their order or partitions.
+    ``window / bins`` tokens per piece. Repeated rows each get a place, and the result depends on
+    the rows alone, not on their order or partitions.
+
+    Pieces stay whole unless that leaves more than the share ``max_padding`` of all bins empty. A
+    piece that is cut gives two rows, each with its own ``length`` and the number of the piece's
+    tokens that it has ``skipped``; see ``trimmed``.
 
     A length that is null or outside 1 to ``window`` is an error, and no rows give no rows. Other
     columns pass through, or give way to a result of their name.
     """
+    if not 0 <= max_padding <= 1:
+        raise ValueError("the share of padding must lie between 0 and 1")
     spark = pieces.sparkSession
     capacity = min(bins, window)
-    pieces = pieces.drop("sequence_id", "offset")
+    pieces = pieces.drop("sequence_id", "offset", "skipped")
     piece, draw = spare_name(pieces, "piece"), spare_name(pieces, "draw")
     # Stored once, the numbers can't change when a lost task is run again.
     numbers = {piece: F.monotonically_increasing_id(), draw: _row_hash(pieces)}
@@ -65,9 +81,36 @@ def pack(pieces: DataFrame, window: int, bins: int = 512, max_depth: int = 6) ->
             if size is None:
                 raise ValueError(f"{count} pieces have no length from 1 to {window}")
             histogram[size] = count
-        slots = _slots(plan(histogram, max_depth))
-        places = materialize(_places(_ranked(sized, histogram), spark.createDataFrame(slots)))
-    return stored.join(places.withColumnRenamed("piece", piece), piece).drop(piece, draw)
+        patterns, loose = loosen(plan(histogram, max_depth), capacity, max_padding)
+        slots = spark.createDataFrame(_slots(patterns, loose, capacity))
+        places = materialize(_places(_ranked(sized, histogram), slots, capacity, window))
+    places = places.withColumnRenamed("piece", piece)
+    return stored.drop("length").join(places, piece).drop(piece, draw)
+
+
+def trimmed(packed: DataFrame) -> DataFrame:
+    """Narrow the ``start`` and ``ids`` of packed ``token_pieces`` to the part that each row is."""
+    ids = F.expr("substring(ids, int(4 * skipped + 1), int(4 * length))")
+    return packed.withColumns({"start": F.expr("start + skipped"), "ids": ids}).drop("skipped")
+
+
+def manifest(
+    docs: DataFrame, tokenise: Callable[[DataFrame], DataFrame], window: int, max_padding: float
+) -> DataFrame:
+    """The packed and ``trimmed`` pieces of ``tokenise(docs)``, with ``ids_crc32`` for their ids.
+
+    The ids of whole pieces are never stored or shuffled; those of cut ones are computed again.
+    """
+    checksum, key = {"ids_crc32": F.crc32("ids")}, ["doc_id", "start", "ids_crc32"]
+    pieces = tokenise(docs).withColumns(checksum | {"uncut": F.col("length")}).drop("ids")
+    packed = materialize(pack(pieces, window, max_padding=max_padding))
+    whole, parts = packed.where("length = uncut").drop("skipped"), packed.where("length < uncut")
+    if parts.isEmpty():
+        return whole.drop("uncut")
+    affected = with_key_in(docs.select("doc_id", "text"), parts, ["doc_id"], nulls_match=True)
+    ids = tokenise(affected).withColumns(checksum).select(*key, "ids").dropDuplicates(key)
+    parts = trimmed(lookup_join(parts, ids, key, "inner", nulls_match=True))
+    return whole.unionByName(parts.withColumns(checksum).drop("ids")).drop("uncut")
 
 
 def assemble(packed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
@@ -109,6 +152,28 @@ def plan(histogram: np.ndarray, max_depth: int) -> list[Pattern]:
     return [pattern for pattern in patterns if pattern.repeats]
 
 
+def loosen(
+    patterns: list[Pattern], capacity: int, max_padding: float
+) -> tuple[list[Pattern], Counter[int]]:
+    """Break up the emptiest sequences, as few as bring the padding down to ``max_padding``.
+
+    Returns the patterns that stay, and how many pieces of each size are now loose.
+    """
+    allowed = max_padding * capacity
+    excess = sum((capacity - pattern.filled - allowed) * pattern.repeats for pattern in patterns)
+    if excess < capacity:
+        return patterns, Counter()
+    staying, loose = [], Counter()
+    for pattern in sorted(patterns, key=lambda pattern: pattern.filled):
+        room = capacity - pattern.filled
+        broken = min(pattern.repeats, math.ceil(max(excess, 0) / room)) if room else 0
+        # The sequences that this saves take their share of the allowed padding with them.
+        excess -= broken * room * (1 - max_padding)
+        loose += {size: copies * broken for size, copies in pattern.sizes.items()}
+        staying.append(Pattern(pattern.sizes, pattern.repeats - broken))
+    return staying, loose
+
+
 def combinations(capacity: int, max_depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The ways to fill ``capacity`` exactly with up to three sizes, as columns of sizes and copies.
 
@@ -144,15 +209,21 @@ def _greedy_patterns(left: np.ndarray) -> Iterator[Pattern]:
         yield _take(left, sizes)
 
 
-def _slots(patterns: list[Pattern]) -> pa.Table:
-    """Which ranks of each size go to which sequences."""
+def _slots(patterns: list[Pattern], loose: Counter[int], capacity: int) -> pa.Table:
+    """Which ranks of each size go where, by the first of their bins among those of all sequences.
+
+    ``loose`` pieces come last and lie end to end, which a ``per_sequence`` of 0 stands for.
+    """
     used: Counter[int] = Counter()
-    rows, first_sequence = [], 0
+    rows, first_bin = [], 0
     for sizes, repeats in patterns:
         for size, copies in sizes.items():
-            rows.append((size, used[size], used[size] + copies * repeats, copies, first_sequence))
+            rows.append((size, used[size], used[size] + copies * repeats, copies, first_bin))
             used[size] += copies * repeats
-        first_sequence += repeats
+        first_bin += repeats * capacity
+    for size, count in loose.items():
+        rows.append((size, used[size], used[size] + count, 0, first_bin))
+        first_bin += count * size
     columns = np.array(rows, np.int64).reshape(-1, len(_SLOT_FIELDS)).T
     return pa.table(dict(zip(_SLOT_FIELDS, columns)))
 
@@ -177,11 +248,25 @@ def _ranked(sized: DataFrame, histogram: np.ndarray) -> DataFrame:
     return salted.join(groups, ["size", "salt"]).withColumn("rank", F.col("before") + within - 1)
 
 
-def _places(ranked: DataFrame, slots: DataFrame) -> DataFrame:
+def _places(ranked: DataFrame, slots: DataFrame, capacity: int, window: int) -> DataFrame:
+    """One row per piece, or two for a loose one that runs on into the next sequence."""
     # The number of slots is bounded by the number of sizes, whatever the number of pieces.
     slotted = ranked.join(F.broadcast(slots), "size")
-    slotted = slotted.where("first_rank <= rank AND rank < end_rank")
-    sequence = F.expr("first_sequence + (rank - first_rank) DIV per_sequence")
+    bins_before = f"if(per_sequence = 0, nth * size, nth DIV per_sequence * {capacity})"
+    parts = """inline(array(
+        struct(0 AS part, 0L AS skipped, fitting AS length),
+        struct(1 AS part, fitting AS skipped, length - fitting AS length)
+    ))"""
+    placed = (
+        slotted.where("first_rank <= rank AND rank < end_rank")
+        .withColumn("nth", F.col("rank") - F.col("first_rank"))
+        .withColumn("bin", F.col("first_bin") + F.expr(bins_before))
+        .withColumn("room", F.expr(f"({capacity} - bin % {capacity}) * {window} DIV {capacity}"))
+        .withColumn("fitting", F.least("length", "room"))
+        .selectExpr("piece", "size", "rank", "bin", parts)
+        .where("length > 0")
+        .withColumn("sequence_id", F.expr(f"bin DIV {capacity} + part"))
+    )
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank"))
-    placed = slotted.withColumn("sequence_id", sequence)
-    return placed.select("piece", "sequence_id", (filled - F.col("length")).alias("offset"))
+    offset = (filled - F.col("length")).alias("offset")
+    return placed.select("piece", "skipped", "length", "sequence_id", offset)

@@ -28,6 +28,8 @@ from tunemart.llm import (
 from tunemart.sinks.scratch import workspace
 
 SEQUENCE_TOKENS = 4096
+MAX_PADDING = 0.005
+PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 TOXIC_FROM = 0.5
@@ -64,10 +66,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Place the tokens of all documents in training sequences, with a checksum for each piece."""
-    pieces = token_pieces(table(spark, folder, "documents"))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    checked = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return packing.pack(checked, SEQUENCE_TOKENS)
+    docs = table(spark, folder, "documents")
+    return packing.manifest(docs, token_pieces, SEQUENCE_TOKENS, MAX_PADDING).select(*PIECE_COLUMNS)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
