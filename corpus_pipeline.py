@@ -47,11 +47,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ``ids`` and its place in a sequence."""
-    packed = packing.pack(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packed.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
-    )
+    pieces = queries.token_pieces(docs)
+    packed = packing.pack(pieces, queries.SEQUENCE_TOKENS, max_padding=queries.MAX_PADDING)
+    checked = packing.trimmed(packed).withColumn("ids_crc32", F.crc32("ids"))
+    return checked.select(*queries.PIECE_COLUMNS, "ids")
 
 
 STAGES: list[tuple[str, Stage]] = [
