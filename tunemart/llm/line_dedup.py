@@ -39,7 +39,9 @@ from tunemart.sinks.scratch import Workspace, materialize, workspace
 # Each pattern matches one unit together with the separator that follows it.
 LINES = r"[^\n]+\n?"
 PARAGRAPHS = r"(?:[^\S\n]*+\S[^\n]*+\n?)++(?:[^\S\n]*+\n)*+|\s+"
-_WORDS = re.compile(r"\S+[^\S\n]*")
+_WORD = re.compile(r"\S+[^\S\n]*")
+# Up to the first code point after the last white space of Unicode.
+_IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
 
 _UNIT_FIELDS = "span array<long>, high array<long>, low array<long>, margins array<int>"
 _MARGIN_FIELDS = "high long, low long, margins binary"
@@ -71,10 +73,7 @@ class Units:
                 # The mark keeps a block from competing with the run of its own words.
                 yield *block.span(), content + "\n", b""
         if self.run_words:
-            runs = _Runs(text, self.run_words)
-            for first in runs.winnowed():
-                start, end = runs.span(first)
-                yield start, end, normalise(text[start:end]), runs.margins(first)
+            yield from _Runs(text, self.run_words).units()
 
 
 def normalise(unit: str) -> str:
@@ -133,41 +132,54 @@ class _Runs:
     """The runs of ``length`` words in a text, each known by the number of its first word."""
 
     def __init__(self, text: str, length: int) -> None:
-        self._length = length
-        self._words = list(_WORDS.finditer(text))
-        folded = map(str.encode, text.casefold().split())
-        self._hashes = np.fromiter(map(zlib.crc32, folded), np.uint32)
-        beyond = bytes(length * self._hashes.itemsize)
+        self._text, self._length = text, length
+        codes = np.frombuffer(f" {text}".encode("utf-32-le"), "<u4")
+        blank = _IS_SPACE.take(codes, mode="clip")
+        self._starts = np.flatnonzero(blank[:-1] > blank[1:]).tolist()
+        self._words = text.casefold().split()
+        self._hashes = np.fromiter(map(zlib.crc32, map(str.encode, self._words)), np.uint32)
+        beyond = bytes(4 * length)
         self._padded = beyond + self._hashes.tobytes() + beyond
 
-    def winnowed(self) -> list[int]:
+    def units(self) -> Iterator[tuple[int, int, str, bytes]]:
         """The first run, the last, and of each ``length`` the one whose opening hashes least."""
         if (n_runs := len(self._words) - self._length + 1) < 1:
-            return []
+            return
         openings = (self._hashes * np.uint32(0x9E3779B1) + np.roll(self._hashes, -1))[:n_runs]
         choices = sliding_window_view(openings, min(self._length, n_runs))
-        return sorted({0, n_runs - 1, *(choices.argmin(axis=1) + np.arange(len(choices))).tolist()})
+        winnowed = (choices.argmin(axis=1) + np.arange(len(choices))).tolist()
+        in_normal_form = unicodedata.is_normalized("NFKC", self._text)
+        for first in sorted({0, *winnowed, n_runs - 1}):
+            start, end = self._span(first, first + self._length)
+            if in_normal_form:
+                content = " ".join(self._words[first : first + self._length])
+            else:
+                content = normalise(self._text[start:end])
+            yield start, end, content, self.margins(first)
 
     def find(self, packed_span: int) -> int:
         """The run that has a span as ``_digests`` packs it."""
-        return bisect_left(self._words, packed_span >> 32, key=re.Match.start)
-
-    def span(self, first: int, before: int = 0, after: int = 0) -> tuple[int, int]:
-        """The code points of a run, with so many words ``before`` and ``after`` it."""
-        last = min(first + self._length + after, len(self._words)) - 1
-        return self._words[max(first - before, 0)].start(), self._words[last].end()
+        return bisect_left(self._starts, packed_span >> 32)
 
     def margins(self, first: int) -> bytes:
         """The hashes of the ``length`` words before a run and after it; zeros beyond the text."""
-        start, width = first * self._hashes.itemsize, self._length * self._hashes.itemsize
-        around = self._padded[start : start + 3 * width]
+        width = 4 * self._length
+        around = self._padded[4 * first : 4 * first + 3 * width]
         return around[:width] + around[-width:]
 
-    def widened(self, first: int, other_margins: bytes) -> tuple[int, int]:
-        """The span of a run and of the words next to it that another occurrence has too."""
-        own, other = np.frombuffer(self.margins(first) + other_margins, np.uint32).reshape(2, 2, -1)
-        before, after = own == other
-        return self.span(first, before[::-1].cumprod().sum(), after.cumprod().sum())
+    def widened(self, packed_spans: list[int], other_margins: list[bytes]) -> list[tuple[int, int]]:
+        """The spans of runs, with the words next to each that another occurrence has too."""
+        firsts = np.array([self.find(span) for span in packed_spans])
+        margins = b"".join([*map(self.margins, firsts.tolist()), *other_margins])
+        own, other = np.frombuffer(margins, np.uint32).reshape(2, -1, 2, self._length)
+        before, after = (own == other).swapaxes(0, 1)
+        starts = np.maximum(firsts - before[:, ::-1].cumprod(1).sum(1), 0)
+        ends = np.minimum(firsts + self._length + after.cumprod(1).sum(1), len(self._words))
+        return list(map(self._span, starts.tolist(), ends.tolist()))
+
+    def _span(self, first: int, end: int) -> tuple[int, int]:
+        """The code points of a half-open range of words, with the spaces that follow the last."""
+        return self._starts[first], _WORD.match(self._text, self._starts[end - 1]).end()
 
 
 def _judged(hashed: DataFrame, ranking: list[str]) -> DataFrame:
@@ -240,15 +252,15 @@ def _margins(run_words: int, winners: Iterator[dict]) -> Iterator[tuple]:
 
 def _without(run_words: int, texts: pa.Array, losses: pa.StructArray) -> list[tuple]:
     results = []
-    findings = (field.fill_null([]).to_pylist() for field in losses.flatten())
-    for text, lost, passage_ends in zip(texts.to_pylist(), *findings):
-        cuts = [divmod(span >> 1, 1 << 31) for span in lost]
-        if passage_ends:
-            runs = _Runs(text, run_words)
-            cuts += [runs.widened(runs.find(run["span"]), run["margins"]) for run in passage_ends]
-        starts, ends = merge_spans(*np.array(sorted(cuts), np.int64).reshape(-1, 2).T)
-        spans = list(zip(starts.tolist(), ends.tolist()))
+    findings = (field.fill_null([]) for field in losses.flatten())
+    for text, units, passage_ends in zip(texts.to_pylist(), *findings):
+        lost = units.values.to_numpy()
+        cuts = np.column_stack(np.divmod(lost >> 1, 1 << 31))
+        if len(passage_ends):
+            packed, margins = (field.to_pylist() for field in passage_ends.values.flatten())
+            cuts = np.vstack([cuts, _Runs(text, run_words).widened(packed, margins)])
+        starts, ends = (bound.tolist() for bound in merge_spans(*cuts[cuts[:, 0].argsort()].T))
         kept = "".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)]))
-        n_blocks = sum(span & 1 for span in lost)
+        n_blocks, spans = int(np.count_nonzero(lost & 1)), list(zip(starts, ends))
         results.append((kept, len(text) - len(kept), n_blocks, len(lost) - n_blocks, spans))
     return list(zip(*results))
