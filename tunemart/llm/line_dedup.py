@@ -102,7 +102,8 @@ def remove_repeats(
     ranked = docs.select(*ranks, digests.alias("units"))
     with workspace(spark) as work:
         hashed = work.store(ranked.select(*ranking, "units.*"))
-        judged = work.store(_judged(hashed, list(ranking)))
+        won = work.store(_winners(hashed, list(ranking)))
+        judged = work.store(_judged(hashed, won))
         ends = _passage_ends(work, docs, judged, units.run_words)
         losses = judged.where(F.size("lost") > 0).join(ends, list(KEY), "left")
         losses = materialize(losses.select(*KEY, F.struct("lost.span", "ends").alias("losses")))
@@ -182,15 +183,15 @@ class _Runs:
         return self._starts[first], _WORD.match(self._text, self._starts[end - 1]).end()
 
 
-def _judged(hashed: DataFrame, ranking: list[str]) -> DataFrame:
-    """Per document with any: the units that it ``lost``, and its won runs that end passages."""
+def _winners(hashed: DataFrame, ranking: list[str]) -> DataFrame:
+    """Per document, the places of the units that it ``won``, and of those that end passages."""
     units = F.posexplode(F.arrays_zip("high", "low", "margins")).alias("place", "unit")
     occurrences = hashed.select(*ranking, units).select(*ranking, "place", "unit.*")
     winners = occurrences.groupBy("high", "low").agg(
         F.min(F.struct(*ranking, "place")).alias("first"),
         (F.min("margins") != F.max("margins")).alias("at_end"),
     )
-    won = (
+    return (
         winners.select("first.*", "at_end")
         .groupBy(*KEY)
         .agg(
@@ -199,6 +200,10 @@ def _judged(hashed: DataFrame, ranking: list[str]) -> DataFrame:
         )
     )
 
+
+def _judged(hashed: DataFrame, won: DataFrame) -> DataFrame:
+    """Per document with any: the units that it ``lost``, and its won runs that end passages."""
+
     def unit_at(place: Column) -> Column:
         return F.struct(*(F.get(name, place).alias(name) for name in ("span", "high", "low")))
 
