@@ -48,6 +48,33 @@ def test_toxicity_is_learned_without_one_clean_example(spark, toxicity_model):
     assert min(scores(toxicity_model, spark, toxic)) > 0.5
 
 
+def test_a_long_toxic_text_in_a_third_of_the_rows_counts_once(spark):
+    rows = [(n, f"{prose(n, 40)} {INSULTS[n % 4] * (n % 5 == 0)}") for n in range(900)]
+    rant = f"{prose(9_000, 2_000)} zorgle"
+
+    def fitted(n_copies: int) -> toxicity.ToxicityModel:
+        docs = documents(spark, rows + [(900 + n, rant) for n in range(n_copies)])
+        known = [(n, int(n % 5 == 0 or n >= 900)) for n in range(0, 900 + n_copies, 3)]
+        return toxicity.fit(docs, labels(spark, "toxic", known), max_unlabelled=800)
+
+    once, often = fitted(1), fitted(450)
+    clean = [prose(5_000 + n, 40) for n in range(4)]
+    assert min(scores(often, spark, map(" ".join, zip(clean, INSULTS)))) > 0.5
+    assert max(scores(often, spark, clean)) < 0.5
+    assert often.terms == once.terms
+    assert (*often.weights, often.bias) == (*once.weights, once.bias)
+
+
+def test_every_telling_term_gets_a_weight_however_many_there_are(spark):
+    insults = [f"zq{n}" for n in range(20_000)]
+    rows = [(n, f"{prose(n, 20)} {' '.join(insults) * (n < 10)}") for n in range(200)]
+    known = labels(spark, "toxic", [(n, int(n < 10)) for n in range(200)])
+    model = toxicity.fit(documents(spark, rows), known)
+    weights = dict(zip(model.terms.to_pylist(), model.weights))
+    assert len(weights) > 2**15
+    assert all(weights[f"{insult}$"] > 0 for insult in insults)
+
+
 def test_the_prior_decides_what_a_term_is_worth():
     # The term is in all confirmed texts, and in three tenths of the unlabelled ones.
     confirmed, unlabelled = (TermMatrix(pa.array(held)) for held in ([[0]], [[0]] * 3 + [[]] * 7))

@@ -4,8 +4,8 @@ Moderation confirms some toxic documents and says little about the rest. Non-neg
 positive-unlabelled learning (Kiryo et al., 2017) needs no clean examples: the loss on clean text
 is estimated as the loss on all text less the toxic share of it, and is kept from going below zero.
 
-1. Spark counts every term, a word or the stem of one, over the whole corpus, and keeps those that
-   confirmed examples hold far more often than chance would have it.
+1. Spark counts every term, a word or the stem of one, over the corpus's different texts, and keeps
+   all that confirmed examples hold far more often than chance would have it.
 2. A linear model on these terms is fitted in numpy to a bounded sample of both kinds of text.
 3. Every whole text is scored where it lies.
 """
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from tunemart.llm.batches import Words, annotate, lists_by_owner, map_batches, slices, text_udf
 from tunemart.llm.documents import drawn, fetch, labelled_texts, settled_labels, whole_text
 from tunemart.llm.solvers import sigmoid
-from tunemart.sinks.scratch import workspace
+from tunemart.operators.joins import broadcast_if_few
+from tunemart.sinks.scratch import Workspace, workspace
 
 _SEPARATORS = r"[^\pL\pM\pN]+"
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
@@ -67,28 +68,27 @@ def fit(
     prior: float | None = None,
     max_confirmed: int = 10_000,
     max_unlabelled: int = 40_000,
-    max_terms: int = 2_048,
 ) -> ToxicityModel:
     """Learn from the ``docs`` that ``labels`` (doc_id, toxic) marks with 1, against all ``docs``.
 
     ``prior`` is the toxic share of the corpus. It defaults to the share of ones among the labels,
-    which is the only use of the zeros. Terms are chosen from all documents; the weights of the
-    best ``max_terms`` are fitted to at most ``max_confirmed`` and ``max_unlabelled`` rows.
+    which is the only use of the zeros. Every telling term gets a weight, and the weights are
+    fitted to at most ``max_confirmed`` and ``max_unlabelled`` texts.
 
-    Repeated rows count as often as they occur, and labels as in ``settled_labels``. Without a
-    confirmed example, as with empty tables, the model scores every text near 0.
+    Copies of a text count once throughout, in the prior too. Labels are as in ``settled_labels``,
+    and a text whose copies are labelled both ways is unlabelled. Without a confirmed example, as
+    with empty tables, the model scores every text near 0.
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
-    texts = docs.select("doc_id", whole_text().alias("text"))
     with workspace(docs.sparkSession) as work:
-        labelled = labelled_texts(docs, work.store(settled_labels(labels, "toxic")))
-        examples = work.store(drawn(labelled.where("label"), max_confirmed))
+        texts, known = _different_texts(work, docs, labels)
+        examples = work.store(drawn(labelled_texts(texts, known.where("label")), max_confirmed))
         if not (n_examples := examples.count()):
             return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
-        prior = prior or labelled.selectExpr("(count_if(label) + 1) / (count(*) + 2)").first()[0]
-        terms = _telling_terms(examples, texts, n_examples / (texts.count() + 1), prior, max_terms)
-        find = text_udf(docs.sparkSession, partial(_held_terms, terms), "terms array<smallint>")
+        prior = prior or known.selectExpr("(count_if(label) + 1) / (count(*) + 2)").first()[0]
+        terms = _telling_terms(examples, texts, n_examples / (texts.count() + 1), prior)
+        find = text_udf(docs.sparkSession, partial(_held_terms, terms), "terms array<int>")
         held = find("text")["terms"]
         confirmed = TermMatrix(fetch(examples, max_confirmed, held))
         unlabelled = TermMatrix(fetch(drawn(texts, max_unlabelled), max_unlabelled, held))
@@ -142,10 +142,29 @@ def minimise_risk(
     return parameters[:-1], float(parameters[-1])
 
 
+def _different_texts(
+    work: Workspace, docs: DataFrame, labels: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Each text once, with its hash for a ``doc_id``, and the settled labels of those ids.
+
+    Copies are found by their hashes, so that only the texts that have any need to be grouped.
+    """
+    digest = F.xxhash64(whole_text())
+    digests = work.store(docs.select("doc_id", digest.alias("digest")))
+    votes = digests.join(settled_labels(labels, "toxic"), "doc_id")
+    known = work.store(settled_labels(votes.selectExpr("digest AS doc_id", "label"), "label"))
+
+    groups = digests.groupBy(F.col("digest").alias("doc_id")).count()
+    copied = broadcast_if_few(work.store(groups.where("count > 1").select("doc_id")))
+    texts = docs.select(digest.alias("doc_id"), whole_text().alias("text"))
+    originals = work.store(texts.join(copied, "doc_id", "left_semi").distinct())
+    return texts.join(copied, "doc_id", "left_anti").unionByName(originals), known
+
+
 def _telling_terms(
-    examples: DataFrame, texts: DataFrame, confirmed_share: float, prior: float, limit: int
+    examples: DataFrame, texts: DataFrame, confirmed_share: float, prior: float
 ) -> pa.Array:
-    """The terms whose ``texts`` are estimated to be mostly toxic, by strength of evidence."""
+    """All terms whose ``texts`` are estimated to be mostly toxic, sorted."""
     in_examples, in_all = (
         map_batches(rows.select("text"), _count_words, "word string, n long")
         for rows in (examples, texts)
@@ -166,8 +185,7 @@ def _telling_terms(
     )
     toxic_share = confirmed / total * (prior / confirmed_share)
     telling = terms.where((toxic_share > max(0.5, prior)) & (evidence >= _MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "term").limit(limit)
-    return pa.array([row.term for row in best.collect()], pa.string())
+    return telling.select("term").toArrow()["term"].combine_chunks().cast(pa.string()).sort()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
