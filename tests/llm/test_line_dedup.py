@@ -46,10 +46,15 @@ def test_the_earliest_line_stays_and_offsets_are_those_of_the_original(spark):
     cleaned = line_dedup.remove_repeats(documents(spark, rows)).drop("text")
     assert sorted(cleaned.collect()) == [
         (1, f"{FOOTER}\nok\n\n", 36, 1, 0, [(41, 77)]),
-        (2, "😀 two\nok\nend", 39, 1, 0, [(6, 45)]),
+        (2, "😀 two\nend", 42, 2, 0, [(6, 48)]),
     ]
 
 
+def test_a_repeated_line_goes_however_short_it_is_and_blank_lines_stay(spark):
+    rows = [(1, "Home\n\none\n \n©"), (2, "HOME\n\ntwo\n \n©"), (3, "x\nx\nx\nHome again")]
+    assert kept(spark, rows) == dict(rows) | {2: "\ntwo\n \n", 3: "x\nHome again"}
+
+
 def test_every_passage_of_48_words_is_cut_whole_from_within_a_line_and_nothing_else(spark):
     def hosted(n: int) -> str:
         return f"{prose(200 + n, n % 40)} <{n} {prose(n % 100, 48)} {n}> {prose(400 + n, n % 30)}"

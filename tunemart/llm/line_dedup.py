@@ -56,20 +56,18 @@ class Units:
     """What is hashed.
 
     Attributes:
-        blocks: ``LINES`` or ``PARAGRAPHS``.
-        min_block_chars: Blocks that normalise to fewer characters repeat by chance, and stay.
+        blocks: ``LINES`` or ``PARAGRAPHS``. Each one that isn't blank is a unit, however short.
         run_words: The length of the runs of words, or ``None`` for none. A repeated passage of
             twice as many words is always found, and cut as far as it equals its earliest copy.
     """
 
     blocks: str = LINES
-    min_block_chars: int = 20
     run_words: int | None = 24
 
     def of(self, text: str) -> Iterator[tuple[int, int, str, bytes]]:
         """The start, end, normalised content and margins of each unit; a block has no margins."""
         for block in re.finditer(self.blocks, text):
-            if len(content := normalise(block[0])) >= max(self.min_block_chars, 1):
+            if content := normalise(block[0]):
                 # The mark keeps a block from competing with the run of its own words.
                 yield *block.span(), content + "\n", b""
         if self.run_words:
