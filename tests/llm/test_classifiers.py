@@ -75,6 +75,16 @@ def test_every_telling_term_gets_a_weight_however_many_there_are(spark):
     assert all(weights[f"{insult}$"] > 0 for insult in insults)
 
 
+def test_terms_are_chosen_from_all_confirmed_examples_and_not_from_their_sample(spark):
+    insults = [f"{letter}zorgle" for letter in "abcdefghijklmnopqrst"]
+    rows = [(n, f"{prose(n, 20)} {insults[n % 20] * (n < 200)}") for n in range(1_000)]
+    docs = documents(spark, rows)
+    known = labels(spark, "toxic", [(n, int(n < 200)) for n in range(1_000)])
+    sampled = toxicity.fit(docs, known, max_confirmed=40)
+    assert {f"{insult}$" for insult in insults} <= set(sampled.terms.to_pylist())
+    assert sampled.terms == toxicity.fit(docs, known).terms
+
+
 def test_the_prior_decides_what_a_term_is_worth():
     # The term is in all confirmed texts, and in three tenths of the unlabelled ones.
     confirmed, unlabelled = (TermMatrix(pa.array(held)) for held in ([[0]], [[0]] * 3 + [[]] * 7))

@@ -72,8 +72,8 @@ def fit(
     """Learn from the ``docs`` that ``labels`` (doc_id, toxic) marks with 1, against all ``docs``.
 
     ``prior`` is the toxic share of the corpus. It defaults to the share of ones among the labels,
-    which is the only use of the zeros. Every telling term gets a weight, and the weights are
-    fitted to at most ``max_confirmed`` and ``max_unlabelled`` texts.
+    which is the only use of the zeros. Terms are chosen from all texts and all confirmed examples.
+    Only their weights are fitted to samples, of ``max_confirmed`` and ``max_unlabelled`` texts.
 
     Copies of a text count once throughout, in the prior too. Labels are as in ``settled_labels``,
     and a text whose copies are labelled both ways is unlabelled. Without a confirmed example, as
@@ -83,14 +83,14 @@ def fit(
         raise ValueError("the prior must lie between 0 and 1")
     with workspace(docs.sparkSession) as work:
         texts, known = _different_texts(work, docs, labels)
-        examples = work.store(drawn(labelled_texts(texts, known.where("label")), max_confirmed))
+        examples = work.store(labelled_texts(texts, known.where("label")))
         if not (n_examples := examples.count()):
             return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
         prior = prior or known.selectExpr("(count_if(label) + 1) / (count(*) + 2)").first()[0]
         terms = _telling_terms(examples, texts, n_examples / (texts.count() + 1), prior)
         find = text_udf(docs.sparkSession, partial(_held_terms, terms), "terms array<int>")
         held = find("text")["terms"]
-        confirmed = TermMatrix(fetch(examples, max_confirmed, held))
+        confirmed = TermMatrix(fetch(drawn(examples, max_confirmed), max_confirmed, held))
         unlabelled = TermMatrix(fetch(drawn(texts, max_unlabelled), max_unlabelled, held))
     return ToxicityModel(terms, *minimise_risk(confirmed, unlabelled, prior, len(terms)))
 
