@@ -1,15 +1,23 @@
-"""What differs between two versions of a table. Every copy counts, and null equals null."""
+"""What differs between two versions of a table. Every copy counts, and null equals null.
+
+Most rows are the same in both versions, and aren't shuffled. They are recognised by 128-bit digests
+of all their columns: first whole blocks of rows by the sums of their digests, then single rows.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.functions.clock import HOUR
 from tunemart.functions.keys import key_text
 from tunemart.operators.frames import union_all
-from tunemart.operators.joins import lookup_join
+from tunemart.operators.joins import broadcast_if_few, lookup_join
+from tunemart.session import run_together
+from tunemart.sinks.scratch import materialize
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.tables import STAR_TABLES, Table
 
@@ -31,11 +39,8 @@ def row_balances(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def table_balances(before: Mapping[Table, DataFrame], after: Warehouse) -> DataFrame:
     """The totals of ``row_balances``, for each table and the same one in a warehouse."""
-    totals = [f"zeroifnull(sum({name})) AS {name}" for name in _COUNTS]
-    return union_all(
-        row_balances(rows, after.read(table)).selectExpr(f"'{table.name}' AS table_name", *totals)
-        for table, rows in before.items()
-    )
+    jobs = [partial(_balance, table, rows, after.read(table)) for table, rows in before.items()]
+    return union_all(run_together(after.spark, jobs))
 
 
 def changes_of(table: Table) -> Table:
@@ -66,6 +71,60 @@ def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
     return rows.exceptAll(copies("rows_removed")).unionByName(copies("rows_added"))
 
 
+def _balance(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
+    blocks, changed = _compared(before, after)
+    counts = blocks.select(*_COUNTS[:2]).unionByName(
+        changed.selectExpr("greatest(-gain, 0) AS rows_removed", "greatest(gain, 0) AS rows_added"),
+        allowMissingColumns=True,
+    )
+    totals = [f"zeroifnull(sum({name})) AS {name}" for name in _COUNTS]
+    return counts.selectExpr(f"'{table.name}' AS table_name", *totals)
+
+
+def _compared(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each block's rows before and after, and each changed row's digest and ``gain`` in copies."""
+    digest = [_digest(before, half).alias(half) for half in ("high", "low")]
+    digests = union_all(
+        rows.select(_block(before).alias("block"), *digest, F.lit(gain).alias("gain"))
+        for rows, gain in ((before, -1), (after, 1))
+    )
+    # Summed in parts of 22 bits, the digests of a trillion rows don't overflow.
+    sums = [
+        f"sum(gain * (shiftrightunsigned({half}, {bit}) & {2**22 - 1})) != 0"
+        for half in ("high", "low")
+        for bit in (0, 22, 44)
+    ]
+    blocks = materialize(
+        digests.groupBy("block").agg(
+            F.expr("count_if(gain < 0) AS rows_before"),
+            F.expr("count_if(gain > 0) AS rows_after"),
+            F.expr(" OR ".join(["sum(gain) != 0", *sums])).alias("differs"),
+        )
+    )
+    differing = blocks.where("differs").select("block")
+    if differing.isEmpty():
+        return blocks, digests.drop("block").limit(0)
+    suspects = digests.join(broadcast_if_few(differing), "block", "left_semi")
+    gains = suspects.groupBy("high", "low").agg(F.sum("gain").alias("gain"))
+    return blocks, gains.where("gain != 0")
+
+
+def _digest(rows: DataFrame, half: str) -> Column:
+    """64 bits of a row's digest. The hash skips nulls, so it is also told where they are."""
+    nulls = F.array(*map(F.isnull, rows.columns))
+    return F.xxhash64(F.lit(half), nulls, F.struct(*rows.columns))
+
+
+def _block(rows: DataFrame) -> Column:
+    """Groups rows that tend to change together: by their hour if they have one, else by chance."""
+    types = dict(rows.dtypes)
+    if types.get("start_time") == "timestamp":
+        return F.zeroifnull(F.floor(F.unix_millis("start_time") / HOUR))
+    if types.get("ts") == "bigint":
+        return F.zeroifnull(F.floor(F.col("ts") / HOUR))
+    return F.pmod(_digest(rows, "high"), F.lit(4096))
+
+
 def _changed_keys(table: Table, changes: DataFrame, old: DataFrame) -> DataFrame:
     keys = changes.groupBy(table.key).agg(*(F.sum(name).alias(name) for name in _COUNTS[2:]))
     action = (

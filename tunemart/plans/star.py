@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tunemart.functions.clock import calendar_parts, instant
 from tunemart.functions.events import is_play
 from tunemart.functions.keys import songplay_key
+from tunemart.operators.codebook import Codebook
 from tunemart.operators.fanout import fanout_join
 from tunemart.operators.joins import lookup_join, without_key_in
 from tunemart.operators.ranking import greatest_per_key, least_per_key, max_per_key
@@ -19,6 +20,12 @@ from tunemart.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
 
 BY_TITLE = {"song": "title"}
 
+# Spark hardly broadcasts a catalogue of more rows, so the plays are shuffled to meet it.
+SMALL_CATALOGUE = 100_000
+
+# Long texts that many plays share, and that make up much of their bytes.
+_SHARED_TEXTS = ("location", "user_agent")
+
 # What a play says about the recording that it is of.
 RECORDING = ("song", "artist", "length")
 
@@ -57,7 +64,7 @@ def signed_in(events: DataFrame) -> DataFrame:
 
 def match_titles(played: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Pair each play with the song_id and artist_id of every catalogue row with its exact title."""
-    return fanout_join(played, catalogue.select("title", "song_id", "artist_id"), BY_TITLE)
+    return _with_listings(played, catalogue.select("title", "song_id", "artist_id"))
 
 
 def unmatched(played: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -118,7 +125,7 @@ def songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 def repairable_songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """``songplays`` with ``unlisted_title``: the play's title, if the catalogue lacks it."""
     listings = catalogue.selectExpr("title", "song_id", "artist_id", "true AS listed")
-    matched = fanout_join(plays(events), listings, BY_TITLE)
+    matched = _with_listings(plays(events), listings)
     marked = matched.selectExpr("*", "if(listed, NULL, song) AS unlisted_title")
     return fact_rows(marked, "unlisted_title")
 
@@ -195,3 +202,12 @@ def unconstrained_star(events: DataFrame, catalogue: DataFrame) -> dict[Table, D
         for table in (SONGPLAYS, USERS, SONGS, ARTISTS)
     }
     return tables | {TIME: times(tables[SONGPLAYS])}
+
+
+def _with_listings(played: DataFrame, listings: DataFrame) -> DataFrame:
+    """Join by title. Plays that are shuffled for it travel with codes for their shared texts."""
+    texts = [name for name in _SHARED_TEXTS if name in played.columns]
+    if not texts or played.isStreaming or listings.count() <= SMALL_CATALOGUE:
+        return fanout_join(played, listings, BY_TITLE)
+    codebook = Codebook.of(played, texts)
+    return codebook.decoded(fanout_join(codebook.encoded(played), listings, BY_TITLE))
