@@ -3,12 +3,14 @@
 from contextlib import contextmanager
 from pathlib import Path
 
+from pyspark.sql import functions as F
 
 from tests.support import as_tuples, bag, final_plan, settings
 from tunemart.dataset import Dataset
-from tunemart.operators import codebook
+from tunemart.operators import bloom, codebook
 from tunemart.plans import changes, star
-from tunemart.tables import SONGS
+from tunemart.sinks.warehouse import Warehouse
+from tunemart.tables import SONGS, STAR_TABLES
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -63,3 +65,24 @@ def test_plays_meet_a_large_catalogue_without_their_shared_texts(spark, ordinary
         assert bag(facts) == expected
         assert "_user_agent_code" in final_plan(facts.select("user_agent"))
         assert "_code" not in final_plan(facts.select("song_id"))
+
+
+def test_changes_are_published_without_shuffling_unchanged_rows(spark, tmp_path):
+    old, new, feed = (Warehouse(spark, str(tmp_path / name)) for name in ("old", "new", "feed"))
+    for version, first in ((old, 0), (new, 1)):
+        version.replace(SONGS, wide_songs(spark, first, first + 4_000))
+        for table in STAR_TABLES:
+            version.create(table)
+    with shuffling_less_than(spark, 1_000_000):
+        assert sorted(as_tuples(changes.publish_changes(old, new, feed))) == [
+            ("songs", "0", "deleted", 1, 0),
+            ("songs", "4000", "inserted", 0, 1),
+        ]
+
+
+def test_an_overfull_bloom_filter_loses_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MOST_PAGES", 1)
+    rows = spark.range(4_000).union(spark.range(1_000))
+    alone, others = map(bag, bloom.split_by_repeats(rows, F.xxhash64("id")))
+    assert min(alone) >= (1_000,)
+    assert alone + others == bag(rows)

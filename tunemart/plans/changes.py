@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.clock import HOUR
 from tunemart.functions.keys import key_text
+from tunemart.operators.bloom import BloomFilter, split_by_repeats
 from tunemart.operators.frames import union_all
-from tunemart.operators.joins import broadcast_if_few, lookup_join
+from tunemart.operators.joins import broadcast_if_few
 from tunemart.session import run_together
 from tunemart.sinks.scratch import materialize
 from tunemart.sinks.warehouse import Warehouse
@@ -26,15 +27,7 @@ _COUNTS = ("rows_before", "rows_after", "rows_removed", "rows_added")
 
 def row_balances(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each different row with its copies: before, after, removed and added."""
-    old = before.selectExpr("*", "1 AS rows_before", "0 AS rows_after")
-    new = after.selectExpr(*before.columns, "0 AS rows_before", "1 AS rows_after")
-    copies = (F.sum(name).alias(name) for name in _COUNTS[:2])
-    counted = old.unionByName(new).groupBy(*before.columns).agg(*copies)
-    return counted.selectExpr(
-        "*",
-        "greatest(rows_before - rows_after, 0) AS rows_removed",
-        "greatest(rows_after - rows_before, 0) AS rows_added",
-    )
+    return _with_differences(_counted(_both(before, after)))
 
 
 def table_balances(before: Mapping[Table, DataFrame], after: Warehouse) -> DataFrame:
@@ -54,10 +47,8 @@ def publish_changes(old: Warehouse, new: Warehouse, feed: Warehouse) -> DataFram
 
     Returns each changed key with its ``action`` and its numbers of removed and added rows.
     """
-    balances = {table: row_balances(old.read(table), new.read(table)) for table in STAR_TABLES}
-    feed.replace_together(
-        {changes_of(t): rows.where("rows_before != rows_after") for t, rows in balances.items()}
-    )
+    jobs = [partial(_changed_rows, old.read(table), new.read(table)) for table in STAR_TABLES]
+    feed.replace_together(dict(zip(map(changes_of, STAR_TABLES), run_together(feed.spark, jobs))))
     return union_all(_changed_keys(t, feed.read(changes_of(t)), old.read(t)) for t in STAR_TABLES)
 
 
@@ -125,14 +116,49 @@ def _block(rows: DataFrame) -> Column:
     return F.pmod(_digest(rows, "high"), F.lit(4096))
 
 
+def _changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``row_balances`` of the rows that gain or lose copies."""
+    _, changed = _compared(before, after)
+    hashed = _digest(before, "high")
+    sought = BloomFilter.of(materialize(changed.select("high")))
+    alone, others = split_by_repeats(sought.passing(_both(before, after), hashed), hashed)
+    return _with_differences(alone.unionByName(_counted(others))).where("rows_before != rows_after")
+
+
+def _both(before: DataFrame, after: DataFrame) -> DataFrame:
+    old = before.selectExpr("*", "1L AS rows_before", "0L AS rows_after")
+    new = after.selectExpr(*before.columns, "0L AS rows_before", "1L AS rows_after")
+    return old.unionByName(new)
+
+
+def _counted(both: DataFrame) -> DataFrame:
+    copies = (F.sum(name).alias(name) for name in _COUNTS[:2])
+    return both.groupBy(*both.drop(*_COUNTS).columns).agg(*copies)
+
+
+def _with_differences(counted: DataFrame) -> DataFrame:
+    return counted.selectExpr(
+        "*",
+        "greatest(rows_before - rows_after, 0) AS rows_removed",
+        "greatest(rows_after - rows_before, 0) AS rows_added",
+    )
+
+
 def _changed_keys(table: Table, changes: DataFrame, old: DataFrame) -> DataFrame:
-    keys = changes.groupBy(table.key).agg(*(F.sum(name).alias(name) for name in _COUNTS[2:]))
+    hashed = F.xxhash64(table.key)
+    earlier = BloomFilter.of(changes.select(hashed)).passing(old.select(table.key), hashed)
+    keys = (
+        changes.select(table.key, *_COUNTS[2:])
+        .unionByName(earlier.withColumn("rows_before", F.lit(1)), allowMissingColumns=True)
+        .groupBy(table.key)
+        .agg(*(F.sum(name).alias(name) for name in ("rows_before", *_COUNTS[2:])))
+    )
     action = (
-        F.when(F.col("count").isNull(), "inserted")
-        .when(F.expr("count - rows_removed + rows_added = 0"), "deleted")
+        F.when(F.col("rows_before").isNull(), "inserted")
+        .when(F.expr("rows_before - rows_removed + rows_added = 0"), "deleted")
         .otherwise("updated")
     )
-    return lookup_join(keys, old.groupBy(table.key).count(), [table.key], nulls_match=True).select(
+    return keys.where("rows_added IS NOT NULL").select(
         F.lit(table.name).alias("table_name"),
         key_text(F.col(table.key), table.types[table.key]).alias("key_value"),
         action.alias("action"),
