@@ -5,11 +5,12 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tests.support import as_tuples, bag, final_plan, settings
+from tests.support import as_tuples, bag, final_plan, settings, write_files
 from tunemart.dataset import Dataset
 from tunemart.operators import bloom, codebook
 from tunemart.plans import changes, star
 from tunemart.sinks.warehouse import Warehouse
+from tunemart.sources.files import read_json_documents
 from tunemart.tables import SONGS, STAR_TABLES
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -86,3 +87,11 @@ def test_an_overfull_bloom_filter_loses_no_repeat(spark, monkeypatch):
     alone, others = map(bag, bloom.split_by_repeats(rows, F.xxhash64("id")))
     assert min(alone) >= (1_000,)
     assert alone + others == bag(rows)
+
+
+def test_many_small_files_share_a_task(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    texts = {f"{n % 3}/{n}.json": f'{{"year": {n}}}' for n in range(100 * cores)}
+    documents = read_json_documents(spark, write_files(tmp_path, texts))
+    assert documents.rdd.getNumPartitions() == cores
+    assert sorted(row.content for row in documents.collect()) == sorted(texts.values())

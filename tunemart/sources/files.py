@@ -8,6 +8,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 _BYTES_PER_MICRO_BATCH = 256 * 2**30
 
+# Spark counts 4 MB for opening a file, so a split holds only some 32 small ones.
+_DOCUMENT_SPLITS_PER_TASK = 200
+
 
 def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line of the files under ``folder``; large files are read in parallel splits.
@@ -57,9 +60,11 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
 
 def read_json_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file under ``folder``, each holding one record; tasks read many files each."""
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+    documents = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content")
     )
+    tasks = documents.rdd.getNumPartitions() // _DOCUMENT_SPLITS_PER_TASK
+    return documents.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
 
 
 def read_path_file(spark: SparkSession, location: str) -> DataFrame:
