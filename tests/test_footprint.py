@@ -3,12 +3,13 @@
 from contextlib import contextmanager
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import as_tuples, bag, final_plan, settings, write_files
 from tunemart.dataset import Dataset
 from tunemart.operators import bloom, codebook
-from tunemart.plans import changes, star
+from tunemart.plans import changes, layout, queries, star
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.sources.files import read_json_documents
 from tunemart.tables import SONGS, STAR_TABLES
@@ -95,3 +96,30 @@ def test_many_small_files_share_a_task(spark, tmp_path):
     documents = read_json_documents(spark, write_files(tmp_path, texts))
     assert documents.rdd.getNumPartitions() == cores
     assert sorted(row.content for row in documents.collect()) == sorted(texts.values())
+
+
+@pytest.fixture
+def opened(monkeypatch) -> list[Warehouse]:
+    """The scratch warehouses that jobs open."""
+    warehouses, open_one = [], queries.scratch_warehouse
+
+    def open_and_note(*arguments) -> Warehouse:
+        warehouses.append(open_one(*arguments))
+        return warehouses[-1]
+
+    monkeypatch.setattr(queries, "scratch_warehouse", open_and_note)
+    return warehouses
+
+
+@pytest.fixture
+def small_buckets(spark, odd, monkeypatch) -> int:
+    """Lets the odd events fill more buckets than there are cores; returns how many at least."""
+    buckets = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(layout, "ROWS_PER_BUCKET", Dataset(spark, odd).events().count() // buckets)
+    return buckets
+
+
+def test_a_larger_star_reads_back_from_more_buckets(spark, odd, opened, small_buckets):
+    differences = queries.star_readback_differences(spark, odd)
+    assert bag(differences.select("missing_rows", "surplus_rows")) == {(0, 0): 5}
+    assert opened[0].buckets >= small_buckets

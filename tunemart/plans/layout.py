@@ -28,6 +28,13 @@ WIDE_SONGPLAYS = Table(
 )
 
 ROWS_PER_FILE = 2_000_000
+ROWS_PER_BUCKET = 1_000_000
+
+
+def buckets_for(events: DataFrame) -> int:
+    """A bucket per core, or as many more as let a task sort a bucket of facts in memory."""
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    return max(cores, events.count() // ROWS_PER_BUCKET)
 
 
 def storage_report(warehouse: Warehouse) -> DataFrame:

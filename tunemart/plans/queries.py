@@ -479,5 +479,5 @@ def _build_star(warehouse: Warehouse, folder: str, rules: Rules = Rules()) -> Wa
 
 
 def _laid_out_star(spark: SparkSession, folder: str, rules: Rules = Rules()) -> Warehouse:
-    bucketed = scratch_warehouse(spark, spark.sparkContext.defaultParallelism)
+    bucketed = scratch_warehouse(spark, layout.buckets_for(Dataset(spark, folder).events()))
     return _build_star(bucketed, folder, rules)
