@@ -10,6 +10,7 @@ from tests.support import as_tuples, bag, final_plan, settings, write_files
 from tunemart.dataset import Dataset
 from tunemart.operators import bloom, codebook
 from tunemart.plans import changes, layout, queries, star
+from tunemart.quality import constraints
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.sources.files import read_json_documents
 from tunemart.tables import SONGS, STAR_TABLES
@@ -123,3 +124,12 @@ def test_a_larger_star_reads_back_from_more_buckets(spark, odd, opened, small_bu
     differences = queries.star_readback_differences(spark, odd)
     assert bag(differences.select("missing_rows", "surplus_rows")) == {(0, 0): 5}
     assert opened[0].buckets >= small_buckets
+
+
+def test_rows_that_are_alone_with_their_key_are_published_without_a_shuffle(spark, warehouse):
+    rows = wide_songs(spark, 0, 4_000).union(wide_songs(spark, 0, 2))
+    rows = rows.union(wide_songs(spark, 5, 6).withColumn("year", F.lit(2000)))
+    rows = rows.union(wide_songs(spark, 6, 7).withColumn("song_id", F.lit(None)))
+    with shuffling_less_than(spark, 500_000):
+        fates = constraints.publish_with_keys(warehouse, {SONGS: rows})
+        assert as_tuples(fates) == [("songs", 4_004, 3_999, 2, 2, 1)]

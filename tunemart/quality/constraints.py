@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions.keys import key_text
+from tunemart.operators.bloom import split_by_repeats
 from tunemart.operators.frames import literal_rows, union_all
 from tunemart.operators.joins import lookup_join
 from tunemart.session import run_together
@@ -183,20 +184,29 @@ def _violations(table: Table, rows: DataFrame) -> DataFrame:
 def _publish_keyed(
     warehouse: Warehouse, table: Table, rows: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Publish one table; return its rows for the quarantine, and the count of each fate."""
-    keys = materialize(_key_verdicts(table, rows))
+    """Publish one table; return its rows for the quarantine, and the count of each fate.
+
+    Only the rows whose key may repeat are shuffled and compared.
+    """
+    rows = materialize(rows.select(*table.names), compact=True)
+    alone, others = split_by_repeats(rows, F.xxhash64(table.key))
+    suspects = others.unionByName(null_keys(alone, table.key))
+    alone = alone.where(F.col(table.key).isNotNull())
+
+    keys = materialize(_key_verdicts(table, suspects))
     sound = keys.where("reason IS NULL").select(table.key, "attributes.*")
-    warehouse.replace(published_copy_of(table), sound)
+    warehouse.replace(published_copy_of(table), alone.unionByName(sound))
 
     # Stored apart, the broken keys have a known size, and a few of them cause no shuffle.
     broken = materialize(keys.where("reason IS NOT NULL").select(table.key, "reason"))
-    quarantined = lookup_join(rows, broken, [table.key], "inner", nulls_match=True).select(
+    quarantined = lookup_join(suspects, broken, [table.key], "inner", nulls_match=True).select(
         F.lit(table.name).alias("table_name"),
         "reason",
         key_text(F.col(table.key), table.types[table.key]).alias("key_value"),
         F.to_json(F.struct(*table.names), {"timeZone": "UTC"}).alias("row_json"),
     )
-    fates = keys.selectExpr(
+    verdicts = keys.select("n", "reason").union(alone.selectExpr("1L", "string(NULL)"))
+    fates = verdicts.selectExpr(
         f"'{table.name}' AS table_name",
         "zeroifnull(sum(n)) AS input_rows",
         "count_if(reason IS NULL) AS published_rows",

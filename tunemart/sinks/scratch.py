@@ -43,13 +43,13 @@ def scratch_warehouse(spark: SparkSession, buckets: int | None = None) -> Wareho
     return Warehouse(spark, scratch_folder(spark), buckets=buckets)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute ``rows`` once, into Parquet, for several readers. This also cuts their lineage.
 
     Unlike a cache or a checkpoint, the copy serves column pruning and filters, and tells the
-    planner its true size.
+    planner its true size. A ``compact`` copy is compressed harder, which pays for hexadecimal keys.
     """
-    return _written(rows, scratch_folder(rows.sparkSession))
+    return _written(rows, scratch_folder(rows.sparkSession), "zstd" if compact else None)
 
 
 def materialize_each(*frames: DataFrame) -> list[DataFrame]:
@@ -107,6 +107,6 @@ def _new_folder(spark: SparkSession, parent: str | None = None) -> Folder:
     return folder
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _written(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
