@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import as_tuples, bag, final_plan, settings, write_files
@@ -133,3 +134,27 @@ def test_rows_that_are_alone_with_their_key_are_published_without_a_shuffle(spar
     with shuffling_less_than(spark, 500_000):
         fates = constraints.publish_with_keys(warehouse, {SONGS: rows})
         assert as_tuples(fates) == [("songs", 4_004, 3_999, 2, 2, 1)]
+
+
+@pytest.fixture
+def fact_write(spark, odd, monkeypatch):
+    """Runs a job until it has written its facts, and gives the final plan of that write."""
+    run_sql = SparkSession.sql
+
+    def stop_after_facts(session, statement, **frames):
+        result = run_sql(session, statement, **frames)
+        if statement.startswith("INSERT") and "`songplays__" in statement:
+            raise EOFError(final_plan(result))
+        return result
+
+    def plan_of(job) -> str:
+        with settings(spark, NO_BROADCAST), pytest.raises(EOFError, match="Join") as stop:
+            job(spark, odd)
+        return str(stop.value)
+
+    monkeypatch.setattr(SparkSession, "sql", stop_after_facts)
+    return plan_of
+
+
+def test_no_task_sorts_facts_before_an_erasure(fact_write):
+    assert "Sort" not in fact_write(queries.erase_lapsed_users)
