@@ -158,3 +158,7 @@ def fact_write(spark, odd, monkeypatch):
 
 def test_no_task_sorts_facts_before_an_erasure(fact_write):
     assert "Sort" not in fact_write(queries.erase_lapsed_users)
+
+
+def test_no_task_sorts_facts_before_a_delivery(fact_write):
+    assert "Sort" not in fact_write(queries.etl_append_delivery)
