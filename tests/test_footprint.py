@@ -162,3 +162,7 @@ def test_no_task_sorts_facts_before_an_erasure(fact_write):
 
 def test_no_task_sorts_facts_before_a_delivery(fact_write):
     assert "Sort" not in fact_write(queries.etl_append_delivery)
+
+
+def test_no_task_sorts_facts_in_a_resumable_build(fact_write):
+    assert "Sort" not in fact_write(queries.etl_resume_after_stop)
