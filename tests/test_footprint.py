@@ -166,3 +166,7 @@ def test_no_task_sorts_facts_before_a_delivery(fact_write):
 
 def test_no_task_sorts_facts_in_a_resumable_build(fact_write):
     assert "Sort" not in fact_write(queries.etl_resume_after_stop)
+
+
+def test_no_task_sorts_facts_for_the_fact_table_alone(fact_write):
+    assert "Sort" not in fact_write(queries.fact_songplays)
