@@ -174,3 +174,7 @@ def test_no_task_sorts_facts_for_the_fact_table_alone(fact_write):
 
 def test_no_task_sorts_facts_before_they_are_clustered(fact_write):
     assert "Sort" not in fact_write(queries.songplays_interleaved_sort)
+
+
+def test_no_task_sorts_facts_before_a_backfill(fact_write):
+    assert "Sort" not in fact_write(queries.songplays_song_backfill)
