@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import as_tuples, bag, final_plan, settings, write_files
 from tunemart.dataset import Dataset
 from tunemart.operators import bloom, codebook
-from tunemart.plans import changes, layout, queries, star
+from tunemart.plans import changes, etl, layout, queries, star
+from tunemart.plans.staging import Staged
 from tunemart.quality import constraints
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.sources.files import read_json_documents
@@ -178,3 +179,11 @@ def test_no_task_sorts_facts_before_they_are_clustered(fact_write):
 
 def test_no_task_sorts_facts_before_a_backfill(fact_write):
     assert "Sort" not in fact_write(queries.songplays_song_backfill)
+
+
+def test_no_task_sorts_facts_in_a_plain_build_of_the_star(fact_write, warehouse):
+    def build(spark, folder):
+        data = Dataset(spark, folder)
+        etl.build_star(warehouse, Staged(data.events(), folder), Staged(data.songs(), folder))
+
+    assert "Sort" not in fact_write(build)
