@@ -3,12 +3,14 @@
 from contextlib import contextmanager
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import as_tuples, bag, final_plan, settings, write_files
 from tunemart.dataset import Dataset
+from tunemart.models import embeddings
 from tunemart.operators import bloom, codebook
 from tunemart.plans import changes, etl, layout, queries, star
 from tunemart.plans.staging import Staged
@@ -187,3 +189,12 @@ def test_no_task_sorts_facts_in_a_plain_build_of_the_star(fact_write, warehouse)
         etl.build_star(warehouse, Staged(data.events(), folder), Staged(data.songs(), folder))
 
     assert "Sort" not in fact_write(build)
+
+
+def test_broadcasting_the_vectors_of_hits_changes_no_vector(spark, ordinary, monkeypatch):
+    def vectors(most_hits: int) -> list[list[float]]:
+        monkeypatch.setattr(embeddings, "MOST_HITS", most_hits)
+        titles = embeddings.title_vectors(Dataset(spark, ordinary).events(), passes=1)
+        return [vector for _, _, vector in sorted(as_tuples(titles))]
+
+    assert np.allclose(vectors(most_hits=50), vectors(most_hits=0), atol=1e-6)

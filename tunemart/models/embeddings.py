@@ -12,13 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.analytics.sessions import transition_counts
-from tunemart.operators.joins import skewed_join
+from tunemart.operators.joins import lookup_join, skewed_join
 from tunemart.operators.ranking import top_overall
 from tunemart.sinks.scratch import materialize
 
 # Each coordinate starts from one bit of a title's hash.
 _COORDINATES = [f"x{bit}" for bit in range(32)]
 
+# Most links lead to a title with at least so many plays. The vectors of these hits are broadcast.
+HIT_PLAYS = 24
+
+# So many vectors take some 50 MB. Those of any further hits are shuffled like all others.
+MOST_HITS = 200_000
+
+# A pass reads the vectors twice and so doubles the plan, until they are stored.
+_PASSES_PER_PLAN = 3
+
 
 def title_vectors(events: DataFrame, passes: int = 3) -> DataFrame:
     """Each title played in a session, with its ``plays`` and a ``vector`` of length 1."""
@@ -28,13 +37,17 @@ def title_vectors(events: DataFrame, passes: int = 3) -> DataFrame:
         .agg(F.sum("weight").alias("plays"))
         .withColumn("node", F.xxhash64("song"))
     )
-    links = materialize(_links(steps, titles))
+    nodes = materialize(_nodes(titles))
+    links = materialize(_links(steps, nodes))
+    nodes = nodes.drop("plays")
 
     signs = [f"2 * getbit(neighbour, {bit}) - 1 AS {name}" for bit, name in enumerate(_COORDINATES)]
-    vectors = _summed(links.selectExpr("node", "weight", *signs))
-    for _ in range(passes):
-        arriving = skewed_join(links, vectors, {"neighbour": "node"}, "inner")
-        vectors = _summed(arriving.withColumn("weight", F.try_divide("weight", "length")))
+    first = _summed(links.repartition("node").selectExpr("node", "weight", *signs))
+    vectors = _with_length(lookup_join(nodes, first.hint("shuffle_hash"), ["node"]))
+    for done in range(passes):
+        if done and done % _PASSES_PER_PLAN == 0:
+            vectors = materialize(vectors)
+        vectors = _with_length(_passed_on(vectors, nodes, links))
 
     unit = F.array(*[F.expr(f"float(try_divide({name}, length))") for name in _COORDINATES])
     return titles.join(vectors, "node").select("song", "plays", unit.alias("vector"))
@@ -51,6 +64,14 @@ def most_similar(vectors: DataFrame, song: str, places: int = 10) -> DataFrame:
     return top_overall(others, [F.desc("similarity"), "song"], places)
 
 
+def _nodes(titles: DataFrame) -> DataFrame:
+    """Each title's ``node`` and ``plays``, and whether it ``is_hit``."""
+    nodes = titles.groupBy("node").agg(F.sum("plays").alias("plays"))
+    hits = nodes.where(F.col("plays") >= HIT_PLAYS).orderBy(F.desc("plays"), "node")
+    marks = F.broadcast(hits.limit(MOST_HITS).selectExpr("node", "true AS is_hit"))
+    return lookup_join(nodes, marks, ["node"]).fillna({"is_hit": False})
+
+
 def _links(steps: DataFrame, titles: DataFrame) -> DataFrame:
     """Neighbours both ways, and each title itself; a hit says less about its neighbours."""
     changes = steps.where("source != target")
@@ -61,13 +82,40 @@ def _links(steps: DataFrame, titles: DataFrame) -> DataFrame:
         .toDF("node", "neighbour", "weight")
     )
     damped = skewed_join(both_ways, titles, {"neighbour": "node"})
-    return damped.selectExpr("node", "neighbour", "weight / pow(plays, 0.75) AS weight")
+    return damped.selectExpr(
+        "node", "neighbour", "weight / pow(plays, 0.75) AS weight", "is_hit AS to_hit"
+    )
+
+
+def _passed_on(vectors: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Per title, the weighted sum of its neighbours' ``vectors``, each scaled to length 1.
+
+    Vectors stay in the tasks that summed them, and every pass reuses the shuffled links. Only what
+    the rarely played titles pass on is shuffled, and none of those has many links.
+    """
+
+    def sums(linked: DataFrame, sent: DataFrame) -> DataFrame:
+        arriving = lookup_join(linked, sent, {"neighbour": "node"}, "inner")
+        return _summed(arriving.withColumn("weight", F.try_divide("weight", "length")))
+
+    hits = F.broadcast(vectors.where("is_hit"))
+    of_hits = sums(links.where("to_hit").repartition("node"), hits)
+    of_others = sums(links.where("NOT to_hit"), vectors.where("NOT is_hit").hint("shuffle_hash"))
+    both = nodes
+    for name, part in (("of_hits", of_hits), ("of_others", of_others)):
+        packed = part.select("node", F.struct(*_COORDINATES).alias(name))
+        both = lookup_join(both, packed.hint("shuffle_hash"), ["node"])
+    totals = [f"zeroifnull(of_hits.{x}) + zeroifnull(of_others.{x}) AS {x}" for x in _COORDINATES]
+    return both.selectExpr(*nodes.columns, *totals)
 
 
 def _summed(contributions: DataFrame) -> DataFrame:
-    """Per title, the weighted sum of the vectors that reach it, and its ``length``."""
-    sums = contributions.groupBy("node").agg(
+    """Per title, the weighted sum of the vectors that reach it."""
+    return contributions.groupBy("node").agg(
         *[F.expr(f"sum(weight * {name}) AS {name}") for name in _COORDINATES]
     )
+
+
+def _with_length(vectors: DataFrame) -> DataFrame:
     squares = " + ".join(f"{name} * {name}" for name in _COORDINATES)
-    return sums.withColumn("length", F.sqrt(F.expr(squares)))
+    return vectors.withColumn("length", F.sqrt(F.expr(squares)))
