@@ -12,7 +12,7 @@ from tests.support import as_tuples, bag, final_plan, settings, write_files
 from tunemart.dataset import Dataset
 from tunemart.models import embeddings
 from tunemart.operators import bloom, codebook
-from tunemart.plans import changes, etl, layout, queries, star
+from tunemart.plans import changes, etl, history, layout, queries, star
 from tunemart.plans.staging import Staged
 from tunemart.quality import constraints
 from tunemart.sinks.warehouse import Warehouse
@@ -198,3 +198,8 @@ def test_broadcasting_the_vectors_of_hits_changes_no_vector(spark, ordinary, mon
         return [vector for _, _, vector in sorted(as_tuples(titles))]
 
     assert np.allclose(vectors(most_hits=50), vectors(most_hits=0), atol=1e-6)
+
+
+def test_events_are_grouped_only_after_their_one_shuffle(spark, odd):
+    after, before = final_plan(history.deduplicated(Dataset(spark, odd).events())).split("Exchange")
+    assert "Aggregate" in after and "Aggregate" not in before

@@ -27,11 +27,18 @@ def deduplicated(events: DataFrame) -> DataFrame:
 
     A retry differs from its original only in ``ts``. That proves nothing for an event without a
     place in a session, so there ``ts`` must be equal too.
+
+    Few events repeat, so they are shuffled before they are grouped. Grouping them first would
+    save nothing, and would hold a whole split of the input in memory, uncompressed.
     """
     unplaced = F.col("session_id").isNull() | F.col("item_in_session").isNull()
     identity = [name for name in STAGING_EVENTS.names if name != "ts"]
+    # Doubles are normalised for grouping, so rows placed by them would be shuffled again.
+    placement = [name for name in identity if STAGING_EVENTS.types[name] != "double"]
     return (
-        events.groupBy(*identity, F.when(unplaced, F.col("ts")))
+        events.withColumn("_unplaced_ts", F.when(unplaced, F.col("ts")))
+        .repartition(*placement, "_unplaced_ts")
+        .groupBy(*identity, "_unplaced_ts")
         .agg(F.min("ts").alias("ts"), F.count("*").alias("copies"))
         .select(*CLEAN_EVENTS.names)
     )
