@@ -203,3 +203,8 @@ def test_broadcasting_the_vectors_of_hits_changes_no_vector(spark, ordinary, mon
 def test_events_are_grouped_only_after_their_one_shuffle(spark, odd):
     after, before = final_plan(history.deduplicated(Dataset(spark, odd).events())).split("Exchange")
     assert "Aggregate" in after and "Aggregate" not in before
+
+
+def test_a_larger_merge_target_has_more_buckets(spark, odd, opened, small_buckets):
+    assert not queries.songplays_incremental_merge(spark, odd).isEmpty()
+    assert opened[0].buckets >= small_buckets

@@ -102,8 +102,8 @@ def insert_new_plays(warehouse: Warehouse, events: DataFrame, catalogue: DataFra
     """
     delivered = star.repairable_songplays(events, catalogue)
     key, *attributes = delivered.columns
-    candidates = materialize(least_per_key(delivered, [key], attributes))
-    inserted = materialize(unstored_facts(warehouse, candidates))
+    candidates = materialize(least_per_key(delivered, [key], attributes), compact=True)
+    inserted = materialize(unstored_facts(warehouse, candidates), compact=True)
     add_times(warehouse, star.distinct_times(inserted))
     # Without its stamp, the table is no longer taken to follow from the warehouse's staging.
     with warehouse.updating(SONGPLAYS):

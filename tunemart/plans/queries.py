@@ -360,7 +360,7 @@ def songplays_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """
     data = Dataset(spark, folder)
     stored = {SONGPLAYS: _staged_facts(data), TIME: star.play_times(data.events())}
-    buckets = spark.sparkContext.defaultParallelism
+    buckets = layout.buckets_for(data.events())
     warehouse, delivered = _before_merge(stored, data.event_feed(), buckets)
     return incremental.insert_new_plays(warehouse, delivered, data.songs())
 
