@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tunemart.plans.staging import Staged
 from tunemart.quality import constraints
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.sources.files import read_json_documents
-from tunemart.tables import SONGS, STAR_TABLES
+from tunemart.tables import SONGPLAYS, SONGS, STAR_TABLES
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -208,3 +209,13 @@ def test_events_are_grouped_only_after_their_one_shuffle(spark, odd):
 def test_a_larger_merge_target_has_more_buckets(spark, odd, opened, small_buckets):
     assert not queries.songplays_incremental_merge(spark, odd).isEmpty()
     assert opened[0].buckets >= small_buckets
+
+
+def test_an_interleaved_build_keeps_every_copy_of_its_facts_compact(spark, odd):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.iterdir())
+    queries.etl_interleaved_star(spark, odd)
+    files = [f for folder in set(shared.iterdir()) - earlier for f in folder.rglob("*.parquet")]
+    copies = [file for file in files if SONGPLAYS.key in pq.read_schema(file).names]
+    assert len({file.parent for file in copies}) == 2
+    assert all(file.name.endswith(".zstd.parquet") for file in copies)

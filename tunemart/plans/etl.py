@@ -63,7 +63,7 @@ class _Step:
         return _Step(
             layout.interleaved(self.table),
             self.inputs,
-            lambda: layout.with_z_order(materialize(self.build()), self.table),
+            lambda: layout.with_z_order(materialize(self.build(), compact=True), self.table),
             f"interleaved {self.rule}",
         )
 
