@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import as_tuples, bag, final_plan, settings, write_files
+from tests.support import as_tuples, bag, data_files, final_plan, settings, write_files
 from tunemart.dataset import Dataset
 from tunemart.models import embeddings
 from tunemart.operators import bloom, codebook
@@ -180,6 +180,17 @@ def test_no_task_sorts_facts_before_they_are_clustered(fact_write):
     assert "Sort" not in fact_write(queries.songplays_interleaved_sort)
 
 
+@pytest.mark.parametrize("size, width", [(2_000, 500), (6_000, 500), (2_000, 1_500)])
+def test_clustering_more_or_wider_rows_enlarges_no_sort(spark, warehouse, monkeypatch, size, width):
+    monkeypatch.setattr(layout, "BYTES_PER_SORT", 200_000)
+    rows = wide_songs(spark, 0, size).withColumn("title", F.rpad("title", width, "x"))
+    rows = rows.union(wide_songs(spark, 0, 2).withColumn("title", F.lit(None)))
+    warehouse.replace(SONGS, rows)
+    assert bag(layout.write_interleaved(warehouse, SONGS)) == bag(rows)
+    files = data_files(warehouse, layout.interleaved_copy_of(SONGS))
+    assert max(pq.read_metadata(file).num_rows for file in files) * width < 300_000
+
+
 def test_no_task_sorts_facts_before_a_backfill(fact_write):
     assert "Sort" not in fact_write(queries.songplays_song_backfill)
 

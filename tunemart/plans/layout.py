@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -27,9 +28,11 @@ WIDE_SONGPLAYS = Table(
     partition_by=("year", "month"),
 )
 
-ROWS_PER_FILE = 2_000_000
 ROWS_PER_BUCKET = 1_000_000
 
+# The task that writes a clustered file sorts all its rows, and holds them uncompressed for that.
+BYTES_PER_SORT = 128 * 2**20
+
 
 def buckets_for(events: DataFrame) -> int:
     """A bucket per core, or as many more as let a task sort a bucket of facts in memory."""
@@ -91,10 +94,11 @@ def write_interleaved(warehouse: Warehouse, table: Table, files: int | None = No
 
     Sorted by one key after another, a table serves filters on the first only. In Z-order every
     file and page covers a narrow range of each key, so Parquet's statistics skip most of them for
-    a filter on any. By default there are files enough to halve every key's range at least once.
+    a filter on any. By default there are files enough to halve every key's range at least once,
+    and to keep each task's sort to about ``BYTES_PER_SORT``, however many or wide the rows are.
     """
     rows = warehouse.read(table)
-    files = files or max(2 ** len(table.sort_by), rows.count() // ROWS_PER_FILE)
+    files = files or max(2 ** len(table.sort_by), math.ceil(_plain_bytes(rows) / BYTES_PER_SORT))
     # Row numbers of a stored table are the same on a retry, and let equal rows span files.
     ordered = (
         with_z_order(rows, table)
@@ -144,3 +148,10 @@ def wide_songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     attributes = sorted({*users.columns, *described.columns} - {*SONGPLAYS.names})
     facts = star.fact_rows(fanout_join(played, described, {"song": "song"}), *attributes)
     return facts.withColumns(calendar_parts("start_time")).select(*WIDE_SONGPLAYS.names)
+
+
+def _plain_bytes(rows: DataFrame) -> int:
+    """About the size of ``rows`` without compression: eight bytes a value, and all their text."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    width = sum(texts, F.lit(8 * len(rows.columns)).cast("bigint"))
+    return rows.agg(F.zeroifnull(F.sum(width))).first()[0]
