@@ -21,6 +21,7 @@ from tunemart.sources.files import read_json_documents
 from tunemart.tables import SONGPLAYS, SONGS, STAR_TABLES
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
@@ -32,7 +33,12 @@ def shuffling_less_than(spark, limit: int):
         return {f for root in disk.localDirsString() for f in Path(root).glob("*/shuffle_*.data")}
 
     earlier = files()
-    yield
+    # A workspace would free the files before they are measured.
+    spark.conf.set(SHUFFLE_CLEANUP, "false")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP)
     assert sum(file.stat().st_size for file in files() - earlier if file.exists()) < limit
 
 
@@ -88,6 +94,63 @@ def test_changes_are_published_without_shuffling_unchanged_rows(spark, tmp_path)
         ]
 
 
+def counting_reads(rows):
+    """The rows, and a counter that grows by one whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
+def star_of_songs(root: Path, songs) -> Warehouse:
+    """A star whose other tables are empty."""
+    warehouse = Warehouse(songs.sparkSession, str(root))
+    warehouse.replace(SONGS, songs)
+    for table in STAR_TABLES:
+        warehouse.create(table)
+    return warehouse
+
+
+def test_changed_rows_are_fetched_from_a_version_once(spark, warehouse, tmp_path, monkeypatch):
+    old, new = (star_of_songs(tmp_path / str(n), wide_songs(spark, n, n + 100)) for n in (0, 1))
+    tables = {table: new.read(table) for table in STAR_TABLES}
+    tables[SONGS], reads = counting_reads(tables[SONGS])
+    monkeypatch.setattr(new, "read", tables.get)
+    assert changes.publish_changes(old, new, warehouse).count() == 2
+    # One pass finds the blocks that differ, one the digests, and one fetches their rows.
+    assert reads.value == 3 * 100
+
+
+def test_published_changes_count_copies_and_null_keys(spark, warehouse, tmp_path):
+    blank, odd = (None,) * 5, ("", "", None, 0, float("nan"))
+    song, other = ("s", "Rain", "a", 1999, 1.0), ("t", None, "a", 1999, 1.0)
+    before = [blank, blank, odd, song, song, other, other, ("z", "", "", 1, 0.0)]
+    after = [blank, odd, odd, song, song, song, ("z", "", "", 1, -0.0)]
+    old, new = (
+        star_of_songs(tmp_path / name, spark.createDataFrame(rows, SONGS.columns))
+        for name, rows in (("old", before), ("new", after))
+    )
+    assert set(bag(changes.publish_changes(old, new, warehouse))) == {
+        ("songs", None, "updated", 1, 0),
+        ("songs", "", "updated", 0, 1),
+        ("songs", "s", "updated", 0, 1),
+        ("songs", "t", "deleted", 2, 0),
+    }
+    applied = changes.apply_changes(old.read(SONGS), warehouse.read(changes.changes_of(SONGS)))
+    assert bag(applied) == bag(new.read(SONGS))
+
+
+@pytest.mark.parametrize("count", [None, 0, 500])
+def test_a_bloom_filter_computes_its_hashes_once_and_passes_them_all(spark, count):
+    hashes, reads = counting_reads(spark.range(500).select(F.xxhash64("id")))
+    passing = bloom.BloomFilter.of(hashes, count).passing(spark.range(500), F.xxhash64("id"))
+    assert passing.count() == reads.value == 500
+
+
 def test_an_overfull_bloom_filter_loses_no_repeat(spark, monkeypatch):
     monkeypatch.setattr(bloom, "MOST_PAGES", 1)
     rows = spark.range(4_000).union(spark.range(1_000))

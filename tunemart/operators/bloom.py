@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tunemart.sinks.scratch import materialize
@@ -19,26 +19,35 @@ _BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {low}) & 63))" for low
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """Passes every 64-bit hash that it was made of, and a few others."""
+    """Passes each of the ``count`` 64-bit hashes that it was made of, and a few others."""
 
     pages: DataFrame
     page_of_hash: Column
+    count: int
 
     @classmethod
-    def of(cls, hashes: DataFrame) -> BloomFilter:
-        """The filter for a column of ``hashes``, which is read twice."""
-        size = min(hashes.count() // _HASHES_PER_PAGE + 1, MOST_PAGES)
+    def of(cls, hashes: DataFrame, count: int | None = None) -> BloomFilter:
+        """The filter for a column of ``hashes``.
+
+        Their ``count`` only sizes the filter. If it isn't known, they are stored first and counted
+        on the way, so they are computed once in either case.
+        """
+        hashes = hashes.toDF("_hash")
+        if count is None:
+            stored = Observation()
+            hashes = materialize(hashes.observe(stored, F.count("*").alias("count")))
+            count = stored.get["count"]
+        size = min(count // _HASHES_PER_PAGE + 1, MOST_PAGES)
         page = F.expr(f"pmod(shiftright(_hash, 24), {size})")
         pages = (
-            hashes.toDF("_hash")
-            .repartition(page)
+            hashes.repartition(page)
             .groupBy(page.alias("_page"), F.expr(_WORD).alias("word"))
             .agg(F.expr(f"bit_or({_BITS}) AS bits"))
             .groupBy("_page")
             .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS used"))
             .selectExpr("_page", "transform(sequence(0, 63), n -> coalesce(used[n], 0L)) AS _words")
         )
-        return cls(materialize(pages), page)
+        return cls(materialize(pages), page, count)
 
     def marked(self, rows: DataFrame, hashed: Column, name: str) -> DataFrame:
         """Add ``name``, which is false only if the filter wasn't made of ``hashed``."""
@@ -58,6 +67,6 @@ def split_by_repeats(rows: DataFrame, hashed: Column) -> tuple[DataFrame, DataFr
     Only the hashes are shuffled. The ``rows`` are read several times, so they should be stored.
     """
     repeated = rows.groupBy(hashed).count().where("count > 1").drop("count")
-    marked = BloomFilter.of(materialize(repeated)).marked(rows, hashed, "_may_repeat")
+    marked = BloomFilter.of(repeated).marked(rows, hashed, "_may_repeat")
     alone, others = marked.where("NOT _may_repeat"), marked.where("_may_repeat")
     return alone.drop("_may_repeat"), others.drop("_may_repeat")

@@ -18,7 +18,7 @@ from tunemart.operators.bloom import BloomFilter, split_by_repeats
 from tunemart.operators.frames import union_all
 from tunemart.operators.joins import broadcast_if_few
 from tunemart.session import run_together
-from tunemart.sinks.scratch import materialize
+from tunemart.sinks.scratch import Workspace, materialize, workspace
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.tables import STAR_TABLES, Table
 
@@ -47,9 +47,14 @@ def publish_changes(old: Warehouse, new: Warehouse, feed: Warehouse) -> DataFram
 
     Returns each changed key with its ``action`` and its numbers of removed and added rows.
     """
-    jobs = [partial(_changed_rows, old.read(table), new.read(table)) for table in STAR_TABLES]
-    feed.replace_together(dict(zip(map(changes_of, STAR_TABLES), run_together(feed.spark, jobs))))
-    return union_all(_changed_keys(t, feed.read(changes_of(t)), old.read(t)) for t in STAR_TABLES)
+    with workspace(feed.spark) as work:
+        jobs = [partial(_changed_rows, work, old.read(t), new.read(t)) for t in STAR_TABLES]
+        changed, counts = zip(*run_together(feed.spark, jobs))
+        feed.replace_together(dict(zip(map(changes_of, STAR_TABLES), changed)))
+    return union_all(
+        _changed_keys(table, feed.read(changes_of(table)), count, old.read(table))
+        for table, count in zip(STAR_TABLES, counts)
+    )
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
@@ -116,13 +121,16 @@ def _block(rows: DataFrame) -> Column:
     return F.pmod(_digest(rows, "high"), F.lit(4096))
 
 
-def _changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The ``row_balances`` of the rows that gain or lose copies."""
+def _changed_rows(work: Workspace, before: DataFrame, after: DataFrame) -> tuple[DataFrame, int]:
+    """The ``row_balances`` of the rows that gain or lose copies, and how many such there are."""
     _, changed = _compared(before, after)
     hashed = _digest(before, "high")
-    sought = BloomFilter.of(materialize(changed.select("high")))
-    alone, others = split_by_repeats(sought.passing(_both(before, after), hashed), hashed)
-    return _with_differences(alone.unionByName(_counted(others))).where("rows_before != rows_after")
+    sought = BloomFilter.of(changed.select("high"))
+    # Unless they are stored, each reader of these rows scans and digests both versions again.
+    fetched = work.store(sought.passing(_both(before, after), hashed))
+    alone, others = split_by_repeats(fetched, hashed)
+    balances = _with_differences(alone.unionByName(_counted(others)))
+    return balances.where("rows_before != rows_after"), sought.count
 
 
 def _both(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -144,9 +152,9 @@ def _with_differences(counted: DataFrame) -> DataFrame:
     )
 
 
-def _changed_keys(table: Table, changes: DataFrame, old: DataFrame) -> DataFrame:
+def _changed_keys(table: Table, changes: DataFrame, count: int, old: DataFrame) -> DataFrame:
     hashed = F.xxhash64(table.key)
-    earlier = BloomFilter.of(changes.select(hashed)).passing(old.select(table.key), hashed)
+    earlier = BloomFilter.of(changes.select(hashed), count).passing(old.select(table.key), hashed)
     keys = (
         changes.select(table.key, *_COUNTS[2:])
         .unionByName(earlier.withColumn("rows_before", F.lit(1)), allowMissingColumns=True)
