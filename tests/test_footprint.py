@@ -9,7 +9,17 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import as_tuples, bag, data_files, final_plan, settings, write_files
+from tests.support import (
+    START,
+    as_tuples,
+    bag,
+    data_files,
+    events_frame,
+    final_plan,
+    play,
+    settings,
+    write_files,
+)
 from tunemart.dataset import Dataset
 from tunemart.models import embeddings
 from tunemart.operators import bloom, codebook
@@ -18,7 +28,7 @@ from tunemart.plans.staging import Staged
 from tunemart.quality import constraints
 from tunemart.sinks.warehouse import Warehouse
 from tunemart.sources.files import read_json_documents
-from tunemart.tables import SONGPLAYS, SONGS, STAR_TABLES
+from tunemart.tables import SONGPLAYS, SONGS, STAGING_EVENTS, STAR_TABLES, TIME
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -144,6 +154,45 @@ def test_published_changes_count_copies_and_null_keys(spark, warehouse, tmp_path
     assert bag(applied) == bag(new.read(SONGS))
 
 
+def test_a_withdrawal_is_balanced_without_a_second_pass_over_its_large_tables(spark, odd):
+    balances = queries.etl_withdraw_files(spark, odd)
+    removed = dict(as_tuples(balances.select("table_name", "rows_removed")))
+    for table in (STAGING_EVENTS, SONGPLAYS, TIME):
+        assert removed[table.name] > 0
+        assert not any(f"/{table.name}__" in file for file in balances.inputFiles())
+
+
+def test_a_table_is_not_compared_with_itself(spark, warehouse):
+    before = warehouse.replace(SONGS, wide_songs(spark, 0, 10))
+    balances = changes.table_balances({SONGS: before}, warehouse)
+    assert as_tuples(balances) == [("songs", 10, 10, 0, 0)]
+    assert set(balances.inputFiles()) == set(before.inputFiles())
+    fewer = changes.table_balances({SONGS: before.where("song_id != '0'")}, warehouse)
+    assert as_tuples(fewer) == [("songs", 9, 10, 0, 1)]
+
+
+@pytest.mark.parametrize("named", [[], [START], [None, 0, 2**62, START, START + 1, 7]], ids=len)
+def test_naming_changed_events_alters_no_balance(spark, warehouse, named):
+    timeless, wild, later = play(ts=None), play(ts=2**62), play(ts=START + 1)
+    before = [play(), play(), play(song="Snow"), timeless, timeless, {}, wild, later, play(ts=0)]
+    after = [play(), play(song=None), timeless, {}, {}, later | {"user_id": None}, play(ts=0)]
+    warehouse.replace(STAGING_EVENTS, events_frame(spark, after))
+    changed = events_frame(spark, [play(ts=ts) for ts in named])
+    old = {STAGING_EVENTS: events_frame(spark, before)}
+    balances = changes.table_balances(old, warehouse, changed)
+    assert as_tuples(balances) == [("staging_events", 9, 7, 5, 3)]
+
+
+def test_too_many_changed_events_are_found_by_their_blocks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(bloom, "MOST_PAGES", 1)
+    events = events_frame(spark, [play(ts=START + n) for n in range(200)])
+    after = warehouse.replace(STAGING_EVENTS, events.where("ts % 4 = 0"))
+    changed = events.where("ts % 4 != 0")
+    balances = changes.table_balances({STAGING_EVENTS: events}, warehouse, changed)
+    assert as_tuples(balances) == [("staging_events", 200, 50, 150, 0)]
+    assert set(after.inputFiles()) <= set(balances.inputFiles())
+
+
 @pytest.mark.parametrize("count", [None, 0, 500])
 def test_a_bloom_filter_computes_its_hashes_once_and_passes_them_all(spark, count):
     hashes, reads = counting_reads(spark.range(500).select(F.xxhash64("id")))

etl_withdraw_files: balance the large tables in one pass

Symptom: Counting removed and added rows read both versions of staging_events, songplays and time twice, and compared three untouched tables with themselves.
Evidence: On 0.10 GB the comparison read 32.7 of the job's 64.1 million rows; its second pass scanned 16.0 million and shuffled a digest for every row in an hour that had changed.
Fix: Read each of these stored versions once: rows at the times of the withdrawn events are compared singly during the first pass, and a table whose files are the same is only counted. All other rows are still summed per block, so an unexpected change is found as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2302 -> 2153 s, shuffle 3.45 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 12.80 -> 8.41 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 10497 -> 9640 s, shuffle 20.67 -> 17.53 GB, spill 0.00 -> 0.00 GB, read 78.20 -> 51.25 GB, longest task 81 -> 119 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2426 -> 2092 s, shuffle 3.43 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 12.69 -> 8.34 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -49,6 +49,11 @@ class BloomFilter:
         )
         return cls(materialize(pages), page, count)
 
+    @property
+    def is_overfull(self) -> bool:
+        """Whether it has more hashes than the largest filter is meant for."""
+        return self.count > MOST_PAGES * _HASHES_PER_PAGE
+
     def marked(self, rows: DataFrame, hashed: Column, name: str) -> DataFrame:
         """Add ``name``, which is false only if the filter wasn't made of ``hashed``."""
         paged = rows.withColumn("_hash", hashed).withColumn("_page", self.page_of_hash)

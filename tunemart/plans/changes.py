@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.functions.clock import HOUR
+from tunemart.functions.clock import HOUR, instant
 from tunemart.functions.keys import key_text
 from tunemart.operators.bloom import BloomFilter, split_by_repeats
 from tunemart.operators.frames import union_all
@@ -30,9 +30,16 @@ def row_balances(before: DataFrame, after: DataFrame) -> DataFrame:
     return _with_differences(_counted(_both(before, after)))
 
 
-def table_balances(before: Mapping[Table, DataFrame], after: Warehouse) -> DataFrame:
-    """The totals of ``row_balances``, for each table and the same one in a warehouse."""
-    jobs = [partial(_balance, table, rows, after.read(table)) for table, rows in before.items()]
+def table_balances(
+    before: Mapping[Table, DataFrame], after: Warehouse, changed_events: DataFrame | None = None
+) -> DataFrame:
+    """The totals of ``row_balances``, for each table and the same one in a warehouse.
+
+    Naming the ``changed_events`` (ts) never alters the totals. Rows at their times are compared
+    singly from the start, so a table that has no other changes is read only once.
+    """
+    likely = None if changed_events is None else _times_of(changed_events)
+    jobs = [partial(_balance, t, rows, after.read(t), likely) for t, rows in before.items()]
     return union_all(run_together(after.spark, jobs))
 
 
@@ -67,21 +74,44 @@ def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
     return rows.exceptAll(copies("rows_removed")).unionByName(copies("rows_added"))
 
 
-def _balance(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
-    blocks, changed = _compared(before, after)
-    counts = blocks.select(*_COUNTS[:2]).unionByName(
-        changed.selectExpr("greatest(-gain, 0) AS rows_removed", "greatest(gain, 0) AS rows_added"),
-        allowMissingColumns=True,
+def _times_of(events: DataFrame) -> BloomFilter | None:
+    """A filter for the times of ``events``, unless it would single out too many other rows."""
+    times = BloomFilter.of(events.select(_time_hash(F.col("ts"))).distinct())
+    return None if times.is_overfull else times
+
+
+def _time_hash(millis: Column) -> Column:
+    return F.xxhash64(instant(millis))
+
+
+def _balance(
+    table: Table, before: DataFrame, after: DataFrame, likely: BloomFilter | None
+) -> DataFrame:
+    if before.sameSemantics(after) and set(before.inputFiles()) == set(after.inputFiles()):
+        gains = after.selectExpr("1L AS rows_before", "1L AS rows_after", "0L AS gain")
+    else:
+        blocks, changed = _compared(before, after, likely)
+        gains = blocks.selectExpr("*", "if(block IS NULL, rows_after - rows_before, 0) AS gain")
+        gains = gains.unionByName(changed, allowMissingColumns=True)
+    counts = gains.selectExpr(
+        "*", "greatest(-gain, 0) AS rows_removed", "greatest(gain, 0) AS rows_added"
     )
     totals = [f"zeroifnull(sum({name})) AS {name}" for name in _COUNTS]
     return counts.selectExpr(f"'{table.name}' AS table_name", *totals)
 
 
-def _compared(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each block's rows before and after, and each changed row's digest and ``gain`` in copies."""
+def _compared(
+    before: DataFrame, after: DataFrame, likely: BloomFilter | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Each block's rows before and after, and its changed rows' digests and ``gain`` in copies.
+
+    A row at one of the ``likely`` times is counted with its copies alone, under a null block.
+    """
     digest = [_digest(before, half).alias(half) for half in ("high", "low")]
     digests = union_all(
-        rows.select(_block(before).alias("block"), *digest, F.lit(gain).alias("gain"))
+        _with_block(rows.select(*before.columns), likely).select(
+            "block", *digest, F.lit(gain).alias("gain")
+        )
         for rows, gain in ((before, -1), (after, 1))
     )
     # Summed in parts of 22 bits, the digests of a trillion rows don't overflow.
@@ -90,13 +120,14 @@ def _compared(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame
         for half in ("high", "low")
         for bit in (0, 22, 44)
     ]
-    blocks = materialize(
-        digests.groupBy("block").agg(
-            F.expr("count_if(gain < 0) AS rows_before"),
-            F.expr("count_if(gain > 0) AS rows_after"),
-            F.expr(" OR ".join(["sum(gain) != 0", *sums])).alias("differs"),
-        )
+    unequal = " OR ".join(["count_if(gain < 0) != count_if(gain > 0)", *sums])
+    single = [F.expr(f"if(block IS NULL, {half}, 0)") for half in ("high", "low")]
+    summed = digests.groupBy("block", *single).agg(
+        F.expr("count_if(gain < 0) AS rows_before"),
+        F.expr("count_if(gain > 0) AS rows_after"),
+        F.expr(f"block IS NOT NULL AND ({unequal}) AS differs"),
     )
+    blocks = materialize(summed.select("block", *_COUNTS[:2], "differs"))
     differing = blocks.where("differs").select("block")
     if differing.isEmpty():
         return blocks, digests.drop("block").limit(0)
@@ -111,14 +142,27 @@ def _digest(rows: DataFrame, half: str) -> Column:
     return F.xxhash64(F.lit(half), nulls, F.struct(*rows.columns))
 
 
+def _with_block(rows: DataFrame, likely: BloomFilter | None) -> DataFrame:
+    """Add each row's ``block``, which is null if its time is ``likely`` to have changes."""
+    if likely is None or (millis := _millis(rows)) is None:
+        return rows.withColumn("block", _block(rows))
+    marked = likely.marked(rows, _time_hash(millis), "_likely")
+    return marked.select(*rows.columns, F.when(~F.col("_likely"), _block(rows)).alias("block"))
+
+
 def _block(rows: DataFrame) -> Column:
     """Groups rows that tend to change together: by their hour if they have one, else by chance."""
+    if (millis := _millis(rows)) is not None:
+        return F.zeroifnull(F.floor(millis / HOUR))
+    return F.pmod(_digest(rows, "high"), F.lit(4096))
+
+
+def _millis(rows: DataFrame) -> Column | None:
+    """The time of the rows in epoch milliseconds, if they have one."""
     types = dict(rows.dtypes)
     if types.get("start_time") == "timestamp":
-        return F.zeroifnull(F.floor(F.unix_millis("start_time") / HOUR))
-    if types.get("ts") == "bigint":
-        return F.zeroifnull(F.floor(F.col("ts") / HOUR))
-    return F.pmod(_digest(rows, "high"), F.lit(4096))
+        return F.unix_millis("start_time")
+    return F.col("ts") if types.get("ts") == "bigint" else None
 
 
 def _changed_rows(work: Workspace, before: DataFrame, after: DataFrame) -> tuple[DataFrame, int]:

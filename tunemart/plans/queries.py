@@ -144,8 +144,10 @@ def etl_withdraw_files(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = _after_delivery(spark, folder)
     # These stay readable, as the warehouse keeps each table's previous build.
     before = {table: warehouse.read(table) for table in WAREHOUSE_TABLES}
-    removal.withdraw_files(warehouse, removal.damaged_files(warehouse))
-    return changes.table_balances(before, warehouse)
+    damaged = removal.damaged_files(warehouse)
+    withdrawn = removal.events_from(warehouse, damaged)
+    removal.withdraw_files(warehouse, damaged)
+    return changes.table_balances(before, warehouse, changed_events=withdrawn)
 
 
 def erase_lapsed_users(spark: SparkSession, folder: str, since: int = RETAINED_SINCE) -> DataFrame:

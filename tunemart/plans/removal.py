@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.operators.joins import with_key_in
 from tunemart.plans import etl, staging, star
+from tunemart.plans.staging import Staged
 from tunemart.plans.star import Rules
 from tunemart.sinks.scratch import workspace
 from tunemart.sinks.warehouse import Warehouse
@@ -44,6 +46,13 @@ def damaged_files(warehouse: Warehouse) -> DataFrame:
     return ledger.where("loaded AND bad_lines > 0").select("file_path")
 
 
+def events_from(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The staged events that came from the log ``files`` (file_path)."""
+    # By this filter Parquet skips the rows that were staged without an origin.
+    loaded = Staged.stored(warehouse, STAGING_EVENTS).rows.where("file_path IS NOT NULL")
+    return with_key_in(loaded, files, ["file_path"])
+
+
 def lapsed_users(events: DataFrame, since: int) -> DataFrame:
     """The users whose last event has a time, and one before ``since`` in epoch milliseconds."""
     last_seen = star.signed_in(events).groupBy("user_id").agg(F.max("ts").alias("ts"))
