@@ -1,6 +1,9 @@
 """How much the warehouse's jobs shuffle, write and hold in memory."""
 
+import random
+from collections import Counter
 from contextlib import contextmanager
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -18,11 +21,13 @@ from tests.support import (
     final_plan,
     play,
     settings,
+    tuples_frame,
     write_files,
 )
+from tunemart.analytics import sessions
 from tunemart.dataset import Dataset
 from tunemart.models import embeddings
-from tunemart.operators import bloom, codebook
+from tunemart.operators import bloom, codebook, cooccurrence
 from tunemart.plans import changes, etl, history, layout, queries, star
 from tunemart.plans.staging import Staged
 from tunemart.quality import constraints
@@ -208,6 +213,51 @@ def test_an_overfull_bloom_filter_loses_no_repeat(spark, monkeypatch):
     assert alone + others == bag(rows)
 
 
+@pytest.mark.parametrize("baskets, size, tile_size", [(300, 12, 20), (900, 12, 20), (12, 150, 8)])
+def test_more_or_longer_baskets_give_no_task_more_pairs(
+    spark, monkeypatch, baskets, size, tile_size
+):
+    monkeypatch.setattr(cooccurrence, "PAIRS_PER_TASK", 1_500, raising=False)
+    count, loads = cooccurrence._count, []
+
+    def note_and_count(pairs):
+        loads.extend(bag(pairs.select(F.spark_partition_id())).values())
+        return count(pairs)
+
+    monkeypatch.setattr(cooccurrence, "_count", note_and_count)
+    chance = random.Random(3)
+    # Every basket holds the same two hits.
+    sets = [[0, 1, *sorted(chance.sample(range(2, 200), size - 2))] for _ in range(baskets)]
+    rows = [(basket, item) for basket, items in enumerate(sets) for item in items]
+    with settings(spark, NO_BROADCAST):
+        memberships = tuples_frame(spark, rows, "basket", "item")
+        found = as_tuples(cooccurrence.frequent_pairs(memberships, 3, tile_size))
+    shared = Counter(pair for items in sets for pair in combinations(items, 2))
+    expected = [(*pair, n) for pair, n in shared.items() if n >= 3]
+    assert sorted(row[:3] for row in found) == sorted(expected)
+    assert max(loads) < 2 * 1_500
+
+
+def test_pairs_are_counted_in_the_task_that_forms_them(spark):
+    rows = spark.range(60).selectExpr("id div 3 AS basket", "id % 3 AS item")
+    lists = cooccurrence._item_lists(cooccurrence._dealt(rows, 4, "basket"), "task", "basket")
+    counts = cooccurrence._count(cooccurrence._pairs_inside(lists))
+    assert final_plan(counts).count("Exchange") == 1
+    assert counts.count() <= 3 * 4
+
+
+def test_artist_pairs_skip_nulls_and_repeats_and_are_ordered_by_their_bytes(spark):
+    artists = ["", "Z", "a", "\uff5e", "\U0001f3b5"]
+    events = [play(session_id=n, artist=artist) for n in range(3) for artist in [*artists, None]]
+    events += [play(session_id=3, artist="a"), play(session_id=4, artist="a", page="Home")]
+    events += [play(user_id=None, artist="a"), play(session_id=None, artist="Z"), {}]
+    assert sorted(as_tuples(sessions.artist_pairs(events_frame(spark, events * 2)))) == [
+        (a, b, 3, 3 + (a == "a"), 3 + (b == "a"), 1.0 if "a" in (a, b) else 4 / 3)
+        for a, b in combinations(artists, 2)
+    ]
+    assert sessions.artist_pairs(events_frame(spark, [])).isEmpty()
+
+
 def test_many_small_files_share_a_task(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     texts = {f"{n % 3}/{n}.json": f'{{"year": {n}}}' for n in range(100 * cores)}

artist_pairs_in_sessions: bound what each task holds

Symptom: Counting the artists that share sessions spilled about 3,880 MB per GB of input.
Evidence: On 0.95 GB (8 cores sharing 3 GB), nine tasks, sized by the bytes of their session lists, formed all pairs of names and spilled 1,678 MB; adding long sessions to those pairs spilled 1,386 MB, and the stages that sort for the join by artist 622 MB.
Fix: Hold less per task: artists are paired as numbers and named last, the sessions' sizes set the number of tasks at about 500,000 pairs each, and rows stream past a small join side unsorted. A task still counts its own pairs before the shuffle, so a hot pair stays spread out.
Effect: at 1 GB of input CPU 1206 -> 758 s, shuffle 5.82 -> 1.94 GB, spill 1.28 -> 0.00 GB, read 4.28 -> 2.28 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 570 -> 143 MB; at 6 GB of input CPU 5500 -> 2894 s, shuffle 37.21 -> 18.32 GB, spill 10.71 -> 0.00 GB, read 27.22 -> 14.97 GB, longest task 46 -> 8 s, peak JVM execution memory of a task 1476 -> 604 MB; with hot keys, at 1 GB of input CPU 1210 -> 811 s, shuffle 8.93 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 2.38 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 537 -> 168 MB.

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.operators.frames import union_all
 from tunemart.operators.joins import skewed_join
 from tunemart.operators.ranking import top_per_key
-from tunemart.sinks.scratch import materialize
+from tunemart.session import default_settings
+from tunemart.sinks.scratch import Workspace, materialize, workspace
+
+# A task counts about so many pairs, which take some tens of megabytes.
+PAIRS_PER_TASK = 500_000
+
+# A join hashes a side whose partitions all measure less, and streams the other past it unsorted.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 _PAIR = ["item_a", "item_b"]
 _MEMBERSHIP = ["basket", "item"]
@@ -24,58 +33,108 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int, tile_size: int = 12
     item is then held back from its ``min_baskets - 1`` longest baskets above ``tile_size``: a
     qualifying pair still meets in the shortest basket that it shares, and its other baskets are
     added by lookup. What remains of a long basket is cut into tiles that spread over the cluster.
+
+    Items are paired as numbers, in as many tasks as give each about ``PAIRS_PER_TASK``.
     """
-    support = memberships.groupBy("item").count().where(F.col("count") >= min_baskets)
-    frequent = skewed_join(memberships, support.select("item"), ["item"], "left_semi")
-    sizes = frequent.groupBy("basket").agg(F.count("*").alias("size"))
-    long_baskets = materialize(sizes.where(F.col("size") > tile_size))
-
-    in_short = skewed_join(frequent, long_baskets.select("basket"), ["basket"], "left_anti")
-    counts = _count(_pairs_inside(_item_lists(in_short, "basket")))
-    if not long_baskets.isEmpty():
-        in_long = materialize(skewed_join(frequent, long_baskets, ["basket"], "inner"))
-        counts = _add_long_baskets(counts, in_long, min_baskets - 1, tile_size)
-
-    pairs = counts.where(F.col("baskets") >= min_baskets)
+    spark = memberships.sparkSession
+    with workspace(spark) as work, default_settings(spark, _HASH_JOINS):
+        support = memberships.groupBy("item").count().where(F.col("count") >= min_baskets)
+        # Stored, the numbers are the same for every reader.
+        support = work.store(support.withColumn("number", F.monotonically_increasing_id()))
+        sizes = work.store(_sizes(_numbered(memberships, support)))
+        long_baskets = work.store(sizes.where(F.col("size") > tile_size))
+
+        short = skewed_join(memberships, long_baskets.select("basket"), ["basket"], "left_anti")
+        tasks = _tasks_for(sizes.where(F.col("size") <= tile_size))
+        in_short = _dealt(_numbered(short, support), tasks, "basket")
+        counts = _count(_pairs_inside(_item_lists(in_short, "task", "basket")))
+        if long_baskets.isEmpty():
+            counts = _total(tasks, counts)
+        else:
+            long = skewed_join(memberships, long_baskets, ["basket"], "inner")
+            in_long = work.store(_numbered(long, support))
+            counts = _add_long_baskets(work, counts, tasks, in_long, min_baskets - 1, tile_size)
+        # Named in a step of their own, so that no task holds both counts and names.
+        pairs = work.store(counts.where(F.col("baskets") >= min_baskets))
+        return materialize(_named(pairs, support))
+
+
+def _numbered(memberships: DataFrame, support: DataFrame) -> DataFrame:
+    """The memberships of the items in ``support``, with its numbers in their place."""
+    frequent = skewed_join(memberships, support.drop("count"), ["item"], "inner")
+    return frequent.drop("item").withColumnRenamed("number", "item")
+
+
+def _named(pairs: DataFrame, support: DataFrame) -> DataFrame:
+    """Pairs of numbers as pairs of items, the lesser first, with each item's baskets."""
     for side in "ab":
-        named = support.withColumnRenamed("count", f"baskets_{side}")
-        pairs = skewed_join(pairs, named, {f"item_{side}": "item"})
-    return pairs
+        named = support.select("number", F.struct("item", "count").alias(side))
+        pairs = skewed_join(pairs, named, {f"item_{side}": "number"})
+    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "baskets").selectExpr(
+        "a.item AS item_a",
+        "b.item AS item_b",
+        "baskets",
+        "a.count AS baskets_a",
+        "b.count AS baskets_b",
+    )
+
+
+def _sizes(memberships: DataFrame) -> DataFrame:
+    return memberships.groupBy("basket").agg(F.count("*").alias("size"))
+
+
+def _tasks_for(sizes: DataFrame) -> int:
+    """How many tasks it takes for the pairs of baskets with these sizes, and for their items."""
+    load = sizes.selectExpr("zeroifnull(sum(size * (size + 1) / 2))").first()[0]
+    return max(math.ceil(load / PAIRS_PER_TASK), sizes.sparkSession.sparkContext.defaultParallelism)
+
+
+def _dealt(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Deal ``rows`` out by ``keys``, and note their ``task``.
+
+    Adaptive execution would size the tasks by the bytes of these rows, not by the pairs they make.
+    """
+    task = F.pmod(F.hash(*keys), F.lit(tasks))
+    return rows.withColumn("task", task).repartitionById(tasks, "task")
 
 
 def _add_long_baskets(
-    counts: DataFrame, in_long: DataFrame, hold: int, tile_size: int
+    work: Workspace, counts: DataFrame, tasks: int, in_long: DataFrame, hold: int, tile_size: int
 ) -> DataFrame:
     """Add the long baskets to ``counts``, with each item held back from its ``hold`` longest."""
     longest_first = [F.desc("size"), F.desc("basket")]
     held = top_per_key(in_long, ["item"], longest_first, hold).select(*_MEMBERSHIP)
-    remaining = skewed_join(in_long, held, _MEMBERSHIP, "left_anti")
-    met = materialize(_total(counts, _count(_tiled_pairs(remaining, tile_size))))
+    remaining = work.store(skewed_join(in_long, held, _MEMBERSHIP, "left_anti"))
+    tile_tasks = _tasks_for(_sizes(remaining))
+    tiled = map(_count, _tiled_pairs(remaining, tile_size, tile_tasks))
+    met = work.store(_total(tasks + tile_tasks, counts, *tiled))
 
-    def held_by(holder: str, partner: str) -> DataFrame:
+    def held_by(holder: str, partner: str, partners: DataFrame) -> DataFrame:
         offers = skewed_join(met.select(*_PAIR), held, {holder: "item"}, "inner")
         partner_is_there = {"basket": "basket", partner: "item"}
-        return skewed_join(offers, in_long.select(*_MEMBERSHIP), partner_is_there, "left_semi")
+        found = skewed_join(offers, partners.select(*_MEMBERSHIP), partner_is_there, "left_semi")
+        return found.selectExpr(*_PAIR, "1L AS baskets")
 
-    looked_up = union_all([held_by(*_PAIR), held_by(*reversed(_PAIR))]).distinct()
-    return _total(met, _count(looked_up))
+    # A basket that both items are held back from is found by the first lookup alone.
+    looked_up = held_by(*_PAIR, in_long), held_by(*reversed(_PAIR), remaining)
+    return _total(tasks + tile_tasks, met, *looked_up)
 
 
-def _tiled_pairs(memberships: DataFrame, tile_size: int) -> DataFrame:
-    """A basket's pairs from one tile or two tiles at a time."""
+def _tiled_pairs(memberships: DataFrame, tile_size: int, tasks: int) -> list[DataFrame]:
+    """A basket's pairs from two tiles at a time, and those from one."""
     tile = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_size))
     tiles = _item_lists(memberships.withColumn("tile", tile), "basket", "tile")
     visiting = tiles.where("tile > 0").selectExpr(
         "basket", "explode(sequence(0, tile - 1)) AS tile", "items AS visitors"
     )
+    visits = skewed_join(visiting, tiles, ["basket", "tile"], "inner")
     across = (
-        skewed_join(visiting, tiles, ["basket", "tile"], "inner")
-        .hint("rebalance")
-        .selectExpr("explode(items) AS item", "visitors")
-        .selectExpr("item", "explode(visitors) AS visitor")
-        .selectExpr("least(item, visitor) AS item_a", "greatest(item, visitor) AS item_b")
+        _dealt(visits, tasks, "basket", "tile", "visitors")
+        .selectExpr("task", "explode(items) AS item", "visitors")
+        .selectExpr("task", "item", "explode(visitors) AS visitor")
+        .selectExpr("task", "least(item, visitor) AS item_a", "greatest(item, visitor) AS item_b")
     )
-    return across.unionByName(_pairs_inside(tiles))
+    return [across, _pairs_inside(_dealt(tiles, tasks, "basket", "tile"))]
 
 
 def _item_lists(memberships: DataFrame, *keys: str) -> DataFrame:
@@ -84,13 +143,15 @@ def _item_lists(memberships: DataFrame, *keys: str) -> DataFrame:
 
 
 def _pairs_inside(lists: DataFrame) -> DataFrame:
-    placed = lists.selectExpr("items", "posexplode(items) AS (position, item_b)")
-    return placed.selectExpr("explode(slice(items, 1, position)) AS item_a", "item_b")
+    placed = lists.selectExpr("task", "items", "posexplode(items) AS (position, item_b)")
+    return placed.selectExpr("task", "explode(slice(items, 1, position)) AS item_a", "item_b")
 
 
 def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
+    """Each task's own counts, which take no shuffle and reduce a hot pair to a row per task."""
+    return pairs.groupBy("task", *_PAIR).agg(F.count("*").alias("baskets")).drop("task")
 
 
-def _total(*counts: DataFrame) -> DataFrame:
-    return union_all(counts).groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
+def _total(tasks: int, *counts: DataFrame) -> DataFrame:
+    by_pair = union_all(counts).repartition(tasks, *_PAIR)
+    return by_pair.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
